@@ -21,14 +21,13 @@ def open_alert_queue(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
     waiting = alerts.where(F.col("status") == rules.OPEN).select(
         "alert_id", "transaction_id", "risk_score", "alert_timestamp"
     )
-    priority = [
-        F.isnull("risk_score"),
-        -F.col("risk_score").cast("bigint"),
-        F.isnull("alert_timestamp"),
-        "alert_timestamp",
-        "alert_id",
-    ]
-    queue = SlicedWindow.over(waiting, [], priority).with_row_number("queue_position").rows()
+    priority = {
+        "unscored": F.isnull("risk_score"),
+        "safety": -F.col("risk_score").cast("bigint"),
+        "undated": F.isnull("alert_timestamp"),
+    }
+    in_order = SlicedWindow.over(waiting.withColumns(priority), [], [*priority, "alert_timestamp", "alert_id"])
+    queue = in_order.with_row_number("queue_position").rows().drop(*priority, "alert_timestamp")
 
     details = transactions.selectExpr(
         "transaction_id", "transaction_key", "sender_phone", "receiver_phone", "amount", "transaction_date AS moment"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions import money
+from tillbook.functions.arguments import all_present
 from tillbook.functions.classify import is_completed, is_high_risk, is_transfer
 from tillbook.operators.graphs import connected_components, earliest_arrivals, page_rank
 from tillbook.operators.joins import attach, broadcast_if_small
@@ -46,7 +47,7 @@ def traced_funds(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     later, and so on without a limit. ``is_direct`` marks the receivers of the alerted payments themselves.
     """
     confirmed = alerts.where(F.col("status") == rules.CONFIRMED).selectExpr("transaction_id", "true AS is_seed")
-    received = transactions.where(is_completed()).dropna(subset=["receiver_phone", "transaction_date"])
+    received = transactions.where(is_completed()).where(all_present("receiver_phone", "transaction_date"))
     relevant = attach(received, confirmed.distinct(), "transaction_id").where(F.col("is_seed") | is_transfer())
     receipts = stage(
         relevant.select(

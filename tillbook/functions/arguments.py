@@ -1,4 +1,6 @@
-"""Lets a function take a column or its name, as Spark's own functions do."""
+"""Columns as arguments: by object or by name, as Spark's own functions take them."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +10,17 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def all_present(*names: str) -> str:
+    """SQL that is true if none of the columns is null. Unlike ``dropna``, it reaches a Parquet scan."""
+    return " AND ".join(f"{sql_name(name)} IS NOT NULL" for name in names)
+
+
+def sql_names(names: Iterable[str]) -> str:
+    return ", ".join(map(sql_name, names))

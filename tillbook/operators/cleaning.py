@@ -5,7 +5,7 @@ all remaining rows, negative amounts included, and only after that are negative
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,6 +16,7 @@ from tillbook.functions.classify import clamped_score, is_score_out_of_range
 from tillbook.operators.columns import coerce_types
 from tillbook.operators.dedup import dedup_first, input_order
 from tillbook.operators.imputation import MEDIAN_COLUMNS, MODE_COLUMNS, impute, impute_score
+from tillbook.operators.joins import mark_new_ids
 from tillbook.runtime.staging import stage, stage_and_count
 
 log = logging.getLogger(__name__)
@@ -42,15 +43,21 @@ class StagedBatch:
     validation: Validation
 
 
-def stage_batch(batch: DataFrame, order: Sequence[str] | None = None, by: Sequence[str] = ()) -> StagedBatch:
-    """Deduplicate and validate a batch in the only pass over its source.
+def stage_batch(
+    batch: DataFrame,
+    order: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+    new_to: Mapping[str, DataFrame] | None = None,
+) -> StagedBatch:
+    """Deduplicate and validate a batch in one pass over its source.
 
-    With ``by``, each group of rows is a batch of its own in this and all later steps.
+    With ``by``, each group of rows is a batch of its own in this and all later steps. Each entry of
+    ``new_to`` adds a column that says whether the row has an id which that table lacks.
     """
     order = input_order(batch, order)
-    delivered = Observation()
-    observed = coerce_types(batch).observe(delivered, *_quality_counts())
-    first_rows, kept = stage_and_count(dedup_first(observed, order, by), "first-rows")
+    typed, delivered = coerce_types(batch), Observation()
+    deduplicated = dedup_first(typed.observe(delivered, *_quality_counts()), order, by)
+    first_rows, kept = stage_and_count(mark_new_ids(deduplicated, new_to or {}, typed), "first-rows")
     # Spark prunes an empty input from the plan, together with its observation.
     counts = delivered.get if kept else {}
     validation = Validation(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.arguments import sql_name, sql_names
+
 
 def input_order(batch: DataFrame, order: Sequence[str] | None = None) -> list[str]:
     """The columns that say which of two rows came first: ``order``, or else the source's own numbering.
@@ -28,10 +30,6 @@ def dedup_first(batch: DataFrame, order: Sequence[str] | None = None, by: Sequen
     """
     keys = ["transaction_id", *by]
     others = [name for name in batch.columns if name not in keys]
-    first = F.expr(f"min_by(struct({_listed(others)}), struct({_listed(input_order(batch, order))})) AS _first")
-    unpacked = (f"`{name}`" if name in keys else f"_first.`{name}`" for name in batch.columns)
-    return batch.groupBy(*keys).agg(first).selectExpr(*unpacked)
-
-
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in names)
+    first = F.expr(f"min_by(struct({sql_names(others)}), struct({sql_names(input_order(batch, order))}))")
+    unpacked = (sql_name(name) if name in keys else f"_first.{sql_name(name)}" for name in batch.columns)
+    return batch.groupBy(*keys).agg(first.alias("_first")).selectExpr(*unpacked)

@@ -14,6 +14,7 @@ from tillbook.operators.columns import coerce_types
 from tillbook.operators.dedup import input_order
 from tillbook.operators.joins import look_up
 from tillbook.operators.windows import SlicedWindow
+from tillbook.runtime.staging import stage
 
 
 def add_regions(rows: DataFrame, regions: DataFrame | None = None) -> DataFrame:
@@ -39,26 +40,22 @@ def previous_transaction(
     It is null for a sender's first row and for rows without a sender or a time. The rows of
     ``history`` can be predecessors but are not returned.
     """
-    tie_breaks = [name for name in input_order(rows, order) if name != "transaction_date"]
     keys = ["sender_phone", *by]
+    tie_breaks = [name for name in input_order(rows, order) if name not in (*keys, "transaction_date")]
     timeline = rows.withColumn("_wanted", F.lit(True))
     if history is not None:
         instants = history.select(*keys, "transaction_date").dropna().distinct()
-        timeline = timeline.unionByName(instants, allowMissingColumns=True)
+        timeline = timeline.unionByName(stage(instants, "history"), allowMissingColumns=True)
     # Undated rows sort first, so they have no dated predecessor and give none to a dated row.
-    return (
-        SlicedWindow.over(timeline, keys, ["transaction_date", *tie_breaks])
-        .with_previous("_previous")
-        .rows()
-        .where("_wanted")
-        .withColumn("prev_transaction_time", F.expr("if(sender_phone IS NULL, NULL, _previous.transaction_date)"))
-        .drop("_wanted", "_previous")
-    )
+    window = SlicedWindow.over(timeline, keys, ["transaction_date", *tie_breaks])
+    timed = window.with_previous(prev_transaction_time="transaction_date").rows()
+    unless_anonymous = F.expr("if(sender_phone IS NULL, NULL, prev_transaction_time)")
+    return timed.where("_wanted").withColumn("prev_transaction_time", unless_anonymous).drop("_wanted")
 
 
-def minutes_since_previous(previous_time: ColumnOrName = "prev_transaction_time") -> Column:
+def minutes_since_previous() -> Column:
     """Fractional minutes from the sender's previous transaction to this one."""
-    return minutes_between(previous_time, "transaction_date")
+    return minutes_between("prev_transaction_time", "transaction_date")
 
 
 def velocity_flag(gap_minutes: ColumnOrName = "time_since_prev_transaction") -> Column:
@@ -66,9 +63,9 @@ def velocity_flag(gap_minutes: ColumnOrName = "time_since_prev_transaction") ->
     return F.when(as_column(gap_minutes) < rules.VELOCITY_LIMIT / timedelta(minutes=1), 1).otherwise(0)
 
 
-def add_velocity(rows: DataFrame, previous_time: ColumnOrName = "prev_transaction_time") -> DataFrame:
-    """Add the gap since ``previous_time`` and its flag."""
-    with_gap = rows.withColumn("time_since_prev_transaction", minutes_since_previous(previous_time))
+def add_velocity(rows: DataFrame) -> DataFrame:
+    """Add the gap since ``prev_transaction_time`` and its flag."""
+    with_gap = rows.withColumn("time_since_prev_transaction", minutes_since_previous())
     return with_gap.withColumn("is_suspicious_velocity", velocity_flag())
 
 

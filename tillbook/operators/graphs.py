@@ -4,6 +4,8 @@ Each iteration is joins and aggregations whose result is staged, so lineage stay
 executor costs at most the current step. No step gathers a node's neighbours in one task.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.runtime.staging import stage, stage_and_count, stage_and_measure
 
+LINKS_PER_LANE = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with a ``component`` label that is one of its members.
@@ -32,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "explode(array(source, target)) AS node",
             f"if(xxhash64(source, {step}) < xxhash64(target, {step}), source, target) AS lower_end",
         )
-        names = stage(ends.groupBy("node").agg(F.expr(f"min_by(lower_end, xxhash64(lower_end, {step})) AS name")), "names")
+        lowest = F.expr(f"min_by(lower_end, xxhash64(lower_end, {step})) AS name")
+        names = stage(ends.groupBy("node").agg(lowest), "names")
         renamings.append(names)
         for end in ("source", "target"):
             edges = _renamed(edges, end, broadcast_if_small(names))
@@ -65,12 +70,12 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             .unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("reached_at").alias("before"), F.min("offered_at").alias("offered"))
-            .selectExpr("node", "least(before, offered) AS reached_at", "before IS NULL OR offered < before AS improved")
+            .selectExpr("node", "least(before, offered) AS reached_at", "offered < before OR before IS NULL AS better")
         )
-        reached, progress = stage_and_measure(best, "reached", improved=F.count_if("improved"))
+        reached, progress = stage_and_measure(best, "reached", improved=F.count_if("better"))
         if not progress["improved"]:
-            return reached.drop("improved")
-        frontier = broadcast_if_small(reached.where("improved"))
+            return reached.drop("better")
+        frontier = broadcast_if_small(reached.where("better"))
         offers = edges.join(frontier, F.expr("source = node AND moment > reached_at")).selectExpr(
             "target AS node", "moment AS offered_at"
         )
@@ -83,25 +88,49 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     passes it evenly to all. The ranks add up to 1.
     """
     pairs = stage(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "pairs")
-    ends = pairs.selectExpr("stack(2, target, weight, NULL, source, NULL, weight) AS (node, weight_in, weight_out)")
-    totals = ends.groupBy("node").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ends.columns[1:]))
-    nodes, node_count = stage_and_count(totals, "nodes")
-    if not node_count:
-        return nodes.withColumn("rank", F.lit(0.0))
-    senders = broadcast_if_small(nodes.selectExpr("node AS source", "weight_out"))
-    links = stage(
-        pairs.join(senders, "source").selectExpr("source", "target", "double(weight) / double(weight_out) AS share"),
-        "links",
+    ends = pairs.selectExpr("stack(2, target, weight, NULL, source, NULL, weight) AS (node, received, sent)")
+    totals = ends.groupBy("node").agg(
+        F.expr("nvl(sum(received), 0) AS weight_in"),
+        F.expr("nvl(sum(sent), 0) AS weight_out"),
+        F.expr(f"int(count(sent) DIV {LINKS_PER_LANE}) + 1 AS lanes"),
     )
+    nodes, node_count = stage_and_count(totals, "nodes")
 
     # A rank is what arrives along edges plus an even part, the same for all, which makes the sum 1.
-    even_part = 1 / node_count
-    inflows = nodes.selectExpr("node", "0D AS inflow").where("false")
-    for _ in range(iterations):
-        ranked = links.join(broadcast_if_small(inflows.withColumnRenamed("node", "source")), "source", "left")
-        passed = F.expr(f"{damping}D * sum(share * (nvl(inflow, 0) + {even_part}D)) AS inflow")
-        arrived = ranked.withColumnRenamed("target", "node").groupBy("node").agg(passed)
-        inflows, flow = stage_and_measure(arrived, "inflows", total=F.sum("inflow"))
-        even_part = (1 - flow["total"]) / node_count
-    rank = F.coalesce("inflow", F.lit(0.0)) + even_part
-    return nodes.join(inflows, "node", "left").withColumn("rank", rank).drop("inflow")
+    even_part = 1 / max(node_count, 1)
+    inflows = nodes.selectExpr("node", "lanes", "0D AS inflow").where("false")
+    with _partitioned_links(pairs, nodes) as links:
+        for _ in range(iterations if node_count else 0):
+            offered = inflows.selectExpr("node AS source", "explode(sequence(0, lanes - 1)) AS lane", "inflow")
+            passed = F.expr(f"{damping}D * sum(share * (nvl(inflow, 0) + {even_part}D)) AS inflow")
+            arrived = links.join(offered.hint("shuffle_hash"), ["source", "lane"], "left").groupBy("node", "lanes")
+            inflows, flow = stage_and_measure(arrived.agg(passed), "inflows", total=F.sum("inflow"))
+            even_part = (1 - flow["total"]) / node_count
+    ranked = nodes.join(inflows.drop("lanes"), "node", "left")
+    return ranked.selectExpr("node", f"nvl(inflow, 0) + {even_part}D AS rank", "weight_in", "weight_out")
+
+
+@contextmanager
+def _partitioned_links(pairs: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
+    """Each pair's ``share`` of its source's weight, shuffled once for all iterations.
+
+    A hub's links are spread over several lanes, each of which is sent a copy of the hub's rank.
+    """
+    nodes = broadcast_if_small(nodes)
+    links = (
+        pairs.join(nodes.selectExpr("node AS source", "weight_out", "lanes AS source_lanes"), "source")
+        .join(nodes.select("node", "lanes"), F.expr("target = node"))
+        .selectExpr(
+            "source",
+            "int(pmod(xxhash64(target), source_lanes)) AS lane",
+            "node",
+            "lanes",
+            "double(weight) / double(weight_out) AS share",
+        )
+        .repartition("source", "lane")
+        .persist()
+    )
+    try:
+        yield links
+    finally:
+        links.unpersist()

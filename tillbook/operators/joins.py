@@ -1,24 +1,32 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.arguments import sql_name
 from tillbook.runtime.staging import stage
 
-# Compressed bytes on storage; the hash table built from them is several times larger.
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# A table is broadcast only within both limits; the bytes are compressed ones, on storage.
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+BROADCAST_LIMIT_ROWS = 500_000
+# Distinct keys take at least a byte each, so up to this size there is no need to count them.
+_UNCOUNTED_BYTES = BROADCAST_LIMIT_ROWS
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` are small enough to send to every executor."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= BROADCAST_LIMIT_BYTES
+    """Whether a stored or staged table with one row per key is small enough to send to every executor."""
+    size = _stored_bytes(table)
+    return size <= BROADCAST_LIMIT_BYTES and (size <= _UNCOUNTED_BYTES or table.count() <= BROADCAST_LIMIT_ROWS)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored or staged table for broadcast if its size allows; otherwise leave it to a shuffle."""
+    """Mark such a table for broadcast if it fits; otherwise leave it to a shuffle join."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
@@ -35,34 +43,52 @@ def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, value: str, output: str, default: str) -> DataFrame:
     """Add ``output``: the ``value`` of each row's ``key`` in a lookup table, or else ``default``."""
-    entries = broadcast_if_small(lookup.select(key, F.col(value).alias("_found")))
-    kept = [name for name in rows.columns if name != output]
-    return rows.join(entries, key, "left").select(*kept, F.coalesce("_found", F.lit(default)).alias(output))
+    found = F.min(value).alias("_found")
+    # With provably one entry per key no row can double, and Spark drops the join if ``output`` goes unused.
+    if fits_broadcast(lookup):
+        entries = F.broadcast(lookup.coalesce(1).groupBy(key).agg(found))
+    else:
+        entries = lookup.groupBy(key).agg(found)
+    joined = rows.join(entries.withColumnRenamed(key, "_key"), F.col(key) == F.col("_key"), "left")
+    return joined.withColumn(output, F.coalesce("_found", F.lit(default))).drop("_key", "_found")
 
 
-def known_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The ids of ``stored`` that can match one of ``batch``, each once, ready to be joined.
+def mark_new_ids(first_rows: DataFrame, tables: Mapping[str, DataFrame], batch: DataFrame) -> DataFrame:
+    """Add one boolean column per entry of ``tables``: whether the row has an id that the table lacks.
 
-    A history dwarfs any batch, so it is narrowed before it is shuffled. The batch's id range reaches the
-    scan, which skips old files when ids grow with time, and a batch that measures small is broadcast.
+    ``first_rows`` is ``batch`` deduplicated, and so is already partitioned for these joins.
     """
-    wanted = batch.select("transaction_id").dropna()
-    extent = wanted.selectExpr(
-        "min(transaction_id) AS lowest",
-        "max(transaction_id) AS highest",
-        "coalesce(sum(octet_length(transaction_id) + 8), 0) AS size",
-    ).collect()[0]
-    candidates = stored.select("transaction_id").where(F.col("transaction_id").between(extent.lowest, extent.highest))
-    if extent.size > BROADCAST_LIMIT_BYTES:
-        return candidates.distinct()
-    return F.broadcast(candidates.join(F.broadcast(wanted), "transaction_id", "left_semi").distinct())
-
-
-def new_rows_only(batch: DataFrame, stored: DataFrame, ids_from: DataFrame | None = None) -> DataFrame:
-    """The rows of a deduplicated batch that have an id, and one that ``stored`` does not hold.
-
-    If ``batch`` is costly to compute, pass the rows that it is derived from as ``ids_from``.
+    for column, stored in tables.items():
+        known = _known_ids(stored, batch).withColumnRenamed("transaction_id", "_known")
+        joined = first_rows.join(known, F.expr("transaction_id = _known"), "left")
+        first_rows = joined.withColumn(column, F.expr("transaction_id IS NOT NULL AND _known IS NULL")).drop("_known")
+    return first_rows
+
+
+def new_rows_only(first_rows: DataFrame, stored: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+    """Those of ``first_rows``, one per id, that have an id which ``stored`` does not hold.
+
+    If ``first_rows`` are costly to compute, pass the ``batch`` that they are derived from.
+    """
+    known = _known_ids(stored, first_rows if batch is None else batch)
+    new_rows = first_rows.where("transaction_id IS NOT NULL").join(known, "transaction_id", "left_anti")
+    return new_rows.selectExpr(*map(sql_name, first_rows.columns))
+
+
+def _known_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Distinct ids of ``stored``, among them all that ``batch`` has.
+
+    A long history dwarfs any batch, so it is narrowed before it is shuffled. The batch's id range reaches
+    the scan, which skips old files when ids grow with time, and a batch that measures small is broadcast.
     """
-    known = known_ids(stored, batch if ids_from is None else ids_from)
-    identified = batch.where("transaction_id IS NOT NULL")
-    return identified.join(known, "transaction_id", "left_anti").to(batch.schema)
+    ids = stored.select("transaction_id")
+    if _stored_bytes(ids) <= BROADCAST_LIMIT_BYTES:
+        return ids.distinct()
+    wanted = batch.select("transaction_id")
+    ((lowest, highest, rows, size),) = wanted.selectExpr(
+        "min(transaction_id)", "max(transaction_id)", "count(*)", "nvl(sum(octet_length(transaction_id)), 0)"
+    ).collect()
+    in_range = ids.where(F.col("transaction_id").between(lowest, highest))
+    if rows > BROADCAST_LIMIT_ROWS or size > BROADCAST_LIMIT_BYTES:
+        return in_range.distinct()
+    return F.broadcast(in_range.join(F.broadcast(wanted), "transaction_id", "left_semi").distinct())

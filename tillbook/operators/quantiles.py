@@ -6,12 +6,16 @@ their running totals show cheaply which ones hold the wanted ranks, and only tho
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A bucket spans about 0.02% of its value, and all 64-bit numbers fit into 360,000 buckets.
-_BUCKET = "CAST(signum(_value) * floor(log1p(abs(CAST(_value AS DOUBLE))) * 4096) AS INT) AS _bucket"
+from tillbook.functions.arguments import all_present, sql_names
+
+# A bucket spans about 0.1% of its value, and all 64-bit numbers fit into 90,000 buckets. Being
+# non-nullable, it brings no filter into the join below, whose two sides can then share one scan.
+_BUCKET = "coalesce(int(sign(_value) * floor(log1p(abs(double(_value))) * 1024)), 0) AS _bucket"
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -24,43 +28,45 @@ def exact_quantiles(
     Quantile p lies at position (n - 1) * p of the n sorted non-null values and is interpolated linearly.
     Groups with a null key or without values are left out; without ``keys`` there is always one row.
     """
+    fractions = {name: Fraction(str(probability)) for name, probability in quantiles.items()}
     counts = (
-        rows.dropna(subset=[*keys, value])
+        rows.where(all_present(*keys, value))
         .groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.count("*").alias("_rows"))
         .selectExpr("*", _BUCKET)
     )
-    weights = {name: _weight(probability) for name, probability in quantiles.items()}
-
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    whole_group = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = f"PARTITION BY {sql_names(keys)}" if keys else ""
     wanted_buckets = (
         counts.groupBy(*keys, "_bucket")
         .agg(F.sum("_rows").alias("_rows"))
-        .withColumns(
-            {
-                "_first_rank": F.sum("_rows").over(by_bucket) - F.col("_rows"),
-                "_group_rows": F.sum("_rows").over(whole_group),
-            }
+        .selectExpr(
+            "*",
+            f"sum(_rows) OVER ({group} ORDER BY _bucket) - _rows AS _first_rank",
+            f"sum(_rows) OVER ({group}) AS _group_rows",
         )
-        .where(" OR ".join(f"{weight} > 0" for weight in weights.values()))
+        .where(" OR ".join(f"{_weight(fraction)} > 0" for fraction in fractions.values()))
         .drop("_rows")
     )
-
-    by_value = Window.partitionBy(*keys, "_bucket").orderBy("_value")
+    bucket = f"PARTITION BY {sql_names([*keys, '_bucket'])}"
+    interpolated = (
+        f"sum(_value * CAST({_weight(fraction)} AS DECIMAL(7,0))) / {fraction.denominator} AS {name}"
+        for name, fraction in fractions.items()
+    )
     return (
         counts.join(wanted_buckets, [*keys, "_bucket"])
-        .withColumn("_first_rank", F.col("_first_rank") + F.sum("_rows").over(by_value) - F.col("_rows"))
+        .withColumn("_first_rank", F.expr(f"_first_rank + sum(_rows) OVER ({bucket} ORDER BY _value) - _rows"))
         .groupBy(*keys)
-        .agg(*(F.expr(f"sum(_value * {weight}) AS {name}") for name, weight in weights.items()))
+        .agg(*map(F.expr, interpolated))
     )
 
 
-def _weight(probability: float) -> str:
-    """SQL for the share that a run of ``_rows`` ranks, from ``_first_rank`` on, has in a quantile.
+def _weight(probability: Fraction) -> str:
+    """SQL for the share that ``_rows`` ranks, from ``_first_rank`` on, have in a quantile.
 
-    Interpolating at position x weighs each rank by its overlap with the interval from x to x + 1.
+    Interpolating at position x weighs each rank by its overlap with the interval from x to x + 1. All
+    of it is scaled by the probability's denominator, to stay in whole numbers.
     """
-    position = f"(_group_rows - 1) * CAST({probability} AS DECIMAL(7,6))"
-    overlap = f"least({position} + 1, _first_rank + _rows) - greatest({position}, _first_rank)"
-    return f"CAST(greatest({overlap}, 0) AS DECIMAL(7,6))"
+    scale = probability.denominator
+    position = f"(_group_rows - 1) * {probability.numerator}"
+    end = f"least({position} + {scale}, (_first_rank + _rows) * {scale})"
+    return f"greatest({end} - greatest({position}, _first_rank * {scale}), 0)"

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.arguments import all_present
 from tillbook.schemas import MONEY
 
 # 2^14 registers: a standard error under 1%, in 16 KB per sketch.
@@ -21,7 +22,7 @@ ACCOUNT_COLUMNS = ("sender_phone", "receiver_phone", "merchant_id")
 def active_senders(transactions: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per day with rows, ``senders_<n>d``: about how many senders were active in the n days ending on it."""
     daily = (
-        transactions.dropna(subset=["sender_phone", "transaction_date"])
+        transactions.where(all_present("sender_phone", "transaction_date"))
         .groupBy(F.to_date("transaction_date").alias("day"))
         # Hashed first, because the sketch skips empty text.
         .agg(
@@ -46,7 +47,7 @@ def amount_quantiles(transactions: DataFrame, quantiles: Mapping[str, float] = A
     # The sketch works on doubles, which hold whole cents exactly.
     cents = F.expr("CAST(amount * 100 AS BIGINT)")
     estimated = (
-        transactions.dropna(subset=["category", "amount"])
+        transactions.where(all_present("category", "amount"))
         .groupBy("category")
         .agg(
             F.count("*").alias("transaction_count"),

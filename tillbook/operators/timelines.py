@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
+from tillbook.functions.arguments import all_present
 from tillbook.operators.enrichment import add_velocity, minutes_since_previous, velocity_flag
 from tillbook.operators.windows import SlicedWindow
 from tillbook.schemas import MONEY_TOTAL
 
-_TIMED = ["sender_phone", "transaction_date"]
+_ON_A_TIMELINE = all_present("sender_phone", "transaction_date")
 _TIME_ORDER = ["transaction_date", "transaction_key"]
 
 TRAILING_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
@@ -19,13 +20,14 @@ TRAILING_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
 
 def sort_by_sender(transactions: DataFrame) -> DataFrame:
     """Order by sender, time and key, nulls last, adding ``row_position`` and ``prev_transaction_time``."""
-    order = [F.isnull("sender_phone"), "sender_phone", F.isnull("transaction_date"), *_TIME_ORDER]
-    numbered = SlicedWindow.over(transactions, [], order).with_previous("_previous").with_row_number("row_position")
-    continues = F.expr("_previous.sender_phone = sender_phone AND transaction_date IS NOT NULL")
+    marked = transactions.selectExpr("*", "sender_phone IS NULL AS _anonymous", "transaction_date IS NULL AS _undated")
+    previous_time = F.expr("if(_previous_sender = sender_phone AND NOT _undated, _previous_time, NULL)")
     return (
-        numbered.rows()
-        .withColumn("prev_transaction_time", F.when(continues, F.col("_previous.transaction_date")))
-        .drop("_previous")
+        SlicedWindow.over(marked, [], ["_anonymous", "sender_phone", "_undated", *_TIME_ORDER])
+        .with_previous(_previous_sender="sender_phone", _previous_time="transaction_date")
+        .with_row_number("row_position")
+        .rows()
+        .select(*transactions.columns, "row_position", previous_time.alias("prev_transaction_time"))
         .orderBy("row_position")
     )
 
@@ -35,15 +37,12 @@ def late_predecessors(transactions: DataFrame) -> DataFrame:
 
     A load never revises earlier rows, so these are the rows whose stored gap is too long.
     """
-    timed = transactions.select("sender_phone", *_TIME_ORDER, "load_timestamp").dropna(subset=_TIMED)
-    window = SlicedWindow.over(timed, ["sender_phone"], [*_TIME_ORDER, "load_timestamp"])
-    overtaken = window.with_previous("_previous").rows().where("_previous.load_timestamp > load_timestamp")
-    return add_velocity(overtaken, "_previous.transaction_date").selectExpr(
-        "transaction_key",
-        "sender_phone",
-        "_previous.transaction_key AS late_key",
-        "time_since_prev_transaction",
-        "is_suspicious_velocity",
+    timed = transactions.select("sender_phone", *_TIME_ORDER, "load_timestamp").where(_ON_A_TIMELINE)
+    window = SlicedWindow.over(timed, ["sender_phone"], [*_TIME_ORDER, "load_timestamp"]).with_previous(
+        prev_transaction_time="transaction_date", late_key="transaction_key", previous_load="load_timestamp"
+    )
+    return add_velocity(window.rows().where("previous_load > load_timestamp")).select(
+        "transaction_key", "sender_phone", "late_key", "time_since_prev_transaction", "is_suspicious_velocity"
     )
 
 
@@ -51,11 +50,11 @@ def bursts(transactions: DataFrame) -> DataFrame:
     """Each maximal run of two or more of a sender's transactions that follow under the velocity limit."""
     timed = transactions.select(
         "sender_phone", *_TIME_ORDER, "receiver_phone", "amount", "fraud_risk_score"
-    ).dropna(subset=_TIMED)
-    opens_burst = velocity_flag(minutes_since_previous("_previous.transaction_date")) == 0
+    ).where(_ON_A_TIMELINE)
+    opens_burst = velocity_flag(minutes_since_previous()) == 0
     return (
         SlicedWindow.over(timed, ["sender_phone"], _TIME_ORDER)
-        .with_previous("_previous")
+        .with_previous(prev_transaction_time="transaction_date")
         .with_running_max(burst_start=F.when(opens_burst, F.col("transaction_date")))
         .rows()
         .groupBy("sender_phone", "burst_start")
@@ -77,7 +76,7 @@ def activity_before(probes: DataFrame, transactions: DataFrame, probe_key: str)
     on the sender would pair every probe with every transaction. A probe without a sender or a moment
     gets nulls. ``probe_key`` tells probes at the same moment apart.
     """
-    events = transactions.dropna(subset=_TIMED).selectExpr(
+    events = transactions.where(_ON_A_TIMELINE).selectExpr(
         "sender_phone", "transaction_date AS moment", "1 AS _rows", "transaction_key AS _tie", "amount AS _amount"
     )
     # At equal times a probe (0 rows) sorts ahead of the transactions, so only earlier ones count.

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.functions.arguments import ColumnOrName
+from tillbook.functions.arguments import ColumnOrName, sql_names
 from tillbook.runtime.session import shuffle_partitions
 
 # Random cuts give uneven slices; with this many per task even the largest is below a task's share.
@@ -33,10 +33,11 @@ class SlicedWindow:
     """Rows placed in the slices of their key. Build one with :meth:`over` and end with :meth:`rows`."""
 
     _rows: DataFrame
-    _keys: tuple[str, ...]
+    _keys: Sequence[str]
+    _order: Sequence[str]
 
     @classmethod
-    def over(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> SlicedWindow:
+    def over(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
         """Order the rows of each key, or all rows if there are no keys, ascending with nulls first.
 
         Rows that tie on all of ``order`` share a slice, so end it with a unique column. ``rows`` is
@@ -44,28 +45,31 @@ class SlicedWindow:
         """
         slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
         depth = (slices - 1).bit_length()
-        placement = {"_position": F.struct(*order)} | ({"_key": F.struct(*keys)} if keys else {})
-        placed = rows.withColumns(placement)
-        drawn = _draw(placed.select(*placement), 2**depth - 1)
-        cuts = F.sort_array(F.collect_list("_position")).alias("_cuts")
+        drawn = _draw(rows, [*keys, *order], 2**depth - 1)
+        cuts = F.expr(f"sort_array(collect_list({_struct(order)})) AS _cuts")
         if keys:
-            placed = placed.join(F.broadcast(drawn.groupBy("_key").agg(cuts)), "_key", "left")
+            cuts_per_key = F.broadcast(drawn.groupBy(F.expr(f"{_struct(keys)} AS _key")).agg(cuts))
+            with_cuts = rows.join(cuts_per_key, F.expr(f"{_struct(keys)} = _key"), "left").drop("_key")
         else:
-            placed = placed.withColumn("_cuts", drawn.agg(cuts).scalar())
-        return cls(_find_slice(placed, depth), ("_key",) if keys else ())
+            with_cuts = rows.withColumn("_cuts", drawn.agg(cuts).scalar())
+        return cls(_find_slice(with_cuts, _struct(order), depth), keys, order)
 
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""
-        return self._rows.drop("_key", "_position", "_slice", "_cut", "_is_sliced")
+        return self._rows.drop("_slice", "_cut", "_is_sliced")
 
     def with_slice_number(self, name: str) -> SlicedWindow:
         """Add the number of each row's slice within its key, from 0, or null if the key is not sliced."""
         return replace(self, _rows=self._rows.withColumn(name, F.expr("if(_is_sliced, _slice, NULL)")))
 
-    def with_previous(self, name: str) -> SlicedWindow:
-        """Add a struct of the previous row's order columns, null on a key's first row."""
-        previous = F.coalesce(F.lag("_position").over(self._within_slice()), "_cut")
-        return replace(self, _rows=self._rows.withColumn(name, previous))
+    def with_previous(self, **columns: str) -> SlicedWindow:
+        """Add the previous row's values of the given order columns, null on a key's first row."""
+        opens_slice = F.row_number().over(self._within_slice()) == 1
+        previous = {
+            name: F.when(opens_slice, F.col("_cut")[column]).otherwise(F.lag(column).over(self._within_slice()))
+            for name, column in columns.items()
+        }
+        return replace(self, _rows=self._rows.withColumns(previous))
 
     def with_running_sum(self, **values: Column) -> SlicedWindow:
         """Add the sums of ``values`` from the key's first row through the current one; nulls add 0."""
@@ -81,7 +85,7 @@ class SlicedWindow:
         return self.with_running_sum(**{name: F.lit(1)})
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy("_slice", *self._keys).orderBy("_position")
+        return Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
 
     def _with_running(
         self,
@@ -89,39 +93,47 @@ class SlicedWindow:
         aggregate: Callable[[ColumnOrName], Column],
         combine: Callable[[Column, Column], Column],
     ) -> SlicedWindow:
-        slice_keys = [*self._keys, "_slice"]
+        slice_columns = [*self._keys, "_slice"]
         carried_names = {name: f"_carried_{name}" for name in values}
         earlier = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         # Only keys with cuts have earlier slices, so this table has at most two rows per cut.
         carried = (
             self._rows.where("_is_sliced")
-            .groupBy(*slice_keys)
+            .groupBy(*slice_columns)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-            .select(*slice_keys, *(aggregate(name).over(earlier).alias(carried_names[name]) for name in values))
+            .select(
+                F.expr(f"{_struct(slice_columns)} AS _carried_to"),
+                *(aggregate(name).over(earlier).alias(carried_names[name]) for name in values),
+            )
         )
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = (
             self._rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
-            .join(F.broadcast(carried), slice_keys, "left")
+            .join(F.broadcast(carried), F.expr(f"{_struct(slice_columns)} = _carried_to"), "left")
             .withColumns({name: combine(F.col(name), F.col(carried_names[name])) for name in values})
-            .drop(*carried_names.values())
+            .drop("_carried_to", *carried_names.values())
         )
         return replace(self, _rows=rows)
 
 
-def _draw(positions: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, spread evenly over the input and the same on every evaluation."""
-    ticket = F.xxhash64(*positions.columns) / float(2**64) + 0.5
-    row_count = positions.select(F.count("*")).scalar()
-    return positions.where(ticket * row_count < size).orderBy(ticket, *positions.columns).limit(size)
+def _struct(columns: Sequence[str]) -> str:
+    """SQL for the columns as one value. Structs compare field by field, with nulls equal and first."""
+    return f"struct({sql_names(columns)})"
 
 
-def _find_slice(rows: DataFrame, depth: int) -> DataFrame:
-    """Replace ``_cuts`` by the number of cuts before each row and the last of them, by bisection."""
-    rows = rows.withColumn("_slice", F.lit(0))
+def _draw(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """The ``columns`` of at most ``size`` rows, spread evenly over the input and the same on every evaluation."""
+    tickets = rows.select(*columns, F.expr(f"xxhash64({sql_names(columns)}) / pow(2, 64) + 0.5 AS _ticket"))
+    chance = rows.selectExpr(f"{size} / greatest(count(*), 1)").scalar()
+    return tickets.where(F.col("_ticket") < chance).orderBy("_ticket", *columns).limit(size)
+
+
+def _find_slice(rows: DataFrame, position: str, depth: int) -> DataFrame:
+    """Replace ``_cuts`` by the number of cuts before each row's ``position`` and the last of them, by bisection."""
+    rows = rows.selectExpr("*", f"{position} AS _position", "0 AS _slice")
     for level in reversed(range(depth)):
         step = 2**level
         advanced = f"if(get(_cuts, _slice + {step - 1}) < _position, _slice + {step}, _slice)"
         rows = rows.withColumn("_slice", F.expr(advanced))
     found = {"_cut": F.expr("get(_cuts, _slice - 1)"), "_is_sliced": F.isnotnull("_cuts")}
-    return rows.withColumns(found).drop("_cuts")
+    return rows.withColumns(found).drop("_cuts", "_position")

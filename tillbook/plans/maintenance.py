@@ -28,6 +28,7 @@ _REMOVED_COPIES = TableSpec(
     key="transaction_key",
     partition_column="transaction_month",
     partition_date="trunc(to_date(transaction_date), 'month')",
+    lanes=16,
 )
 
 

@@ -5,3 +5,22 @@ its own copy of the warehouse, in the shared checkpoint folder, and returns what
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.queries import analysis, batches, dashboard, exchange, fraud, loading, previews, streams, upkeep
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (batches, previews, loading, upkeep, exchange, dashboard, analysis, fraud, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -93,6 +93,6 @@ RUN_SUMMARY = f"""
     SELECT (SELECT count(*) FROM ({shared.RECENT_FEED})) AS extracted_rows, count(*) AS total_transactions,
            min(transaction_date) AS first_date, max(transaction_date) AS last_date,
            count(DISTINCT transaction_type) AS transaction_types, {shared.total("amount")} AS total_amount,
-           format('KES {{:,.2f}}', total_amount) AS amount_label
+           {shared.money_label("total_amount")} AS amount_label
     FROM ({shared.cleaned(shared.RECENT_FEED)})
 """

@@ -71,8 +71,9 @@ AMOUNT_OUTLIERS = f"""
 
 HEADLINE_KPIS = f"""
     SELECT *, format('{{:,}}', total_transactions) AS count_label,
-           format('KES {{:,.2f}}', total_amount) AS total_label, format('KES {{:.2f}}', avg_amount) AS avg_label,
-           format('KES {{:,.2f}}', max_amount) AS max_label,
+           {shared.money_label("total_amount")} AS total_label,
+           {shared.money_label("avg_amount", "{}")} AS avg_label,
+           {shared.money_label("max_amount")} AS max_label,
            busiest_hour || ':00-' || (busiest_hour + 1) || ':00' AS hour_label
     FROM (
         SELECT count(*) AS total_transactions, {shared.total("amount")} AS total_amount,

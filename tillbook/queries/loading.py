@@ -12,13 +12,13 @@ from tillbook.functions.clock import instant
 from tillbook.plans.backfill import run_backfill, run_backfill_range
 from tillbook.plans.hourly import run_hourly, status_report
 from tillbook.plans.recent import run_csv, run_recent, store_recent
-from tillbook.queries.sandbox import EXTRACT_TIME, options_of, sandbox_warehouse
+from tillbook.queries.sandbox import EXTRACT_TIME, Sandbox, options_of
+from tillbook.runtime.staging import staging_folder
 from tillbook.sources.dataset import Dataset
-from tillbook.warehouse import loads
-from tillbook.warehouse.layout import ALERTS, RAW, SUMMARIES, TRANSACTIONS
+from tillbook.warehouse import Warehouse, loads
+from tillbook.warehouse.layout import ALERTS, RAW, SUMMARIES, TABLE_NAMES, TRANSACTIONS
 from tillbook.warehouse.table import Table
 
-_ALL_TABLES = (RAW, TRANSACTIONS, ALERTS, SUMMARIES)
 # One run, an outage of almost four days, and two runs an hour apart.
 RUN_TIMES = (EXTRACT_TIME - timedelta(days=4), EXTRACT_TIME - timedelta(hours=1), EXTRACT_TIME)
 
@@ -26,15 +26,17 @@ RUN_TIMES = (EXTRACT_TIME - timedelta(days=4), EXTRACT_TIME - timedelta(hours=1)
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse from the export, twice to no further effect, and measure each of its tables."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, *_ALL_TABLES)
-    warehouse.set_up({table.name: data.read(table.name) for table in _ALL_TABLES})
+    warehouse = Warehouse(spark, staging_folder(spark, "warehouse"))
+    exported = {name: data.read(name) for name in TABLE_NAMES}
+    warehouse.set_up(exported)
+    warehouse.set_up(exported)
     return reduce(DataFrame.union, map(_inventory, warehouse.tables))
 
 
 def csv_to_warehouse_run(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Fill an empty warehouse from the CSV delivery: each day's summary, audit rows, velocity flags and alerts."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data)
+    warehouse = Sandbox(data)
     run_csv(data.csv_lines(), warehouse, run_time, options=options_of(data))
     return _with_daily_counts(
         warehouse.summaries.read(),
@@ -47,15 +49,15 @@ def csv_to_warehouse_run(spark: SparkSession, data_dir: str, run_time: datetime
 def recent_etl_run(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Merge the recent feed into the exported warehouse and return the transactions that this adds."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, *_ALL_TABLES)
+    warehouse = _exported_warehouse(data)
     run_recent(data.feed(), warehouse, run_time, options=options_of(data))
-    return warehouse.transactions.read().where(_is_added("transaction_key", data.stored()))
+    return warehouse.written(TRANSACTIONS)
 
 
 def scheduled_hourly_run(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Run the scheduled chain on the exported warehouse: its freshness figures and today's report."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, *_ALL_TABLES)
+    warehouse = _exported_warehouse(data)
     run_hourly(data.feed(), warehouse, run_time, options_of(data))
     return status_report(warehouse, run_time).drop("is_fresh")
 
@@ -63,7 +65,7 @@ def scheduled_hourly_run(spark: SparkSession, data_dir: str, run_time: datetime
 def successive_runs(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Load what had arrived by each of ``run_times`` into an empty warehouse and return its transactions."""
     data = Dataset(spark, data_dir)
-    feed, warehouse = data.feed(), sandbox_warehouse(data)
+    feed, warehouse = data.feed(), Sandbox(data)
     for run_time in run_times:
         arrived = feed.where(F.col("arrived_at") <= instant(run_time))
         run_recent(arrived, warehouse, run_time, options=options_of(data))
@@ -73,10 +75,10 @@ def successive_runs(spark: SparkSession, data_dir: str, run_times: Sequence[date
 def resume_stopped_run(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Stop a load after its transactions, start it again, and return the summaries with each day's new alerts."""
     data = Dataset(spark, data_dir)
-    feed, warehouse = data.feed(), sandbox_warehouse(data, *_ALL_TABLES)
+    feed, warehouse = data.feed(), _exported_warehouse(data)
     store_recent(feed, warehouse, run_time, options=options_of(data))
     run_recent(feed, warehouse, run_time, options=options_of(data))
-    new_alerts = warehouse.alerts.read().where(_is_added("alert_id", data.alerts()))
+    new_alerts = warehouse.alerts.read().where(_is_new_alert(data))
     return _with_daily_counts(warehouse.summaries.read(), new_alerts=new_alerts.select("alert_timestamp"))
 
 
@@ -85,23 +87,23 @@ def backfill_day(
 ) -> DataFrame:
     """Backfill one day, by default yesterday, and return the transactions that this adds."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, TRANSACTIONS, SUMMARIES)
+    warehouse = Sandbox(data, copied=[SUMMARIES], layered=[TRANSACTIONS])
     run_backfill(data.feed(), warehouse, run_time, day, options_of(data))
-    return warehouse.transactions.read().where(_is_added("transaction_key", data.stored()))
+    return warehouse.written(TRANSACTIONS)
 
 
 def backfill_all_days(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Backfill every day of the feed in one job and return the transactions that this adds."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, TRANSACTIONS, SUMMARIES)
+    warehouse = Sandbox(data, copied=[SUMMARIES], layered=[TRANSACTIONS])
     run_backfill_range(data.feed(), warehouse, run_time, options=options_of(data))
-    return warehouse.transactions.read().where(_is_added("transaction_key", data.stored())).to(schemas.TRANSFORMED)
+    return warehouse.written(TRANSACTIONS).to(schemas.TRANSFORMED)
 
 
 def load_raw_audit(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Add the feed's unseen ids, uncleaned, to the exported audit trail and return the whole trail."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, RAW)
+    warehouse = Sandbox(data, layered=[RAW])
     loads.load_raw(warehouse, data.feed(), run_time)
     return warehouse.raw.read()
 
@@ -109,15 +111,19 @@ def load_raw_audit(spark: SparkSession, data_dir: str, run_time: datetime = EXTR
 def load_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the alerts that the stored transactions lack and return all alerts, the added ones marked."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, ALERTS)
+    warehouse = Sandbox(data, copied=[ALERTS])
     with warehouse.exclusive():
         loads.load_alerts(warehouse, data.stored())
-    return warehouse.alerts.read().withColumn("is_new", _is_added("alert_id", data.alerts()))
+    return warehouse.alerts.read().withColumn("is_new", _is_new_alert(data))
 
 
-def _is_added(key: str, exported: DataFrame) -> Column:
-    """Whether a row was added since the export: generated keys lie above all earlier ones."""
-    return F.coalesce(F.col(key) > exported.select(F.max(key)).scalar(), F.lit(True))
+def _exported_warehouse(data: Dataset) -> Sandbox:
+    return Sandbox(data, copied=[ALERTS, SUMMARIES], layered=[RAW, TRANSACTIONS])
+
+
+def _is_new_alert(data: Dataset) -> Column:
+    """Whether an alert was added since the export: generated ids lie above all earlier ones."""
+    return F.coalesce(F.col("alert_id") > data.alerts().select(F.max("alert_id")).scalar(), F.lit(True))
 
 
 def _inventory(table: Table) -> DataFrame:

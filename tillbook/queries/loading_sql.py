@@ -7,7 +7,8 @@ _RECENT_BATCH = shared.transformed(shared.RECENT_FEED)
 
 
 def _added(batch: str, known: str, load_time: str) -> str:
-    return f"SELECT {shared.TRANSFORMED_COLUMNS}, {load_time} AS load_timestamp FROM ({shared.with_new_id(batch, known)})"
+    new_rows = shared.with_new_id(batch, known)
+    return f"SELECT {shared.TRANSFORMED_COLUMNS}, {load_time} AS load_timestamp FROM ({new_rows})"
 
 
 def _batch_at(run_time: str) -> str:

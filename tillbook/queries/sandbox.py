@@ -1,27 +1,65 @@
 """The setting that the queries run in: the time of the extracts, and a warehouse of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.errors import TableExistsError
 from tillbook.operators.transformation import TransformOptions
+from tillbook.runtime.files import SharedPath
 from tillbook.runtime.staging import staging_folder
 from tillbook.sources.dataset import Dataset
 from tillbook.warehouse import Warehouse
-from tillbook.warehouse.table import TableSpec
+from tillbook.warehouse.table import Partition, Table, TableSpec
 
 # When the extracts were taken. A query that depends on the time takes another as an argument.
 EXTRACT_TIME = datetime(2025, 1, 4, 12)
 
 
-def sandbox_warehouse(data: Dataset, *tables: TableSpec) -> Warehouse:
-    """A new warehouse in which ``tables`` hold their exported rows and the others are empty."""
-    warehouse = Warehouse(data.spark, staging_folder(data.spark, "warehouse"))
-    warehouse.set_up({table.name: data.read(table.name) for table in tables})
-    return warehouse
+class Sandbox(Warehouse):
+    """A new warehouse in the shared checkpoint folder that starts as a dataset's export.
+
+    The ``copied`` tables are written anew. The ``layered`` ones read their earlier rows from the export and
+    can only be appended to, so that trying a load costs no copy of the history. The others start empty.
+    """
+
+    def __init__(self, data: Dataset, copied: Sequence[TableSpec] = (), layered: Sequence[TableSpec] = ()):
+        self._exports = {spec.name: data.read(spec.name) for spec in layered}
+        super().__init__(data.spark, staging_folder(data.spark, "warehouse"))
+        self.set_up({spec.name: data.read(spec.name) for spec in copied})
+
+    def written(self, spec: TableSpec) -> DataFrame:
+        """The rows in a table's own files: for a layered table, those added on top of the export."""
+        return Table(self.folder, spec).read()
+
+    def _open(self, spec: TableSpec) -> Table:
+        if spec.name in self._exports:
+            return _LayeredTable(self.folder, spec, self._exports[spec.name])
+        return super()._open(spec)
+
+
+class _LayeredTable(Table):
+    def __init__(self, parent: SharedPath, spec: TableSpec, exported: DataFrame):
+        super().__init__(parent, spec)
+        self._exported = exported
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        exported = self._exported
+        if partitions is not None:
+            day = F.expr(self.spec.partition_date)
+            dates = [partition for partition in partitions if partition is not None]
+            exported = exported.where(day.isin(dates) | (day.isNull() & F.lit(None in partitions)))
+        return exported.unionByName(super().read(partitions))
+
+    def is_empty(self) -> bool:
+        return False
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+        raise TableExistsError(f"the exported rows of {self.spec.name} cannot be changed")
 
 
 def options_of(data: Dataset) -> TransformOptions:

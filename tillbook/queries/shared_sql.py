@@ -62,6 +62,12 @@ def median(column: str) -> str:
     return f"(round(median(({column} * 100)::DOUBLE))::BIGINT * 0.01)::DECIMAL(15,2)"
 
 
+def money_label(column: str, whole_format: str = "{:,}") -> str:
+    """An amount as display text. The cents are written apart, as ``format`` would pass through a double."""
+    whole = f"format('{whole_format}', floor(abs({column}))::BIGINT)"
+    return f"'KES ' || if({column} < 0, '-', '') || {whole} || right({column}::VARCHAR, 3)"
+
+
 def mode(table: str, column: str, scope: str = "true") -> str:
     """The most frequent non-null value among the rows in ``scope``; the smallest on a tie."""
     return f"""(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.queries.sandbox import sandbox_warehouse
+from tillbook.queries.sandbox import Sandbox
 from tillbook.runtime.staging import staging_folder
 from tillbook.sources.dataset import Dataset
 from tillbook.streaming.ingest import AuditStream, WarehouseStream
@@ -14,7 +14,7 @@ from tillbook.warehouse.layout import RAW
 def stream_ingest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an empty warehouse: the stored transactions, and whether each has an alert."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data)
+    warehouse = Sandbox(data)
     WarehouseStream(warehouse, staging_folder(spark, "stream"), data.regions()).replay(data.feed())
     alerts = warehouse.alerts.read().select("transaction_id", "alert_id")
     return (
@@ -39,9 +39,9 @@ def stream_ingest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the exported audit trail and return the rows that this adds."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, RAW)
+    warehouse = Sandbox(data, layered=[RAW])
     AuditStream(warehouse, staging_folder(spark, "stream")).replay(data.feed())
-    return warehouse.raw.read().join(data.raw(), "transaction_id", "left_anti")
+    return warehouse.written(RAW)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

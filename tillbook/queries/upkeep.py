@@ -10,7 +10,7 @@ from tillbook.operators import quality, reconciliation, summaries
 from tillbook.operators.alerts import latest_changes
 from tillbook.operators.timelines import late_predecessors
 from tillbook.plans import maintenance
-from tillbook.queries.sandbox import EXTRACT_TIME, sandbox_warehouse, step_results
+from tillbook.queries.sandbox import EXTRACT_TIME, Sandbox, step_results
 from tillbook.sources.dataset import Dataset
 from tillbook.warehouse.layout import ALERTS, SUMMARIES, TRANSACTIONS
 from tillbook.warehouse.sql import run_change, run_query
@@ -102,18 +102,19 @@ def late_row_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_daily_summary(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Refresh the days that loads have touched since yesterday began; every summary with its ``outcome``."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, SUMMARIES)
+    warehouse = Sandbox(data, copied=[SUMMARIES])
     since = datetime.combine(run_time.date() - timedelta(days=1), time.min)
     refreshed = F.col("summary_date").isin(maintenance.refresh_summaries(warehouse, since, data.stored()))
     earlier = data.summaries().selectExpr("summary_date", "true AS existed")
     outcome = F.when(~refreshed, "kept").when(F.col("existed"), "replaced").otherwise("inserted")
-    return warehouse.summaries.read().join(earlier, "summary_date", "left").withColumn("outcome", outcome).drop("existed")
+    compared = warehouse.summaries.read().join(earlier, "summary_date", "left")
+    return compared.withColumn("outcome", outcome).drop("existed")
 
 
 def merge_alert_reviews(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Apply the analysts' changes to the alerts and return all alerts, each with its ``reviews_applied``."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox_warehouse(data, ALERTS)
+    warehouse = Sandbox(data, copied=[ALERTS])
     maintenance.merge_reviews(warehouse, data.reviews(), run_time)
     applied = latest_changes(data.reviews()).select("alert_id", "reviews_applied")
     return warehouse.alerts.read().join(applied, "alert_id", "left").fillna(0, ["reviews_applied"])
@@ -121,7 +122,7 @@ def merge_alert_reviews(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the surplus copies that repeated loads stored, and return them with the key of the kept row."""
-    warehouse = sandbox_warehouse(Dataset(spark, data_dir), TRANSACTIONS, SUMMARIES)
+    warehouse = Sandbox(Dataset(spark, data_dir), copied=[TRANSACTIONS, SUMMARIES])
     maintenance.remove_double_loads(warehouse)
     removed = maintenance.removed_copies(warehouse).read()
     return removed.select("transaction_key", "transaction_id", "transaction_date", "amount", "kept_key", "same_values")
@@ -136,7 +137,7 @@ def warehouse_sql_query(
 
 def warehouse_sql_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy the alerts by a parameterised INSERT, UPDATE and DELETE: the rows each affects and the rows left."""
-    warehouse = sandbox_warehouse(Dataset(spark, data_dir), TRANSACTIONS, ALERTS)
+    warehouse = Sandbox(Dataset(spark, data_dir), copied=[ALERTS], layered=[TRANSACTIONS])
     steps = [
         (action, run_change(warehouse, statement, _HOUSEKEEPING_PARAMETERS), warehouse.alerts.read().count())
         for action, statement in _ALERT_HOUSEKEEPING.items()

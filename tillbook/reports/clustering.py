@@ -44,7 +44,8 @@ def segment_senders(transactions: DataFrame, centres_folder: str, segments: int
         assigned = senders.withColumn("segment", F.lit(0))
 
     # The model's centres lag one step behind its assignment, so they are taken from the members again.
-    means = assigned.groupBy("segment").agg(F.count("*").alias("senders"), *(F.avg(name).alias(name) for name in FEATURES))
+    averages = (F.avg(name).alias(name) for name in FEATURES)
+    means = assigned.groupBy("segment").agg(F.count("*").alias("senders"), *averages)
     replace_folder(means, centres_folder)
     centres = transactions.sparkSession.read.schema(means.schema).parquet(centres_folder)
 
@@ -67,7 +68,9 @@ def _standardised_features(transactions: DataFrame) -> tuple[DataFrame, bool]:
     )
     moments = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES}
     staged, measured = stage_and_measure(features, "sender-features", **moments)
-    scores = {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in measured.items()}
+    scores = {
+        name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in measured.items()
+    }
     return staged.withColumns(scores), any(spread for _, spread in measured.values())
 
 

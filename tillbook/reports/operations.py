@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import rules
+from tillbook.functions.arguments import all_present
 from tillbook.functions.classify import is_failed
 from tillbook.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros, hour_start, micros_between
 from tillbook.operators.quantiles import QUARTILES, exact_quantiles
@@ -14,7 +15,7 @@ from tillbook.operators.quantiles import QUARTILES, exact_quantiles
 def channel_failure_rates(transactions: DataFrame, baseline_hours: int = 24) -> DataFrame:
     """Per channel and hour, the share of failed transactions beside that of the hours before it."""
     hourly = (
-        transactions.dropna(subset=["channel", "transaction_date"])
+        transactions.where(all_present("channel", "transaction_date"))
         .groupBy("channel", hour_start("transaction_date").alias("hour_start"))
         .agg(F.count("*").alias("transaction_count"), F.count_if(is_failed()).alias("failed_count"))
     )
@@ -34,7 +35,7 @@ def channel_failure_rates(transactions: DataFrame, baseline_hours: int = 24) ->
 
 def load_lag_by_day(transactions: DataFrame, limit: timedelta = rules.FRESHNESS_LIMIT) -> DataFrame:
     """Per load day, the minutes that transactions took to reach the warehouse, and how many exceeded ``limit``."""
-    lags = transactions.dropna(subset=["transaction_date", "load_timestamp"]).select(
+    lags = transactions.where(all_present("transaction_date", "load_timestamp")).select(
         F.to_date("load_timestamp").alias("load_date"),
         micros_between("transaction_date", "load_timestamp").alias("lag"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions import money
-from tillbook.functions.arguments import ColumnOrName
+from tillbook.functions.arguments import ColumnOrName, all_present
 from tillbook.functions.classify import amount_band, is_high_risk, risk_band
 from tillbook.functions.labels import count_label, hour_label, money_label
 from tillbook.operators.filters import filter_report_window
@@ -111,7 +111,7 @@ def top_locations(window: DataFrame, top: int = 10) -> DataFrame:
 
 def _with_fences(window: DataFrame) -> DataFrame:
     """The rows that have a category and an amount, with the category's quartiles and box-plot fences."""
-    rows = window.dropna(subset=["category", "amount"])
+    rows = window.where(all_present("category", "amount"))
     fences = exact_quantiles(rows, ["category"], "amount", QUARTILES).selectExpr(
         "category",
         # Quartiles of cents have four decimals and fences five, so these types are exact and fit a long.

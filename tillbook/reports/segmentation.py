@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions import money
+from tillbook.functions.arguments import all_present
 from tillbook.functions.classify import is_completed, is_failed, is_high_risk
 from tillbook.operators.enrichment import add_regions, add_velocity, previous_transaction
 
@@ -92,7 +93,7 @@ def top_merchants_by_region(transactions: DataFrame, regions: DataFrame | None =
     """Each region's ``top`` merchants by the value of their completed payments, ties by id."""
     payments = transactions.where(is_completed() & F.col("transaction_type").isin(*rules.MERCHANT_TYPES))
     merchants = (
-        add_regions(payments.dropna(subset=["merchant_id", "amount"]), regions)
+        add_regions(payments.where(all_present("merchant_id", "amount")), regions)
         .groupBy("sender_region", "merchant_id")
         .agg(
             money.total().alias("total_amount"),

@@ -46,6 +46,10 @@ class SharedPath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def move_to(self, target: SharedPath) -> None:
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def write_text(self, text: str = "") -> None:
         """Create or replace a small file, along with any missing parent folders."""
         with closing(self._file_system.create(self._path, True)) as stream:

@@ -9,7 +9,9 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for each column expression triples the time to build a plan.
+    # One load compiles more classes than the default cache holds, and a stream repeats it every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for each column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -5,6 +5,7 @@ therefore read as lines, each bound to the header of its own file and checked st
 transaction; for trusted files with line breaks inside fields, see ``csv_files.read_csv``.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,8 @@ from tillbook.runtime.staging import stage
 from tillbook.runtime.threads import run_together
 from tillbook.sources.folders import replace_folder
 
+log = logging.getLogger(__name__)
+
 # The ways in which deliveries write a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NaN", "NULL", "null")
 
@@ -44,15 +47,16 @@ class Delivery:
     bad_lines: DataFrame
     refused_files: DataFrame
 
-    def quarantine(self, folder: str) -> tuple[int, int]:
-        """Write ``refused_files`` and ``bad_lines`` under ``folder`` and return their numbers."""
+    def quarantine(self, folder: str) -> None:
+        """Write ``refused_files`` and ``bad_lines`` as two tables under ``folder``."""
         target = SharedPath(self.bad_lines.sparkSession, folder)
         refused, bad = run_together(
             target.spark,
             lambda: replace_folder(self.refused_files, (target / "refused_files").uri),
             lambda: replace_folder(self.bad_lines, (target / "bad_lines").uri),
         )
-        return refused, bad
+        if refused or bad:
+            log.warning("set aside %d refused files and %d bad lines in %s", refused, bad, folder)
 
     def require_flawless(self) -> None:
         """Fail if any file is refused or any line is bad."""

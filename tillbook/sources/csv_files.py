@@ -16,12 +16,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_csv(transactions: DataFrame, folder: str) -> None:
     """Write the 15 transaction columns in place of an earlier export. Null and empty text are empty fields."""
     rows = conform_columns(require_columns(transactions), schemas.TRANSACTION)
-    writer = rows.write.options(**_DIALECT, lineSep="\n", emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer = rows.write.options(**_DIALECT, lineSep="\n", emptyValue="", timestampNTZFormat=_TIME_FORMAT)
     writer.mode("overwrite").csv(replaceable(rows.sparkSession, folder))
 
 

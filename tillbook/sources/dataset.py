@@ -62,8 +62,8 @@ class Dataset:
         """An exported table under its warehouse name, with all of the warehouse's columns."""
         if name == layout.TRANSACTIONS.name:
             return conform_columns(enrich(self.stored(), regions=self.regions()), layout.TRANSACTIONS.schema)
-        as_exported = {layout.RAW.name: self.raw, layout.ALERTS.name: self.alerts, layout.SUMMARIES.name: self.summaries}
-        return as_exported[name]()
+        readers = {layout.RAW.name: self.raw, layout.ALERTS.name: self.alerts, layout.SUMMARIES.name: self.summaries}
+        return readers[name]()
 
     def _path(self, table: str) -> SharedPath:
         return self._folder / f"{table}.parquet"

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 
+# What decides whether a row is taken, and whether it is the first of its id.
+ADMISSION_COLUMNS = ("transaction_id", "feed_seq", "transaction_date", "arrived_at")
+
 
 def is_too_late() -> Column:
     """Whether a row arrived after its day stopped being recent; only a backfill can still load it."""

@@ -6,8 +6,8 @@ rather than the first, and under a watermark one future-dated row would make all
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,16 @@ from tillbook.runtime.staging import staging_scope
 from tillbook.sources.folders import replace_folder
 
 
+def feed_schema(columns: Sequence[str]) -> StructType:
+    return StructType([schemas.FEED[name] for name in columns])
+
+
 class StreamJob(ABC):
     """A job over the feed. ``folder`` holds its checkpoint and its state, which belong together."""
 
+    # The feed columns that the job reads. A micro-batch is not pruned by what ``process`` selects.
+    columns: Sequence[str] = tuple(schemas.FEED.names)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
@@ -38,7 +45,7 @@ class StreamJob(ABC):
 
         Without an ``interval`` between batches, the query ends once it has caught up.
         """
-        reader = self.spark.readStream.schema(schemas.FEED)
+        reader = self.spark.readStream.schema(feed_schema(self.columns)).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
@@ -52,15 +59,16 @@ class StreamJob(ABC):
 
     def replay(self, feed: DataFrame, deliveries: int = 2) -> None:
         """Stream a recorded feed through a new job, stopping after each delivery and resuming for the next."""
-        inbox = (self.folder / "inbox").uri
-        position = F.col("feed_seq")
         shares = [part / deliveries for part in range(1, deliveries)]
-        limits = [int(limit) for limit in feed.approxQuantile("feed_seq", shares, 0.01)] if shares else []
-        for after, through in pairwise([None, *limits, None]):
-            delivery = feed if after is None else feed.where(position > after)
-            delivery = delivery if through is None else delivery.where(position <= through)
-            delivery.write.mode("append").parquet(inbox)
-            self.start(inbox).awaitTermination()
+        limits = feed.approxQuantile("feed_seq", shares, 0.01) if shares else []
+        delivery = " + ".join(["0", *(f"int(feed_seq > {int(limit)})" for limit in limits)])
+        pending, inbox = self.folder / "pending", self.folder / "inbox"
+        feed.selectExpr(*self.columns, f"{delivery} AS delivery").write.partitionBy("delivery").parquet(pending.uri)
+        inbox.make_folder()
+        for number in range(deliveries):
+            if (files := pending / f"delivery={number}").exists():
+                files.move_to(inbox / str(number))
+            self.start(inbox.uri).awaitTermination()
 
     def _process_and_release(self, batch: DataFrame, batch_id: int) -> None:
         with staging_scope():
@@ -89,10 +97,10 @@ class BatchLog:
 
 
 class FirstRows(BatchLog):
-    """The first row that the stream has brought for each id, in the feed columns that a job needs."""
+    """The first row that the stream has brought for each id, in ``columns`` or else in all of the job's."""
 
-    def __init__(self, folder: SharedPath, *columns: str):
-        super().__init__(folder, StructType([schemas.FEED[name] for name in ("transaction_id", "feed_seq", *columns)]))
+    def __init__(self, job: StreamJob, columns: Sequence[str] | None = None):
+        super().__init__(job.folder / "first_rows", feed_schema(columns or job.columns))
 
     def add(self, batch_id: int, batch: DataFrame) -> DataFrame:
         """Record and return the first row of each non-null id that no earlier batch had."""

@@ -1,4 +1,4 @@
-"""Streams that judge each transaction once, in the batch that brings its first accepted row."""
+"""Streams that assess each transaction once, in the batch that brings its first accepted row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tillbook.operators.arrivals import previous_on_arrival
 from tillbook.operators.cleaning import clip_score
 from tillbook.operators.enrichment import add_velocity
 from tillbook.operators.joins import attach, new_rows_only
-from tillbook.streaming.admission import accepted, without_negative_amounts
+from tillbook.streaming.admission import ADMISSION_COLUMNS, accepted, without_negative_amounts
 from tillbook.streaming.job import BatchLog, FirstRows, StreamJob
 from tillbook.warehouse import WarehouseReader
 from tillbook.warehouse.layout import ALERTS
@@ -19,10 +19,11 @@ from tillbook.warehouse.layout import ALERTS
 class AlertStream(StreamJob):
     """Raises an alert for each completed high-risk transaction that has none in the warehouse."""
 
+    columns = (*ADMISSION_COLUMNS, "amount", "fraud_risk_score", "status")
+
     def __init__(self, warehouse: WarehouseReader, folder: str):
         super().__init__(warehouse.spark, folder)
-        columns = ("transaction_date", "amount", "fraud_risk_score", "status", "arrived_at")
-        self._first_rows = FirstRows(self.folder / "first_rows", *columns)
+        self._first_rows = FirstRows(self)
         self._warehouse = warehouse
         self.table = BatchLog(self.folder / "raised_alerts", schemas.RAISED_ALERT)
 
@@ -38,9 +39,11 @@ class VelocityStream(StreamJob):
     A row is judged against the rows that arrived before it, so a late row never revises a verdict.
     """
 
+    columns = (*ADMISSION_COLUMNS, "sender_phone", "amount")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._first_rows = FirstRows(self.folder / "first_rows", "sender_phone", "transaction_date", "amount")
+        self._first_rows = FirstRows(self)
         self.table = BatchLog(self.folder / "velocity_flags", schemas.VELOCITY_FLAG)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -63,4 +66,4 @@ class VelocityStream(StreamJob):
 
 
 def _on_timeline(first_rows: DataFrame) -> DataFrame:
-    return without_negative_amounts(first_rows).where("sender_phone IS NOT NULL").drop("amount")
+    return without_negative_amounts(first_rows).where("sender_phone IS NOT NULL").drop("amount", "arrived_at")

@@ -12,7 +12,7 @@ from tillbook.functions.clock import hour_start
 from tillbook.operators.filters import filter_dates
 from tillbook.operators.quality import add_business_category
 from tillbook.operators.summaries import daily_summary
-from tillbook.streaming.admission import accepted, is_too_late, without_negative_amounts
+from tillbook.streaming.admission import ADMISSION_COLUMNS, accepted, is_too_late, without_negative_amounts
 from tillbook.streaming.job import BatchLog, FirstRows, StreamJob
 from tillbook.warehouse.layout import SUMMARIES
 from tillbook.warehouse.loads import days_of
@@ -25,10 +25,11 @@ class DailySummaryStream(StreamJob):
     Distinct senders do not add up over batches, so a touched day is recomputed from its recorded rows.
     """
 
+    columns = (*ADMISSION_COLUMNS, "sender_phone", "amount", "fee", "fraud_risk_score", "status")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = ("transaction_date", "sender_phone", "amount", "fee", "fraud_risk_score", "status")
-        self._first_rows = FirstRows(self.folder / "first_rows", *columns)
+        self._first_rows = FirstRows(self)
         self.table = Table(self.folder, SUMMARIES)
         self.table.create()
 
@@ -66,13 +67,13 @@ class _HourlyTotalsStream(StreamJob):
 class HourlyVolumeStream(_HourlyTotalsStream):
     """Count, value and high-risk count per hour and business category, of each id's first accepted row."""
 
+    columns = (*ADMISSION_COLUMNS, "transaction_type", "amount", "fraud_risk_score")
     spec = TableSpec("hourly_volume", schemas.HOURLY_VOLUME, "hour_start", "day", "to_date(hour_start)")
     group_columns = ("hour_start", "category")
 
     def __init__(self, spark: SparkSession, folder: str, categories: DataFrame | None = None):
         super().__init__(spark, folder)
-        columns = ("transaction_date", "transaction_type", "amount", "fraud_risk_score")
-        self._first_rows = FirstRows(self.folder / "first_rows", *columns)
+        self._first_rows = FirstRows(self)
         self._categories = categories
 
     def share_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -91,12 +92,13 @@ class HourlyVolumeStream(_HourlyTotalsStream):
 class FeedQualityStream(_HourlyTotalsStream):
     """Per arrival hour, how many rows came and how many had each kind of flaw. No finding stops the stream."""
 
+    columns = ("feed_seq", "arrived_at", *schemas.REQUIRED_COLUMNS, "fraud_risk_score")
     spec = TableSpec("feed_quality", schemas.FEED_QUALITY, "arrival_hour", "day", "to_date(arrival_hour)")
     group_columns = ("arrival_hour",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._first_rows = FirstRows(self.folder / "first_rows", "arrived_at")
+        self._first_rows = FirstRows(self, ["transaction_id", "feed_seq", "arrived_at"])
 
     def share_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         arrival_hour = hour_start("arrived_at").alias("arrival_hour")

@@ -25,6 +25,7 @@ RAW = TableSpec(
     partition_column="load_date",
     partition_date="to_date(load_timestamp)",
     defaults=_LOAD_TIME_DEFAULT,
+    lanes=16,
 )
 TRANSACTIONS = TableSpec(
     "transformed_transactions",
@@ -72,10 +73,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        self.raw = Table(self.folder, RAW)
-        self.transactions = Table(self.folder, TRANSACTIONS)
-        self.alerts = Table(self.folder, ALERTS)
-        self.summaries = Table(self.folder, SUMMARIES)
+        self.raw = self._open(RAW)
+        self.transactions = self._open(TRANSACTIONS)
+        self.alerts = self._open(ALERTS)
+        self.summaries = self._open(SUMMARIES)
+
+    def _open(self, spec: TableSpec) -> Table:
+        return Table(self.folder, spec)
 
     @property
     def tables(self) -> tuple[Table, ...]:

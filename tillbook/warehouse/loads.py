@@ -30,15 +30,15 @@ def set_aside_unidentified(warehouse: Warehouse, batch: DataFrame, run_time: dat
     return replace_folder(batch.where("transaction_id IS NULL"), folder)
 
 
-def append_new_ids(table: Table, rows: DataFrame, load_time: Column, ids_from: DataFrame | None = None) -> int:
+def append_new_ids(table: Table, rows: DataFrame, load_time: Column, batch: DataFrame | None = None) -> int:
     """Append the rows, one per id, whose id ``table`` does not hold, and return their number.
 
-    If ``rows`` are costly to compute, pass the rows that they are derived from as ``ids_from``.
+    If ``rows`` are costly to compute, pass the ``batch`` that they are derived from.
     """
     stamped = rows.drop("transaction_key").withColumn("load_timestamp", load_time)
     if table.is_empty():
         return table.append(stamped.where("transaction_id IS NOT NULL"))
-    return table.append(new_rows_only(stamped, table.read(), ids_from))
+    return table.append(new_rows_only(stamped, table.read(), batch))
 
 
 def load_raw(warehouse: Warehouse, delivery: DataFrame, load_time: datetime, *, strict: bool = False) -> int:
@@ -60,10 +60,10 @@ def load_raw(warehouse: Warehouse, delivery: DataFrame, load_time: datetime, *,
 
 
 def load_transformed(
-    warehouse: Warehouse, transformed: DataFrame, load_time: datetime, ids_from: DataFrame | None = None
+    warehouse: Warehouse, transformed: DataFrame, load_time: datetime, batch: DataFrame | None = None
 ) -> int:
     """Store the transformed rows whose id is new, under new keys, and return their number."""
-    return append_new_ids(warehouse.transactions, transformed, instant(load_time), ids_from)
+    return append_new_ids(warehouse.transactions, transformed, instant(load_time), batch)
 
 
 def days_of(transactions: DataFrame) -> list[date]:

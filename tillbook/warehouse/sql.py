@@ -23,9 +23,10 @@ from tillbook.warehouse.table import Table
 Parameters = Mapping[str, Any] | None
 
 _FLAGS = re.IGNORECASE | re.DOTALL
-_TARGET = r"(?P<target>(?P<table>\w+)(\s+(AS\s+)?\w+)??)"
+_TARGET = r"(?P<target>(?P<table>\w+)(\s+(AS\s+)?(?!WHERE\b)\w+)??)"
 _WHERE = r"(\s*\bWHERE\b(?P<condition>.+))?"
-_INSERT = re.compile(r"INSERT\s+INTO\s+(?P<table>\w+)\s*(\((?!\s*SELECT\b)(?P<columns>[\w\s,]+)\))?(?P<query>.+)", _FLAGS)
+_COLUMN_LIST = r"(\((?!\s*SELECT\b)(?P<columns>[\w\s,]+)\))?"
+_INSERT = re.compile(rf"INSERT\s+INTO\s+(?P<table>\w+)\s*{_COLUMN_LIST}(?P<query>.+)", _FLAGS)
 _UPDATE = re.compile(rf"UPDATE\s+{_TARGET}\s+SET\s+(?P<assignments>.+?){_WHERE}", _FLAGS)
 _DELETE = re.compile(rf"DELETE\s+FROM\s+{_TARGET}{_WHERE}", _FLAGS)
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
@@ -71,7 +72,7 @@ def run_change(warehouse: Warehouse, statement: str, parameters: Parameters = No
         table = warehouse.table(clauses["table"].lower())
         assignments = _assignments(table, clauses["assignments"]) if "assignments" in clauses else {}
         selected = ", ".join(["*", *(f"({value}) AS _new_{name}" for name, value in assignments.items())])
-        query = f"SELECT {selected} FROM {clauses['target']} WHERE ({clauses.get('condition', 'true')})"
+        query = f"SELECT {selected} FROM {clauses['target']} WHERE ({clauses.get('condition', 'true')}) IS TRUE"
         matched, affected = stage_and_count(run_query(warehouse, query, parameters), "matched")
         updated = matched.withColumns({name: F.col(f"_new_{name}") for name in assignments})
         table.replace_rows(matched, updated if assignments else None)

@@ -38,6 +38,7 @@ class TableSpec:
         partition_date: SQL for the date that decides a row's partition, evaluated on every write.
         generated_key: whether rows written without the key column are given one.
         defaults: SQL for the value of each column that a write may leave out; others become null.
+        lanes: over how many tasks to spread each partition at least, where a write fills only one or two.
     """
 
     name: str
@@ -47,6 +48,7 @@ class TableSpec:
     partition_date: str
     generated_key: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
+    lanes: int = 1
 
 
 class Table:
@@ -169,4 +171,5 @@ class Table:
             # One row per file: the cost is in opening files, so it is shared however few bytes there are.
             return placed.repartition(_SMALL_FILE_WRITERS, spec.partition_column)
         # Unlike a repartition, a rebalance spreads a hot day over as many tasks as it needs.
-        return placed.hint("rebalance", spec.partition_column)
+        in_lanes = placed.withColumn("_lane", F.expr(f"pmod(xxhash64({spec.key}), {spec.lanes})"))
+        return in_lanes.hint("rebalance", spec.partition_column, "_lane").drop("_lane")
