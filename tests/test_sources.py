@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import content, frame, payment, settings, values
-from tillbook import Dataset, schemas
+from tillbook import Dataset, clean, schemas
 from tillbook.errors import BadDeliveryError, BadTableNameError, MissingColumnsError, TableExistsError
 from tillbook.queries.exchange import sender_timeline_export
 from tillbook.sources.csv_delivery import read_delivery, read_lines
@@ -83,6 +83,13 @@ def test_an_export_does_not_wipe_a_folder_of_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_cleaning_a_plain_file_keeps_the_row_that_comes_first_in_it(spark, tmp_path, line_end):
+    lines = [HEADER, 'T1,A,"two\nlines",DEPOSIT,2,2025-01-03', "T1,A,B,DEPOSIT,1,2025-01-01", ""]
+    (tmp_path / "in.csv").write_bytes(line_end.join(lines).encode())
+    assert values(clean(read_csv(spark, str(tmp_path), line_end=line_end)), "receiver_phone") == ["two\nlines"]
+
+
 def test_reading_a_file_without_the_required_columns_fails(spark, delivery_dir):
     with pytest.raises(MissingColumnsError):
         read_csv(spark, f"{delivery_dir}/c.csv")

@@ -7,9 +7,10 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOW, frame, payment, values
+from tests.support import NOW, arrow_table, frame, payment, values
 from tillbook import run_sql, schemas
 from tillbook.errors import (
     BadStatementError,
@@ -81,6 +82,14 @@ def test_keys_are_distinct_and_not_reused_after_a_delete(spark, filled):
     assert min(keys) > 12
 
 
+def test_the_finished_tasks_of_a_killed_append_are_never_published(spark, warehouse):
+    abandoned = Path(warehouse.raw.folder.uri) / "_temporary/0/task_20250104_0001_m_000000/load_date=2025-01-04"
+    abandoned.mkdir(parents=True)
+    pq.write_table(arrow_table([payment(1)], schemas.RAW), abandoned / "part-00000.parquet")
+    warehouse.raw.append(frame(spark, [payment(1)], schemas.RAW))
+    assert values(warehouse.raw.read(), "transaction_id") == ["T1"]
+
+
 def test_a_strict_audit_load_rejects_repeated_ids(spark, warehouse):
     delivery = frame(spark, [payment(1), payment(2, transaction_id="T1", amount=5), payment(3, transaction_id=None)])
     with pytest.raises(KeyConflictError, match="T1"):
@@ -91,24 +100,22 @@ def test_a_strict_audit_load_rejects_repeated_ids(spark, warehouse):
     assert values(spark.read.parquet(warehouse.set_aside_folder("without_id", NOW)), "feed_seq") == [3]
 
 
-def in_another_run(action):
-    with ThreadPoolExecutor(1) as pool:
-        return pool.submit(action).result()
-
-
-def test_the_lock_refuses_other_runs_while_it_is_renewed(warehouse):
+def test_the_lock_refuses_or_delays_other_runs_while_it_is_renewed(warehouse):
     folder, lease = warehouse.folder / "_locks", timedelta(seconds=2)
 
-    def enter() -> None:
-        with run_lock(folder, lease):
+    def enter(patience: timedelta = timedelta(0)) -> None:
+        with run_lock(folder, patience, lease):
             pass
 
-    with run_lock(folder, lease):
-        enter()
-        time.sleep(1.5 * lease.total_seconds())
-        with pytest.raises(WarehouseBusyError):
-            in_another_run(enter)
-    in_another_run(enter)
+    with ThreadPoolExecutor() as other_runs:
+        with run_lock(folder, lease=lease):
+            enter()
+            patient = other_runs.submit(enter, timedelta(minutes=1))
+            time.sleep(1.5 * lease.total_seconds())
+            with pytest.raises(WarehouseBusyError):
+                other_runs.submit(enter).result()
+            assert not patient.done()
+        patient.result()
 
 
 def test_the_claim_of_a_killed_run_expires(warehouse):

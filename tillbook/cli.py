@@ -19,7 +19,6 @@ from tillbook.operators.transformation import TransformOptions
 from tillbook.plans import backfill, dashboard, hourly, maintenance, recent
 from tillbook.queries import catalog
 from tillbook.runtime.session import build_session
-from tillbook.sources.csv_delivery import read_delivery, read_lines
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.folders import replace_folder
 from tillbook.streaming.ingest import AuditStream, WarehouseStream
@@ -138,9 +137,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _input(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if args.feed:
         return warehouse.spark.read.parquet(args.feed)
-    delivery = read_delivery(read_lines(warehouse.spark, args.csv), strict=args.strict)
-    delivery.quarantine(warehouse.set_aside_folder("csv", args.run_time))
-    return delivery.transactions
+    return recent.csv_feed(args.csv, warehouse, args.run_time, strict=args.strict)
 
 
 def _options(spark: SparkSession, args: Namespace) -> TransformOptions:

@@ -42,6 +42,11 @@ class StagedBatch:
     by: Sequence[str]
     validation: Validation
 
+    def columns_to_fill(self, exclude: Collection[str] = ()) -> list[str]:
+        """The money and text columns that have nulls; the others need no median or mode."""
+        with_nulls = self.validation.null_values.keys() - set(exclude)
+        return [name for name in (*MEDIAN_COLUMNS, *MODE_COLUMNS) if name in with_nulls]
+
 
 def stage_batch(
     batch: DataFrame,
@@ -88,9 +93,7 @@ def clip_score(rows: DataFrame) -> DataFrame:
 
 def clean_staged(staged: StagedBatch, *, exclude: Collection[str] = (), approximate: bool = False) -> DataFrame:
     """The steps of :func:`clean` that follow deduplication."""
-    gaps = staged.validation.null_values.keys() - set(exclude)
-    fillable = [name for name in (*MEDIAN_COLUMNS, *MODE_COLUMNS) if name in gaps]
-    filled = impute(staged.first_rows, fillable, staged.by, approximate)
+    filled = impute(staged.first_rows, staged.columns_to_fill(exclude), staged.by, approximate)
     cleaned = filled.transform(impute_score).transform(drop_negative).transform(clip_score)
     if log.isEnabledFor(logging.INFO):
         log.info("cleaning kept %d of %d rows", cleaned.count(), staged.validation.rows)

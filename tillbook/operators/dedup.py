@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.arguments import sql_name, sql_names
+from tillbook.schemas import TRANSACTION_COLUMNS
+
+# How the feed, a CSV delivery, plain CSV files and the warehouse number their rows.
+_NUMBERINGS = (["feed_seq"], ["file_id", "line_no"], ["file_name", "read_order"], ["transaction_key"])
+
+
+def source_numbering(batch: DataFrame) -> list[str]:
+    """The columns in which the source of ``batch`` numbers its rows, if it does."""
+    present = set(batch.columns)
+    return next((numbering for numbering in _NUMBERINGS if present.issuperset(numbering)), [])
 
 
 def input_order(batch: DataFrame, order: Sequence[str] | None = None) -> list[str]:
@@ -14,13 +24,8 @@ def input_order(batch: DataFrame, order: Sequence[str] | None = None) -> list[st
     A source without one, such as a database query, is ordered by time and then by its other values, so
     that the outcome never depends on partitioning.
     """
-    if order is not None:
-        return list(order)
-    present = batch.columns
-    for numbering in (["feed_seq"], ["file_id", "line_no"], ["transaction_key"]):
-        if set(numbering) <= set(present):
-            return numbering
-    return sorted(present, key=lambda name: name != "transaction_date")
+    values = (name for name in TRANSACTION_COLUMNS if name in batch.columns)
+    return list(order or source_numbering(batch) or sorted(values, key=lambda name: name != "transaction_date"))
 
 
 def dedup_first(batch: DataFrame, order: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small, fits_broadcast, within_broadcast_limits
 from tillbook.runtime.staging import stage, stage_and_count, stage_and_measure
 
 LINKS_PER_LANE = 10_000
@@ -32,23 +32,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, edges_left = stage_and_count(undirected.distinct(), "edges")
         if not edges_left:
             break
-        ends = edges.selectExpr(
-            "explode(array(source, target)) AS node",
-            f"if(xxhash64(source, {step}) < xxhash64(target, {step}), source, target) AS lower_end",
-        )
-        lowest = F.expr(f"min_by(lower_end, xxhash64(lower_end, {step})) AS name")
-        names = stage(ends.groupBy("node").agg(lowest), "names")
+        names = _contraction(edges, step)
         renamings.append(names)
-        for end in ("source", "target"):
-            edges = _renamed(edges, end, broadcast_if_small(names))
+        lookup = broadcast_if_small(names)
+        edges = _renamed(_renamed(edges, "source", lookup), "target", lookup)
 
     # Composed from the last step backwards, so that each join is only as large as its own step.
-    labels = edges.selectExpr("source AS node", "target AS name")
+    labels = lookup = edges.selectExpr("source AS node", "target AS name")
     for names in reversed(renamings):
-        labels = _renamed(names, "name", labels)
+        labels = _renamed(names, "name", lookup)
+        lookup = F.broadcast(labels) if fits_broadcast(names) else labels
     return labels.withColumnRenamed("name", "component")
 
 
+def _contraction(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with the ``name`` of the lowest-hashing node among itself and its neighbours."""
+    ends = edges.selectExpr(
+        "explode(array(source, target)) AS node",
+        f"if(xxhash64(source, {step}) < xxhash64(target, {step}), source, target) AS lower_end",
+    )
+    return stage(ends.groupBy("node").agg(F.expr(f"min_by(lower_end, xxhash64(lower_end, {step})) AS name")), "names")
+
+
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their new names, where they have one."""
     renaming = names.selectExpr("node AS _old", "name AS _new")
@@ -72,10 +77,14 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             .agg(F.min("reached_at").alias("before"), F.min("offered_at").alias("offered"))
             .selectExpr("node", "least(before, offered) AS reached_at", "offered < before OR before IS NULL AS better")
         )
-        reached, progress = stage_and_measure(best, "reached", improved=F.count_if("better"))
-        if not progress["improved"]:
+        reached, improved = stage_and_measure(
+            best, "reached", rows=F.count_if("better"), size=F.expr("sum(if(better, octet_length(node), 0))")
+        )
+        if not improved["rows"]:
             return reached.drop("better")
-        frontier = broadcast_if_small(reached.where("better"))
+        frontier = reached.where("better")
+        if within_broadcast_limits(**improved):
+            frontier = F.broadcast(frontier)
         offers = edges.join(frontier, F.expr("source = node AND moment > reached_at")).selectExpr(
             "target AS node", "moment AS offered_at"
         )

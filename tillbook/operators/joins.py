@@ -19,6 +19,10 @@ def _stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def within_broadcast_limits(rows: int, size: int) -> bool:
+    return rows <= BROADCAST_LIMIT_ROWS and size <= BROADCAST_LIMIT_BYTES
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored or staged table with one row per key is small enough to send to every executor."""
     size = _stored_bytes(table)
@@ -48,7 +52,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, value: str, output: st
     if fits_broadcast(lookup):
         entries = F.broadcast(lookup.coalesce(1).groupBy(key).agg(found))
     else:
-        entries = lookup.groupBy(key).agg(found)
+        entries = stage(lookup.groupBy(key).agg(found), "lookup")
     joined = rows.join(entries.withColumnRenamed(key, "_key"), F.col(key) == F.col("_key"), "left")
     return joined.withColumn(output, F.coalesce("_found", F.lit(default))).drop("_key", "_found")
 
@@ -89,6 +93,6 @@ def _known_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
         "min(transaction_id)", "max(transaction_id)", "count(*)", "nvl(sum(octet_length(transaction_id)), 0)"
     ).collect()
     in_range = ids.where(F.col("transaction_id").between(lowest, highest))
-    if rows > BROADCAST_LIMIT_ROWS or size > BROADCAST_LIMIT_BYTES:
+    if not within_broadcast_limits(rows, size):
         return in_range.distinct()
     return F.broadcast(in_range.join(F.broadcast(wanted), "transaction_id", "left_semi").distinct())

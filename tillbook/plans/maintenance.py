@@ -69,7 +69,7 @@ def remove_double_loads(warehouse: Warehouse) -> int:
     table, side_table = warehouse.transactions, removed_copies(warehouse)
     with warehouse.exclusive():
         side_table.create()
-        copies, removed = stage_and_count(surplus_copies(table.read()), "copies")
+        copies, removed = stage_and_count(surplus_copies(table.read().to(schemas.STORED)), "copies")
         partitions = table.partitions_of(copies)
         remaining = table.read(partitions).join(
             broadcast_if_small(copies.select("transaction_key")), "transaction_key", "left_anti"

@@ -87,7 +87,7 @@ def backfill_day(
 ) -> DataFrame:
     """Backfill one day, by default yesterday, and return the transactions that this adds."""
     data = Dataset(spark, data_dir)
-    warehouse = Sandbox(data, copied=[SUMMARIES], layered=[TRANSACTIONS])
+    warehouse = Sandbox(data, layered=[TRANSACTIONS, SUMMARIES])
     run_backfill(data.feed(), warehouse, run_time, day, options_of(data))
     return warehouse.written(TRANSACTIONS)
 
@@ -95,7 +95,7 @@ def backfill_day(
 def backfill_all_days(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Backfill every day of the feed in one job and return the transactions that this adds."""
     data = Dataset(spark, data_dir)
-    warehouse = Sandbox(data, copied=[SUMMARIES], layered=[TRANSACTIONS])
+    warehouse = Sandbox(data, layered=[TRANSACTIONS, SUMMARIES])
     run_backfill_range(data.feed(), warehouse, run_time, options=options_of(data))
     return warehouse.written(TRANSACTIONS).to(schemas.TRANSFORMED)
 
@@ -118,7 +118,7 @@ def load_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported_warehouse(data: Dataset) -> Sandbox:
-    return Sandbox(data, copied=[ALERTS, SUMMARIES], layered=[RAW, TRANSACTIONS])
+    return Sandbox(data, layered=[RAW, TRANSACTIONS, ALERTS, SUMMARIES])
 
 
 def _is_new_alert(data: Dataset) -> Column:

@@ -1,14 +1,14 @@
 """The setting that the queries run in: the time of the extracts, and a warehouse of their own."""
 
+import json
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.errors import TableExistsError
 from tillbook.operators.transformation import TransformOptions
 from tillbook.runtime.files import SharedPath
 from tillbook.runtime.staging import staging_folder
@@ -23,8 +23,8 @@ EXTRACT_TIME = datetime(2025, 1, 4, 12)
 class Sandbox(Warehouse):
     """A new warehouse in the shared checkpoint folder that starts as a dataset's export.
 
-    The ``copied`` tables are written anew. The ``layered`` ones read their earlier rows from the export and
-    can only be appended to, so that trying a load costs no copy of the history. The others start empty.
+    The ``copied`` tables are written anew. The ``layered`` ones write only what a job adds or replaces and read
+    the rest from the export, so that trying a job costs no copy of the history. The others start empty.
     """
 
     def __init__(self, data: Dataset, copied: Sequence[TableSpec] = (), layered: Sequence[TableSpec] = ()):
@@ -43,23 +43,36 @@ class Sandbox(Warehouse):
 
 
 class _LayeredTable(Table):
+    """A table's own files, plus the exported rows of every partition that it has not replaced."""
+
     def __init__(self, parent: SharedPath, spec: TableSpec, exported: DataFrame):
         super().__init__(parent, spec)
         self._exported = exported
+        self._replaced_list = self.folder / "_replaced"
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         exported = self._exported
+        if replaced := self._replaced():
+            exported = exported.where(~self._lies_in(replaced))
         if partitions is not None:
-            day = F.expr(self.spec.partition_date)
-            dates = [partition for partition in partitions if partition is not None]
-            exported = exported.where(day.isin(dates) | (day.isNull() & F.lit(None in partitions)))
-        return exported.unionByName(super().read(partitions))
+            exported = exported.where(self._lies_in(partitions))
+        return exported if super().is_empty() else exported.unionByName(super().read(partitions))
 
     def is_empty(self) -> bool:
         return False
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        raise TableExistsError(f"the exported rows of {self.spec.name} cannot be changed")
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> set[Partition]:
+        replaced = super().overwrite(rows, partitions)
+        self._replaced_list.write_text(json.dumps(list(replaced | self._replaced()), default=str))
+        return replaced
+
+    def _replaced(self) -> set[Partition]:
+        listed = json.loads(self._replaced_list.read_text()) if self._replaced_list.exists() else []
+        return {text and date.fromisoformat(text) for text in listed}
+
+    def _lies_in(self, partitions: Collection[Partition]) -> Column:
+        day = F.expr(self.spec.partition_date)
+        return F.when(day.isNull(), None in partitions).otherwise(day.isin(list(filter(None, partitions))))
 
 
 def options_of(data: Dataset) -> TransformOptions:

@@ -122,7 +122,7 @@ def merge_alert_reviews(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the surplus copies that repeated loads stored, and return them with the key of the kept row."""
-    warehouse = Sandbox(Dataset(spark, data_dir), copied=[TRANSACTIONS, SUMMARIES])
+    warehouse = Sandbox(Dataset(spark, data_dir), layered=[TRANSACTIONS, SUMMARIES])
     maintenance.remove_double_loads(warehouse)
     removed = maintenance.removed_copies(warehouse).read()
     return removed.select("transaction_key", "transaction_id", "transaction_date", "amount", "kept_key", "same_values")

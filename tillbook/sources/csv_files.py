@@ -31,8 +31,12 @@ def read_csv(
 ) -> DataFrame:
     """Read files that share one header, binding columns by name; extra columns pass through as text.
 
-    Fields may hold line breaks. A missing required column, a file with another header, a broken line and
-    an unreadable value all fail the read; ``csv_delivery.read_delivery`` sets those aside instead.
+    ``file_name`` and ``read_order`` keep the input order. Fields may hold line breaks. A missing required
+    column, a file with another header, a broken line and an unreadable value all fail the read;
+    ``csv_delivery.read_delivery`` sets those aside instead.
     """
     reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return coerce_types(require_columns(reader.csv(path)).replace(list(missing_values), None))
+    texts = require_columns(reader.csv(path)).selectExpr(
+        "_metadata.file_path AS file_name", "monotonically_increasing_id() AS read_order", "*"
+    )
+    return coerce_types(texts.replace(list(missing_values), None))

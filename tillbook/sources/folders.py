@@ -1,6 +1,8 @@
 """Plain Parquet tables, one folder each, for reports and side outputs."""
 
 import logging
+import secrets
+from collections.abc import Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Observation
@@ -25,7 +27,19 @@ def check_write(name: str, mode: str) -> None:
 
 def replace_folder(rows: DataFrame, folder: str) -> int:
     """Write ``rows`` in place of an earlier output, even if there are none, and return their number."""
-    return _write(rows, replaceable(rows.sparkSession, folder), "overwrite")
+    counted, written = _counted(rows)
+    counted.write.mode("overwrite").parquet(replaceable(rows.sparkSession, folder))
+    return written.get["rows"]
+
+
+def append_to_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
+    """Add ``rows`` to a folder and return their number."""
+    # By default all appends share one work folder, so this one's commit would also publish the finished
+    # tasks of an earlier append that was killed, and a retry would store those rows twice.
+    own_work_folder = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    counted, written = _counted(rows)
+    counted.write.options(**own_work_folder).partitionBy(*partition_by).mode("append").parquet(folder)
+    return written.get["rows"]
 
 
 def write_table(rows: DataFrame, folder: str, name: str, mode: WriteMode = "append") -> int:
@@ -39,7 +53,7 @@ def write_table(rows: DataFrame, folder: str, name: str, mode: WriteMode = "appe
     check_write(name, mode)
     target = SharedPath(rows.sparkSession, folder) / name
     if not target.exists() or mode == "append":
-        return _write(rows, target.uri, "append")
+        return append_to_folder(rows, target.uri)
     if mode == "fail":
         raise TableExistsError(f"table {name} exists")
     with staging_scope():
@@ -47,7 +61,6 @@ def write_table(rows: DataFrame, folder: str, name: str, mode: WriteMode = "appe
         return replace_folder(stage(rows, name), target.uri)
 
 
-def _write(rows: DataFrame, folder: str, save_mode: str) -> int:
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode(save_mode).parquet(folder)
-    return written.get["rows"]
+    return rows.observe(written, F.count("*").alias("rows")), written

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook import rules, schemas
-from tillbook.operators.cleaning import clip_score
+from tillbook.operators.cleaning import clip_score, stage_batch
 from tillbook.operators.dedup import dedup_first
 from tillbook.operators.enrichment import enrich
-from tillbook.operators.imputation import MEDIAN_COLUMNS, MODE_COLUMNS, impute, impute_score
-from tillbook.operators.joins import attach, new_rows_only
-from tillbook.runtime.staging import stage
+from tillbook.operators.imputation import impute, impute_score
+from tillbook.operators.joins import attach
 from tillbook.runtime.threads import run_together
 from tillbook.streaming.admission import accepted, refused, without_negative_amounts
 from tillbook.streaming.job import BatchLog, StreamJob
 from tillbook.warehouse import Warehouse, loads
 
+# A stream waits for a backfill or a repair to end rather than failing.
+_LOCK_PATIENCE = timedelta(hours=2)
 _REFUSED = StructType([*schemas.FEED, StructField("reason", schemas.TEXT)])
 
 
@@ -30,7 +31,7 @@ class AuditStream(StreamJob):
         self.set_aside = BatchLog(self.folder / "set_aside", schemas.FEED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.warehouse.exclusive():
+        with self.warehouse.exclusive(_LOCK_PATIENCE):
             self.warehouse.create_tables()
             run_together(
                 self.spark,
@@ -53,7 +54,7 @@ class WarehouseStream(StreamJob):
         self.set_aside = BatchLog(self.folder / "set_aside", _REFUSED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.warehouse.exclusive():
+        with self.warehouse.exclusive(_LOCK_PATIENCE):
             self.warehouse.create_tables()
             run_together(
                 self.spark,
@@ -63,22 +64,22 @@ class WarehouseStream(StreamJob):
 
     def _load(self, rows: DataFrame) -> None:
         warehouse = self.warehouse
-        unseen = stage(new_rows_only(dedup_first(rows), warehouse.raw.read(), rows), "unseen")
+        staged = stage_batch(rows, new_to={"to_audit": warehouse.raw.read(), "to_store": warehouse.transactions.read()})
+        unseen = staged.first_rows.where("to_audit").withColumnRenamed("arrived_at", "load_timestamp")
         valid = without_negative_amounts(unseen)
         filled, days = run_together(
-            self.spark, lambda: impute(valid, [*MEDIAN_COLUMNS, *MODE_COLUMNS]), lambda: loads.days_of(valid)
+            self.spark, lambda: impute(valid, staged.columns_to_fill()), lambda: loads.days_of(valid)
         )
         if days:
-            cleaned = clip_score(impute_score(filled))
-            enriched = enrich(cleaned, regions=self.regions, history=self._history(cleaned, days))
-            loads.append_new_ids(warehouse.transactions, enriched, F.col("arrived_at"), unseen)
+            cleaned = clip_score(impute_score(filled)).where("to_store")
+            warehouse.transactions.append(enrich(cleaned, regions=self.regions, history=self._history(cleaned, days)))
             run_together(
                 self.spark,
                 lambda: loads.upsert_daily_summary(warehouse, days),
                 lambda: loads.load_alerts(warehouse, warehouse.transactions.read(days)),
             )
         # An audited id counts as done, so the audit trail is written after everything else.
-        warehouse.raw.append(unseen.withColumn("load_timestamp", F.col("arrived_at")))
+        warehouse.raw.append(unseen)
 
     def _history(self, rows: DataFrame, days: list[date]) -> DataFrame | None:
         """The stored rows of the batch's senders on its days and on the recent days before each."""

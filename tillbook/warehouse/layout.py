@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from typing import Protocol
 
@@ -106,9 +106,9 @@ class Warehouse:
             run_together(self.spark, *(partial(self.table(name).adopt, rows) for name, rows in existing.items()))
 
     @contextmanager
-    def exclusive(self) -> Iterator[None]:
-        """Be the only writer for the length of the block, and release what it stages."""
-        with run_lock(self.folder / "_locks"), staging_scope():
+    def exclusive(self, patience: timedelta = timedelta(0)) -> Iterator[None]:
+        """Be the only writer for the length of the block, waiting up to ``patience``, and release what it stages."""
+        with run_lock(self.folder / "_locks", patience), staging_scope():
             yield
 
     def set_aside_folder(self, kind: str, run_time: datetime) -> str:

@@ -1,6 +1,8 @@
 """One writer at a time per warehouse, arranged through the warehouse's own storage."""
 
+import random
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,25 +18,23 @@ _held: ContextVar[frozenset[str]] = ContextVar("held_locks", default=frozenset()
 
 
 @contextmanager
-def run_lock(folder: SharedPath, lease: timedelta = LEASE) -> Iterator[None]:
-    """Hold the lock kept in ``folder``, or fail at once if another run does. The holder may enter again.
+def run_lock(folder: SharedPath, patience: timedelta = timedelta(0), lease: timedelta = LEASE) -> Iterator[None]:
+    """Hold the lock kept in ``folder``, or fail if another run keeps it for longer than ``patience``.
 
     A run writes a claim file and then looks for others, so two runs can never both see none. The holder
-    renews its claim while it works. The claim of a run that was killed is ignored once it is older than
-    ``lease``, so a retry needs nobody to clear it.
+    renews its claim while it works, and may enter again. The claim of a run that was killed is ignored once
+    it is older than ``lease``, so a retry needs nobody to clear it.
     """
     if folder.uri in _held.get():
         yield
         return
-    name = uuid.uuid4().hex
-    claim = folder / name
-    claim.write_text()
+    deadline = time.monotonic() + patience.total_seconds()
+    while (claim := _try_to_claim(folder, lease)) is None:
+        if time.monotonic() >= deadline:
+            raise WarehouseBusyError(f"another run holds the lock in {folder.uri}")
+        time.sleep(random.uniform(0.5, 2))
     token = _held.set(_held.get() | {folder.uri})
     try:
-        claimed_at = folder.modification_times()
-        expired_before = claimed_at.pop(name) - lease.total_seconds()
-        if any(moment > expired_before for moment in claimed_at.values()):
-            raise WarehouseBusyError(f"another run holds the lock in {folder.uri}")
         with _renewing(claim, lease / 6):
             yield
     finally:
@@ -42,6 +42,18 @@ def run_lock(folder: SharedPath, lease: timedelta = LEASE) -> Iterator[None]:
         claim.remove()
 
 
+def _try_to_claim(folder: SharedPath, lease: timedelta) -> SharedPath | None:
+    name = uuid.uuid4().hex
+    claim = folder / name
+    claim.write_text()
+    claimed_at = folder.modification_times()
+    expired_before = claimed_at.pop(name) - lease.total_seconds()
+    if all(moment <= expired_before for moment in claimed_at.values()):
+        return claim
+    claim.remove()
+    return None
+
+
 @contextmanager
 def _renewing(claim: SharedPath, interval: timedelta) -> Iterator[None]:
     finished = threading.Event()

@@ -12,6 +12,7 @@ from tillbook.errors import KeyConflictError, TableExistsError
 from tillbook.operators.columns import conform_columns
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.runtime.files import SharedPath
+from tillbook.sources.folders import append_to_folder, replace_folder
 
 # The value of a partition column; undated rows lie in the partition None.
 Partition = date | None
@@ -112,10 +113,7 @@ class Table:
         arranged = self._arrange(rows)
         if self.spec.generated_key and self.spec.key not in rows.columns:
             arranged = assign_keys(arranged, self.spec.key, above=self.highest_key())
-        written = Observation()
-        counted = arranged.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(self.spec.partition_column).mode("append").parquet(self.folder.uri)
-        return written.get["rows"]
+        return append_to_folder(arranged, self.folder.uri, [self.spec.partition_column])
 
     def append_missing(self, rows: DataFrame) -> int:
         """Add those of ``rows``, which have distinct keys, whose key is not stored yet."""
@@ -136,17 +134,18 @@ class Table:
             self.append_missing(rows)
             (self.folder / _ADOPTED_FILE).write_text()
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Make ``rows`` the content of the partitions that they fall in, and of ``partitions``."""
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> set[Partition]:
+        """Make ``rows`` the content of ``partitions`` and of any others that they fall in; return them all."""
         column = self.spec.partition_column
         written = Observation()
         observed = self._arrange(rows).observe(written, F.collect_set(F.array(column)).alias("partitions"))
         writer = observed.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.uri)
+        filled = {partition for (partition,) in written.get["partitions"]}
         # A dynamic overwrite passes over the partitions that it has no rows for.
-        for emptied in set(partitions) - {value for (value,) in written.get["partitions"]}:
-            no_rows = self.read([]).drop(column)
-            no_rows.write.mode("overwrite").parquet((self.folder / self._folder_name(emptied)).uri)
+        for emptied in set(partitions) - filled:
+            replace_folder(self.read([]).drop(column), (self.folder / self._folder_name(emptied)).uri)
+        return filled | set(partitions)
 
     def replace_rows(self, old: DataFrame, new: DataFrame | None = None) -> None:
         """Remove the stored rows ``old`` and add ``new``, rewriting only their partitions. Stage both first."""
@@ -155,6 +154,7 @@ class Table:
         partitions = self.partitions_of(conform_columns(old, self.spec.schema).union(new))
         if partitions:
             if self.spec.generated_key:
+                # Puts the highest key on record, in case its row is among those removed.
                 self.highest_key()
             untouched = self.read(partitions).join(broadcast_if_small(old.select(key)), key, "left_anti")
             self.overwrite(untouched.unionByName(new), partitions)
