@@ -41,7 +41,7 @@ _DOMAINS = {
     "status": ["COMPLETED"] * 5 + ["FAILED", "PENDING", "completed"],
     "fraud_risk_score": [-(2**31), -1, 0, 1, 30, 31, 70, 71, 71, 90, 100, 101, 2**31 - 1],
     "merchant_id": [f"M{number}" for number in range(14)] + [""],
-    "reference_number": ["R1", "R2", "#", '"', "'; --", "null"],
+    "reference_number": ["R1", "R2", "#", '"', '"\0', "'; --", "null"],
     "channel": ["APP", "WEB", ""],
     "category": ["Person-to-Person", "Cash In", "Other", ""],
 }

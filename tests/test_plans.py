@@ -7,6 +7,7 @@ import pytest
 from tests.support import NOW, frame, payment, settings
 from tillbook import schemas
 from tillbook.operators.filters import filter_report_window
+from tillbook.operators.windows import SlicedWindow
 from tillbook.queries import catalog
 
 # Without automatic broadcasts, as on tables of real size, and with the scans' details in full.
@@ -74,3 +75,15 @@ def test_the_report_window_prunes_the_warehouses_partitions(spark, warehouse, pl
     warehouse.transactions.append(frame(spark, [payment(1)], schemas.STORED))
     plan = plan_of(filter_report_window(warehouse.transactions.read(), NOW.date()))
     assert re.search(r"PartitionFilters: \[[^]]*date_part_date#\d+ >= 2024-12-05", plan)
+
+
+def test_a_filter_on_the_slice_number_does_not_unfold_the_bisection(spark, plan_of):
+    rows = spark.range(100).selectExpr("id", "id DIV 10 AS key")
+    sliced = SlicedWindow.over(rows, ["key"], ["id"]).with_slice_number("slice").rows()
+    assert len(plan_of(sliced.where("slice > 0"))) < 1.2 * len(plan_of(sliced))
+
+
+@pytest.mark.parametrize("name", ["velocity_bursts", "sender_trailing_activity", "sender_profiles"])
+def test_sliced_windows_can_be_planned_for_a_large_cluster(spark, plan_of, name):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert "hashpartitioning(sender_phone" in plan_of(name)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import broadcast_if_small, fits_broadcast, within_broadcast_limits
+from tillbook.runtime.session import shuffle_partitions
 from tillbook.runtime.staging import stage, stage_and_count, stage_and_measure
 
 LINKS_PER_LANE = 10_000
+_MIN_LINKS_PER_TASK = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     A node passes its rank on in proportion to the positive ``weight`` of its edges; one without edges
     passes it evenly to all. The ranks add up to 1.
     """
-    pairs = stage(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "pairs")
+    pairs, pair_count = stage_and_count(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "pairs")
     ends = pairs.selectExpr("stack(2, target, weight, NULL, source, NULL, weight) AS (node, received, sent)")
     totals = ends.groupBy("node").agg(
         F.expr("nvl(sum(received), 0) AS weight_in"),
@@ -108,7 +110,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     # A rank is what arrives along edges plus an even part, the same for all, which makes the sum 1.
     even_part = 1 / max(node_count, 1)
     inflows = nodes.selectExpr("node", "lanes", "0D AS inflow").where("false")
-    with _partitioned_links(pairs, nodes) as links:
+    with _partitioned_links(pairs, pair_count, nodes) as links:
         for _ in range(iterations if node_count else 0):
             offered = inflows.selectExpr("node AS source", "explode(sequence(0, lanes - 1)) AS lane", "inflow")
             passed = F.expr(f"{damping}D * sum(share * (nvl(inflow, 0) + {even_part}D)) AS inflow")
@@ -120,11 +122,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 
 @contextmanager
-def _partitioned_links(pairs: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
+def _partitioned_links(pairs: DataFrame, pair_count: int, nodes: DataFrame) -> Iterator[DataFrame]:
     """Each pair's ``share`` of its source's weight, shuffled once for all iterations.
 
     A hub's links are spread over several lanes, each of which is sent a copy of the hub's rank.
     """
+    # Adaptive execution does not merge cached partitions, so a small graph gets few from the start.
+    partitions = min(shuffle_partitions(pairs.sparkSession), 2 + pair_count // _MIN_LINKS_PER_TASK)
     nodes = broadcast_if_small(nodes)
     links = (
         pairs.join(nodes.selectExpr("node AS source", "weight_out", "lanes AS source_lanes"), "source")
@@ -136,7 +140,7 @@ def _partitioned_links(pairs: DataFrame, nodes: DataFrame) -> Iterator[DataFrame
             "lanes",
             "double(weight) / double(weight_out) AS share",
         )
-        .repartition("source", "lane")
+        .repartition(partitions, "source", "lane")
         .persist()
     )
     try:

@@ -60,7 +60,7 @@ class SlicedWindow:
 
     def with_slice_number(self, name: str) -> SlicedWindow:
         """Add the number of each row's slice within its key, from 0, or null if the key is not sliced."""
-        return replace(self, _rows=self._rows.withColumn(name, F.expr("if(_is_sliced, _slice, NULL)")))
+        return replace(self, _rows=self._sealed().withColumn(name, F.expr("if(_is_sliced, _slice, NULL)")))
 
     def with_previous(self, **columns: str) -> SlicedWindow:
         """Add the previous row's values of the given order columns, null on a key's first row."""
@@ -87,18 +87,26 @@ class SlicedWindow:
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
 
+    def _sealed(self) -> DataFrame:
+        """The rows with a ``_slice`` that can be joined or filtered on.
+
+        The optimizer rewrites such a column in terms of the scan, which would triple its expression with
+        every step of the bisection. It does not look through a generator.
+        """
+        return self._rows.withColumn("_slice", F.explode(F.array("_slice")))
+
     def _with_running(
         self,
         values: Mapping[str, Column],
         aggregate: Callable[[ColumnOrName], Column],
         combine: Callable[[Column, Column], Column],
     ) -> SlicedWindow:
-        slice_columns = [*self._keys, "_slice"]
+        sealed, slice_columns = self._sealed(), [*self._keys, "_slice"]
         carried_names = {name: f"_carried_{name}" for name in values}
         earlier = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         # Only keys with cuts have earlier slices, so this table has at most two rows per cut.
         carried = (
-            self._rows.where("_is_sliced")
+            sealed.where("_is_sliced")
             .groupBy(*slice_columns)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .select(
@@ -108,7 +116,7 @@ class SlicedWindow:
         )
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = (
-            self._rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+            sealed.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
             .join(F.broadcast(carried), F.expr(f"{_struct(slice_columns)} = _carried_to"), "left")
             .withColumns({name: combine(F.col(name), F.col(carried_names[name])) for name in values})
             .drop("_carried_to", *carried_names.values())

@@ -14,7 +14,8 @@ from tillbook.operators.imputation import impute, impute_score
 from tillbook.operators.joins import attach
 from tillbook.runtime.threads import run_together
 from tillbook.streaming.admission import accepted, refused, without_negative_amounts
-from tillbook.streaming.job import BatchLog, StreamJob
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.state import BatchLog
 from tillbook.warehouse import Warehouse, loads
 
 # A stream waits for a backfill or a repair to end rather than failing.

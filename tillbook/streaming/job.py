@@ -1,4 +1,4 @@
-"""What all stream jobs share: the file source, the checkpoint, and state that survives replays.
+"""What all stream jobs share: the file source, the checkpoint and the replay of a recorded feed.
 
 The jobs run their micro-batches as ordinary DataFrame code and keep their state in tables. Spark's own
 stateful operators do not fit the feed's rules: ``dropDuplicates`` keeps an arbitrary row of a batch
@@ -8,18 +8,16 @@ rather than the first, and under a watermark one future-dated row would make all
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillbook import schemas
-from tillbook.operators.dedup import dedup_first
-from tillbook.operators.joins import new_rows_only
 from tillbook.runtime.files import SharedPath
 from tillbook.runtime.staging import staging_scope
-from tillbook.sources.folders import replace_folder
+from tillbook.runtime.threads import run_together
 
 
 def feed_schema(columns: Sequence[str]) -> StructType:
@@ -59,15 +57,14 @@ class StreamJob(ABC):
 
     def replay(self, feed: DataFrame, deliveries: int = 2) -> None:
         """Stream a recorded feed through a new job, stopping after each delivery and resuming for the next."""
-        shares = [part / deliveries for part in range(1, deliveries)]
-        limits = feed.approxQuantile("feed_seq", shares, 0.01) if shares else []
-        delivery = " + ".join(["0", *(f"int(feed_seq > {int(limit)})" for limit in limits)])
         pending, inbox = self.folder / "pending", self.folder / "inbox"
-        feed.selectExpr(*self.columns, f"{delivery} AS delivery").write.partitionBy("delivery").parquet(pending.uri)
+        parts = _in_feed_order(feed.selectExpr(*self.columns), deliveries)
+        names = [f"delivery-{number}" for number in range(len(parts))]
+        writes = (partial(part.write.parquet, (pending / name).uri) for part, name in zip(parts, names, strict=True))
+        run_together(self.spark, *writes)
         inbox.make_folder()
-        for number in range(deliveries):
-            if (files := pending / f"delivery={number}").exists():
-                files.move_to(inbox / str(number))
+        for name in names:
+            (pending / name).move_to(inbox / name)
             self.start(inbox.uri).awaitTermination()
 
     def _process_and_release(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,36 +72,11 @@ class StreamJob(ABC):
             self.process(batch, batch_id)
 
 
-class BatchLog:
-    """A table with one folder per micro-batch, so that a replayed batch replaces its own rows."""
-
-    def __init__(self, folder: SharedPath, schema: StructType):
-        self._folder = folder
-        self._schema = schema
-
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Record the rows of a batch and return them as written."""
-        target = (self._folder / f"batch_id={batch_id}").uri
-        replace_folder(rows.to(self._schema), target)
-        return self._folder.spark.read.schema(self._schema).parquet(target)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ahead of the batch ``before``."""
-        self._folder.make_folder()
-        on_storage = StructType([*self._schema, StructField("batch_id", schemas.BIGINT)])
-        rows = self._folder.spark.read.schema(on_storage).parquet(self._folder.uri)
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
-
-
-class FirstRows(BatchLog):
-    """The first row that the stream has brought for each id, in ``columns`` or else in all of the job's."""
-
-    def __init__(self, job: StreamJob, columns: Sequence[str] | None = None):
-        super().__init__(job.folder / "first_rows", feed_schema(columns or job.columns))
-
-    def add(self, batch_id: int, batch: DataFrame) -> DataFrame:
-        """Record and return the first row of each non-null id that no earlier batch had."""
-        first_rows = dedup_first(batch.where("transaction_id IS NOT NULL").to(self._schema))
-        if batch_id > 0:
-            first_rows = new_rows_only(first_rows, self.read(before=batch_id), batch)
-        return self.write(batch_id, first_rows)
+def _in_feed_order(feed: DataFrame, parts: int) -> list[DataFrame]:
+    """The whole feed as consecutive ranges of ``feed_seq`` with about as many rows each."""
+    shares = [part / parts for part in range(1, parts)]
+    ranges, rest = [], feed
+    for limit in feed.approxQuantile("feed_seq", shares, 0.01):
+        ranges.append(rest.where(f"feed_seq <= {int(limit)}"))
+        rest = rest.where(f"feed_seq > {int(limit)}")
+    return [*ranges, rest]

@@ -11,7 +11,8 @@ from tillbook.operators.cleaning import clip_score
 from tillbook.operators.enrichment import add_velocity
 from tillbook.operators.joins import attach, new_rows_only
 from tillbook.streaming.admission import ADMISSION_COLUMNS, accepted, without_negative_amounts
-from tillbook.streaming.job import BatchLog, FirstRows, StreamJob
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.state import BatchLog, FirstRows
 from tillbook.warehouse import WarehouseReader
 from tillbook.warehouse.layout import ALERTS
 

@@ -13,7 +13,8 @@ from tillbook.operators.filters import filter_dates
 from tillbook.operators.quality import add_business_category
 from tillbook.operators.summaries import daily_summary
 from tillbook.streaming.admission import ADMISSION_COLUMNS, accepted, is_too_late, without_negative_amounts
-from tillbook.streaming.job import BatchLog, FirstRows, StreamJob
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.state import BatchLog, FirstRows
 from tillbook.warehouse.layout import SUMMARIES
 from tillbook.warehouse.loads import days_of
 from tillbook.warehouse.table import Table, TableSpec

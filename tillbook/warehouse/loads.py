@@ -1,7 +1,7 @@
 """The writes that loads are made of.
 
 Each one works out from storage what is still missing, so repeating it changes nothing, and a run that
-stopped anywhere is completed by running it again. The caller holds the warehouse's lock.
+stopped anywhere is completed by running it again.
 """
 
 import logging
@@ -63,7 +63,8 @@ def load_transformed(
     warehouse: Warehouse, transformed: DataFrame, load_time: datetime, batch: DataFrame | None = None
 ) -> int:
     """Store the transformed rows whose id is new, under new keys, and return their number."""
-    return append_new_ids(warehouse.transactions, transformed, instant(load_time), batch)
+    with warehouse.exclusive():
+        return append_new_ids(warehouse.transactions, transformed, instant(load_time), batch)
 
 
 def days_of(transactions: DataFrame) -> list[date]:
@@ -73,11 +74,14 @@ def days_of(transactions: DataFrame) -> list[date]:
 
 def upsert_daily_summary(warehouse: Warehouse, days: Collection[date]) -> None:
     """Recompute ``days`` from all their stored rows. A day without rows keeps whatever summary it has."""
-    if days:
+    if not days:
+        return
+    with warehouse.exclusive():
         warehouse.summaries.overwrite(daily_summary(warehouse.transactions.read(days)))
 
 
 def load_alerts(warehouse: Warehouse, stored: DataFrame | None = None) -> int:
     """Open the alerts that ``stored``, by default all transactions, still lack; return their number."""
-    stored = warehouse.transactions.read() if stored is None else stored
-    return warehouse.alerts.append(missing_alerts(stored, warehouse.alerts.read()))
+    with warehouse.exclusive():
+        stored = warehouse.transactions.read() if stored is None else stored
+        return warehouse.alerts.append(missing_alerts(stored, warehouse.alerts.read()))
