@@ -120,13 +120,14 @@ def test_beyond_the_limit_a_hot_key_is_split_in_the_shuffle_join(spark, monkeypa
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id < 50000, 0, id) AS key")
     small_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with settings(spark, small_thresholds):
-        sized = joins.attach(rows, rows.groupBy("key").count(), "key")
-        assert len(sized.collect()) == 60_000
-    assert "skew=true" in sized._jdf.queryExecution().executedPlan().toString()
+        totals = joins.attach(rows, rows.groupBy("key").count(), "key").groupBy("key").sum("id", "count")
+        assert len(totals.collect()) == 10_001
+    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(0, False), (100, True), (joins.BROADCAST_LIMIT_BYTES, False)])

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,15 @@ def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     """Join ``rows``, whose keys may be hot, to an aggregate with one row per key.
 
     The aggregate is staged first. That gives it a measured size, so a small one is broadcast and
-    ``rows`` is not shuffled at all. A large one then enters the shuffle join as a plain table, which
-    adaptive execution needs in order to split a hot key: it leaves a join on top of an aggregation whole.
+    ``rows`` is not shuffled at all. For a large one, adaptive execution splits the hot keys of the shuffle
+    join. It does so only if no aggregation below or above the join shares its partitioning: staging rules
+    out the one, and joining on the keys' hash as well rules out the other.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(broadcast_if_small(stage(per_key, "per-key")), keys, how)
+    keys, table = [on] if isinstance(on, str) else list(on), stage(per_key, "per-key")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, value: str, output: str, default: str) -> DataFrame:
@@ -62,11 +67,15 @@ def mark_new_ids(first_rows: DataFrame, tables: Mapping[str, DataFrame], batch:
 
     ``first_rows`` is ``batch`` deduplicated, and so is already partitioned for these joins.
     """
-    for column, stored in tables.items():
-        known = _known_ids(stored, batch).withColumnRenamed("transaction_id", "_known")
-        joined = first_rows.join(known, F.expr("transaction_id = _known"), "left")
-        first_rows = joined.withColumn(column, F.expr("transaction_id IS NOT NULL AND _known IS NULL")).drop("_known")
-    return first_rows
+    if not tables:
+        return first_rows
+    known = _known_ids(list(tables.values()), batch).withColumnRenamed("transaction_id", "_known")
+    is_new = {
+        column: F.expr(f"transaction_id IS NOT NULL AND bit_get(nvl(_holders, 0), {index}) = 0")
+        for index, column in enumerate(tables)
+    }
+    joined = first_rows.join(known, F.expr("transaction_id = _known"), "left")
+    return joined.withColumns(is_new).drop("_known", "_holders")
 
 
 def new_rows_only(first_rows: DataFrame, stored: DataFrame, batch: DataFrame | None = None) -> DataFrame:
@@ -74,25 +83,29 @@ def new_rows_only(first_rows: DataFrame, stored: DataFrame, batch: DataFrame | N
 
     If ``first_rows`` are costly to compute, pass the ``batch`` that they are derived from.
     """
-    known = _known_ids(stored, first_rows if batch is None else batch)
+    known = _known_ids([stored], first_rows if batch is None else batch)
     new_rows = first_rows.where("transaction_id IS NOT NULL").join(known, "transaction_id", "left_anti")
     return new_rows.selectExpr(*map(sql_name, first_rows.columns))
 
 
-def _known_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Distinct ids of ``stored``, among them all that ``batch`` has.
+def _known_ids(tables: Sequence[DataFrame], batch: DataFrame) -> DataFrame:
+    """Distinct ids of ``tables``, among them all that ``batch`` has, with one bit of ``_holders`` per table.
 
     A long history dwarfs any batch, so it is narrowed before it is shuffled. The batch's id range reaches
     the scan, which skips old files when ids grow with time, and a batch that measures small is broadcast.
     """
-    ids = stored.select("transaction_id")
-    if _stored_bytes(ids) <= BROADCAST_LIMIT_BYTES:
-        return ids.distinct()
-    wanted = batch.select("transaction_id")
-    ((lowest, highest, rows, size),) = wanted.selectExpr(
-        "min(transaction_id)", "max(transaction_id)", "count(*)", "nvl(sum(octet_length(transaction_id)), 0)"
-    ).collect()
-    in_range = ids.where(F.col("transaction_id").between(lowest, highest))
-    if not within_broadcast_limits(rows, size):
-        return in_range.distinct()
-    return F.broadcast(in_range.join(F.broadcast(wanted), "transaction_id", "left_semi").distinct())
+    ids = reduce(
+        DataFrame.union,
+        (table.selectExpr("transaction_id", f"{1 << index} AS holder") for index, table in enumerate(tables)),
+    )
+    is_small_batch = False
+    if _stored_bytes(ids) > BROADCAST_LIMIT_BYTES:
+        wanted = batch.select("transaction_id")
+        ((lowest, highest, rows, size),) = wanted.selectExpr(
+            "min(transaction_id)", "max(transaction_id)", "count(*)", "nvl(sum(octet_length(transaction_id)), 0)"
+        ).collect()
+        ids = ids.where(F.col("transaction_id").between(lowest, highest))
+        if is_small_batch := within_broadcast_limits(rows, size):
+            ids = ids.join(F.broadcast(wanted), "transaction_id", "left_semi")
+    known = ids.groupBy("transaction_id").agg(F.bit_or("holder").alias("_holders"))
+    return F.broadcast(known) if is_small_batch else known

@@ -85,7 +85,8 @@ class SlicedWindow:
         return self.with_running_sum(**{name: F.lit(1)})
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+        # ``_is_sliced`` follows from the key. Naming it lets a filter on it move ahead of the shuffle.
+        return Window.partitionBy(*self._keys, "_slice", "_is_sliced").orderBy(*self._order)
 
     def _sealed(self) -> DataFrame:
         """The rows with a ``_slice`` that can be joined or filtered on.

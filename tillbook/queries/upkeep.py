@@ -39,11 +39,11 @@ _HIGH_RISK_COVERAGE = """
 _ALERT_HOUSEKEEPING = {
     "open_alerts_for_large_payments": """
         INSERT INTO fraud_alerts (transaction_id, alert_timestamp, risk_score, alert_type)
-        SELECT transaction_id, min(transaction_date), max(fraud_risk_score), :manual
-        FROM transformed_transactions payment
-        WHERE amount > :large_amount AND transaction_id IS NOT NULL
-          AND NOT EXISTS (SELECT 1 FROM fraud_alerts alert WHERE alert.transaction_id = payment.transaction_id)
-        GROUP BY transaction_id
+        SELECT *, :manual FROM (
+            SELECT transaction_id, min(transaction_date), max(fraud_risk_score) FROM transformed_transactions
+            WHERE amount > :large_amount AND transaction_id IS NOT NULL GROUP BY transaction_id
+        ) payment
+        WHERE NOT EXISTS (SELECT 1 FROM fraud_alerts alert WHERE alert.transaction_id = payment.transaction_id)
     """,
     "assign_waiting_alerts": """
         UPDATE fraud_alerts SET status = :in_review, analyst_assigned = :analyst

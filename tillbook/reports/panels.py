@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions import money
-from tillbook.functions.arguments import ColumnOrName, all_present
+from tillbook.functions.arguments import ColumnOrName, all_present, all_present
 from tillbook.functions.classify import amount_band, is_high_risk, risk_band
 from tillbook.functions.labels import count_label, hour_label, money_label
 from tillbook.operators.filters import filter_report_window
@@ -46,8 +46,8 @@ def analytics_view(
 
 
 def _counts(window: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    keyed = window.select(*keys).dropna()
-    return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("transaction_count"))
+    keyed = window.select(*keys)
+    return keyed.where(all_present(*keyed.columns)).groupBy(*keyed.columns).agg(F.count("*").alias("transaction_count"))
 
 
 def _shares(window: DataFrame, key: str) -> DataFrame:
@@ -88,8 +88,10 @@ def high_risk_by_day(window: DataFrame) -> DataFrame:
 
 def amount_vs_risk(window: DataFrame, bin_width: int = 100) -> DataFrame:
     """The cloud of amount against score as weighted cells; a bin runs from ``amount_from`` upwards."""
-    amount_from = (F.col("amount") - F.pmod("amount", F.lit(bin_width))).cast(MONEY_TOTAL)
-    return _counts(window, amount_from.alias("amount_from"), "fraud_risk_score")
+    # Binned as whole numbers, which is several times faster than in decimals.
+    whole = F.floor("amount").cast("bigint")
+    cells = _counts(window, (whole - F.pmod(whole, F.lit(bin_width))).alias("amount_from"), "fraud_risk_score")
+    return cells.withColumn("amount_from", F.col("amount_from").cast(MONEY_TOTAL))
 
 
 def volume_distribution(window: DataFrame) -> DataFrame:

@@ -128,19 +128,17 @@ def _file_columns(rows: DataFrame) -> list[str]:
 
 
 def _fields(line: str) -> str:
-    """SQL for the array of a line's fields, still quoted, or null if the line breaks the quoting rule."""
+    """SQL for the array of a line's unquoted fields, or null if the line breaks the quoting rule."""
     return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'{_WELL_SHAPED}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
+             WHEN {line} RLIKE r'{_WELL_SHAPED}' THEN transform(
+                 regexp_extract_all({line} || ',', r'({_FIELD}),'),
+                 field -> if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)
+             )
         END
     """
 
 
-def _unquoted(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     filled_line_no = "if(line_text = '', NULL, line_no)"
     first_lines = lines.groupBy(*_file_columns(lines)).agg(
@@ -148,8 +146,7 @@ def _headers(lines: DataFrame) -> DataFrame:
         F.expr(f"min_by(line_text, {filled_line_no}) AS header"),
         F.expr(f"greatest(count({filled_line_no}) - 1, 0) AS data_lines"),
     )
-    names = f"coalesce(transform({_fields('header')}, name -> {_unquoted('name')}), array())"
-    return first_lines.withColumn("names", F.expr(names)).drop("header")
+    return first_lines.withColumn("names", F.expr(f"coalesce({_fields('header')}, array())")).drop("header")
 
 
 def _absent(columns: tuple[str, ...]) -> Column:
@@ -172,22 +169,25 @@ def _header_report(headers: DataFrame) -> DataFrame:
 def _typed_lines(data_lines: DataFrame, position: list[str]) -> DataFrame:
     """Each line's transaction columns, or its ``reason`` and ``line_text`` if it is bad."""
     columns = schemas.TRANSACTION_COLUMNS
-    picked = data_lines.withColumn("fields", F.expr(_fields("line_text"))).selectExpr(
-        *position,
-        "line_text",
-        "places",
-        "fields IS NULL OR size(fields) > width AS is_misshapen",
-        *(f"get(fields, places[{index}] - 1) AS {name}" for index, name in enumerate(columns)),
+    defaults = ", ".join(f"string({schemas.ABSENT_COLUMN_DEFAULTS.get(name, 'NULL')})" for name in columns)
+    # One lambda for all columns: spelled out 15 times, the generated method is too long for the JVM to compile.
+    cells = f"""
+        zip_with(places, array({defaults}), (place, absent) ->
+            CASE WHEN place = 0 THEN absent
+                 WHEN get(fields, place - 1) NOT IN {MISSING_VALUES} THEN get(fields, place - 1) END)
+    """
+    typed = (
+        data_lines.withColumn("fields", F.expr(_fields("line_text")))
+        .selectExpr(*position, "line_text", "fields IS NULL OR size(fields) > width AS misshapen", f"{cells} AS cells")
+        .selectExpr("*", *(f"get(cells, {index}) AS {name}" for index, name in enumerate(columns)))
+        .selectExpr("*", *(f"{_converted(name)} AS typed_{name}" for name in _FORMATS))
     )
-    texts = picked.withColumns({name: F.expr(_unquoted(name)) for name in columns})
-    texts = texts.withColumns({name: F.expr(_value_or_default(name, index)) for index, name in enumerate(columns)})
-    typed = texts.selectExpr("*", *(f"{_converted(name)} AS typed_{name}" for name in _FORMATS))
 
     def unreadable(name: str) -> str:
         return f"{name} IS NOT NULL AND typed_{name} IS NULL"
 
     reason = f"""
-        CASE WHEN is_misshapen THEN 'shape'
+        CASE WHEN misshapen THEN 'shape'
              WHEN {" OR ".join(map(unreadable, _NUMBER_COLUMNS))} THEN 'number'
              WHEN {unreadable("transaction_date")} THEN 'date'
         END
@@ -200,11 +200,6 @@ def _typed_lines(data_lines: DataFrame, position: list[str]) -> DataFrame:
     )
 
 
-def _value_or_default(name: str, index: int) -> str:
-    default = schemas.ABSENT_COLUMN_DEFAULTS.get(name, "NULL")
-    return f"CASE WHEN places[{index}] = 0 THEN string({default}) WHEN {name} NOT IN {MISSING_VALUES} THEN {name} END"
-
-
 def _converted(name: str) -> str:
     """SQL for a column's text in its declared type, null if it has another format or does not fit."""
     data_type = schemas.TRANSACTION[name].dataType
