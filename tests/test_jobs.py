@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import NOW, Outage, fail_on_write, frame, payment, state_of, values
 from tillbook import (
+    Dataset,
     Warehouse,
     publish_dashboard,
     run_backfill,
@@ -19,7 +20,8 @@ from tillbook import (
 from tillbook.cli import main
 from tillbook.errors import MissingColumnsError, StaleWarehouseError
 from tillbook.plans import maintenance
-from tillbook.warehouse.layout import TABLE_NAMES
+from tillbook.queries.sandbox import Sandbox
+from tillbook.warehouse.layout import SUMMARIES, TABLE_NAMES, TRANSACTIONS
 
 FEED = [
     payment(1, fraud_risk_score=95),
@@ -131,6 +133,16 @@ def test_a_stopped_repair_is_completed_and_corrects_the_summaries(spark, warehou
     assert values(removed, "transaction_key", "kept_key", "same_values") == [(2, 1, True), (3, 1, False)]
 
 
+def test_a_layered_sandbox_ends_like_a_full_copy(spark, awkward_dir):
+    data, tables = Dataset(spark, awkward_dir), [TRANSACTIONS, SUMMARIES]
+    layered, copied = Sandbox(data, layered=tables), Sandbox(data, copied=tables)
+    later_load = frame(spark, [payment(1), payment(10**6)], schemas.RAW)
+    for sandbox in (layered, copied):
+        sandbox.transactions.append(later_load)
+        assert maintenance.remove_double_loads(sandbox) > 0
+    assert state_of(layered) == state_of(copied)
+
+
 def test_merging_reviews_again_changes_nothing_and_sets_aside_the_unusable(spark, warehouse):
     warehouse.alerts.append(frame(spark, [{"alert_id": 1, "status": "OPEN"}, {"alert_id": 2}], schemas.ALERT))
     decision = {"alert_id": 1, "reviewed_at": NOW, "status": "CONFIRMED"}

@@ -2,10 +2,11 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_dataset
 from tillbook.queries import catalog
 
 # Columns that SQL cannot state: generated keys, and values that depend on a stream's batch bounds.
@@ -22,12 +23,28 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+# The queries that count, iterate or write in a way that an input without rows could upset.
+ALSO_ON_EMPTY_TABLES = (
+    "run_summary",
+    "recent_etl_run",
+    "dashboard_tables",
+    "describe_scores",
+    "region_category_rollup",
+    "risk_threshold_curve",
+    "export_transactions_csv",
+    "write_table_modes",
+    "publish_to_database",
+    "account_flow_rank",
+    "high_risk_rings",
+    "stream_velocity_flags",
+)
+CASES = [*product(SQL, ["sample", "awkward"]), *product(ALSO_ON_EMPTY_TABLES, ["empty"])]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
+def comparisons(request, spark, sample_dir, awkward_dir, tmp_path_factory):
     """The selected comparisons, started together: one small query alone leaves most cores idle."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
 
     def compare(name: str, data: str) -> None:
         result = QUERIES[name](spark, folders[data]).drop(*OPEN_COLUMNS.get(name, []))
@@ -39,8 +56,7 @@ def comparisons(request, spark, sample_dir, awkward_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize(("name", "data"), CASES)
 def test_query_equals_its_sql(comparisons, name, data):
     comparisons[name, data].result()
 

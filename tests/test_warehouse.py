@@ -185,6 +185,8 @@ def test_an_insert_fills_defaults_and_refuses_a_repeated_key(warehouse):
     [
         ("UPDATE fraud_alerts SET alert_id = 1", BadStatementError),
         ("UPDATE fraud_alerts SET colour = 1", BadStatementError),
+        ("UPDATE fraud_alerts SET , WHERE true", BadStatementError),
+        ("UPDATE transformed_transactions SET date_part_date = NULL", BadStatementError),
         ("INSERT INTO fraud_alerts (status) VALUES (1, 2)", BadStatementError),
         ("DELETE fraud_alerts", BadStatementError),
         ("DELETE FROM fraud_alerts WHERE", BadStatementError),

@@ -1,7 +1,7 @@
 """Every job and report as a function of ``(spark, data_dir)`` over a folder of extracts.
 
 ``data_dir`` is a :class:`tillbook.sources.dataset.Dataset` and is only read: a job that writes works on
-its own copy of the warehouse, in the shared checkpoint folder, and returns what it wrote.
+a :class:`tillbook.queries.sandbox.Sandbox` in the shared checkpoint folder, and returns what it wrote.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL for the tests.
 """

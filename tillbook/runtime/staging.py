@@ -5,7 +5,6 @@ loss of any executor, cuts the plan's lineage, lets each pass read only its own
 known size when a join has to choose between a broadcast and a shuffle.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
 from tillbook.runtime.files import SharedPath
+from tillbook.runtime.session import is_local
 
 _PROCESS_FOLDER = f"tillbook-{uuid.uuid4().hex}"
 _scope: ContextVar[list[SharedPath] | None] = ContextVar("staging_scope", default=None)
@@ -28,7 +28,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise TillbookError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()

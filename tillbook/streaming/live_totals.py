@@ -69,7 +69,7 @@ class HourlyVolumeStream(_HourlyTotalsStream):
     """Count, value and high-risk count per hour and business category, of each id's first accepted row."""
 
     columns = (*ADMISSION_COLUMNS, "transaction_type", "amount", "fraud_risk_score")
-    spec = TableSpec("hourly_volume", schemas.HOURLY_VOLUME, "hour_start", "day", "to_date(hour_start)")
+    spec = TableSpec("hourly_volume", schemas.HOURLY_VOLUME, "day", "to_date(hour_start)")
     group_columns = ("hour_start", "category")
 
     def __init__(self, spark: SparkSession, folder: str, categories: DataFrame | None = None):
@@ -94,7 +94,7 @@ class FeedQualityStream(_HourlyTotalsStream):
     """Per arrival hour, how many rows came and how many had each kind of flaw. No finding stops the stream."""
 
     columns = ("feed_seq", "arrived_at", *schemas.REQUIRED_COLUMNS, "fraud_risk_score")
-    spec = TableSpec("feed_quality", schemas.FEED_QUALITY, "arrival_hour", "day", "to_date(arrival_hour)")
+    spec = TableSpec("feed_quality", schemas.FEED_QUALITY, "day", "to_date(arrival_hour)")
     group_columns = ("arrival_hour",)
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -4,7 +4,6 @@ Spark SQL evaluates every query and expression and binds every value. Parquet ha
 so an ``UPDATE`` or ``DELETE`` is run as the ``SELECT`` of its rows, whose partitions are then rewritten.
 """
 
-import re
 from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
@@ -18,25 +17,15 @@ from tillbook.functions.clock import instant
 from tillbook.operators.columns import conform_columns
 from tillbook.runtime.staging import stage, stage_and_count
 from tillbook.warehouse.layout import TABLE_NAMES, Warehouse, WarehouseReader
-from tillbook.warehouse.table import Table
+from tillbook.warehouse.statements import Insert, Rewrite, bare, is_change, split_change
 
 Parameters = Mapping[str, Any] | None
 
-_FLAGS = re.IGNORECASE | re.DOTALL
-_TARGET = r"(?P<target>(?P<table>\w+)(\s+(AS\s+)?(?!WHERE\b)\w+)??)"
-_WHERE = r"(\s*\bWHERE\b(?P<condition>.+))?"
-_COLUMN_LIST = r"(\((?!\s*SELECT\b)(?P<columns>[\w\s,]+)\))?"
-_INSERT = re.compile(rf"INSERT\s+INTO\s+(?P<table>\w+)\s*{_COLUMN_LIST}(?P<query>.+)", _FLAGS)
-_UPDATE = re.compile(rf"UPDATE\s+{_TARGET}\s+SET\s+(?P<assignments>.+?){_WHERE}", _FLAGS)
-_DELETE = re.compile(rf"DELETE\s+FROM\s+{_TARGET}{_WHERE}", _FLAGS)
-_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-
 
 def run_sql(warehouse: Warehouse, statement: str, parameters: Parameters = None) -> DataFrame | int:
     """Run any statement: a query returns its rows, a change the number of rows affected."""
-    is_change = re.match(r"(INSERT|UPDATE|DELETE)\b", _bare(statement), _FLAGS)
-    return (run_change if is_change else run_query)(warehouse, statement, parameters)
+    run = run_change if is_change(statement) else run_query
+    return run(warehouse, statement, parameters)
 
 
 def run_query(warehouse: WarehouseReader, statement: str, parameters: Parameters = None) -> DataFrame:
@@ -46,7 +35,7 @@ def run_query(warehouse: WarehouseReader, statement: str, parameters: Parameters
         name: instant(value) if isinstance(value, datetime) else value for name, value in (parameters or {}).items()
     }
     # Only a query can stand in parentheses, so this entry point cannot change anything.
-    query = f"({_bare(statement)})"
+    query = f"({bare(statement)})"
     if tables:
         definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         query = f"WITH {definitions} " + query.replace("{", "{{").replace("}", "}}")
@@ -56,63 +45,44 @@ def run_query(warehouse: WarehouseReader, statement: str, parameters: Parameters
 def run_change(warehouse: Warehouse, statement: str, parameters: Parameters = None) -> int:
     """Run an ``INSERT``, ``UPDATE`` or ``DELETE`` on one table and return the number of rows affected.
 
-    An insert fills the columns that it leaves out with their defaults, and fails on a repeated key.
-    An update cannot change a key. Conditions and values may hold subqueries on any table.
+    An insert fills the columns that it leaves out with their defaults, and fails on a repeated key. An
+    update cannot set a key or ``date_part_date``, which follows the time. Subqueries may read any table.
     """
-    text = _bare(statement)
-    outline = _outline(text)
+    change = split_change(statement)
     with warehouse.exclusive():
-        if found := _INSERT.fullmatch(text):
-            source = run_query(warehouse, found["query"], parameters)
-            return _insert(warehouse.table(found["table"].lower()), found["columns"], source)
-        if not (found := _UPDATE.fullmatch(outline) or _DELETE.fullmatch(outline)):
-            raise BadStatementError("expected an INSERT INTO, UPDATE or DELETE FROM on one table")
-
-        clauses = {name: text[slice(*found.span(name))] for name, value in found.groupdict().items() if value}
-        table = warehouse.table(clauses["table"].lower())
-        assignments = _assignments(table, clauses["assignments"]) if "assignments" in clauses else {}
-        selected = ", ".join(["*", *(f"({value}) AS _new_{name}" for name, value in assignments.items())])
-        query = f"SELECT {selected} FROM {clauses['target']} WHERE ({clauses.get('condition', 'true')}) IS TRUE"
-        matched, affected = stage_and_count(run_query(warehouse, query, parameters), "matched")
-        updated = matched.withColumns({name: F.col(f"_new_{name}") for name in assignments})
-        table.replace_rows(matched, updated if assignments else None)
-        return affected
-
-
-def _insert(table: Table, column_list: str | None, source: DataFrame) -> int:
-    spec = table.spec
-    columns = re.findall(r"\w+", column_list.lower()) if column_list else spec.schema.names
-    if len(set(columns) & set(spec.schema.names)) != len(columns) or len(columns) != len(source.columns):
-        raise BadStatementError(f"{len(source.columns)} values do not fit the columns {columns} of {spec.name}")
-    given = StructType([spec.schema[name] for name in columns])
-    rows = stage(conform_columns(source.toDF(*columns), given), "inserted")
-    if spec.key in columns or not spec.generated_key:
+        if isinstance(change, Insert):
+            return _insert(warehouse, change, parameters)
+        return _rewrite(warehouse, change, parameters)
+
+
+def _insert(warehouse: Warehouse, insert: Insert, parameters: Parameters) -> int:
+    table = warehouse.table(insert.table)
+    schema = table.spec.schema
+    columns = insert.columns or schema.names
+    _check_columns(columns, allowed=set(schema.names))
+    source = run_query(warehouse, insert.query, parameters)
+    if len(source.columns) != len(columns):
+        raise BadStatementError(f"{len(source.columns)} values do not fit {len(columns)} columns")
+
+    rows = stage(conform_columns(source.toDF(*columns), StructType([schema[name] for name in columns])), "inserted")
+    if table.spec.key in columns or not table.spec.generated_key:
         table.check_new_keys(rows)
     return table.append(rows)
 
 
-def _assignments(table: Table, text: str) -> dict[str, str]:
-    assignments = {}
-    for part in re.finditer(r"[^,]+", _outline(text)):
-        target, _, value = text[slice(*part.span())].partition("=")
-        name = target.strip().lower().rpartition(".")[2]
-        if name == table.spec.key or name not in table.spec.schema.names or name in assignments:
-            raise BadStatementError(f"cannot set {name!r} in {table.spec.name}")
-        assignments[name] = value
-    return assignments
-
+def _rewrite(warehouse: Warehouse, rewrite: Rewrite, parameters: Parameters) -> int:
+    table = warehouse.table(rewrite.table)
+    columns = [name for name, _ in rewrite.assignments]
+    _check_columns(columns, allowed=set(table.spec.schema.names) - {table.spec.key, table.spec.partition_column})
 
-def _bare(statement: str) -> str:
-    """The statement without comments and without a closing semicolon."""
-    kept = rf"{_QUOTED}|/\*\+.*?\*/"
-    uncommented = re.sub(rf"({kept})|{_COMMENT}", lambda found: found[1] or " ", statement, flags=re.DOTALL)
-    return uncommented.strip().rstrip("; \t\r\n")
+    selected = ", ".join(["*", *(f"({expression}) AS _new_{name}" for name, expression in rewrite.assignments)])
+    query = f"SELECT {selected} FROM {rewrite.target} WHERE ({rewrite.condition}) IS TRUE"
+    matched, affected = stage_and_count(run_query(warehouse, query, parameters), "matched")
+    updated = matched.withColumns({name: F.col(f"_new_{name}") for name in columns}) if columns else None
+    table.replace_rows(matched, updated)
+    return affected
 
 
-def _outline(text: str) -> str:
-    """``text`` with everything quoted or in parentheses blanked out, so that only its own clauses show."""
-    for enclosed in (_QUOTED, r"\([^()]*\)"):
-        blanked = 1
-        while blanked:
-            text, blanked = re.subn(enclosed, lambda found: "#" * len(found[0]), text, flags=re.DOTALL)
-    return text
+def _check_columns(columns: list[str], allowed: set[str]) -> None:
+    if refused := sorted(name for name in set(columns) if name not in allowed or columns.count(name) > 1):
+        raise BadStatementError(f"cannot set {', '.join(refused)}")

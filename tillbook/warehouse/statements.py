@@ -1,0 +1,80 @@
+"""Cutting an ``INSERT``, ``UPDATE`` or ``DELETE`` into its clauses, which are then left to Spark SQL."""
+
+import re
+from dataclasses import dataclass
+
+from tillbook.errors import BadStatementError
+
+_FLAGS = re.IGNORECASE | re.DOTALL
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_HINT = r"/\*\+.*?\*/"
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+
+_TARGET = r"(?P<target>(?P<table>\w+)(\s+(AS\s+)?(?!WHERE\b)\w+)??)"
+_WHERE = r"(\s*\bWHERE\b(?P<condition>.+))?"
+_COLUMN_LIST = r"(\((?!\s*SELECT\b)(?P<columns>[\w\s,]+)\))?"
+_INSERT = re.compile(rf"INSERT\s+INTO\s+(?P<table>\w+)\s*{_COLUMN_LIST}(?P<query>.+)", _FLAGS)
+_UPDATE = re.compile(rf"UPDATE\s+{_TARGET}\s+SET\s+(?P<assignments>.+?){_WHERE}", _FLAGS)
+_DELETE = re.compile(rf"DELETE\s+FROM\s+{_TARGET}{_WHERE}", _FLAGS)
+
+
+@dataclass(frozen=True)
+class Insert:
+    """Adds the rows of ``query`` to ``columns``, or to all columns if there are none."""
+
+    table: str
+    columns: list[str]
+    query: str
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Applies (column, expression) ``assignments`` to the rows that meet ``condition``; none deletes them.
+
+    ``target`` is the table with the alias that the expressions may use.
+    """
+
+    table: str
+    target: str
+    condition: str
+    assignments: list[tuple[str, str]]
+
+
+def bare(statement: str) -> str:
+    """The statement without comments and without a closing semicolon."""
+    uncommented = re.sub(rf"({_QUOTED}|{_HINT})|{_COMMENT}", lambda found: found[1] or " ", statement, flags=_FLAGS)
+    return uncommented.strip().rstrip("; \t\r\n")
+
+
+def is_change(statement: str) -> bool:
+    return re.match(r"(INSERT|UPDATE|DELETE)\b", bare(statement), _FLAGS) is not None
+
+
+def split_change(statement: str) -> Insert | Rewrite:
+    text = bare(statement)
+    if found := _INSERT.fullmatch(text):
+        return Insert(found["table"].lower(), re.findall(r"\w+", (found["columns"] or "").lower()), found["query"])
+
+    outline = _outline(text)
+    found = _UPDATE.fullmatch(outline) or _DELETE.fullmatch(outline)
+    if not found:
+        raise BadStatementError("expected an INSERT INTO, UPDATE or DELETE FROM on one table")
+    clauses = {name: text[slice(*found.span(name))] for name, value in found.groupdict().items() if value}
+    assignments = _assignments(clauses.get("assignments", ""))
+    if "assignments" in clauses and not assignments:
+        raise BadStatementError("an UPDATE must set a column")
+    return Rewrite(clauses["table"].lower(), clauses["target"], clauses.get("condition", "true"), assignments)
+
+
+def _assignments(clause: str) -> list[tuple[str, str]]:
+    parts = (clause[slice(*part.span())].partition("=") for part in re.finditer(r"[^,]+", _outline(clause)))
+    return [(target.strip().lower().rpartition(".")[2], expression) for target, _, expression in parts]
+
+
+def _outline(text: str) -> str:
+    """``text`` with everything quoted or in parentheses blanked out, so that only its own clauses show."""
+    for enclosed in (_QUOTED, r"\([^()]*\)"):
+        blanked = 1
+        while blanked:
+            text, blanked = re.subn(enclosed, lambda found: "#" * len(found[0]), text, flags=_FLAGS)
+    return text

@@ -34,9 +34,9 @@ class TableSpec:
     """The declaration of a table.
 
     Attributes:
-        key: the column that identifies a row.
         partition_column: the folder level. It is hidden from readers unless ``schema`` has it too.
         partition_date: SQL for the date that decides a row's partition, evaluated on every write.
+        key: the column that identifies a row; a table without one can only be appended to and overwritten.
         generated_key: whether rows written without the key column are given one.
         defaults: SQL for the value of each column that a write may leave out; others become null.
         lanes: over how many tasks to spread each partition at least, where a write fills only one or two.
@@ -44,9 +44,9 @@ class TableSpec:
 
     name: str
     schema: StructType
-    key: str
     partition_column: str
     partition_date: str
+    key: str | None = None
     generated_key: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
     lanes: int = 1
@@ -171,5 +171,7 @@ class Table:
             # One row per file: the cost is in opening files, so it is shared however few bytes there are.
             return placed.repartition(_SMALL_FILE_WRITERS, spec.partition_column)
         # Unlike a repartition, a rebalance spreads a hot day over as many tasks as it needs.
+        if spec.lanes == 1:
+            return placed.hint("rebalance", spec.partition_column)
         in_lanes = placed.withColumn("_lane", F.expr(f"pmod(xxhash64({spec.key}), {spec.lanes})"))
         return in_lanes.hint("rebalance", spec.partition_column, "_lane").drop("_lane")
