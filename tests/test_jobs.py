@@ -143,6 +143,18 @@ def test_a_layered_sandbox_ends_like_a_full_copy(spark, awkward_dir):
     assert state_of(layered) == state_of(copied)
 
 
+def test_compaction_merges_a_days_files_and_keeps_every_row(spark, warehouse):
+    for number in (1, 3):
+        load = [payment(number), payment(number + 1, transaction_date=NOW)]
+        warehouse.transactions.append(frame(spark, load, schemas.STORED))
+    before = state_of(warehouse, with_keys=True)
+    days = [date(2025, 1, 3), NOW.date()]
+
+    maintenance.compact_days(warehouse, days[:1])
+    assert [len(warehouse.transactions.read([day]).inputFiles()) for day in days] == [1, 2]
+    assert state_of(warehouse, with_keys=True) == before
+
+
 def test_merging_reviews_again_changes_nothing_and_sets_aside_the_unusable(spark, warehouse):
     warehouse.alerts.append(frame(spark, [{"alert_id": 1, "status": "OPEN"}, {"alert_id": 2}], schemas.ALERT))
     decision = {"alert_id": 1, "reviewed_at": NOW, "status": "CONFIRMED"}

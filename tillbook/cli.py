@@ -105,6 +105,11 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     maintenance.remove_double_loads(Warehouse(spark, args.warehouse))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that loads have left in the given days."""
+    maintenance.compact_days(Warehouse(spark, args.warehouse), args.days)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the tables behind the dashboards and print the headline figures."""
     tables = dashboard.publish_dashboard(Warehouse(spark, args.warehouse), args.run_time.date(), args.output)
@@ -179,6 +184,7 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, warehouse).add_argument("--since", type=datetime.fromisoformat, required=True)
     command("merge-reviews", _merge_reviews, warehouse).add_argument("reviews", help="Parquet file or folder")
     command("repair", _repair, warehouse)
+    command("compact", _compact, warehouse).add_argument("days", nargs="+", type=date.fromisoformat)
     command("dashboard", _dashboard, warehouse).add_argument("--output", required=True, help="report folder")
 
     sql = command("sql", _sql, warehouse)

@@ -1,6 +1,7 @@
 """Jobs that correct what the warehouse already holds. Each is safe to repeat."""
 
 import logging
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,12 @@ def refresh_summaries(warehouse: Warehouse, loaded_since: datetime, stored: Data
     return days
 
 
+def compact_days(warehouse: Warehouse, days: Collection[date]) -> None:
+    """Rewrite the transactions of ``days`` as few large files; worthwhile once late rows have stopped coming."""
+    with warehouse.exclusive():
+        warehouse.transactions.overwrite(warehouse.transactions.read(days))
+
+
 def merge_reviews(warehouse: Warehouse, reviews: DataFrame, run_time: datetime) -> int:
     """Apply analysts' changes to the alerts, the latest winning, and return the number of alerts updated."""
     with warehouse.exclusive():

@@ -71,8 +71,10 @@ class _LayeredTable(Table):
         return {text and date.fromisoformat(text) for text in listed}
 
     def _lies_in(self, partitions: Collection[Partition]) -> Column:
-        day = F.expr(self.spec.partition_date)
-        return F.when(day.isNull(), None in partitions).otherwise(day.isin(list(filter(None, partitions))))
+        day, dates = F.expr(self.spec.partition_date), sorted(filter(None, partitions))
+        # The range is implied by the list, but only the range reaches the export's scan.
+        is_listed = day.between(dates[0], dates[-1]) & day.isin(dates) if dates else F.lit(False)
+        return day.isNull() | is_listed if None in partitions else day.isNotNull() & is_listed
 
 
 def options_of(data: Dataset) -> TransformOptions:

@@ -69,24 +69,27 @@ def _habits(sent: DataFrame) -> DataFrame:
 
 def region_category_rollup(transactions: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Volume, fees and distinct senders at each ``grain``: 'day', 'category', 'region' and 'total'."""
-    levels = ["sender_region", "category", "date_part_date"]
-    # Aggregated before the rollup, which copies each of its input rows once per grain.
-    per_sender = (
-        add_regions(transactions.where("transaction_date IS NOT NULL"), regions)
-        .fillna(rules.OTHER_CATEGORY, ["category"])
-        .withColumn("date_part_date", F.to_date("transaction_date"))
-        .groupBy(*levels, "sender_phone")
-        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"), F.sum("fee").alias("fee"))
+    rows = add_regions(transactions.where("transaction_date IS NOT NULL"), regions).withColumns(
+        {"category": F.coalesce("category", F.lit(rules.OTHER_CATEGORY)), "rows": F.lit(1)}
     )
-    grain = "CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'category' WHEN 3 THEN 'region' ELSE 'total' END"
-    rolled_up = per_sender.rollup(*levels).agg(
-        F.expr(grain).alias("grain"),
-        F.sum("rows").alias("transaction_count"),
-        money.total("amount").alias("total_amount"),
-        money.total("fee").alias("total_fees"),
-        F.count_distinct("sender_phone").alias("unique_users"),
+    levels = ["sender_region", "category"]
+    measures = {
+        "transaction_count": F.sum("rows"),
+        "total_amount": money.total("amount"),
+        "total_fees": money.total("fee"),
+        "unique_users": F.count_distinct("sender_phone"),
+    }
+    figures = [measure.alias(name) for name, measure in measures.items()]
+    daily = rows.groupBy(*levels, F.to_date("transaction_date").alias("date_part_date")).agg(
+        F.lit("day").alias("grain"), *figures
     )
-    return rolled_up.select("grain", *levels, "transaction_count", "total_amount", "total_fees", "unique_users")
+    # A rollup copies each of its input rows once per grain, so it starts from one row per sender for all days.
+    per_sender = rows.groupBy(*levels, "sender_phone").agg(
+        *(F.sum(name).alias(name) for name in ("rows", "amount", "fee"))
+    )
+    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'region' ELSE 'total' END AS grain")
+    subtotals = per_sender.rollup(*levels).agg(grain, *figures)
+    return daily.unionByName(subtotals, allowMissingColumns=True).select("grain", *levels, "date_part_date", *measures)
 
 
 def top_merchants_by_region(transactions: DataFrame, regions: DataFrame | None = None, top: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.runtime.files import SharedPath
-from tillbook.runtime.staging import staging_scope
+from tillbook.runtime.staging import staging_folder, staging_scope
 from tillbook.runtime.threads import run_together
 
 
@@ -57,15 +57,16 @@ class StreamJob(ABC):
 
     def replay(self, feed: DataFrame, deliveries: int = 2) -> None:
         """Stream a recorded feed through a new job, stopping after each delivery and resuming for the next."""
-        pending, inbox = self.folder / "pending", self.folder / "inbox"
         parts = _in_feed_order(feed.selectExpr(*self.columns), deliveries)
-        names = [f"delivery-{number}" for number in range(len(parts))]
-        writes = (partial(part.write.parquet, (pending / name).uri) for part, name in zip(parts, names, strict=True))
-        run_together(self.spark, *writes)
-        inbox.make_folder()
-        for name in names:
-            (pending / name).move_to(inbox / name)
-            self.start(inbox.uri).awaitTermination()
+        with staging_scope():
+            work = SharedPath(self.spark, staging_folder(self.spark, "replay"))
+            pending, inbox = [work / f"delivery-{number}" for number in range(len(parts))], work / "inbox"
+            writes = (partial(part.write.parquet, folder.uri) for part, folder in zip(parts, pending, strict=True))
+            run_together(self.spark, *writes)
+            inbox.make_folder()
+            for number, delivery in enumerate(pending):
+                delivery.move_to(inbox / str(number))
+                self.start(inbox.uri).awaitTermination()
 
     def _process_and_release(self, batch: DataFrame, batch_id: int) -> None:
         with staging_scope():

@@ -35,6 +35,7 @@ TRANSACTIONS = TableSpec(
     partition_date="to_date(transaction_date)",
     generated_key=True,
     defaults=_LOAD_TIME_DEFAULT,
+    lanes=4,
 )
 ALERTS = TableSpec(
     "fraud_alerts",

@@ -39,7 +39,7 @@ class TableSpec:
         key: the column that identifies a row; a table without one can only be appended to and overwritten.
         generated_key: whether rows written without the key column are given one.
         defaults: SQL for the value of each column that a write may leave out; others become null.
-        lanes: over how many tasks to spread each partition at least, where a write fills only one or two.
+        lanes: how many tasks may share a partition from the start, since a load fills mostly one.
     """
 
     name: str
@@ -170,8 +170,6 @@ class Table:
         if spec.key == spec.partition_column:
             # One row per file: the cost is in opening files, so it is shared however few bytes there are.
             return placed.repartition(_SMALL_FILE_WRITERS, spec.partition_column)
-        # Unlike a repartition, a rebalance spreads a hot day over as many tasks as it needs.
-        if spec.lanes == 1:
-            return placed.hint("rebalance", spec.partition_column)
-        in_lanes = placed.withColumn("_lane", F.expr(f"pmod(xxhash64({spec.key}), {spec.lanes})"))
+        # Unlike a repartition, a rebalance splits a hot day's lanes further and merges those of a small write.
+        in_lanes = placed.withColumn("_lane", F.expr(f"pmod(xxhash64(*), {spec.lanes})"))
         return in_lanes.hint("rebalance", spec.partition_column, "_lane").drop("_lane")
