@@ -33,6 +33,14 @@ def test_uneven_empty_and_replayed_batches_give_the_same_table(spark, awkward_di
     assert_matches_sql(job.table.read(), sql, awkward_dir)
 
 
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_a_replay_gives_the_same_table_in_any_number_of_deliveries(spark, awkward_dir, tmp_path, deliveries):
+    job = DailySummaryStream(spark, str(tmp_path))
+    job.replay(Dataset(spark, awkward_dir).feed(), deliveries)
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == deliveries
+    assert_matches_sql(job.table.read(), streams_sql.STREAM_DAILY_SUMMARY, awkward_dir)
+
+
 def test_the_audit_stream_ignores_a_replayed_batch(spark, warehouse, tmp_path):
     job = AuditStream(warehouse, str(tmp_path / "job"))
     for _ in range(2):

@@ -75,6 +75,8 @@ class StreamJob(ABC):
 
 def _in_feed_order(feed: DataFrame, parts: int) -> list[DataFrame]:
     """The whole feed as consecutive ranges of ``feed_seq`` with about as many rows each."""
+    if parts == 1:
+        return [feed]
     shares = [part / parts for part in range(1, parts)]
     ranges, rest = [], feed
     for limit in feed.approxQuantile("feed_seq", shares, 0.01):
