@@ -29,6 +29,10 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme and authority, which means the same on every node."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -51,9 +55,12 @@ class SharedPath:
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a small file, along with any missing parent folders."""
         with closing(self._file_system.create(self._path, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_text(self) -> str:
         with closing(self._file_system.open(self._path)) as stream:

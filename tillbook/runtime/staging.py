@@ -34,16 +34,21 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> SharedPath:
+    """This application's own folder on shared storage, which goes when the application ends."""
+    folder = SharedPath(spark, _checkpoint_root(spark)) / _PROCESS_FOLDER
+    if not folder.exists():
+        folder.make_folder()
+        folder.remove_on_exit()
+    return folder
+
+
 def staging_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder on shared storage.
 
     It lasts until the enclosing :func:`staging_scope` ends or, outside any, until the application does.
     """
-    parent = SharedPath(spark, _checkpoint_root(spark)) / _PROCESS_FOLDER
-    if not parent.exists():
-        parent.make_folder()
-        parent.remove_on_exit()
-    folder = parent / f"{label}-{uuid.uuid4().hex}"
+    folder = application_folder(spark) / f"{label}-{uuid.uuid4().hex}"
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.uri
