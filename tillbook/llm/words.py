@@ -53,10 +53,11 @@ class WordCutter:
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, which leave out no byte, and the offsets of the texts among them."""
         content = Ragged.from_arrow(texts)
-        rule = self._rules.take(content.values[:-1].astype(np.uint16) << 8 | content.values[1:])
-        is_cut = np.zeros(len(content.values) + 1, bool)
-        is_cut[:-2] = rule == _CUT_BEFORE_PAIR
-        is_cut[1:-1] |= rule == _CUT_INSIDE_PAIR
+        rule = self._rules.take(content.values.astype(np.uint16) << 8 | np.roll(content.values, -1))
+        # A text's last byte makes no pair with the next text's first.
+        rule[content.offsets[content.offsets > 0] - 1] = 0
+        is_cut = np.append(rule == _CUT_BEFORE_PAIR, True)
+        is_cut[1:] |= rule == _CUT_INSIDE_PAIR
         is_cut[content.offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Ragged(content.values, cuts).to_arrow().view(pa.string()), np.searchsorted(cuts, content.offsets)
