@@ -69,14 +69,12 @@ class ChatTemplate:
 
     def parse(self, formatted: ColumnOrName) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation, as they were before escaping."""
-        turns = F.filter(F.split(formatted, re.escape(self.closer)), lambda turn: turn != "")
-
-        def read(turn: Column) -> Column:
-            header, body = (F.split_part(turn, F.lit(self.separator), F.lit(part)) for part in (1, 2))
-            role = F.substr(header, F.lit(len(self.opener) + 1))
-            return F.struct(self.unescaped(role).alias("role"), self.unescaped(body).alias("text"))
-
-        return F.transform(turns, read)
+        turn = F.lit("(?s)" + "(.*?)".join(map(re.escape, (self.opener, self.separator, self.closer))))
+        return F.zip_with(
+            F.regexp_extract_all(formatted, turn, 1),
+            F.regexp_extract_all(formatted, turn, 2),
+            lambda role, text: F.struct(self.unescaped(role).alias("role"), self.unescaped(text).alias("text")),
+        )
 
     def _codes(self) -> dict[str, str]:
         plain = dict.fromkeys((self.escape, self.opener, self.separator, self.closer, *self.reserved))
