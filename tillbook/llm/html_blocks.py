@@ -36,6 +36,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -60,7 +62,7 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, parents first and the root at index 0, and the non-empty blocks in page order."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.elements, reader.blocks
 
@@ -110,6 +112,10 @@ class _BlockReader(HTMLParser):
             self._pieces.append(data)
             self._link_length += len(" ".join(data.split())) if self._link_depth else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A browser reads ``<![...>`` as a comment, where the base class fails on any unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_block()
