@@ -1,7 +1,7 @@
 """Time windows. Each compares a bare column with literals, so that it reaches the scan."""
 
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def filter_days(rows: DataFrame, first_day: date | None = None, last_day: date |
     if first_day is not None:
         rows = rows.where(moment >= midnight(first_day))
     if last_day is not None:
-        rows = rows.where(moment < midnight(last_day + timedelta(days=1)))
+        rows = rows.where(moment <= instant(datetime.combine(last_day, time.max)))
     return rows
 
 
@@ -39,6 +39,11 @@ def filter_dates(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return in_range.where(F.to_date("transaction_date").isin(list(days)))
 
 
+def with_days_before(days: Collection[date], reach: int) -> set[date]:
+    """``days`` and the ``reach`` days before each of them, as far as the calendar goes."""
+    return {date.fromordinal(max(day.toordinal() - back, 1)) for day in days for back in range(reach + 1)}
+
+
 def filter_report_window(rows: DataFrame, run_date: date, days: int = rules.REPORT_DAYS) -> DataFrame:
     """Rows from midnight ``days`` before ``run_date`` on, each with its ``date_part_date``."""
     first_day = run_date - timedelta(days=days)
