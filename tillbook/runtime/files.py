@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
@@ -40,6 +41,19 @@ class SharedPath:
         """The names of the folder's entries, none if it does not exist."""
         return [status.getPath().getName() for status in self._entries()]
 
+    def entry_count(self) -> int:
+        return len(self._file_system.listStatus(self._path)) if self.exists() else 0
+
+    def matching_files(self) -> Iterator[str]:
+        """The URI of every file that the path names as a glob, or that lies in or below a folder which it names."""
+        pending = list(self._file_system.globStatus(self._path) or [])
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending.extend(self._file_system.listStatus(status.getPath()))
+            else:
+                yield status.getPath().toUri().toString()
+
     def modification_times(self) -> dict[str, float]:
         """When each entry of the folder last changed, in seconds on the file system's own clock."""
         return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._entries()}
@@ -63,6 +77,9 @@ class SharedPath:
             stream.write(content)
 
     def read_text(self) -> str:
+        """The content of a small file, empty if it does not exist."""
+        if not self.exists():
+            return ""
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 

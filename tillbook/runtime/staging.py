@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillbook.runtime.session import is_local
 
 _PROCESS_FOLDER = f"tillbook-{uuid.uuid4().hex}"
 _scope: ContextVar[list[SharedPath] | None] = ContextVar("staging_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -72,7 +74,16 @@ def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
     spark = rows.sparkSession
     folder = staging_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _folders[staged] = SharedPath(spark, folder)
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Give up the storage of those tables that :func:`stage` returned, such as the past steps of a loop."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
 
 
 def stage_and_measure(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
