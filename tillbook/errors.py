@@ -43,5 +43,9 @@ class WarehouseBusyError(TillbookError):
     """Another run is writing to the warehouse."""
 
 
+class LostLockError(TillbookError):
+    """A run could not renew its lease on the warehouse in time, so another may be writing."""
+
+
 class StaleWarehouseError(TillbookError):
     """The warehouse has received nothing within the freshness limit."""

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import BadTableNameError, TableExistsError
 from tillbook.runtime.files import SharedPath, replaceable
-from tillbook.runtime.staging import stage, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,20 +44,34 @@ def append_to_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] =
 def write_table(rows: DataFrame, folder: str, name: str, mode: WriteMode = "append") -> int:
     """Write to the table ``name`` under ``folder`` and return the number of rows written.
 
-    Empty input changes nothing in any mode, so that an upstream outage cannot wipe a table.
+    Empty input changes nothing in any mode, so that an upstream outage cannot wipe a table. A replaced
+    table is kept as ``<name>.previous`` until the next replacement.
     """
     if rows.isEmpty():
         log.warning("nothing to write to %s", name)
         return 0
     check_write(name, mode)
     target = SharedPath(rows.sparkSession, folder) / name
+    spare, parked = (SharedPath(target.spark, f"{target.uri}.{suffix}") for suffix in ("previous", "swapping"))
+    _settle_swap(target, spare, parked)
     if not target.exists() or mode == "append":
         return append_to_folder(rows, target.uri)
     if mode == "fail":
         raise TableExistsError(f"table {name} exists")
-    with staging_scope():
-        # An overwrite empties its target first, and the new rows may fail or may be read from it.
-        return replace_folder(stage(rows, name), target.uri)
+    # An overwrite empties its target first, so the rows are written beside the table and swapped in.
+    written = replace_folder(rows, spare.uri)
+    try:
+        target.move_to(parked)
+        spare.move_to(target)
+    finally:
+        _settle_swap(target, spare, parked)
+    return written
+
+
+def _settle_swap(target: SharedPath, spare: SharedPath, parked: SharedPath) -> None:
+    """End a swap, also that of a killed run: the parked table goes back unless a new one has taken its place."""
+    if parked.exists():
+        parked.move_to(spare if target.exists() else target)
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

@@ -1,5 +1,6 @@
 """One writer at a time per warehouse, arranged through the warehouse's own storage."""
 
+import logging
 import random
 import threading
 import time
@@ -9,12 +10,40 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import timedelta
 
-from tillbook.errors import WarehouseBusyError
+from py4j.protocol import Py4JError
+
+from tillbook.errors import LostLockError, WarehouseBusyError
 from tillbook.runtime.files import SharedPath
 
+log = logging.getLogger(__name__)
+
 LEASE = timedelta(minutes=3)
 
-_held: ContextVar[frozenset[str]] = ContextVar("held_locks", default=frozenset())
+_RENEWALS_PER_LEASE = 6
+
+
+class _Claim:
+    """A run's claim file, and until when the run can be sure that others honour it."""
+
+    def __init__(self, folder: SharedPath, lease: timedelta):
+        self.name = uuid.uuid4().hex
+        self.folder, self.file = folder, folder / self.name
+        self.interval = lease.total_seconds() / _RENEWALS_PER_LEASE
+        self._valid_until = float("inf")
+        self.renew()
+
+    def is_valid(self) -> bool:
+        return time.monotonic() < self._valid_until
+
+    def renew(self) -> None:
+        """Extend the claim, unless it ran out before storage confirmed the renewal."""
+        began = time.monotonic()
+        self.file.write_text()
+        if self.is_valid():
+            self._valid_until = began + self.interval * (_RENEWALS_PER_LEASE - 1)
+
+
+_held: ContextVar[tuple[_Claim, ...]] = ContextVar("held_locks", default=())
 
 
 @contextmanager
@@ -25,7 +54,7 @@ def run_lock(folder: SharedPath, patience: timedelta = timedelta(0), lease: time
     renews its claim while it works, and may enter again. The claim of a run that was killed is ignored once
     it is older than ``lease``, so a retry needs nobody to clear it.
     """
-    if folder.uri in _held.get():
+    if any(claim.folder.uri == folder.uri for claim in _held.get()):
         yield
         return
     deadline = time.monotonic() + patience.total_seconds()
@@ -33,34 +62,42 @@ def run_lock(folder: SharedPath, patience: timedelta = timedelta(0), lease: time
         if time.monotonic() >= deadline:
             raise WarehouseBusyError(f"another run holds the lock in {folder.uri}")
         time.sleep(random.uniform(0.5, 2))
-    token = _held.set(_held.get() | {folder.uri})
+    token = _held.set((*_held.get(), claim))
     try:
-        with _renewing(claim, lease / 6):
+        with _renewing(claim):
             yield
     finally:
         _held.reset(token)
-        claim.remove()
+        claim.file.remove()
+
+
+def require_held_locks() -> None:
+    """Fail if a lock that this run has taken has run out. Called before every write to a table."""
+    for claim in _held.get():
+        if not claim.is_valid():
+            raise LostLockError(f"the lock in {claim.folder.uri} could not be renewed in time")
 
 
-def _try_to_claim(folder: SharedPath, lease: timedelta) -> SharedPath | None:
-    name = uuid.uuid4().hex
-    claim = folder / name
-    claim.write_text()
+def _try_to_claim(folder: SharedPath, lease: timedelta) -> _Claim | None:
+    claim = _Claim(folder, lease)
     claimed_at = folder.modification_times()
-    expired_before = claimed_at.pop(name) - lease.total_seconds()
+    expired_before = claimed_at.pop(claim.name) - lease.total_seconds()
     if all(moment <= expired_before for moment in claimed_at.values()):
         return claim
-    claim.remove()
+    claim.file.remove()
     return None
 
 
 @contextmanager
-def _renewing(claim: SharedPath, interval: timedelta) -> Iterator[None]:
+def _renewing(claim: _Claim) -> Iterator[None]:
     finished = threading.Event()
 
     def renew() -> None:
-        while not finished.wait(interval.total_seconds()):
-            claim.write_text()
+        while not finished.wait(claim.interval) and claim.is_valid():
+            try:
+                claim.renew()
+            except (OSError, Py4JError) as error:
+                log.warning("could not renew the lock, and will try again: %s", error)
 
     thread = threading.Thread(target=renew, name="tillbook-lock", daemon=True)
     thread.start()
