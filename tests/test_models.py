@@ -10,6 +10,7 @@ from tillbook import Dataset, rules, schemas
 from tillbook.fraud.anomalies import unusual_scores
 from tillbook.fraud.model import train_and_score
 from tillbook.queries.fraud import TRAINING_CUT_OFF, fraud_model_scores, unusual_transaction_scores
+from tillbook.reports import clustering
 from tillbook.reports.clustering import segment_senders
 
 
@@ -33,7 +34,8 @@ def test_the_fraud_model_beats_the_source_score_on_later_payments(spark, sample_
     assert area_under_roc(predicted, is_fraud) >= area_under_roc(source_scores, is_fraud) + 0.03
     assert 0.5 < predicted.mean() / is_fraud.mean() < 2
     assert quality.labelled_rows == len(keys)
-    assert quality.model_auc == pytest.approx(area_under_roc(predicted, is_fraud), abs=1e-3)
+    assert quality.model_auc == pytest.approx(area_under_roc(predicted, is_fraud), abs=1e-12)
+    assert quality.source_score_auc == pytest.approx(area_under_roc(source_scores, is_fraud), abs=1e-12)
 
 
 def test_verdicts_on_later_payments_do_not_reach_the_model(spark, awkward_dir, tmp_path):
@@ -56,6 +58,15 @@ def test_without_a_fraud_to_learn_from_every_payment_scores_the_same(spark, tmp_
     assert quality.model_auc is None
 
 
+def test_retraining_into_the_same_folder_scores_with_the_new_model(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    first, second = (
+        train_and_score(data.stored(), labels, TRAINING_CUT_OFF, str(tmp_path))[0]
+        for labels in (data.labels().where("false"), data.labels())
+    )
+    assert len(set(values(first, "fraud_probability"))) == 1 < len(set(values(second, "fraud_probability")))
+
+
 def best_split_cost(points: np.ndarray, segments: int, starts: int = 40) -> float:
     draw, costs = np.random.default_rng(0), []
     for _ in range(starts):
@@ -100,6 +111,20 @@ def test_rare_kinds_of_sender_get_segments_of_their_own(spark, tmp_path, kinds,
     assert all(distance < 1e-6 for distance in values(members, "centre_distance"))
 
 
+def test_equal_amounts_give_a_feature_of_zero_and_not_rounding_noise(spark, tmp_path):
+    rows = [payment(1, sender_phone=f"S{sender}", amount="0.10") for sender in range(60) for _ in range(sender % 9 + 1)]
+    result = segment_senders(frame(spark, rows, schemas.STORED), str(tmp_path))
+    assert values(result.centres, "log_mean_amount") == [0] * 5
+
+
+def test_a_fit_that_stops_too_early_is_refined(spark, sample_dir, tmp_path, monkeypatch):
+    shares, measure = [], clustering._stray_share
+    monkeypatch.setattr(clustering, "_SETTLED_MOVEMENT", 5)
+    monkeypatch.setattr(clustering, "_stray_share", lambda rows: shares.append(measure(rows)) or shares[-1])
+    segment_senders(Dataset(spark, sample_dir).stored(), str(tmp_path))
+    assert shares[0] > 0.02 >= shares[-1]
+
+
 def test_planted_departures_from_a_senders_habits_score_highest(spark):
     morning = datetime(2024, 12, 1, 9)
     usual = [payment(day, amount=90 + day % 20, transaction_date=morning + timedelta(days=day)) for day in range(60)]

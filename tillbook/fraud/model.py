@@ -5,12 +5,13 @@ probabilities calibrated when frauds are few, and its weights readable for an an
 """
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import rules
@@ -18,7 +19,10 @@ from tillbook.fraud.verdicts import verdicts
 from tillbook.functions.clock import instant
 from tillbook.operators.enrichment import add_velocity, previous_transaction
 from tillbook.operators.joins import attach
+from tillbook.operators.windows import SlicedWindow
+from tillbook.runtime.files import SharedPath
 from tillbook.runtime.staging import stage
+from tillbook.runtime.threads import run_together
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +38,6 @@ FEATURES = {
 }
 _REGULARISATION = 0.002
 _TOLERANCE = 1e-4
-# Scores are ranked in this many steps, which bounds the table that an AUC is computed from.
-_RANKING_STEPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def with_features(transactions: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, model_folder: str) -> None:
-    """Fit the model to rows with ``features`` and ``is_fraud``, and save it in a new folder."""
+    """Fit the model to rows with ``features`` and ``is_fraud``, and save it as the folder's next version."""
     training = examples.select(array_to_vector(F.col("features")).alias("features"), "is_fraud")
     if training.select("is_fraud").distinct().count() < 2:
         log.warning("the training rows lack a class, so the model gives every payment the same probability")
@@ -66,12 +68,21 @@ def train(examples: DataFrame, model_folder: str) -> None:
         training = examples.sparkSession.range(2).select(no_evidence.alias("features"), F.col("id").alias("is_fraud"))
     model = LogisticRegression(labelCol="is_fraud", regParam=_REGULARISATION, tol=_TOLERANCE).fit(training)
     log.info("model weights: %s", dict(zip(FEATURES, model.coefficients.toArray().round(3).tolist(), strict=True)))
-    model.save(model_folder)
+    version = max(_versions(examples.sparkSession, model_folder), default=0) + 1
+    # Renamed into place, so that a version is either complete or absent.
+    folder = SharedPath(examples.sparkSession, model_folder)
+    unfinished = folder / f"unfinished-{uuid.uuid4().hex}"
+    model.save(unfinished.uri)
+    unfinished.move_to(folder / str(version))
+
+
+def _versions(spark: SparkSession, model_folder: str) -> list[int]:
+    return [int(name) for name in SharedPath(spark, model_folder).names() if name.isdecimal()]
 
 
 def score(rows: DataFrame, model_folder: str) -> DataFrame:
-    """Replace the ``features`` of rows by the ``fraud_probability`` that the saved model gives them."""
-    model = LogisticRegressionModel.load(model_folder)
+    """Replace the ``features`` of rows by the ``fraud_probability`` that the latest saved model gives them."""
+    model = LogisticRegressionModel.load(f"{model_folder}/{max(_versions(rows.sparkSession, model_folder), default=1)}")
     scored = model.transform(rows.withColumn("features", array_to_vector(F.col("features"))))
     probability = vector_to_array(F.col("probability"))[1].alias("fraud_probability")
     return scored.select(*(name for name in rows.columns if name != "features"), probability)
@@ -80,23 +91,23 @@ def score(rows: DataFrame, model_folder: str) -> DataFrame:
 def measure_quality(scored: DataFrame) -> ModelQuality:
     """Compare ``fraud_probability`` and the source's own score on the rows that have ``is_fraud``."""
     labelled = scored.where("is_fraud IS NOT NULL")
-    figures = labelled.agg(F.count("*"), F.avg("is_fraud"), F.avg("fraud_probability")).select(
-        "*",
-        _area_under_roc(labelled, "fraud_probability").scalar(),
-        _area_under_roc(labelled, f"{FEATURES['source_score']} / {rules.MAX_SCORE}").scalar(),
+    figures, *areas = run_together(
+        scored.sparkSession,
+        labelled.agg(F.count("*"), F.avg("is_fraud"), F.avg("fraud_probability")).first,
+        lambda: _area_under_roc(labelled, "fraud_probability"),
+        lambda: _area_under_roc(labelled, "nvl(fraud_risk_score, 0)"),
     )
-    return ModelQuality(*figures.collect()[0])
+    return ModelQuality(*figures, *areas)
 
 
-def _area_under_roc(labelled: DataFrame, unit_score: str) -> DataFrame:
-    """The chance that a fraud outranks a genuine row, ties counting half, for a score between 0 and 1."""
-    steps = labelled.groupBy(F.expr(f"floor({unit_score} * {_RANKING_STEPS}) AS step")).agg(
+def _area_under_roc(labelled: DataFrame, score: str) -> float | None:
+    """The exact chance that a fraud outranks a genuine row, ties counting half."""
+    levels = labelled.groupBy(F.expr(f"{score} AS level")).agg(
         F.expr("double(sum(is_fraud)) AS frauds"), F.expr("double(sum(1 - is_fraud)) AS genuine")
     )
-    outranked = F.sum("genuine").over(Window.orderBy("step")) - F.col("genuine") / 2
-    return steps.withColumn("outranked", outranked).selectExpr(
-        "try_divide(sum(frauds * outranked), sum(frauds) * sum(genuine))"
-    )
+    ranked = SlicedWindow.over(levels, [], ["level"]).with_running_sum(genuine_so_far=F.col("genuine")).rows()
+    outranked = "sum(frauds * (genuine_so_far - genuine / 2))"
+    return ranked.selectExpr(f"try_divide({outranked}, sum(frauds) * sum(genuine))").first()[0]
 
 
 def train_and_score(

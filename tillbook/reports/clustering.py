@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -16,14 +17,17 @@ from tillbook.sources.folders import replace_folder
 # SQL for each feature over a sender's rows: activity, typical amount and the mix of types.
 FEATURES = {
     "log_count": "ln(count(*))",
-    "log_mean_amount": "log1p(double(sum(amount)) / count(*))",
+    "log_mean_amount": "log1p(double(sum(amount) / count(*)))",
     **{f"{name.lower()}_share": f"count_if(transaction_type = '{name}') / count(*)" for name in rules.TYPE_CATEGORIES},
 }
 # k-means finds a local optimum, so the best of several starts is kept.
 _STARTS = 3
-_MAX_ITERATIONS = 50
 # In standard deviations: once no centre moves further, hardly any sender still changes segment.
 _SETTLED_MOVEMENT = 0.005
+# Every step of k-means lowers the cost, so it settles by itself and needs no limit.
+_UNLIMITED_STEPS = 2**31 - 1
+# If more senders than this end nearer to another segment's centre, the fit is repeated until it is finer.
+_MAX_STRAY_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,10 @@ def segment_senders(transactions: DataFrame, centres_folder: str, segments: int
     senders, can_differ = _standardised_features(transactions)
     if can_differ:
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(senders)
-        assigned = _best_model(vectors, segments, seed).transform(vectors)
+        for movement in (_SETTLED_MOVEMENT / 10**refinement for refinement in count()):
+            assigned = _best_model(vectors, segments, seed, movement).transform(vectors)
+            if _stray_share(assigned) <= _MAX_STRAY_SHARE:
+                break
     else:
         assigned = senders.withColumn("segment", F.lit(0))
 
@@ -66,7 +73,8 @@ def _standardised_features(transactions: DataFrame) -> tuple[DataFrame, bool]:
         .groupBy("sender_phone")
         .agg(F.count("*").alias("transaction_count"), *(F.expr(sql).alias(name) for name, sql in FEATURES.items()))
     )
-    moments = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES}
+    # The deviation of equal doubles can come out as rounding noise, so the extremes say what is constant.
+    moments = {name: F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES}
     staged, measured = stage_and_measure(features, "sender-features", **moments)
     scores = {
         name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in measured.items()
@@ -74,10 +82,21 @@ def _standardised_features(transactions: DataFrame) -> tuple[DataFrame, bool]:
     return staged.withColumns(scores), any(spread for _, spread in measured.values())
 
 
-def _best_model(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
+def _stray_share(assigned: DataFrame) -> float:
+    """The share of senders that lie nearer to the mean of another segment than to that of their own."""
+    squares = {
+        segment: " + ".join(f"pow({name} - ({mean}D), 2)" for name, mean in zip(FEATURES, centre, strict=True))
+        for segment, *centre in assigned.groupBy("segment").avg(*FEATURES).collect()
+    }
+    own = " ".join(f"WHEN {segment} THEN {square}" for segment, square in squares.items())
+    is_stray = f"array_min(array({', '.join(squares.values())})) < CASE segment {own} END - 1e-18"
+    return assigned.selectExpr(f"avg(int({is_stray}))").first()[0]
+
+
+def _best_model(vectors: DataFrame, segments: int, seed: int, movement: float) -> KMeansModel:
     # As many seeding steps as segments, so that even rare feature vectors can become centres.
     learner = partial(
-        KMeans, k=segments, initSteps=segments, maxIter=_MAX_ITERATIONS, tol=_SETTLED_MOVEMENT, predictionCol="segment"
+        KMeans, k=segments, initSteps=segments, maxIter=_UNLIMITED_STEPS, tol=movement, predictionCol="segment"
     )
     starts = (partial(learner(seed=seed + start).fit, vectors) for start in range(_STARTS))
     models = run_together(vectors.sparkSession, *starts)
