@@ -20,7 +20,7 @@ def validate(batch: DataFrame) -> DataFrame:
     """
     present = set(require_columns(batch).columns)
     batch = batch.selectExpr(*(name for name in schemas.TRANSACTION_COLUMNS if name in present))
-    checks = (null_profile, duplicate_id_count, negative_amount_count, type_profile)
+    checks = (_nulls_and_negatives, duplicate_id_count, type_profile)
     return reduce(DataFrame.unionByName, (check(batch) for check in checks))
 
 
@@ -52,6 +52,14 @@ def type_profile(batch: DataFrame) -> DataFrame:
     )
 
 
+def _nulls_and_negatives(batch: DataFrame) -> DataFrame:
+    """:func:`null_profile` and :func:`negative_amount_count` from one scan."""
+    nulls = (f"'null_values', '{name}', count_if({name} IS NULL)" for name in batch.columns)
+    counts = ", ".join(["'negative_amounts', 'amount', count_if(amount < 0)", *nulls])
+    listed = batch.selectExpr(f"stack({len(batch.columns) + 1}, {counts}) AS (metric, column_name, row_count)")
+    return listed.where("row_count > 0 OR metric = 'negative_amounts'").selectExpr("*", "string(NULL) AS data_type")
+
+
 def _findings(counts: DataFrame, metric: str) -> DataFrame:
     return counts.selectExpr(f"'{metric}' AS metric", "column_name", "row_count", "string(NULL) AS data_type")
 

@@ -1,6 +1,6 @@
 """Questions about the order of each sender's stored transactions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -23,12 +23,12 @@ def sort_by_sender(transactions: DataFrame) -> DataFrame:
     marked = transactions.selectExpr("*", "sender_phone IS NULL AS _anonymous", "transaction_date IS NULL AS _undated")
     previous_time = F.expr("if(_previous_sender = sender_phone AND NOT _undated, _previous_time, NULL)")
     return (
-        SlicedWindow.over(marked, [], ["_anonymous", "sender_phone", "_undated", *_TIME_ORDER])
-        .with_previous(_previous_sender="sender_phone", _previous_time="transaction_date")
+        SlicedWindow.over_sorted(marked, ["_anonymous", "sender_phone", "_undated", *_TIME_ORDER])
         .with_row_number("row_position")
+        .with_previous(_previous_sender="sender_phone", _previous_time="transaction_date")
         .rows()
         .select(*transactions.columns, "row_position", previous_time.alias("prev_transaction_time"))
-        .orderBy("row_position")
+        .sortWithinPartitions("row_position")
     )
 
 
@@ -79,10 +79,12 @@ def activity_before(probes: DataFrame, transactions: DataFrame, probe_key: str)
     events = transactions.where(_ON_A_TIMELINE).selectExpr(
         "sender_phone", "transaction_date AS moment", "1 AS _rows", "transaction_key AS _tie", "amount AS _amount"
     )
+    marked = probes.selectExpr("*", "0 AS _rows", f"{probe_key} AS _tie")
+    return _read_off(marked.unionByName(events, allowMissingColumns=True), probes.columns)
+
+
+def _read_off(merged: DataFrame, probe_columns: Sequence[str]) -> DataFrame:
     # At equal times a probe (0 rows) sorts ahead of the transactions, so only earlier ones count.
-    merged = probes.selectExpr("*", "0 AS _rows", f"{probe_key} AS _tie").unionByName(
-        events, allowMissingColumns=True
-    )
     totals = (
         SlicedWindow.over(merged, ["sender_phone"], ["moment", "_rows", "_tie"])
         .with_running_sum(rows_before=F.col("_rows"), amount_before=F.col("_amount"))
@@ -90,7 +92,7 @@ def activity_before(probes: DataFrame, transactions: DataFrame, probe_key: str)
     )
     answerable = F.expr("sender_phone IS NOT NULL AND moment IS NOT NULL")
     answers = (F.when(answerable, F.col(name)).alias(name) for name in ("rows_before", "amount_before"))
-    return totals.where("_rows = 0").select(*probes.columns, *answers)
+    return totals.where("_rows = 0").select(*probe_columns, *answers)
 
 
 def trailing_activity(transactions: DataFrame, spans: Mapping[str, timedelta] = TRAILING_SPANS) -> DataFrame:
@@ -100,8 +102,14 @@ def trailing_activity(transactions: DataFrame, spans: Mapping[str, timedelta] =
     of two running totals, so its cost does not depend on how many rows the span holds.
     """
     moment = F.col("transaction_date")
-    moments = F.array(moment, *(moment - span for span in spans.values()))
-    probes = transactions.select("transaction_key", "sender_phone", F.posexplode(moments).alias("probe", "moment"))
+    # One scan gives each row's probes and, last, the row itself as an event.
+    moments = F.array(moment, *(moment - span for span in spans.values()), moment)
+    probes = F.posexplode(moments).alias("probe", "moment")
+    entries = transactions.select("transaction_key", "sender_phone", "amount", probes)
+    is_event = f"probe > {len(spans)}"
+    merged = entries.selectExpr(
+        "*", f"int({is_event}) AS _rows", "transaction_key AS _tie", f"if({is_event}, amount, NULL) AS _amount"
+    )
 
     def within(total: str, probe: int) -> str:
         return f"sum(CASE probe WHEN 0 THEN {total} WHEN {probe} THEN -{total} END)"
@@ -110,4 +118,4 @@ def trailing_activity(transactions: DataFrame, spans: Mapping[str, timedelta] =
     for probe, name in enumerate(spans, start=1):
         figures.append(F.expr(within("rows_before", probe)).alias(f"count_{name}"))
         figures.append(F.expr(within("amount_before", probe)).cast(MONEY_TOTAL).alias(f"amount_{name}"))
-    return activity_before(probes, transactions, "transaction_key").groupBy("transaction_key").agg(*figures)
+    return _read_off(merged, ["transaction_key", "probe"]).groupBy("transaction_key").agg(*figures)

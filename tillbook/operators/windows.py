@@ -35,6 +35,8 @@ class SlicedWindow:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
+    # The number of tasks that the next window has to deal the slices to in order, if any.
+    _sorted_tasks: int = 0
 
     @classmethod
     def over(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
@@ -43,8 +45,7 @@ class SlicedWindow:
         Rows that tie on all of ``order`` share a slice, so end it with a unique column. ``rows`` is
         read more than once and must give the same rows each time. Null is a key like any other.
         """
-        slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-        depth = (slices - 1).bit_length()
+        depth = _depth(rows)
         drawn = _draw(rows, [*keys, *order], 2**depth - 1)
         cuts = F.expr(f"sort_array(collect_list({_struct(order)})) AS _cuts")
         if keys:
@@ -54,9 +55,20 @@ class SlicedWindow:
             with_cuts = rows.withColumn("_cuts", drawn.agg(cuts).scalar())
         return cls(_find_slice(with_cuts, _struct(order), depth), keys, order)
 
+    @classmethod
+    def over_sorted(cls, rows: DataFrame, order: Sequence[str]) -> SlicedWindow:
+        """Like :meth:`over` without keys, and with the slices dealt to the tasks in order.
+
+        The window's shuffle is then also that of a global sort, which ``sortWithinPartitions`` completes. Add
+        running aggregates first, or the totals that they carry between slices would pass through it too.
+        """
+        tasks = shuffle_partitions(rows.sparkSession)
+        task = F.expr(f"int(_slice * {tasks}L DIV {2 ** _depth(rows)})")
+        return cls(cls.over(rows, [], order)._sealed().withColumn("_task", task), [], order, tasks)
+
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""
-        return self._rows.drop("_slice", "_cut", "_is_sliced")
+        return self._rows.drop("_slice", "_cut", "_is_sliced", "_task")
 
     def with_slice_number(self, name: str) -> SlicedWindow:
         """Add the number of each row's slice within its key, from 0, or null if the key is not sliced."""
@@ -69,7 +81,7 @@ class SlicedWindow:
             name: F.when(opens_slice, F.col("_cut")[column]).otherwise(F.lag(column).over(self._within_slice()))
             for name, column in columns.items()
         }
-        return replace(self, _rows=self._rows.withColumns(previous))
+        return replace(self, _rows=self._dealt(self._rows).withColumns(previous), _sorted_tasks=0)
 
     def with_running_sum(self, **values: Column) -> SlicedWindow:
         """Add the sums of ``values`` from the key's first row through the current one; nulls add 0."""
@@ -86,7 +98,11 @@ class SlicedWindow:
 
     def _within_slice(self) -> WindowSpec:
         # ``_is_sliced`` follows from the key. Naming it lets a filter on it move ahead of the shuffle.
-        return Window.partitionBy(*self._keys, "_slice", "_is_sliced").orderBy(*self._order)
+        task = ["_task"] if "_task" in self._rows.columns else []
+        return Window.partitionBy(*task, *self._keys, "_slice", "_is_sliced").orderBy(*self._order)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._sorted_tasks, "_task") if self._sorted_tasks else rows
 
     def _sealed(self) -> DataFrame:
         """The rows with a ``_slice`` that can be joined or filtered on.
@@ -117,12 +133,18 @@ class SlicedWindow:
         )
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = (
-            sealed.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+            self._dealt(sealed)
+            .withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
             .join(F.broadcast(carried), F.expr(f"{_struct(slice_columns)} = _carried_to"), "left")
             .withColumns({name: combine(F.col(name), F.col(carried_names[name])) for name in values})
             .drop("_carried_to", *carried_names.values())
         )
-        return replace(self, _rows=rows)
+        return replace(self, _rows=rows, _sorted_tasks=0)
+
+
+def _depth(rows: DataFrame) -> int:
+    """The binary logarithm of the number of slices."""
+    return (min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES) - 1).bit_length()
 
 
 def _struct(columns: Sequence[str]) -> str:
@@ -132,9 +154,11 @@ def _struct(columns: Sequence[str]) -> str:
 
 def _draw(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
     """The ``columns`` of at most ``size`` rows, spread evenly over the input and the same on every evaluation."""
-    tickets = rows.select(*columns, F.expr(f"xxhash64({sql_names(columns)}) / pow(2, 64) + 0.5 AS _ticket"))
-    chance = rows.selectExpr(f"{size} / greatest(count(*), 1)").scalar()
-    return tickets.where(F.col("_ticket") < chance).orderBy("_ticket", *columns).limit(size)
+    # Rows are hashed into ``size`` lotteries with one winner each, which needs no count of them beforehand.
+    ticket = f"xxhash64({sql_names(columns)})"
+    winner = F.expr(f"min_by({_struct(columns)}, {ticket}) AS row")
+    winners = rows.groupBy(F.expr(f"pmod({ticket}, {size})")).agg(winner)
+    return winners.select("row.*")
 
 
 def _find_slice(rows: DataFrame, position: str, depth: int) -> DataFrame:
