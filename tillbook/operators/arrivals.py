@@ -1,59 +1,52 @@
 """Each transaction's predecessor among the rows that had arrived before it.
 
 In a sender's time order, that is the nearest earlier row with a lower ``feed_seq``. No window function
-looks for one, and a join would pair all of a busy sender's rows. A scan with a stack finds it in linear
-time within each slice of the timeline, and the few rows that it leaves open look into one earlier slice.
+looks for one, and a join would pair all of a busy sender's rows. So each slice of the timeline is cut into
+ever finer parts, and a row takes the latest time that had arrived in any part ahead of its own. The few rows that
+this leaves open look into one earlier slice.
 """
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.windows import SlicedWindow
-from tillbook.runtime.staging import stage
+from tillbook.runtime.staging import stage, stage_and_count
 
 _SLICE = ["sender_phone", "slice"]
 _TIME_ORDER = ["transaction_date", "feed_seq"]
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def previous_on_arrival(rows: DataFrame) -> DataFrame:
     """Add ``prev_transaction_time``: the sender's latest time, up to the row's own, with a lower ``feed_seq``.
 
     Every row must have a sender and a time.
     """
+    rows, row_count = stage_and_count(rows, "timeline")
     sliced = SlicedWindow.over(rows, ["sender_phone"], _TIME_ORDER).with_slice_number("slice").rows()
-    ordered = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *_TIME_ORDER)
-    schema = ordered.withColumn("prev_transaction_time", F.col("transaction_date")).schema.toNullable()
-    scanned = stage(ordered.mapInArrow(_stack_scan(), schema), "arrivals")
+    scanned = stage(_within_slices(sliced, row_count), "arrivals")
 
     is_open = F.expr("prev_transaction_time IS NULL AND nvl(slice, 0) > 0")
     completed = _from_earlier_slices(scanned.where(is_open), scanned.where("slice IS NOT NULL"))
     return scanned.where(~is_open).unionByName(completed).drop("slice")
 
 
-def _stack_scan() -> Callable[[Batches], Batches]:
-    # A nested function is sent to the executors by value, so they do not need this package.
-    def scan(batches: Batches) -> Batches:
-        current_slice, stack = None, []
-        for batch in batches:
-            times = batch["transaction_date"]
-            slices = zip(batch["sender_phone"].to_pylist(), batch["slice"].to_pylist(), strict=True)
-            arrivals = zip(batch["feed_seq"].to_numpy().tolist(), times.cast("int64").to_numpy().tolist(), strict=True)
-            previous = []
-            for row_slice, arrival in zip(slices, arrivals, strict=True):
-                if row_slice != current_slice:
-                    current_slice, stack = row_slice, []
-                while stack and stack[-1] > arrival:
-                    stack.pop()
-                previous.append(stack[-1][1] if stack else None)
-                stack.append(arrival)
-            yield batch.append_column("prev_transaction_time", pa.array(previous, times.type))
+def _within_slices(sliced: DataFrame, most_rows: int) -> DataFrame:
+    """Add each row's predecessor in its own slice, by one shuffle and one local sort per hexadecimal digit.
 
-    return scan
+    A position lies before another if they agree down to some digit, in which it is lower. So for each digit, the
+    rows that agree above it are taken in the order of arrival, with a running maximum for each value of the digit.
+    """
+    position = F.row_number().over(Window.partitionBy(*_SLICE).orderBy(*_TIME_ORDER)) - 1
+    rows = sliced.withColumns({"position": position, "prev_transaction_time": F.lit(None)})
+    arrived = f"PARTITION BY {', '.join(_SLICE)}, position ORDER BY feed_seq ROWS UNBOUNDED PRECEDING"
+    in_lower_digits = ", ".join(
+        f"if(digit > {value}, max(if(digit = {value}, transaction_date, NULL)) OVER ({arrived}), NULL)"
+        for value in range(15)
+    )
+    for _ in f"{most_rows:x}":
+        rows = rows.withColumns({"digit": F.expr("position % 16"), "position": F.expr("position DIV 16")})
+        rows = rows.withColumn("prev_transaction_time", F.expr(f"greatest(prev_transaction_time, {in_lower_digits})"))
+    return rows.drop("position", "digit")
 
 
 def _from_earlier_slices(open_rows: DataFrame, sliced_rows: DataFrame) -> DataFrame:
