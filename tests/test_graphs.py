@@ -7,6 +7,7 @@ import pytest
 from tests.support import frame, values
 from tillbook.operators import graphs
 from tillbook.operators.graphs import connected_components, earliest_arrivals, page_rank
+from tillbook.runtime.staging import application_folder
 
 
 def edges_of(spark, rows, extra=""):
@@ -44,6 +45,14 @@ def test_arrivals_follow_time_forward_and_prefer_a_longer_but_earlier_path(spark
     assert values(reached) == [("beyond", 5), ("detour", 3), ("goal", 4), ("seed", 2)]
 
 
+def test_a_long_trace_keeps_only_its_edges_and_its_result(spark):
+    chain = edges_of(spark, [(f"n{hop}", f"n{hop + 1}", hop + 1) for hop in range(12)], "moment int")
+    before = set(application_folder(spark).names())
+    reached = earliest_arrivals(chain, frame(spark, [{"node": "n0", "reached_at": 0}], "node string, reached_at int"))
+    assert dict(values(reached)) == {f"n{hop}": hop for hop in range(13)}
+    assert len(set(application_folder(spark).names()) - before) == 2
+
+
 @pytest.mark.parametrize("links_per_lane", [1, graphs.LINKS_PER_LANE])
 def test_page_rank_equals_the_plain_recurrence(spark, monkeypatch, links_per_lane):
     monkeypatch.setattr(graphs, "LINKS_PER_LANE", links_per_lane)

@@ -1,22 +1,25 @@
 """Iterative graph algorithms on edge tables with the columns ``source`` and ``target``.
 
 Each iteration is joins and aggregations whose result is staged, so lineage stays short and a lost
-executor costs at most the current step. No step gathers a node's neighbours in one task.
+executor costs at most the current step. Past steps are released, and none gathers a node's neighbours in one task.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import broadcast_if_small, fits_broadcast, within_broadcast_limits
+from tillbook.runtime.buckets import Buckets
 from tillbook.runtime.session import shuffle_partitions
-from tillbook.runtime.staging import stage, stage_and_count, stage_and_measure
+from tillbook.runtime.staging import release, stage, stage_and_count, stage_and_measure, staging_folder
 
 LINKS_PER_LANE = 10_000
 _MIN_LINKS_PER_TASK = 50_000
+_HOPS_PER_MERGE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,12 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lowest-hashing node among itself and its neighbours, and edges within a name vanish. A constant share
     of the nodes goes in each step, so even a long chain needs only logarithmically many.
     """
-    renamings = []
+    renamings, past = [], []
     for step in count():
         undirected = edges.where("source <> target").selectExpr(
             "least(source, target) AS source", "greatest(source, target) AS target"
         )
         edges, edges_left = stage_and_count(undirected.distinct(), "edges")
+        release(*past)
+        past = [edges]
         if not edges_left:
             break
         names = _contraction(edges, step)
@@ -67,29 +72,52 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` that a path forward in time reaches from ``seeds``, with its earliest ``reached_at``.
 
     An edge can be taken if its ``moment`` is strictly after its source was reached. Each step follows
-    only the nodes whose time has just improved, until none has. Every step reads ``edges``, so stage them.
+    only the nodes whose time has just improved, until none has. Each writes only those. The edges are
+    bucketed by source once, so no step shuffles them, and a step's scan skips what lies outside its range of
+    nodes or before its earliest time.
     """
-    reached = seeds.select("node", "reached_at").where("false")
-    offers = seeds.selectExpr("node", "reached_at AS offered_at")
+    spark, types = edges.sparkSession, dict(edges.dtypes)
+    buckets, folder = Buckets("source", shuffle_partitions(spark)), staging_folder(spark, "edges")
+    onward = edges.select("source", "target", "moment").dropna()
+    buckets.write(onward, folder)
+    onward = buckets.read(spark, folder, onward.schema)
+
+    found, offers = [], seeds
     while True:
-        best = (
-            reached.select("node", "reached_at")
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("reached_at").alias("before"), F.min("offered_at").alias("offered"))
-            .selectExpr("node", "least(before, offered) AS reached_at", "offered < before OR before IS NULL AS better")
-        )
-        reached, improved = stage_and_measure(
-            best, "reached", rows=F.count_if("better"), size=F.expr("sum(if(better, octet_length(node), 0))")
+        best = _earliest([offers])
+        if found:
+            known = reduce(DataFrame.union, found).toDF("known", "known_at")
+            best = best.join(known, F.expr("node = known AND known_at <= reached_at"), "left_anti")
+        frontier, figures = stage_and_measure(
+            best,
+            "frontier",
+            rows=F.count("*"),
+            size=F.sum(F.octet_length("node")),
+            first=F.min("node"),
+            last=F.max("node"),
+            since=F.min("reached_at").cast("string"),
         )
-        if not improved["rows"]:
-            return reached.drop("better")
-        frontier = reached.where("better")
-        if within_broadcast_limits(**improved):
-            frontier = F.broadcast(frontier)
-        offers = edges.join(frontier, F.expr("source = node AND moment > reached_at")).selectExpr(
-            "target AS node", "moment AS offered_at"
+        if not figures["rows"]:
+            return _merged([*found, frontier])
+        found = [*(found if len(found) < _HOPS_PER_MERGE else [_merged(found)]), frontier]
+
+        in_reach = F.col("source").between(figures["first"], figures["last"]) & (
+            F.col("moment") > F.lit(figures["since"]).cast(types["moment"])
         )
+        frontier = frontier.withColumnRenamed("node", "source")
+        is_small = within_broadcast_limits(figures["rows"], figures["size"])
+        taken = onward.where(in_reach).join(F.broadcast(frontier) if is_small else buckets.align(frontier), "source")
+        offers = taken.where("moment > reached_at").selectExpr("target AS node", "moment AS reached_at")
+
+
+def _earliest(arrivals: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, arrivals).groupBy("node").agg(F.min("reached_at").alias("reached_at"))
+
+
+def _merged(frontiers: list[DataFrame]) -> DataFrame:
+    reached = stage(_earliest(frontiers), "reached")
+    release(*frontiers)
+    return reached
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -115,7 +143,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             offered = inflows.selectExpr("node AS source", "explode(sequence(0, lanes - 1)) AS lane", "inflow")
             passed = F.expr(f"{damping}D * sum(share * (nvl(inflow, 0) + {even_part}D)) AS inflow")
             arrived = links.join(offered.hint("shuffle_hash"), ["source", "lane"], "left").groupBy("node", "lanes")
+            earlier = inflows
             inflows, flow = stage_and_measure(arrived.agg(passed), "inflows", total=F.sum("inflow"))
+            release(earlier)
             even_part = (1 - flow["total"]) / node_count
     ranked = nodes.join(inflows.drop("lanes"), "node", "left")
     return ranked.selectExpr("node", f"nvl(inflow, 0) + {even_part}D AS rank", "weight_in", "weight_out")
