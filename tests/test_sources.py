@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from tests.support import content, frame, payment, settings, values
 from tillbook import Dataset, clean, schemas
 from tillbook.errors import BadDeliveryError, BadTableNameError, MissingColumnsError, TableExistsError
 from tillbook.queries.exchange import sender_timeline_export
-from tillbook.sources.csv_delivery import read_delivery, read_lines
+from tillbook.runtime.files import SharedPath
+from tillbook.sources.csv_delivery import read_delivery
 from tillbook.sources.csv_files import read_csv, write_csv
+from tillbook.sources.csv_lines import read_lines
 from tillbook.sources.folders import write_table
 from tillbook.sources.jdbc import embedded_database, read_jdbc, write_jdbc
 
@@ -87,7 +90,7 @@ def test_an_export_does_not_wipe_a_folder_of_other_files(spark, tmp_path):
 def test_cleaning_a_plain_file_keeps_the_row_that_comes_first_in_it(spark, tmp_path, line_end):
     lines = [HEADER, 'T1,A,"two\nlines",DEPOSIT,2,2025-01-03', "T1,A,B,DEPOSIT,1,2025-01-01", ""]
     (tmp_path / "in.csv").write_bytes(line_end.join(lines).encode())
-    assert values(clean(read_csv(spark, str(tmp_path), line_end=line_end)), "receiver_phone") == ["two\nlines"]
+    assert values(clean(read_csv(spark, str(tmp_path))), "receiver_phone") == ["two\nlines"]
 
 
 def test_reading_a_file_without_the_required_columns_fails(spark, delivery_dir):
@@ -156,3 +159,88 @@ def test_rows_that_a_retried_task_committed_twice_are_not_published(spark, datab
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
     write_jdbc(frame(spark, [payment(1)]), database, "payments")
     assert read_jdbc(spark, database, "SELECT * FROM payments").count() == 1
+
+
+def test_line_ends_and_missing_values_need_no_arguments(spark, tmp_path):
+    for name, line_end in {"a.csv": "\r\n", "b.csv": "\n"}.items():
+        lines = [f"note,{HEADER},fraud_risk_score", '"x\r\ny\r",T1,A,B,DEPOSIT,NA,2025-01-03,95', ""]
+        (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    assert values(read_csv(spark, str(tmp_path)), "note", "amount", "fraud_risk_score") == [("x\r\ny\r", None, 95)] * 2
+
+
+def test_a_plain_read_fails_on_another_header_or_a_broken_line(spark, delivery_dir):
+    with pytest.raises(BadDeliveryError, match="same header"):
+        read_csv(spark, delivery_dir)
+    with pytest.raises(PySparkException, match="is broken"):
+        read_csv(spark, f"{delivery_dir}/b.csv").collect()
+
+
+def test_records_that_span_lines_and_blocks_are_read_whole(spark, tmp_path):
+    records = [f'{number},"' + 'part ""x""\r\n\n' * (number % 3 * 70) + '",end' for number in range(30)]
+    (tmp_path / "spanning file.csv").write_bytes("".join(f"{record}\r\n" for record in records).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        lines = read_lines(spark, str(tmp_path))
+    assert [text for _, text in values(lines, "line_no", "line_text")] == records
+
+
+def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path):
+    # Made up for the test, with two deliberately broken lines.
+    lines = [HEADER, 'T1,"A', "T2,A,B,DEPOSIT,1,2025-01-03", 'T3,"A']
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    delivery = read_delivery(read_lines(spark, str(tmp_path)))
+    assert (values(delivery.transactions, "line_no"), values(delivery.bad_lines, "line_no")) == ([3], [2, 4])
+
+
+def test_empty_skipped_and_unreadable_files_are_reported_and_markers_are_not(spark, tmp_path):
+    good = f"{HEADER},note\nT1,A,B,DEPOSIT,1,2025-01-03,\n"
+    files = {"a.csv": good, "empty.csv": "", "_c.csv": good, "old/d.csv": good, "e.csv": good.replace("\n", "\r")}
+    (tmp_path / "old").mkdir()
+    for name, text in (files | {"_SUCCESS": ""}).items():
+        (tmp_path / name).write_bytes(text.encode())
+    delivery = read_delivery(read_lines(spark, str(tmp_path)))
+    assert delivery.transactions.count() == 1
+    refused = sorted(Path(name).name for name in values(delivery.refused_files, "file_name"))
+    assert refused == ["_c.csv", "d.csv", "e.csv", "empty.csv"]
+    with pytest.raises(BadDeliveryError, match="_c.csv"):
+        delivery.require_flawless()
+
+
+@pytest.mark.parametrize("failing_move", [0, 1, 2])
+def test_a_table_is_whole_after_a_failure_at_any_point_of_its_replacement(spark, tmp_path, monkeypatch, failing_move):
+    old, new, move, moves = frame(spark, [payment(1)]), frame(spark, [payment(2)]), SharedPath.move_to, iter(range(9))
+
+    def move_or_fail(source: SharedPath, target: SharedPath) -> None:
+        if next(moves) == failing_move:
+            raise OSError("storage is away")
+        move(source, target)
+
+    write_table(old, str(tmp_path), "copy")
+    monkeypatch.setattr(SharedPath, "move_to", move_or_fail)
+    with pytest.raises(OSError):
+        write_table(new, str(tmp_path), "copy", "replace")
+    assert values(spark.read.parquet(str(tmp_path / "copy")), "feed_seq") == [2 if failing_move == 2 else 1]
+    write_table(new, str(tmp_path), "copy", "replace")
+    assert values(spark.read.parquet(str(tmp_path / "copy")), "feed_seq") == [2]
+
+
+@pytest.mark.parametrize(("columns", "split_by"), [("*", "moment"), ('"amount"', None)])
+def test_a_hot_value_a_far_off_one_and_nulls_are_read_in_even_parts(spark, database, columns, split_by):
+    moment = "CASE WHEN id = 1 THEN '9999' WHEN id % 2 = 0 THEN '2025' WHEN id % 4 = 3 THEN string(2000 + id % 25) END"
+    rows = spark.range(4000).selectExpr("id", f"to_timestamp_ntz({moment}) AS moment", "decimal(id * id) AS amount")
+    write_jdbc(rows, database, "skewed")
+    extracted = read_jdbc(spark, database, f"SELECT {columns} FROM skewed", split_by)
+    per_connection = values(extracted.groupBy("_metadata.file_path").count(), "count")
+    assert sum(per_connection) == extracted.distinct().count() == 4000
+    assert max(per_connection) < 1.3 * 4000 / database.connections
+
+
+def test_a_keyed_table_tells_trailing_spaces_apart_and_survives_a_repeated_key(spark, database):
+    def publish(*ids: str) -> None:
+        rows = frame(spark, [payment(1, transaction_id=name) for name in ids], schemas.RAW)
+        write_jdbc(rows, database, "audit", "replace", create_if_empty=True, primary_key="transaction_id")
+
+    for ids in ([], ["old"], ["T1", "T1 ", "x" * 5000], []):
+        publish(*ids)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        publish("T2", "T2")
+    assert values(read_jdbc(spark, database, "SELECT * FROM audit"), "transaction_id") == ["T1", "T1 ", "x" * 5000]

@@ -10,7 +10,7 @@ from tests.support import content, frame, payment, settings, values
 from tillbook import TransformOptions, clean, daily_summary, schemas, transform, validate
 from tillbook.errors import MissingColumnsError
 from tillbook.operators.alerts import alert_candidates
-from tillbook.operators.cleaning import stage_batch
+from tillbook.operators.cleaning import clean_staged, stage_batch
 from tillbook.operators.columns import coerce_types
 from tillbook.operators.imputation import impute_median, impute_mode
 
@@ -165,3 +165,18 @@ def test_tied_modes_go_to_the_lowest_code_point(spark):
     places = [None, "\U0001f4de", "￮"]
     rows = [payment(number, location=place, channel=None) for number, place in enumerate(places)]
     assert values(impute_mode(frame(spark, rows)).where("feed_seq = 0"), "location", "channel") == [("￮", None)]
+
+
+@pytest.mark.parametrize(
+    ("amounts", "by", "kept"),
+    [
+        ([5, None, -1, None, 7], [], 4),
+        ([5, None, -9, -8], [], 1),
+        ([None], [], 0),
+        ([5, -9, None, None], ["channel"], 2),
+    ],
+)
+def test_cleaning_returns_its_row_counts_at_any_log_level(spark, amounts, by, kept):
+    rows = [payment(number, amount=amount, channel=str(number % 2)) for number, amount in enumerate(amounts)]
+    cleaned = clean_staged(stage_batch(frame(spark, [*rows, rows[0]]), by=by))
+    assert (cleaned.rows_before, cleaned.rows_after, cleaned.rows.count()) == (len(rows) + 1, kept, kept)

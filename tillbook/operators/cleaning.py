@@ -17,7 +17,7 @@ from tillbook.operators.columns import coerce_types
 from tillbook.operators.dedup import dedup_first, input_order
 from tillbook.operators.imputation import MEDIAN_COLUMNS, MODE_COLUMNS, impute, impute_score
 from tillbook.operators.joins import mark_new_ids
-from tillbook.runtime.staging import stage, stage_and_count
+from tillbook.runtime.staging import stage, stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,8 @@ class StagedBatch:
     order: Sequence[str]
     by: Sequence[str]
     validation: Validation
+    valid_amounts: int
+    missing_amounts: int
 
     def columns_to_fill(self, exclude: Collection[str] = ()) -> list[str]:
         """The money and text columns that have nulls; the others need no median or mode."""
@@ -48,6 +50,15 @@ class StagedBatch:
         return [name for name in (*MEDIAN_COLUMNS, *MODE_COLUMNS) if name in with_nulls]
 
 
+@dataclass(frozen=True)
+class CleanedBatch:
+    """The cleaned rows, with the batch's row counts before and after."""
+
+    rows: DataFrame
+    rows_before: int
+    rows_after: int
+
+
 def stage_batch(
     batch: DataFrame,
     order: Sequence[str] | None = None,
@@ -62,7 +73,14 @@ def stage_batch(
     order = input_order(batch, order)
     typed, delivered = coerce_types(batch), Observation()
     deduplicated = dedup_first(typed.observe(delivered, *_quality_counts()), order, by)
-    first_rows, kept = stage_and_count(mark_new_ids(deduplicated, new_to or {}, typed), "first-rows")
+    first_rows, amounts = stage_and_measure(
+        mark_new_ids(deduplicated, new_to or {}, typed),
+        "first-rows",
+        valid=F.expr("count_if(amount >= 0)"),
+        negative=F.expr("count_if(amount < 0)"),
+        missing=F.expr("count_if(amount IS NULL)"),
+    )
+    kept = sum(amounts.values())
     # Spark prunes an empty input from the plan, together with its observation.
     counts = delivered.get if kept else {}
     validation = Validation(
@@ -73,7 +91,7 @@ def stage_batch(
         dtypes=dict(batch.dtypes),
     )
     log.info("%s", validation)
-    return StagedBatch(first_rows, order, by, validation)
+    return StagedBatch(first_rows, order, by, validation, amounts["valid"], amounts["missing"])
 
 
 def _quality_counts() -> list[Column]:
@@ -91,13 +109,23 @@ def clip_score(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fraud_risk_score", clamped_score())
 
 
-def clean_staged(staged: StagedBatch, *, exclude: Collection[str] = (), approximate: bool = False) -> DataFrame:
+def clean_staged(staged: StagedBatch, *, exclude: Collection[str] = (), approximate: bool = False) -> CleanedBatch:
     """The steps of :func:`clean` that follow deduplication."""
-    filled = impute(staged.first_rows, staged.columns_to_fill(exclude), staged.by, approximate)
+    marked = staged.first_rows.withColumn("_lacked_amount", F.isnull("amount"))
+    filled = impute(marked, staged.columns_to_fill(exclude), staged.by, approximate)
     cleaned = filled.transform(impute_score).transform(drop_negative).transform(clip_score)
-    if log.isEnabledFor(logging.INFO):
-        log.info("cleaning kept %d of %d rows", cleaned.count(), staged.validation.rows)
-    return cleaned
+    rows_after = staged.valid_amounts + _filled_and_kept(staged, cleaned.where("_lacked_amount"))
+    log.info("cleaning kept %d of %d rows", rows_after, staged.validation.rows)
+    return CleanedBatch(cleaned.drop("_lacked_amount"), staged.validation.rows, rows_after)
+
+
+def _filled_and_kept(staged: StagedBatch, rows: DataFrame) -> int:
+    """How many rows without an amount survive. In a single batch they share one fill, so the first one tells."""
+    if not staged.missing_amounts:
+        return 0
+    if staged.by:
+        return rows.count()
+    return 0 if rows.isEmpty() else staged.missing_amounts
 
 
 def clean(
@@ -112,7 +140,7 @@ def clean(
     Columns in ``exclude`` keep their nulls; name ``merchant_id`` there unless every transfer is to get
     the most frequent merchant. ``approximate`` trades exact medians for a single-pass estimate.
     """
-    return clean_staged(stage_batch(batch, order), exclude=exclude, approximate=approximate)
+    return clean_staged(stage_batch(batch, order), exclude=exclude, approximate=approximate).rows
 
 
 def cleaning_audit(feed: DataFrame) -> DataFrame:

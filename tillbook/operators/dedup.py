@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.arguments import sql_name, sql_names
 from tillbook.schemas import TRANSACTION_COLUMNS
 
-# How the feed, a CSV delivery, plain CSV files and the warehouse number their rows.
-_NUMBERINGS = (["feed_seq"], ["file_id", "line_no"], ["file_name", "read_order"], ["transaction_key"])
+# How the feed, CSV files and the warehouse number their rows.
+_NUMBERINGS = (["feed_seq"], ["file_id", "line_no"], ["transaction_key"])
 
 
 def source_numbering(batch: DataFrame) -> list[str]:

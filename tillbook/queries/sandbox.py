@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -61,6 +62,13 @@ class _LayeredTable(Table):
     def is_empty(self) -> bool:
         return False
 
+    # A sandbox lasts for a run or two, so it would gain nothing from indexing the export first.
+    def unread(self, reader: str) -> AbstractContextManager[DataFrame]:
+        return nullcontext(self.read())
+
+    def stored_ids(self, batch: DataFrame) -> DataFrame:
+        return self.read()
+
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> set[Partition]:
         replaced = super().overwrite(rows, partitions)
         self._replaced_list.write_text(json.dumps(list(replaced | self._replaced()), default=str))
@@ -82,6 +90,21 @@ def options_of(data: Dataset) -> TransformOptions:
     return TransformOptions(regions=data.regions())
 
 
+def with_presence(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add one column per table: whether it holds the row's transaction id."""
+    for name, table in tables.items():
+        held = table.select("transaction_id", F.lit(True).alias(name)).distinct()
+        rows = rows.join(held, "transaction_id", "left").select(*rows.columns, F.isnotnull(name).alias(name))
+    return rows
+
+
+def with_daily_total(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``daily_total``: the number of transactions in the summary of each row's day."""
+    totals = warehouse.summaries.read().selectExpr("summary_date", "total_transactions AS daily_total")
+    one_row_per_day = F.broadcast(totals)
+    return transactions.join(one_row_per_day, F.expr("date_part_date = summary_date"), "left").drop("summary_date")
+
+
 def step_results(spark: SparkSession, steps: Sequence[tuple], columns: str) -> DataFrame:
     """The outcomes of a job's steps as a table, numbered by ``step_no`` from 1."""
     schema = StructType.fromDDL(f"step_no int, {columns}")

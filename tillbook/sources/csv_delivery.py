@@ -1,22 +1,23 @@
 """Reading delivered CSV files, which may differ in their headers and may hold broken lines.
 
 Spark's CSV reader applies one header to every file and guesses at broken lines. A delivery is
-therefore read as lines, each bound to the header of its own file and checked strictly. One line is one
-transaction; for trusted files with line breaks inside fields, see ``csv_files.read_csv``.
+therefore read as lines, each bound to the header of its own file and checked strictly. One line, as
+``csv_lines.read_lines`` gives it, is one transaction.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.errors import BadDeliveryError
-from tillbook.operators.joins import attach, broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.runtime.files import SharedPath
 from tillbook.runtime.staging import stage
 from tillbook.runtime.threads import run_together
+from tillbook.sources.csv_lines import split_fields
 from tillbook.sources.folders import replace_folder
 
 log = logging.getLogger(__name__)
@@ -24,11 +25,6 @@ log = logging.getLogger(__name__)
 # The ways in which deliveries write a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NaN", "NULL", "null")
 
-# A field is wholly enclosed in double quotes, with inner ones doubled, or holds none. The quantifiers
-# are possessive so that matching takes linear time and no stack, however long the line.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WELL_SHAPED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-
 # What each typed column may look like. Numbers must fit their type without rounding.
 _FORMATS = {
     "amount": r"-?[0-9]+(\.[0-9]{1,2}0*)?",
@@ -61,40 +57,15 @@ class Delivery:
     def require_flawless(self) -> None:
         """Fail if any file is refused or any line is bad."""
         if file := self.refused_files.orderBy("file_id").first():
-            raise BadDeliveryError(f"file {file.file_id} lacks the required columns {file.missing_required}")
+            name = file.asDict().get("file_name", file.file_id)
+            raise BadDeliveryError(f"file {name} has no readable header with the columns {file.missing_required}")
         if line := self.bad_lines.orderBy("file_id", "line_no").first():
             raise BadDeliveryError(f"line {line.line_no} of file {line.file_id} has a bad {line.reason}")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob: ``file_id`` in name order, ``file_name``, ``line_no``, ``line_text``.
-
-    A large file is read in parallel blocks, whose sizes then give each line its number in the file.
-    """
-    block = ["file_name", "block_start"]
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS read_order",
-        "value AS line_text",
-    )
-    lines = stage(lines, "csv-lines")
-    # This window runs over one row per block, a list that planning the scan has already held.
-    blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("lines")
-    numbering = blocks.select(
-        *block,
-        F.dense_rank().over(Window.orderBy("file_name")).cast("bigint").alias("file_id"),
-        (lines_before - F.col("first_read") + 1).alias("shift"),
-    )
-    return attach(lines, numbering, block, "inner").selectExpr(
-        "file_id", "file_name", "read_order + shift AS line_no", "line_text"
-    )
-
-
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: whether it is ``accepted``, which columns it lacks, and its extra columns and data lines."""
-    return _header_report(_headers(lines))
+    return _header_report(file_headers(lines))
 
 
 def read_delivery(lines: DataFrame, *, strict: bool = False) -> Delivery:
@@ -102,7 +73,7 @@ def read_delivery(lines: DataFrame, *, strict: bool = False) -> Delivery:
 
     A bad line's ``reason`` is 'shape', 'number' or 'date'. With ``strict``, any flaw fails the call.
     """
-    headers = stage(_headers(lines), "csv-headers")
+    headers = stage(file_headers(lines), "csv-headers")
     report = _header_report(headers)
     places = ", ".join(f"int(array_position(names, '{name}'))" for name in schemas.TRANSACTION_COLUMNS)
     layouts = headers.where(F.size(_absent(schemas.REQUIRED_COLUMNS)) == 0).selectExpr(
@@ -127,26 +98,15 @@ def _file_columns(rows: DataFrame) -> list[str]:
     return [name for name in ("file_id", "file_name") if name in rows.columns]
 
 
-def _fields(line: str) -> str:
-    """SQL for the array of a line's unquoted fields, or null if the line breaks the quoting rule."""
-    return f"""
-        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'{_WELL_SHAPED}' THEN transform(
-                 regexp_extract_all({line} || ',', r'({_FIELD}),'),
-                 field -> if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)
-             )
-        END
-    """
-
-
-def _headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per file: the ``names`` in its first non-empty line, that ``header_line_no``, and its ``data_lines``."""
     filled_line_no = "if(line_text = '', NULL, line_no)"
     first_lines = lines.groupBy(*_file_columns(lines)).agg(
         F.expr(f"min({filled_line_no}) AS header_line_no"),
         F.expr(f"min_by(line_text, {filled_line_no}) AS header"),
         F.expr(f"greatest(count({filled_line_no}) - 1, 0) AS data_lines"),
     )
-    return first_lines.withColumn("names", F.expr(f"coalesce({_fields('header')}, array())")).drop("header")
+    return first_lines.withColumn("names", F.expr(f"coalesce({split_fields('header')}, array())")).drop("header")
 
 
 def _absent(columns: tuple[str, ...]) -> Column:
@@ -177,7 +137,7 @@ def _typed_lines(data_lines: DataFrame, position: list[str]) -> DataFrame:
                  WHEN get(fields, place - 1) NOT IN {MISSING_VALUES} THEN get(fields, place - 1) END)
     """
     typed = (
-        data_lines.withColumn("fields", F.expr(_fields("line_text")))
+        data_lines.withColumn("fields", F.expr(split_fields("line_text")))
         .selectExpr(*position, "line_text", "fields IS NULL OR size(fields) > width AS misshapen", f"{cells} AS cells")
         .selectExpr("*", *(f"get(cells, {index}) AS {name}" for index, name in enumerate(columns)))
         .selectExpr("*", *(f"{_converted(name)} AS typed_{name}" for name in _FORMATS))

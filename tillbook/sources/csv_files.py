@@ -3,10 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.errors import BadDeliveryError
 from tillbook.operators.columns import coerce_types, conform_columns, require_columns
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.runtime.files import replaceable
+from tillbook.runtime.staging import stage
+from tillbook.sources.csv_delivery import MISSING_VALUES, file_headers
+from tillbook.sources.csv_lines import read_lines, split_fields
 
 # RFC 4180 quoting. Spark's defaults would escape with a backslash and trim spaces.
 _DIALECT = {
@@ -27,17 +33,27 @@ def write_csv(transactions: DataFrame, folder: str) -> None:
     writer.mode("overwrite").csv(replaceable(rows.sparkSession, folder))
 
 
-def read_csv(
-    spark: SparkSession, path: str, *, missing_values: Sequence[str] = ("",), line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, *, missing_values: Sequence[str] = MISSING_VALUES) -> DataFrame:
     """Read files that share one header, binding columns by name; extra columns pass through as text.
 
-    ``file_name`` and ``read_order`` keep the input order. Fields may hold line breaks. A missing required
-    column, a file with another header, a broken line and an unreadable value all fail the read;
-    ``csv_delivery.read_delivery`` sets those aside instead.
+    ``file_id`` and ``line_no`` keep the input order. Records may end in LF or CRLF, and fields may hold line
+    breaks. A missing required column, a file with another header or none, a broken line and an unreadable value
+    all fail the read; ``csv_delivery.read_delivery`` sets those aside instead.
     """
-    reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    texts = require_columns(reader.csv(path)).selectExpr(
-        "_metadata.file_path AS file_name", "monotonically_increasing_id() AS read_order", "*"
+    lines = read_lines(spark, path)
+    headers = stage(file_headers(lines), "csv-headers")
+    kinds = headers.groupBy("names").agg(F.min("file_name").alias("example")).head(2)
+    if len(kinds) > 1:
+        raise BadDeliveryError(f"{kinds[0].example} and {kinds[1].example} do not have the same header")
+    names = kinds[0].names if kinds else []
+
+    data_lines = lines.join(broadcast_if_small(headers.select("file_id", "header_line_no")), "file_id")
+    split = data_lines.where("line_text <> '' AND line_no > header_line_no").withColumn(
+        "fields", F.expr(split_fields("line_text"))
     )
-    return coerce_types(texts.replace(list(missing_values), None))
+    failure = F.raise_error(F.format_string("line %d of %s is broken", "line_no", "file_name"))
+    values = F.transform("fields", lambda field: F.when(~field.isin(*missing_values), field))
+    checked = split.withColumn("fields", F.when(F.size("fields") == len(names), values).otherwise(failure))
+    numbering = ("file_id", "line_no")
+    texts = (F.get("fields", names.index(name)).alias(name) for name in dict.fromkeys(names) if name not in numbering)
+    return coerce_types(require_columns(checked.select(*numbering, *texts)))

@@ -65,6 +65,10 @@ class Dataset:
         readers = {layout.RAW.name: self.raw, layout.ALERTS.name: self.alerts, layout.SUMMARIES.name: self.summaries}
         return readers[name]()
 
+    def stored_ids(self, name: str, batch: DataFrame) -> DataFrame:
+        """An export has no index, so this is the whole table."""
+        return self.read(name)
+
     def _path(self, table: str) -> SharedPath:
         return self._folder / f"{table}.parquet"
 

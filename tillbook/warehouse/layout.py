@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import rules, schemas
 from tillbook.errors import BadTableNameError
 from tillbook.runtime.files import SharedPath
-from tillbook.runtime.staging import staging_scope
+from tillbook.runtime.staging import stage, staging_scope
 from tillbook.runtime.threads import run_together
 from tillbook.warehouse.lock import run_lock
 from tillbook.warehouse.table import Table, TableSpec
 
+# A stream waits for a backfill or a repair to end rather than failing.
+STREAM_PATIENCE = timedelta(hours=2)
+
+_LOCKS = "_locks"
 _LOAD_TIME_DEFAULT = {"load_timestamp": "localtimestamp()"}
 
 RAW = TableSpec(
@@ -64,6 +68,9 @@ class WarehouseReader(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
+    def stored_ids(self, name: str, batch: DataFrame) -> DataFrame:
+        """A table's ``transaction_id`` values, or at least all of them that ``batch`` has too."""
+
 
 class Warehouse:
     """The audit trail, the transactions, the alerts and the daily summaries under one folder.
@@ -95,6 +102,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def stored_ids(self, name: str, batch: DataFrame) -> DataFrame:
+        # Bringing the index up to date is a write, so even a reader takes the lock for it.
+        with run_lock(self.folder / _LOCKS, STREAM_PATIENCE):
+            return stage(self.table(name).stored_ids(batch).select("transaction_id"), "stored-ids")
+
     def create_tables(self) -> None:
         """Create each table that is absent."""
         for table in self.tables:
@@ -109,7 +121,7 @@ class Warehouse:
     @contextmanager
     def exclusive(self, patience: timedelta = timedelta(0)) -> Iterator[None]:
         """Be the only writer for the length of the block, waiting up to ``patience``, and release what it stages."""
-        with run_lock(self.folder / "_locks", patience), staging_scope():
+        with run_lock(self.folder / _LOCKS, patience), staging_scope():
             yield
 
     def set_aside_folder(self, kind: str, run_time: datetime) -> str:

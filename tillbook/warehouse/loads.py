@@ -6,12 +6,13 @@ stopped anywhere is completed by running it again.
 
 import logging
 from collections.abc import Collection
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 
 from tillbook.functions.clock import instant
-from tillbook.operators.alerts import missing_alerts
+from tillbook.operators.alerts import alert_candidates, due_alerts
 from tillbook.operators.columns import coerce_types, require_columns
 from tillbook.operators.dedup import dedup_first
 from tillbook.operators.joins import new_rows_only
@@ -23,6 +24,8 @@ from tillbook.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
+ALERT_SEARCH = "alert_search"
+
 
 def set_aside_unidentified(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> int:
     """Keep the rows without an id, which no table takes, and return their number."""
@@ -30,6 +33,14 @@ def set_aside_unidentified(warehouse: Warehouse, batch: DataFrame, run_time: dat
     return replace_folder(batch.where("transaction_id IS NULL"), folder)
 
 
+def known_ids(warehouse: Warehouse, batch: DataFrame) -> dict[str, DataFrame]:
+    """The batch's ids that are stored and audited already, as the ``new_to`` of ``to_store`` and ``to_audit``."""
+    stored, audited = run_together(
+        warehouse.spark, lambda: warehouse.transactions.stored_ids(batch), lambda: warehouse.raw.stored_ids(batch)
+    )
+    return {"to_store": stored, "to_audit": audited}
+
+
 def append_new_ids(table: Table, rows: DataFrame, load_time: Column, batch: DataFrame | None = None) -> int:
     """Append the rows, one per id, whose id ``table`` does not hold, and return their number.
 
@@ -38,7 +49,7 @@ def append_new_ids(table: Table, rows: DataFrame, load_time: Column, batch: Data
     stamped = rows.drop("transaction_key").withColumn("load_timestamp", load_time)
     if table.is_empty():
         return table.append(stamped.where("transaction_id IS NOT NULL"))
-    return table.append(new_rows_only(stamped, table.read(), batch))
+    return table.append(new_rows_only(stamped, table.stored_ids(rows if batch is None else batch), batch))
 
 
 def load_raw(warehouse: Warehouse, delivery: DataFrame, load_time: datetime, *, strict: bool = False) -> int:
@@ -81,7 +92,12 @@ def upsert_daily_summary(warehouse: Warehouse, days: Collection[date]) -> None:
 
 
 def load_alerts(warehouse: Warehouse, stored: DataFrame | None = None) -> int:
-    """Open the alerts that ``stored``, by default all transactions, still lack; return their number."""
-    with warehouse.exclusive():
-        stored = warehouse.transactions.read() if stored is None else stored
-        return warehouse.alerts.append(missing_alerts(stored, warehouse.alerts.read()))
+    """Open an alert for each id of ``stored`` that needs one and has none in any status; return their number.
+
+    By default all transactions are covered, of which only those written since the last such call are read.
+    """
+    searched = warehouse.transactions.unread(ALERT_SEARCH) if stored is None else nullcontext(stored)
+    with warehouse.exclusive(), searched as rows:
+        candidates = alert_candidates(rows)
+        alerted = warehouse.alerts.stored_ids(candidates)
+        return warehouse.alerts.append(new_rows_only(due_alerts(rows), alerted, candidates))

@@ -1,9 +1,12 @@
 """A Parquet table with a declared schema, partitioned by date."""
 
-from collections.abc import Collection, Mapping
+import json
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -13,6 +16,9 @@ from tillbook.operators.columns import conform_columns
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.runtime.files import SharedPath
 from tillbook.sources.folders import append_to_folder, replace_folder
+from tillbook.warehouse.id_index import IdIndex
+from tillbook.warehouse.increments import Bookmark, lots_of, with_lot
+from tillbook.warehouse.lock import require_held_locks
 
 # The value of a partition column; undated rows lie in the partition None.
 Partition = date | None
@@ -21,12 +27,18 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE = "_schema.json"
 _ADOPTED_FILE = "_adopted"
 _HIGHEST_KEY_FILE = "_highest_key"
+_ID_INDEX = "id_index"
 _SMALL_FILE_WRITERS = 8
+# Far more than a task writes, and few enough that 30,000 loads of 4,000 tasks stay below 2^53.
+_KEYS_PER_TASK = 2**26
 
 
 def assign_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
     """Give each row a distinct ``key`` greater than ``above``, without a shuffle. Write the result directly."""
-    return rows.withColumn(key, F.monotonically_increasing_id() + (above + 1))
+    task, row = F.shiftright(key, 33), F.col(key) % 2**33
+    overflow = F.raise_error("a task has too many rows for its range of keys; is adaptive execution off?")
+    narrowed = F.when(row < _KEYS_PER_TASK, task * _KEYS_PER_TASK + row + (above + 1)).otherwise(overflow)
+    return rows.withColumn(key, F.monotonically_increasing_id()).withColumn(key, narrowed)
 
 
 @dataclass(frozen=True)
@@ -57,6 +69,7 @@ class Table:
 
     def __init__(self, parent: SharedPath, spec: TableSpec):
         self.spec = spec
+        self._parent = parent
         self.folder = parent / spec.name
         self.spark = parent.spark
 
@@ -71,20 +84,52 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows stored at this moment; with ``partitions``, no other folder is even listed."""
-        spec = self.spec
-        data_fields = [column for column in spec.schema if column.name != spec.partition_column]
-        on_storage = StructType([*data_fields, StructField(spec.partition_column, DateType())])
         if partitions is None:
             paths = [self.folder.uri]
         else:
-            wanted = {self._folder_name(partition) for partition in partitions}
-            paths = [(self.folder / name).uri for name in self.folder.names() if name in wanted]
-        reader = self.spark.read.schema(on_storage).option("basePath", self.folder.uri)
-        return reader.parquet(*paths).to(spec.schema)
+            wanted = {self.partition_folder(partition).uri for partition in partitions}
+            paths = [path for name in self.folder.names() if (path := (self.folder / name).uri) in wanted]
+        return self._scan(paths).to(self.spec.schema)
+
+    @contextmanager
+    def unread(self, reader: str) -> Iterator[DataFrame]:
+        """The rows written or rewritten since ``reader`` last came to the end of such a block."""
+        with self._unread_files(reader) as files:
+            yield self._scan(files).to(self.spec.schema)
+
+    def mark_unread(self, reader: str) -> None:
+        """Let ``reader`` see all rows again."""
+        self._bookmark(reader).write([])
+
+    def stored_ids(self, batch: DataFrame) -> DataFrame:
+        """The stored ``transaction_id`` values, or at least all of them that ``batch`` has too.
+
+        They come from an index beside the table, which first takes in the files that it has not seen.
+        """
+        if self.is_empty():
+            return self.read([])
+        index = IdIndex(self._parent / _ID_INDEX / self.spec.name)
+        with self._unread_files(_ID_INDEX) as files:
+            if files:
+                index.add(with_lot(self._scan(files), "origin").select("transaction_id", "origin"))
+        # The entries of rewritten partitions stay in the index, so only those of present lots count.
+        present = pa.table({"origin": pa.array(self._bookmark(_ID_INDEX).read(), pa.int64())})
+        one_row_per_lot = F.broadcast(self.spark.createDataFrame(present))
+        return index.look_up(batch).join(one_row_per_lot, "origin", "left_semi")
+
+    def partition_folder(self, partition: Partition) -> SharedPath:
+        return self.folder / f"{self.spec.partition_column}={partition or _NULL_PARTITION}"
 
     def is_empty(self) -> bool:
         return not any(name.startswith(f"{self.spec.partition_column}=") for name in self.folder.names())
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the table has on storage: in its files or, while it has none, in its declaration."""
+        if self.is_empty():
+            return StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text())).names
+        hidden = {self.spec.partition_column} - set(self.spec.schema.names)
+        return [name for name in self.spark.read.parquet(self.folder.uri).columns if name not in hidden]
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in. Their number is bounded by the calendar."""
         return {row[0] for row in rows.selectExpr(self.spec.partition_date).distinct().collect()}
@@ -113,6 +158,7 @@ class Table:
         arranged = self._arrange(rows)
         if self.spec.generated_key and self.spec.key not in rows.columns:
             arranged = assign_keys(arranged, self.spec.key, above=self.highest_key())
+        require_held_locks()
         return append_to_folder(arranged, self.folder.uri, [self.spec.partition_column])
 
     def append_missing(self, rows: DataFrame) -> int:
@@ -140,11 +186,12 @@ class Table:
         written = Observation()
         observed = self._arrange(rows).observe(written, F.collect_set(F.array(column)).alias("partitions"))
         writer = observed.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        require_held_locks()
         writer.mode("overwrite").parquet(self.folder.uri)
         filled = {partition for (partition,) in written.get["partitions"]}
         # A dynamic overwrite passes over the partitions that it has no rows for.
         for emptied in set(partitions) - filled:
-            replace_folder(self.read([]).drop(column), (self.folder / self._folder_name(emptied)).uri)
+            replace_folder(self.read([]).drop(column), self.partition_folder(emptied).uri)
         return filled | set(partitions)
 
     def replace_rows(self, old: DataFrame, new: DataFrame | None = None) -> None:
@@ -159,8 +206,19 @@ class Table:
             untouched = self.read(partitions).join(broadcast_if_small(old.select(key)), key, "left_anti")
             self.overwrite(untouched.unionByName(new), partitions)
 
-    def _folder_name(self, partition: Partition) -> str:
-        return f"{self.spec.partition_column}={partition or _NULL_PARTITION}"
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        data_fields = [column for column in self.spec.schema if column.name != self.spec.partition_column]
+        on_storage = StructType([*data_fields, StructField(self.spec.partition_column, DateType())])
+        return self.spark.read.schema(on_storage).option("basePath", self.folder.uri).parquet(*paths)
+
+    def _bookmark(self, reader: str) -> Bookmark:
+        return Bookmark(self._parent / reader / self.spec.name / "_lots_read")
+
+    @contextmanager
+    def _unread_files(self, reader: str) -> Iterator[list[str]]:
+        lots, bookmark = lots_of(self._scan([self.folder.uri])), self._bookmark(reader)
+        yield [lots[lot] for lot in lots.keys() - bookmark.read()]
+        bookmark.write(lots)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Conform rows to the table and group them by partition, so that each gets few, large files."""
