@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -16,9 +17,11 @@ from tillbook.errors import (
     BadStatementError,
     BadTableNameError,
     KeyConflictError,
+    LostLockError,
     TableExistsError,
     WarehouseBusyError,
 )
+from tillbook.runtime.files import SharedPath
 from tillbook.runtime.staging import stage
 from tillbook.warehouse import loads
 from tillbook.warehouse.lock import run_lock
@@ -79,7 +82,7 @@ def test_keys_are_distinct_and_not_reused_after_a_delete(spark, filled):
     assert filled.transactions.append(frame(spark, days)) == 40
     keys = values(filled.transactions.read(), "transaction_key")
     assert len(set(keys)) == 40
-    assert min(keys) > 12
+    assert 12 < min(keys) < max(keys) < 2**30
 
 
 def test_the_finished_tasks_of_a_killed_append_are_never_published(spark, warehouse):
@@ -190,9 +193,51 @@ def test_an_insert_fills_defaults_and_refuses_a_repeated_key(warehouse):
         ("INSERT INTO fraud_alerts (status) VALUES (1, 2)", BadStatementError),
         ("DELETE fraud_alerts", BadStatementError),
         ("DELETE FROM fraud_alerts WHERE", BadStatementError),
+        ("INSERT OVERWRITE fraud_alerts SELECT * FROM fraud_alerts", BadStatementError),
+        ("DROP TABLE fraud_alerts", BadStatementError),
+        ("SELECT 1; DELETE FROM fraud_alerts", BadStatementError),
         ("DELETE FROM elsewhere", BadTableNameError),
     ],
 )
 def test_unsupported_changes_are_refused(warehouse, statement, error):
     with pytest.raises(error):
         run_sql(warehouse, statement)
+
+
+def test_a_malformed_condition_changes_nothing(filled):
+    with pytest.raises(BadStatementError):
+        run_sql(filled, "DELETE FROM transformed_transactions WHERE transaction_id = 'zz') OR (true")
+    assert filled.transactions.read().count() == 3
+
+
+def test_quoted_names_and_other_valid_forms_are_run(warehouse):
+    statements = [
+        "INSERT INTO TABLE `fraud_alerts` (`Transaction_Id`) VALUES ('T1'); -- first",
+        "WITH late AS (SELECT :id) INSERT INTO fraud_alerts (transaction_id) SELECT * FROM late",
+        "UPDATE `fraud_alerts` a SET a.`status` = 'SEEN' /* where */ WHERE `transaction_id` = :id",
+        "WITH seen AS (FROM fraud_alerts SELECT min(status)) DELETE FROM `fraud_alerts` WHERE status IN (TABLE seen)",
+    ]
+    assert [run_sql(warehouse, statement, {"id": "T2"}) for statement in statements] == [1] * 4
+    assert values(warehouse.alerts.read(), "transaction_id", "status") == [("T2", "SEEN")]
+
+
+@pytest.mark.parametrize("failed_renewals", [1, 99])
+def test_a_writer_outlasts_a_storage_error_but_not_its_lease(spark, warehouse, monkeypatch, failed_renewals):
+    write, attempts, lease = SharedPath.write_text, iter(range(999)), timedelta(seconds=3)
+
+    def write_or_fail(path: SharedPath, *text: str) -> None:
+        if next(attempts) < failed_renewals:
+            raise OSError("storage is away")
+        write(path, *text)
+
+    with run_lock(warehouse.folder / "_locks", lease=lease), suppress(LostLockError):
+        monkeypatch.setattr(SharedPath, "write_text", write_or_fail)
+        time.sleep(lease.total_seconds())
+        warehouse.raw.append(frame(spark, [payment(1)]))
+    assert warehouse.raw.is_empty() == (failed_renewals > 1)
+
+
+def test_columns_are_counted_on_storage(spark, filled):
+    assert [len(table.stored_columns()) for table in filled.tables] == [16, 28, 9, 10]
+    spark.range(1).write.parquet(filled.raw.partition_folder(NOW.date()).uri)
+    assert filled.raw.stored_columns() == ["id"]

@@ -1,7 +1,7 @@
 """Callers' SQL over the warehouse tables, with named parameters (``:name``).
 
-Spark SQL evaluates every query and expression and binds every value. Parquet has no row-level changes,
-so an ``UPDATE`` or ``DELETE`` is run as the ``SELECT`` of its rows, whose partitions are then rewritten.
+Spark SQL parses every statement, evaluates every expression and binds every value. Parquet has no row-level
+changes, so an ``UPDATE`` or ``DELETE`` is run as the query for its rows, whose partitions are then rewritten.
 """
 
 from collections.abc import Mapping
@@ -17,29 +17,25 @@ from tillbook.functions.clock import instant
 from tillbook.operators.columns import conform_columns
 from tillbook.runtime.staging import stage, stage_and_count
 from tillbook.warehouse.layout import TABLE_NAMES, Warehouse, WarehouseReader
-from tillbook.warehouse.statements import Insert, Rewrite, bare, is_change, split_change
+from tillbook.warehouse.loads import ALERT_SEARCH
+from tillbook.warehouse.parsing import Insert, Query, parse
+from tillbook.warehouse.table import Table
 
 Parameters = Mapping[str, Any] | None
 
 
 def run_sql(warehouse: Warehouse, statement: str, parameters: Parameters = None) -> DataFrame | int:
     """Run any statement: a query returns its rows, a change the number of rows affected."""
-    run = run_change if is_change(statement) else run_query
+    run = run_query if isinstance(parse(warehouse.spark, statement), Query) else run_change
     return run(warehouse, statement, parameters)
 
 
 def run_query(warehouse: WarehouseReader, statement: str, parameters: Parameters = None) -> DataFrame:
     """Run a query in which the warehouse tables go by their names. It leaves no view in the session."""
-    tables = {name: warehouse.read(name) for name in TABLE_NAMES if name in statement.lower()}
-    values = {
-        name: instant(value) if isinstance(value, datetime) else value for name, value in (parameters or {}).items()
-    }
-    # Only a query can stand in parentheses, so this entry point cannot change anything.
-    query = f"({bare(statement)})"
-    if tables:
-        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        query = f"WITH {definitions} " + query.replace("{", "{{").replace("}", "}}")
-    return warehouse.spark.sql(query, values, **tables)
+    query = parse(warehouse.spark, statement)
+    if not isinstance(query, Query):
+        raise BadStatementError("expected a query, not a change")
+    return _evaluate(warehouse, query, statement, parameters)
 
 
 def run_change(warehouse: Warehouse, statement: str, parameters: Parameters = None) -> int:
@@ -48,19 +44,32 @@ def run_change(warehouse: Warehouse, statement: str, parameters: Parameters = No
     An insert fills the columns that it leaves out with their defaults, and fails on a repeated key. An
     update cannot set a key or ``date_part_date``, which follows the time. Subqueries may read any table.
     """
-    change = split_change(statement)
+    change = parse(warehouse.spark, statement)
+    if isinstance(change, Query):
+        raise BadStatementError("expected an INSERT, UPDATE or DELETE")
+    table = warehouse.table(change.table)
     with warehouse.exclusive():
         if isinstance(change, Insert):
-            return _insert(warehouse, change, parameters)
-        return _rewrite(warehouse, change, parameters)
+            return _insert(table, change.columns, _evaluate(warehouse, change.source, statement, parameters))
+        if table is warehouse.alerts and (not change.columns or "transaction_id" in change.columns):
+            # A transaction of any age may be about to lose its alert.
+            warehouse.transactions.mark_unread(ALERT_SEARCH)
+        return _rewrite(table, change.columns, _evaluate(warehouse, change.matched, statement, parameters))
 
 
-def _insert(warehouse: Warehouse, insert: Insert, parameters: Parameters) -> int:
-    table = warehouse.table(insert.table)
+def _evaluate(warehouse: WarehouseReader, query: Query, statement: str, parameters: Parameters) -> DataFrame:
+    tables = {name: warehouse.read(name) for name in TABLE_NAMES if name in statement.lower()}
+    values = {
+        name: instant(value) if isinstance(value, datetime) else F.lit(value)
+        for name, value in (parameters or {}).items()
+    }
+    return query.evaluate(tables, values)
+
+
+def _insert(table: Table, columns: list[str], source: DataFrame) -> int:
     schema = table.spec.schema
-    columns = insert.columns or schema.names
+    columns = columns or schema.names
     _check_columns(columns, allowed=set(schema.names))
-    source = run_query(warehouse, insert.query, parameters)
     if len(source.columns) != len(columns):
         raise BadStatementError(f"{len(source.columns)} values do not fit {len(columns)} columns")
 
@@ -70,16 +79,12 @@ def _insert(warehouse: Warehouse, insert: Insert, parameters: Parameters) -> int
     return table.append(rows)
 
 
-def _rewrite(warehouse: Warehouse, rewrite: Rewrite, parameters: Parameters) -> int:
-    table = warehouse.table(rewrite.table)
-    columns = [name for name, _ in rewrite.assignments]
-    _check_columns(columns, allowed=set(table.spec.schema.names) - {table.spec.key, table.spec.partition_column})
-
-    selected = ", ".join(["*", *(f"({expression}) AS _new_{name}" for name, expression in rewrite.assignments)])
-    query = f"SELECT {selected} FROM {rewrite.target} WHERE ({rewrite.condition}) IS TRUE"
-    matched, affected = stage_and_count(run_query(warehouse, query, parameters), "matched")
-    updated = matched.withColumns({name: F.col(f"_new_{name}") for name in columns}) if columns else None
-    table.replace_rows(matched, updated)
+def _rewrite(table: Table, columns: list[str], with_new_values: DataFrame) -> int:
+    names = table.spec.schema.names
+    _check_columns(columns, allowed=set(names) - {table.spec.key, table.spec.partition_column})
+    matched, affected = stage_and_count(with_new_values, "matched")
+    new_values = dict(zip(columns, map(F.col, matched.columns[len(names) :]), strict=True))
+    table.replace_rows(matched, matched.withColumns(new_values) if columns else None)
     return affected
 
 
