@@ -31,6 +31,13 @@ _REMOVED_COPIES = TableSpec(
     partition_date="trunc(to_date(transaction_date), 'month')",
     lanes=16,
 )
+_APPLIED_REVIEWS = TableSpec(
+    "applied_reviews",
+    schemas.ALERT_REVIEW,
+    key="review_id",
+    partition_column="review_month",
+    partition_date="trunc(to_date(reviewed_at), 'month')",
+)
 
 
 def refresh_summaries(warehouse: Warehouse, loaded_since: datetime, stored: DataFrame | None = None) -> list[date]:
@@ -53,12 +60,20 @@ def compact_days(warehouse: Warehouse, days: Collection[date]) -> None:
 
 
 def merge_reviews(warehouse: Warehouse, reviews: DataFrame, run_time: datetime) -> int:
-    """Apply analysts' changes to the alerts, the latest winning, and return the number of alerts updated."""
+    """Apply analysts' changes to the alerts, the latest winning, and return the number of alerts updated.
+
+    Applied reviews are kept in a side table, so one that is delivered late cannot undo a newer decision.
+    """
+    applied = Table(warehouse.folder, _APPLIED_REVIEWS)
     with warehouse.exclusive():
         alerts = warehouse.alerts.read()
+        usable = reviews.where("reviewed_at IS NOT NULL").join(alerts, "alert_id", "left_semi")
+        applied.create()
+        applied.append_missing(usable.dropDuplicates(["review_id"]))
+        of_touched_alerts = applied.read().join(reviews.select("alert_id").distinct(), "alert_id", "left_semi")
         (updated, alerts_updated), unusable = run_together(
             warehouse.spark,
-            lambda: stage_and_count(apply_changes(alerts, latest_changes(reviews)), "alerts"),
+            lambda: stage_and_count(apply_changes(alerts, latest_changes(of_touched_alerts)), "alerts"),
             lambda: replace_folder(unusable_reviews(reviews, alerts), warehouse.set_aside_folder("reviews", run_time)),
         )
         warehouse.alerts.replace_rows(updated, updated)
