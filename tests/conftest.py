@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
+from tests.event_log import event_log_settings
 from tillbook import Warehouse, build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any slip from wall-clock time into zoned time shows.
@@ -17,12 +18,15 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     return build_session("tillbook-tests", "local[*]", settings)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data's sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,12 +1,25 @@
 """The stream jobs under other batch bounds, replayed batches and failures."""
 
-from datetime import timedelta
+import os
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOW, assert_matches_sql, content, duck, fail_on_write, frame, payment, state_of, values
-from tillbook import Dataset, daily_summary
+from tests.support import (
+    NOW,
+    arrow_table,
+    assert_matches_sql,
+    content,
+    duck,
+    fail_on_write,
+    frame,
+    payment,
+    state_of,
+    values,
+)
+from tillbook import Dataset, daily_summary, schemas
 from tillbook.queries import streams, streams_sql
 from tillbook.streaming.ingest import AuditStream, WarehouseStream
 from tillbook.streaming.live_flags import AlertStream, VelocityStream
@@ -98,3 +111,44 @@ def test_the_warehouse_streams_batch_dependent_columns_obey_their_laws(spark, aw
             assert row.is_suspicious_velocity == 0
         elif min(close) < delivered["feed_seq"]:
             assert row.is_suspicious_velocity == 1
+
+
+def test_the_write_order_of_a_delivery_does_not_matter_and_a_late_delivery_is_reported(spark, tmp_path, caplog):
+    job, inbox = DailySummaryStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(number: int, written_on_day: int, **changes) -> None:
+        pq.write_table(arrow_table([payment(number, **changes)], schemas.FEED), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (0, 86_400 * written_on_day))
+
+    deliver(9, 1, transaction_id="T5", amount=999)
+    deliver(5, 100, amount=10)
+    job.start(str(inbox)).awaitTermination()
+    assert values(job.table.read(), "total_amount") == [10]
+    assert job.out_of_order.read().isEmpty()
+
+    deliver(7, 2, amount=1)
+    job.start(str(inbox)).awaitTermination()
+    assert values(job.table.read(), "total_amount") == [11]
+    assert values(job.out_of_order.read(), "feed_seq") == [7]
+    assert "out of order" in caplog.text
+
+
+def test_the_warehouse_stream_stores_what_the_audit_stream_has_seen_first(spark, warehouse, tmp_path):
+    batch = frame(spark, [payment(1, fraud_risk_score=90), payment(2)])
+    AuditStream(warehouse, str(tmp_path / "audit")).process(batch, 0)
+    WarehouseStream(warehouse, str(tmp_path / "store")).process(batch, 0)
+    assert [table.read().count() for table in warehouse.tables] == [2, 2, 1, 1]
+
+    alerts = AlertStream(warehouse, str(tmp_path / "alerts"))
+    alerts.process(batch.union(frame(spark, [payment(3, fraud_risk_score=90)])), 0)
+    assert values(alerts.table.read(), "transaction_id") == ["T3"]
+
+
+@pytest.mark.parametrize("job_type", [WarehouseStream, DailySummaryStream, HourlyVolumeStream, VelocityStream])
+def test_the_last_day_of_the_calendar_passes(spark, warehouse, tmp_path, job_type):
+    job = job_type(warehouse if job_type is WarehouseStream else spark, str(tmp_path / "job"))
+    for number in range(2):
+        job.process(frame(spark, [payment(number, transaction_date=datetime.max)]), number)
+    (row,) = (warehouse.summaries if job_type is WarehouseStream else job.table).read().collect()
+    assert any(isinstance(value, date) and value.year == 9999 for value in row)

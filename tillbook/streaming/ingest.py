@@ -1,4 +1,4 @@
-"""Streams that write to the warehouse. Its own tables tell them which ids they have seen."""
+"""Streams that write to the warehouse."""
 
 from datetime import date, timedelta
 
@@ -10,16 +10,16 @@ from tillbook import rules, schemas
 from tillbook.operators.cleaning import clip_score, stage_batch
 from tillbook.operators.dedup import dedup_first
 from tillbook.operators.enrichment import enrich
+from tillbook.operators.filters import with_days_before
 from tillbook.operators.imputation import impute, impute_score
 from tillbook.operators.joins import attach
 from tillbook.runtime.threads import run_together
 from tillbook.streaming.admission import accepted, refused, without_negative_amounts
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.state import BatchLog
+from tillbook.streaming.state import BatchLog, SeenIds
 from tillbook.warehouse import Warehouse, loads
+from tillbook.warehouse.layout import STREAM_PATIENCE
 
-# A stream waits for a backfill or a repair to end rather than failing.
-_LOCK_PATIENCE = timedelta(hours=2)
 _REFUSED = StructType([*schemas.FEED, StructField("reason", schemas.TEXT)])
 
 
@@ -29,10 +29,10 @@ class AuditStream(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
-        self.set_aside = BatchLog(self.folder / "set_aside", schemas.FEED)
+        self.set_aside = BatchLog(self.folder, "set_aside", schemas.FEED, "arrived_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.warehouse.exclusive(_LOCK_PATIENCE):
+        with self.warehouse.exclusive(STREAM_PATIENCE):
             self.warehouse.create_tables()
             run_together(
                 self.spark,
@@ -52,25 +52,34 @@ class WarehouseStream(StreamJob):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
         self.regions = regions
-        self.set_aside = BatchLog(self.folder / "set_aside", _REFUSED)
+        self.set_aside = BatchLog(self.folder, "set_aside", _REFUSED, "arrived_at")
+        # Other jobs write audit rows too, so an audited id is not yet a decided one.
+        self._decided = SeenIds(self.folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.warehouse.exclusive(_LOCK_PATIENCE):
+        with self.warehouse.exclusive(STREAM_PATIENCE):
             self.warehouse.create_tables()
             run_together(
                 self.spark,
-                lambda: self._load(accepted(batch)),
+                lambda: self._load(accepted(batch), batch_id),
                 lambda: self.set_aside.write(batch_id, refused(batch)),
             )
 
-    def _load(self, rows: DataFrame) -> None:
+    def _load(self, rows: DataFrame, batch_id: int) -> None:
+        known = loads.known_ids(self.warehouse, rows) | {"to_decide": self._decided.earlier(batch_id, rows)}
+        staged = stage_batch(rows, new_to=known)
+        unseen = staged.first_rows.where("to_decide").withColumnRenamed("arrived_at", "load_timestamp")
+        run_together(
+            self.spark,
+            lambda: self._store(unseen, staged.columns_to_fill()),
+            lambda: self.warehouse.raw.append(unseen.where("to_audit")),
+            lambda: self._decided.record(batch_id, unseen),
+        )
+
+    def _store(self, unseen: DataFrame, columns_to_fill: list[str]) -> None:
         warehouse = self.warehouse
-        staged = stage_batch(rows, new_to={"to_audit": warehouse.raw.read(), "to_store": warehouse.transactions.read()})
-        unseen = staged.first_rows.where("to_audit").withColumnRenamed("arrived_at", "load_timestamp")
         valid = without_negative_amounts(unseen)
-        filled, days = run_together(
-            self.spark, lambda: impute(valid, staged.columns_to_fill()), lambda: loads.days_of(valid)
-        )
+        filled, days = run_together(self.spark, lambda: impute(valid, columns_to_fill), lambda: loads.days_of(valid))
         if days:
             cleaned = clip_score(impute_score(filled)).where("to_store")
             warehouse.transactions.append(enrich(cleaned, regions=self.regions, history=self._history(cleaned, days)))
@@ -79,13 +88,11 @@ class WarehouseStream(StreamJob):
                 lambda: loads.upsert_daily_summary(warehouse, days),
                 lambda: loads.load_alerts(warehouse, warehouse.transactions.read(days)),
             )
-        # An audited id counts as done, so the audit trail is written after everything else.
-        warehouse.raw.append(unseen)
 
     def _history(self, rows: DataFrame, days: list[date]) -> DataFrame | None:
         """The stored rows of the batch's senders on its days and on the recent days before each."""
         if self.warehouse.transactions.is_empty():
             return None
-        reach = {day - timedelta(days=back) for day in days for back in range(rules.RECENT_DAYS + 1)}
+        reach = with_days_before(days, rules.RECENT_DAYS)
         senders = rows.select("sender_phone").distinct()
         return attach(self.warehouse.transactions.read(reach), senders, "sender_phone", "left_semi")

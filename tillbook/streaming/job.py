@@ -5,12 +5,15 @@ stateful operators do not fit the feed's rules: ``dropDuplicates`` keeps an arbi
 rather than the first, and under a watermark one future-dated row would make all others late.
 """
 
+import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -18,6 +21,13 @@ from tillbook import schemas
 from tillbook.runtime.files import SharedPath
 from tillbook.runtime.staging import staging_folder, staging_scope
 from tillbook.runtime.threads import run_together
+from tillbook.streaming.admission import accepted
+from tillbook.streaming.state import BatchLog, SeenIds
+
+log = logging.getLogger(__name__)
+
+# By default Spark ignores a file that is a week older than the newest, as one moved in from an archive can be.
+_ANY_FILE_AGE = "36500d"
 
 
 def feed_schema(columns: Sequence[str]) -> StructType:
@@ -33,19 +43,24 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
+        reported = feed_schema(["feed_seq", "transaction_id", "arrived_at"])
+        self.out_of_order = BatchLog(self.folder, "out_of_order", reported, "arrived_at")
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. After a failure Spark delivers it again, which must change nothing more."""
 
-    def start(self, inbox: str, interval: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Follow the Parquet files that land in ``inbox``, in ``feed_seq`` order, from the last checkpoint.
+    def start(self, inbox: str, interval: timedelta | None = None) -> StreamingQuery:
+        """Follow the Parquet files that land in ``inbox``, from the last checkpoint.
+
+        A batch takes all new files, so the order in which a delivery's files were written does not matter.
+        Deliveries should land whole and in ``feed_seq`` order. Rows numbered below those of an earlier batch are
+        processed too, but cannot undo its decisions, so they are logged and listed in ``out_of_order``.
 
         Without an ``interval`` between batches, the query ends once it has caught up.
         """
-        reader = self.spark.readStream.schema(feed_schema(self.columns)).option("recursiveFileLookup", True)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = self.spark.readStream.schema(feed_schema(self.columns))
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
         trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
         return (
             reader.parquet(inbox)
@@ -70,7 +85,40 @@ class StreamJob(ABC):
 
     def _process_and_release(self, batch: DataFrame, batch_id: int) -> None:
         with staging_scope():
-            self.process(batch, batch_id)
+            run_together(self.spark, lambda: self.process(batch, batch_id), lambda: self._check_order(batch, batch_id))
+
+    def _check_order(self, batch: DataFrame, batch_id: int) -> None:
+        # Two files in turn hold the highest number so far, so that a replayed batch still finds its predecessor's.
+        earlier, own = (self.folder / f"_highest_feed_seq_{number % 2}" for number in (batch_id - 1, batch_id))
+        reached = json.loads(earlier.read_text() or "null")
+        is_behind = F.col("feed_seq") <= F.lit(reached)
+        ((behind, highest),) = batch.agg(F.count_if(is_behind), F.greatest(F.max("feed_seq"), F.lit(reached))).collect()
+        if behind:
+            log.warning("batch %d has %d rows out of order: feed_seq had reached %d", batch_id, behind, reached)
+            self.out_of_order.write(batch_id, batch.where(is_behind))
+        own.write_text(json.dumps(highest))
+
+
+class FirstRowJob(StreamJob):
+    """A job in which only the first row of each id counts, however many batches later the id comes again."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._seen = SeenIds(self.folder)
+
+    def eligible(self, batch: DataFrame) -> DataFrame:
+        """The rows among which an id's first is sought."""
+        return accepted(batch.select(*self.columns))
+
+    @abstractmethod
+    def apply(self, first_rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        """Apply the first rows of the ids that are new in ``batch``."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        first_rows = self._seen.first_rows(batch_id, self.eligible(batch))
+        run_together(
+            self.spark, lambda: self.apply(first_rows, batch, batch_id), lambda: self._seen.record(batch_id, first_rows)
+        )
 
 
 def _in_feed_order(feed: DataFrame, parts: int) -> list[DataFrame]:

@@ -4,37 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import rules, schemas
-from tillbook.functions.clock import instant
 from tillbook.operators.alerts import alert_candidates
 from tillbook.operators.arrivals import previous_on_arrival
 from tillbook.operators.cleaning import clip_score
 from tillbook.operators.enrichment import add_velocity
+from tillbook.operators.filters import with_days_before
 from tillbook.operators.joins import attach, new_rows_only
-from tillbook.streaming.admission import ADMISSION_COLUMNS, accepted, without_negative_amounts
-from tillbook.streaming.job import StreamJob
-from tillbook.streaming.state import BatchLog, FirstRows
+from tillbook.runtime.threads import run_together
+from tillbook.streaming.admission import ADMISSION_COLUMNS, without_negative_amounts
+from tillbook.streaming.job import FirstRowJob, feed_schema
+from tillbook.streaming.state import BatchLog
 from tillbook.warehouse import WarehouseReader
 from tillbook.warehouse.layout import ALERTS
+from tillbook.warehouse.loads import days_of
 
+_TIMELINE_COLUMNS = ("sender_phone", "transaction_date", "feed_seq")
 
-class AlertStream(StreamJob):
+
+class AlertStream(FirstRowJob):
     """Raises an alert for each completed high-risk transaction that has none in the warehouse."""
 
     columns = (*ADMISSION_COLUMNS, "amount", "fraud_risk_score", "status")
 
     def __init__(self, warehouse: WarehouseReader, folder: str):
         super().__init__(warehouse.spark, folder)
-        self._first_rows = FirstRows(self)
         self._warehouse = warehouse
-        self.table = BatchLog(self.folder / "raised_alerts", schemas.RAISED_ALERT)
+        self.table = BatchLog(self.folder, "raised_alerts", schemas.RAISED_ALERT, "raised_at")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = clip_score(without_negative_amounts(self._first_rows.add(batch_id, accepted(batch))))
-        raised = new_rows_only(alert_candidates(judged, "arrived_at"), self._warehouse.read(ALERTS.name))
+    def apply(self, first_rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        candidates = alert_candidates(clip_score(without_negative_amounts(first_rows)), "arrived_at")
+        raised = new_rows_only(candidates, self._warehouse.stored_ids(ALERTS.name, candidates))
         self.table.write(batch_id, raised.withColumns({"status": F.lit(rules.OPEN), "raised_at": F.col("arrived_at")}))
 
 
-class VelocityStream(StreamJob):
+class VelocityStream(FirstRowJob):
     """Flags transactions that follow their sender's previous one within the velocity limit.
 
     A row is judged against the rows that arrived before it, so a late row never revises a verdict.
@@ -44,27 +47,25 @@ class VelocityStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._first_rows = FirstRows(self)
-        self.table = BatchLog(self.folder / "velocity_flags", schemas.VELOCITY_FLAG)
+        self._timelines = BatchLog(self.folder, "timelines", feed_schema(_TIMELINE_COLUMNS), "transaction_date")
+        self.table = BatchLog(self.folder, "velocity_flags", schemas.VELOCITY_FLAG, "transaction_date")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        timeline = new_rows = _on_timeline(self._first_rows.add(batch_id, accepted(batch)))
+    def apply(self, first_rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        counted = without_negative_amounts(first_rows).where("sender_phone IS NOT NULL")
+        timeline = new_rows = counted.select("transaction_id", *_TIMELINE_COLUMNS)
         if batch_id > 0:
             timeline = new_rows.unionByName(self._history(new_rows, batch_id), allowMissingColumns=True)
         judged = add_velocity(previous_on_arrival(timeline).where("transaction_id IS NOT NULL"))
-        self.table.write(batch_id, judged.where("is_suspicious_velocity = 1"))
+        run_together(
+            self.spark,
+            lambda: self.table.write(batch_id, judged.where("is_suspicious_velocity = 1")),
+            lambda: self._timelines.write(batch_id, new_rows),
+        )
 
     def _history(self, new_rows: DataFrame, batch_id: int) -> DataFrame:
         """The earlier batches' rows, without their ids, that lie near enough to precede one of ``new_rows``."""
         reach_back = (F.min("transaction_date") - rules.VELOCITY_LIMIT).alias("since")
         spans = new_rows.groupBy("sender_phone").agg(reach_back, F.max("transaction_date").alias("until"))
-        earlier = _on_timeline(self._first_rows.read(before=batch_id))
-        if since := new_rows.agg(reach_back).collect()[0].since:
-            # As a literal this reaches the scan, which then skips the old batches.
-            earlier = earlier.where(F.col("transaction_date") > instant(since))
-        near = attach(earlier, spans, "sender_phone", "inner").where("transaction_date BETWEEN since AND until")
-        return near.select("sender_phone", "transaction_date", "feed_seq")
-
-
-def _on_timeline(first_rows: DataFrame) -> DataFrame:
-    return without_negative_amounts(first_rows).where("sender_phone IS NOT NULL").drop("amount", "arrived_at")
+        days = with_days_before(days_of(new_rows), rules.VELOCITY_LIMIT.days + 1)
+        near = attach(self._timelines.read(days, before=batch_id), spans, "sender_phone", "inner")
+        return near.where("transaction_date BETWEEN since AND until").select(*_TIMELINE_COLUMNS)

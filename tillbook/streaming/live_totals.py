@@ -9,59 +9,57 @@ from tillbook import schemas
 from tillbook.functions import money
 from tillbook.functions.classify import is_high_risk, is_score_out_of_range
 from tillbook.functions.clock import hour_start
-from tillbook.operators.filters import filter_dates
 from tillbook.operators.quality import add_business_category
 from tillbook.operators.summaries import daily_summary
-from tillbook.streaming.admission import ADMISSION_COLUMNS, accepted, is_too_late, without_negative_amounts
-from tillbook.streaming.job import StreamJob
-from tillbook.streaming.state import BatchLog, FirstRows
+from tillbook.streaming.admission import ADMISSION_COLUMNS, is_too_late, without_negative_amounts
+from tillbook.streaming.job import FirstRowJob, feed_schema
+from tillbook.streaming.state import BatchLog
 from tillbook.warehouse.layout import SUMMARIES
-from tillbook.warehouse.loads import days_of
 from tillbook.warehouse.table import Table, TableSpec
 
 
-class DailySummaryStream(StreamJob):
+class DailySummaryStream(FirstRowJob):
     """Daily summaries of each id's first accepted row, without negative amounts and without filling nulls.
 
     Distinct senders do not add up over batches, so a touched day is recomputed from its recorded rows.
     """
 
-    columns = (*ADMISSION_COLUMNS, "sender_phone", "amount", "fee", "fraud_risk_score", "status")
+    _summarised = ("sender_phone", "amount", "fee", "fraud_risk_score", "status")
+    columns = (*ADMISSION_COLUMNS, *_summarised)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._first_rows = FirstRows(self)
+        recorded = feed_schema(["transaction_date", *self._summarised])
+        self._counted = BatchLog(self.folder, "counted_rows", recorded, "transaction_date")
         self.table = Table(self.folder, SUMMARIES)
         self.table.create()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_rows = self._first_rows.add(batch_id, accepted(batch))
-        if days := days_of(without_negative_amounts(new_rows)):
-            touched = filter_dates(self._first_rows.read(), days)
-            self.table.overwrite(daily_summary(without_negative_amounts(touched)))
+    def apply(self, first_rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        if days := self._counted.write(batch_id, without_negative_amounts(first_rows)):
+            self.table.overwrite(daily_summary(self._counted.read(days)))
 
 
-class _HourlyTotalsStream(StreamJob):
+class _HourlyTotalsStream(FirstRowJob):
     """Totals that add up over batches. Each batch records its own share, and the shares are summed."""
 
     spec: TableSpec
+    # The hour comes first.
     group_columns: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._shares = BatchLog(self.folder / "shares", self.spec.schema)
+        self._shares = BatchLog(self.folder, "shares", self.spec.schema, self.group_columns[0])
         self.table = Table(self.folder, self.spec)
         self.table.create()
 
     @abstractmethod
-    def share_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def share_of(self, first_rows: DataFrame, batch: DataFrame) -> DataFrame:
         """What one batch adds to the totals."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        share = self._shares.write(batch_id, self.share_of(batch, batch_id))
-        if days := self.table.partitions_of(share):
-            shares = self._shares.read().where(F.expr(self.spec.partition_date).isin(list(days)))
-            sums = (F.sum(name).alias(name) for name in share.columns if name not in self.group_columns)
+    def apply(self, first_rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        if days := self._shares.write(batch_id, self.share_of(first_rows, batch)):
+            shares = self._shares.read(days)
+            sums = (F.sum(name).alias(name) for name in shares.columns if name not in self.group_columns)
             self.table.overwrite(shares.groupBy(*self.group_columns).agg(*sums))
 
 
@@ -74,11 +72,10 @@ class HourlyVolumeStream(_HourlyTotalsStream):
 
     def __init__(self, spark: SparkSession, folder: str, categories: DataFrame | None = None):
         super().__init__(spark, folder)
-        self._first_rows = FirstRows(self)
         self._categories = categories
 
-    def share_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        counted = without_negative_amounts(self._first_rows.add(batch_id, accepted(batch)))
+    def share_of(self, first_rows: DataFrame, batch: DataFrame) -> DataFrame:
+        counted = without_negative_amounts(first_rows)
         return (
             add_business_category(counted, "category", self._categories)
             .groupBy(hour_start("transaction_date").alias("hour_start"), "category")
@@ -97,11 +94,10 @@ class FeedQualityStream(_HourlyTotalsStream):
     spec = TableSpec("feed_quality", schemas.FEED_QUALITY, "day", "to_date(arrival_hour)")
     group_columns = ("arrival_hour",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._first_rows = FirstRows(self, ["transaction_id", "feed_seq", "arrived_at"])
+    def eligible(self, batch: DataFrame) -> DataFrame:
+        return batch.select("transaction_id", "feed_seq", "arrived_at")
 
-    def share_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def share_of(self, first_rows: DataFrame, batch: DataFrame) -> DataFrame:
         arrival_hour = hour_start("arrived_at").alias("arrival_hour")
         lacks_required = F.expr(" OR ".join(f"{name} IS NULL" for name in schemas.REQUIRED_COLUMNS))
         findings = batch.groupBy(arrival_hour).agg(
@@ -113,6 +109,6 @@ class FeedQualityStream(_HourlyTotalsStream):
             F.count_if(is_too_late()).alias("too_late"),
             F.expr("count_if(transaction_date > arrived_at) AS future_dated"),
         )
-        new_ids = self._first_rows.add(batch_id, batch).groupBy(arrival_hour).agg(F.count("*").alias("new_ids"))
+        new_ids = first_rows.groupBy(arrival_hour).agg(F.count("*").alias("new_ids"))
         with_new_ids = findings.join(new_ids, "arrival_hour", "left")
         return with_new_ids.withColumn("duplicate_ids", F.expr("identified - nvl(new_ids, 0)"))

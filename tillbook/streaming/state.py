@@ -1,8 +1,8 @@
 """The tables in which stream jobs keep their state and output, safe against replayed batches."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -10,40 +10,68 @@ from tillbook import schemas
 from tillbook.operators.dedup import dedup_first
 from tillbook.operators.joins import new_rows_only
 from tillbook.runtime.files import SharedPath
-from tillbook.sources.folders import replace_folder
-from tillbook.streaming.job import StreamJob, feed_schema
+from tillbook.runtime.staging import stage
+from tillbook.warehouse.id_index import IdIndex
+from tillbook.warehouse.increments import lots_of
+from tillbook.warehouse.table import Partition, Table, TableSpec
+
+MAX_BATCHES_PER_DAY_FOLDER = 16
 
 
 class BatchLog:
-    """A table with one folder per micro-batch, so that a replayed batch replaces its own rows."""
-
-    def __init__(self, folder: SharedPath, schema: StructType):
-        self._folder = folder
-        self._schema = schema
-
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Record the rows of a batch and return them as written."""
-        target = (self._folder / f"batch_id={batch_id}").uri
-        replace_folder(rows.to(self._schema), target)
-        return self._folder.spark.read.schema(self._schema).parquet(target)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ahead of the batch ``before``."""
-        self._folder.make_folder()
-        on_storage = StructType([*self._schema, StructField("batch_id", schemas.BIGINT)])
-        rows = self._folder.spark.read.schema(on_storage).parquet(self._folder.uri)
+    """The rows that micro-batches have added, partitioned by the day of ``time_column``.
+
+    A batch reads only the days that it touches, and a day's files are merged once many batches have added to it.
+    """
+
+    def __init__(self, parent: SharedPath, name: str, schema: StructType, time_column: str):
+        stamped = StructType([*schema, StructField("batch_id", schemas.BIGINT)])
+        self._table = Table(parent, TableSpec(name, stamped, "day", f"to_date({time_column})", lanes=4))
+        self._table.create()
+        self._last_begun = self._table.folder / "_last_batch"
+
+    def write(self, batch_id: int, rows: DataFrame) -> set[Partition]:
+        """Record the rows of a batch, in place of those of an earlier attempt at it, and return their days."""
+        if self._last_begun.read_text() == str(batch_id):
+            spoilt = self._table.partitions_of(self._table.read().where(F.col("batch_id") == batch_id))
+            self._table.overwrite(self._table.read(spoilt).where(F.col("batch_id") != batch_id), spoilt)
+        else:
+            self._last_begun.write_text(str(batch_id))
+
+        seen = Observation()
+        observed = rows.observe(seen, F.collect_set(F.array(F.expr(self._table.spec.partition_date))).alias("days"))
+        added = self._table.append(observed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        days = {day for (day,) in seen.get["days"]} if added else set()
+        if crowded := [day for day in days if self._is_crowded(day)]:
+            self._table.overwrite(self._table.read(crowded))
+        return days
+
+    def read(self, days: Collection[Partition] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ahead of the batch ``before``, on all or the given days."""
+        rows = self._table.read(days)
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
+    def _is_crowded(self, day: Partition) -> bool:
+        enough_files = self._table.partition_folder(day).entry_count() >= MAX_BATCHES_PER_DAY_FOLDER
+        return enough_files and len(lots_of(self._table.read([day]))) >= MAX_BATCHES_PER_DAY_FOLDER
+
 
-class FirstRows(BatchLog):
-    """The first row that the stream has brought for each id, in ``columns`` or else in all of the job's."""
+class SeenIds:
+    """The ids that a stream has dealt with, by batch."""
 
-    def __init__(self, job: StreamJob, columns: Sequence[str] | None = None):
-        super().__init__(job.folder / "first_rows", feed_schema(columns or job.columns))
+    def __init__(self, job_folder: SharedPath):
+        self._index = IdIndex(job_folder / "seen_ids")
 
-    def add(self, batch_id: int, batch: DataFrame) -> DataFrame:
-        """Record and return the first row of each non-null id that no earlier batch had."""
-        first_rows = dedup_first(batch.where("transaction_id IS NOT NULL").to(self._schema))
+    def earlier(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        """The ids of ``batch`` that an earlier batch had."""
+        return self._index.look_up(batch).where(F.col("origin") < batch_id)
+
+    def first_rows(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        """The first row, staged, of each non-null id that no earlier batch had."""
+        first_rows = dedup_first(batch.where("transaction_id IS NOT NULL"))
         if batch_id > 0:
-            first_rows = new_rows_only(first_rows, self.read(before=batch_id), batch)
-        return self.write(batch_id, first_rows)
+            first_rows = new_rows_only(first_rows, self.earlier(batch_id, batch), batch)
+        return stage(first_rows, "first-rows")
+
+    def record(self, batch_id: int, first_rows: DataFrame) -> None:
+        self._index.add(first_rows.select("transaction_id", F.lit(batch_id).alias("origin")))
