@@ -1,7 +1,7 @@
 """The scheduled jobs: what they write besides their result, and how they behave when repeated or stopped."""
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,14 +13,19 @@ from tillbook import (
     publish_dashboard,
     run_backfill,
     run_backfill_range,
+    run_database,
     run_hourly,
+    run_rebuild,
     run_recent,
+    run_sql,
     schemas,
 )
 from tillbook.cli import main
 from tillbook.errors import MissingColumnsError, StaleWarehouseError
 from tillbook.plans import maintenance
 from tillbook.queries.sandbox import Sandbox
+from tillbook.sources.csv_files import write_csv
+from tillbook.sources.jdbc import embedded_database, write_jdbc
 from tillbook.warehouse.layout import SUMMARIES, TABLE_NAMES, TRANSACTIONS
 
 FEED = [
@@ -187,3 +192,71 @@ def test_the_command_line_loads_csv_files_and_signals_staleness(spark, tmp_path:
     assert json.loads(capsys.readouterr().out)["total_amount"] == "12.50"
     assert main(["freshness", *common, "2025-01-04T14:00:00"]) == 0
     assert main(["freshness", *common, "2025-01-04T14:00:01"]) == 1
+
+
+def test_the_last_day_of_the_calendar_passes_every_load_and_refresh(spark, warehouse):
+    last, also_last = (frame(spark, [payment(number, transaction_date=datetime.max)]) for number in (1, 2))
+    assert run_recent(last, warehouse, NOW).days == [date.max]
+    assert run_backfill(also_last, warehouse, NOW, date.max) == 1
+    assert maintenance.refresh_summaries(warehouse, NOW, warehouse.transactions.read().to(schemas.STORED)) == [date.max]
+    assert values(warehouse.summaries.read(), "total_transactions") == [2]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_two_deliveries_of_reviews_give_the_same_alert_in_either_order(spark, warehouse, step):
+    warehouse.alerts.append(frame(spark, [{"alert_id": 1, "status": "OPEN"}], schemas.ALERT))
+    older = {"review_id": 1, "reviewed_at": NOW - timedelta(days=1), "status": "IN_REVIEW", "analyst_assigned": "a1"}
+    newer = {"review_id": 2, "reviewed_at": NOW, "status": "CONFIRMED"}
+    for review in [older, newer][::step]:
+        maintenance.merge_reviews(warehouse, frame(spark, [review | {"alert_id": 1}], schemas.ALERT_REVIEW), NOW)
+    alerts = values(warehouse.alerts.read(), "status", "analyst_assigned", "resolved_timestamp")
+    assert alerts == [("CONFIRMED", "a1", NOW)]
+
+
+def test_a_rebuild_undoes_damage_keeps_keys_and_can_be_stopped_or_repeated(spark, feed, warehouse):
+    run_recent(feed, warehouse, NOW)
+    run_sql(warehouse, "UPDATE fraud_alerts SET status = 'CONFIRMED'")
+    unaudited = [payment(-1, transaction_id=None), payment(-2)]
+    warehouse.transactions.append(frame(spark, unaudited, schemas.STORED))
+    maintenance.refresh_summaries(warehouse, NOW)
+    sound, first_row = state_of(warehouse), values(warehouse.transactions.read().where("transaction_id = 'T1'"))
+
+    run_sql(warehouse, "DELETE FROM transformed_transactions WHERE transaction_id = 'T3'")
+    warehouse.transactions.append(frame(spark, [payment(1, amount=7, transaction_date=None), payment(4)]))
+    with fail_on_write("daily_transaction_summary"), pytest.raises(Outage):
+        run_rebuild(warehouse, NOW)
+    transactions = values(warehouse.transactions.read())
+    report = run_rebuild(warehouse, NOW)
+
+    assert state_of(warehouse) == sound
+    assert values(warehouse.transactions.read()) == transactions
+    assert first_row[0] in transactions
+    assert (report.validation.rows, report.cleaned_rows, report.restored_rows, report.new_alerts) == (3, 2, 0, 0)
+
+
+def test_the_command_line_loads_the_engines_own_export_and_runs_single_stages(spark, warehouse, tmp_path, capsys):
+    write_csv(frame(spark, [payment(1, location='two\r\n"lines"', fraud_risk_score=95)]), str(tmp_path / "export"))
+    common = ["--warehouse", warehouse.folder.uri, "--run-time", NOW.isoformat()]
+    assert main(["backfill", "--strict", "--csv", str(tmp_path / "export"), *common]) == 0
+    assert values(warehouse.transactions.read(), "location") == ['two\r\n"lines"']
+
+    warehouse.transactions.append(frame(spark, [payment(2, transaction_date=NOW)]))
+    assert main(["alerts", *common]) == main(["refresh", *common]) == 0
+    assert json.loads(capsys.readouterr().out) == {"new_alerts": 1}
+    assert values(warehouse.summaries.read(), "summary_date") == [date(2025, 1, 3), NOW.date()]
+
+
+def test_the_command_line_loads_from_a_database_and_publishes_to_it(spark, feed, unbroken, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with embedded_database(spark) as database:
+        write_jdbc(feed.withColumnRenamed("feed_seq", "entry_no"), database, "payments")
+        with pytest.raises(MissingColumnsError):
+            run_database(database, 'SELECT "amount" FROM payments', "entry_no", warehouse, NOW)
+        assert not warehouse.folder.exists()
+
+        (tmp_path / "db.json").write_text(json.dumps({"url": database.url}))
+        common = ["--warehouse", warehouse.folder.uri, f"--run-time={NOW}", f"--database={tmp_path / 'db.json'}"]
+        assert main(["load", "--query", "SELECT * FROM payments", "--order-by", "entry_no", *common]) == 0
+        assert main(["publish", *common]) == 0
+    assert state_of(warehouse) == state_of(unbroken[0])
+    assert len(capsys.readouterr().out.splitlines()) == 63

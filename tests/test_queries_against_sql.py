@@ -14,6 +14,8 @@ OPEN_COLUMNS = {
     "recent_etl_run": ["transaction_key"],
     "successive_runs": ["transaction_key"],
     "backfill_day": ["transaction_key"],
+    "database_to_warehouse_run": ["transaction_key"],
+    "rebuild_from_audit": ["transaction_key"],
     "load_fraud_alerts": ["alert_id"],
     "stream_ingest_warehouse": ["sender_phone", "amount", "status", "is_suspicious_velocity", "has_alert"],
 }
@@ -34,6 +36,11 @@ ALSO_ON_EMPTY_TABLES = (
     "export_transactions_csv",
     "write_table_modes",
     "publish_to_database",
+    "publish_warehouse",
+    "database_to_warehouse_run",
+    "rebuild_from_audit",
+    "bootstrap_warehouse",
+    "trace_alerted_funds",
     "account_flow_rank",
     "high_risk_rings",
     "stream_velocity_flags",

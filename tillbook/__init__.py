@@ -8,13 +8,17 @@ from tillbook.operators.transformation import TransformOptions, transform
 from tillbook.plans.backfill import run_backfill, run_backfill_range
 from tillbook.plans.dashboard import publish_dashboard
 from tillbook.plans.hourly import check_freshness, run_hourly
-from tillbook.plans.recent import run_csv, run_recent
+from tillbook.plans.publishing import publish_tables
+from tillbook.plans.rebuild import run_rebuild
+from tillbook.plans.recent import run_csv, run_database, run_recent
 from tillbook.runtime.session import build_session
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.jdbc import Database
 from tillbook.warehouse import Warehouse
 from tillbook.warehouse.sql import run_sql
 
 __all__ = [
+    "Database",
     "Dataset",
     "TransformOptions",
     "Warehouse",
@@ -24,10 +28,13 @@ __all__ = [
     "daily_summary",
     "enrich",
     "publish_dashboard",
+    "publish_tables",
     "run_backfill",
     "run_backfill_range",
     "run_csv",
+    "run_database",
     "run_hourly",
+    "run_rebuild",
     "run_recent",
     "run_sql",
     "transform",

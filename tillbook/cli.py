@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import rules
 from tillbook.errors import TillbookError
 from tillbook.operators.transformation import TransformOptions
-from tillbook.plans import backfill, dashboard, hourly, maintenance, recent
+from tillbook.plans import backfill, dashboard, hourly, maintenance, publishing, rebuild, recent
 from tillbook.queries import catalog
 from tillbook.runtime.session import build_session
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.folders import replace_folder
+from tillbook.sources.jdbc import Database, read_jdbc
 from tillbook.streaming.ingest import AuditStream, WarehouseStream
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.live_flags import AlertStream, VelocityStream
 from tillbook.streaming.live_totals import DailySummaryStream, FeedQualityStream, HourlyVolumeStream
-from tillbook.warehouse import Warehouse
+from tillbook.warehouse import Warehouse, loads
 from tillbook.warehouse.layout import TABLE_NAMES
 from tillbook.warehouse.sql import run_sql
 
 log = logging.getLogger(__name__)
 
+_DATABASE_HELP = 'JSON file with the JDBC "url" and, if needed, "properties" and "connections"'
 _STREAMS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
     "warehouse": WarehouseStream,
     "audit": AuditStream,
@@ -91,8 +94,30 @@ def _freshness(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the summaries of the days that loads have touched since a given time."""
-    maintenance.refresh_summaries(Warehouse(spark, args.warehouse), args.since)
+    """Recompute the summary of one day, by default today, or of the days that loads have touched since a time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.since:
+        maintenance.refresh_summaries(warehouse, args.since)
+    else:
+        loads.upsert_daily_summary(warehouse, [args.day or args.run_time.date()])
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Open the alerts that the stored transactions lack."""
+    _print({"new_alerts": loads.load_alerts(Warehouse(spark, args.warehouse))})
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Derive the audited transactions anew from the audit trail, keeping their keys and alerts."""
+    rebuild.run_rebuild(Warehouse(spark, args.warehouse), args.run_time, _options(spark, args))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Replace the four tables in a SQL database and print control totals of what arrived."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.exclusive():
+        for column in publishing.publish_tables(warehouse, args.database).collect():
+            _print(column.asDict())
 
 
 def _merge_reviews(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +156,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     warehouse.create_tables()
     job = _STREAMS[args.job](warehouse, (warehouse.folder / "streams" / args.job).uri)
     interval = timedelta(seconds=args.every) if args.every else None
-    job.start(args.inbox, interval, args.max_files).awaitTermination()
+    job.start(args.inbox, interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -142,12 +167,21 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _input(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if args.feed:
         return warehouse.spark.read.parquet(args.feed)
+    if args.database:
+        if not args.query:
+            raise TillbookError("--database needs a --query")
+        return read_jdbc(warehouse.spark, args.database, args.query)
     return recent.csv_feed(args.csv, warehouse, args.run_time, strict=args.strict)
 
 
 def _options(spark: SparkSession, args: Namespace) -> TransformOptions:
     regions = spark.read.parquet(args.regions) if args.regions else None
-    return TransformOptions(regions, keep_nulls=args.keep_nulls, approximate_medians=args.approximate_medians)
+    return TransformOptions(regions, getattr(args, "order_by", None), args.keep_nulls, args.approximate_medians)
+
+
+def _database(file: str) -> Database:
+    # From a file, so that no password shows in the list of processes.
+    return Database(**json.loads(Path(file).read_text()))
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:
@@ -172,7 +206,8 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    warehouse, source = _warehouse_arguments(), _input_arguments()
+    warehouse, cleaning = _warehouse_arguments(), _cleaning_arguments()
+    source = _input_arguments(cleaning)
     command("init", _init, warehouse).add_argument("--export", help="folder of extracts to take over")
     command("load", _load, warehouse, source).add_argument("--days", type=int, default=rules.RECENT_DAYS)
     command("hourly", _hourly, warehouse, source)
@@ -181,7 +216,13 @@ def _parser() -> ArgumentParser:
     days.add_argument("--first-day", type=date.fromisoformat)
     days.add_argument("--last-day", type=date.fromisoformat)
     command("freshness", _freshness, warehouse)
-    command("refresh", _refresh, warehouse).add_argument("--since", type=datetime.fromisoformat, required=True)
+    refreshed = command("refresh", _refresh, warehouse).add_mutually_exclusive_group()
+    refreshed.add_argument("--day", type=date.fromisoformat)
+    refreshed.add_argument("--since", type=datetime.fromisoformat)
+    command("alerts", _alerts, warehouse)
+    command("rebuild", _rebuild, warehouse, cleaning)
+    publish = command("publish", _publish, warehouse)
+    publish.add_argument("--database", type=_database, required=True, help=_DATABASE_HELP)
     command("merge-reviews", _merge_reviews, warehouse).add_argument("reviews", help="Parquet file or folder")
     command("repair", _repair, warehouse)
     command("compact", _compact, warehouse).add_argument("days", nargs="+", type=date.fromisoformat)
@@ -196,7 +237,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--every", type=float, help="seconds between batches; by default, catch up and end")
-    stream.add_argument("--max-files", type=int, help="most files in one batch")
 
     query = command("query", _query)
     query.add_argument("name", choices=catalog(), metavar="name", help="one of: %(choices)s")
@@ -214,12 +254,20 @@ def _warehouse_arguments() -> ArgumentParser:
     return parser
 
 
-def _input_arguments() -> ArgumentParser:
-    parser = ArgumentParser(add_help=False)
+def _input_arguments(cleaning: ArgumentParser) -> ArgumentParser:
+    parser = ArgumentParser(add_help=False, parents=[cleaning])
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="headered CSV file, folder or glob")
     source.add_argument("--feed", help="Parquet file or folder")
+    source.add_argument("--database", type=_database, help=_DATABASE_HELP)
+    parser.add_argument("--query", help="what to extract from the database")
+    parser.add_argument("--order-by", nargs="+", metavar="COLUMN", help="columns that give the input order")
     parser.add_argument("--strict", action="store_true", help="fail on a refused CSV file or a bad line")
+    return parser
+
+
+def _cleaning_arguments() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
     parser.add_argument("--regions", help="Parquet table of (location, region_name)")
     parser.add_argument("--keep-nulls", nargs="*", default=[], metavar="COLUMN", help="columns not to fill")
     parser.add_argument("--approximate-medians", action="store_true")

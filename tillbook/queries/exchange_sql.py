@@ -89,6 +89,52 @@ EXTRACT_DATABASE_QUERY = "SELECT * FROM raw_transactions WHERE amount >= 0"
 
 PUBLISH_TO_DATABASE = "SELECT * FROM stored_transactions"
 
+
+def _control_totals(name: str, rows: str) -> str:
+    number = """
+        CASE WHEN cell.type = 'VARCHAR' THEN length(cell.text)
+             WHEN cell.type = 'DATE' THEN cell.text::DATE - DATE '1970-01-01'
+             WHEN cell.type = 'TIMESTAMP' THEN epoch_us(cell.text::TIMESTAMP)
+             WHEN cell.type = 'DOUBLE' THEN floor(cell.text::DOUBLE)::BIGINT
+             ELSE cell.text::DECIMAL(38,2) END
+    """
+    cells = f"SELECT {{type: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR}} FROM ({rows})"
+    return f"""
+        SELECT '{name}' AS table_name, column_name, count(cell) AS row_count,
+               count(cell) - count(cell.text) AS null_count,
+               coalesce(sum({number}), 0)::DECIMAL(38,2) AS control_total
+        FROM (DESCRIBE {rows}) LEFT JOIN (UNPIVOT ({cells}) ON COLUMNS(*) INTO NAME column_name VALUE cell)
+            USING (column_name)
+        GROUP BY column_name
+    """
+
+
+PUBLISH_WAREHOUSE = " UNION ALL ".join(
+    [
+        _control_totals("raw_transactions", "FROM raw_transactions"),
+        _control_totals("transformed_transactions", f"SELECT * EXCLUDE (is_weekend) FROM ({shared.ENRICHED_STORED})"),
+        _control_totals("fraud_alerts", "FROM fraud_alerts"),
+        _control_totals("daily_transaction_summary", "FROM prior_daily_summary"),
+    ]
+)
+
+_QUERIED_FEED = f"SELECT * REPLACE (0::DECIMAL(10,2) AS fee, '' AS merchant_id) FROM ({shared.RECENT_FEED})"
+
+DATABASE_TO_WAREHOUSE_RUN = f"""
+    WITH added AS (
+        SELECT {shared.TRANSFORMED_COLUMNS}, {shared.NOW} AS load_timestamp
+        FROM ({shared.with_new_id(shared.transformed(_QUERIED_FEED), "stored_transactions")})
+    ), afterwards AS (SELECT transaction_date FROM stored_transactions UNION ALL SELECT transaction_date FROM added)
+    SELECT *,
+           coalesce(
+               fraud_risk_score > 70 AND status = 'COMPLETED'
+                   OR transaction_id IN (SELECT transaction_id FROM fraud_alerts),
+               false
+           ) AS has_alert,
+           (SELECT count(*) FROM afterwards WHERE afterwards.transaction_date::DATE = date_part_date) AS daily_total
+    FROM added
+"""
+
 WRITE_TABLE_MODES = f"""
     WITH whole AS (SELECT count(*) AS rows, {shared.total("amount")} AS amount FROM stored_transactions),
     completed AS (

@@ -11,8 +11,9 @@ from tillbook import schemas
 from tillbook.functions.clock import instant
 from tillbook.plans.backfill import run_backfill, run_backfill_range
 from tillbook.plans.hourly import run_hourly, status_report
+from tillbook.plans.rebuild import first_keys, run_rebuild
 from tillbook.plans.recent import run_csv, run_recent, store_recent
-from tillbook.queries.sandbox import EXTRACT_TIME, Sandbox, options_of
+from tillbook.queries.sandbox import EXTRACT_TIME, Sandbox, options_of, with_daily_total
 from tillbook.runtime.staging import staging_folder
 from tillbook.sources.dataset import Dataset
 from tillbook.warehouse import Warehouse, loads
@@ -116,6 +117,16 @@ def load_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.alerts.read().withColumn("is_new", _is_new_alert(data))
 
 
+def rebuild_from_audit(spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
+    """Derive the audited transactions anew and return them, each with its ``earlier_key`` and its day's total."""
+    data = Dataset(spark, data_dir)
+    warehouse = _exported_warehouse(data)
+    run_rebuild(warehouse, run_time, options_of(data))
+    rebuilt = warehouse.transactions.read().join(warehouse.raw.read(), "transaction_id", "left_semi")
+    compared = rebuilt.join(first_keys(data.stored()).toDF("transaction_id", "earlier_key"), "transaction_id", "left")
+    return with_daily_total(compared.select(*TRANSACTIONS.schema.names, "earlier_key"), warehouse)
+
+
 def _exported_warehouse(data: Dataset) -> Sandbox:
     return Sandbox(data, layered=[RAW, TRANSACTIONS, ALERTS, SUMMARIES])
 
@@ -126,7 +137,7 @@ def _is_new_alert(data: Dataset) -> Column:
 
 
 def _inventory(table: Table) -> DataFrame:
-    columns = table.spec.schema.names
+    columns = table.stored_columns()
     return table.read().selectExpr(
         f"'{table.spec.name}' AS table_name",
         f"{len(columns)} AS column_count",

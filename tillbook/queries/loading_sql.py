@@ -112,3 +112,21 @@ LOAD_FRAUD_ALERTS = f"""
     SELECT transaction_id, transaction_date, fraud_risk_score, {shared.RISK_BAND}, 'OPEN', NULL, NULL, NULL, true
     FROM ({_alerts_for("stored_transactions")})
 """
+
+_AUDIT_TRAIL_AS_BATCH = shared.transformed("SELECT *, transaction_id AS position FROM raw_transactions", "position")
+
+REBUILD_FROM_AUDIT = f"""
+    WITH rebuilt AS (
+        SELECT {shared.TRANSFORMED_COLUMNS}, {shared.NOW} AS load_timestamp FROM ({_AUDIT_TRAIL_AS_BATCH})
+    ),
+    afterwards AS (
+        SELECT transaction_date FROM rebuilt
+        UNION ALL SELECT transaction_date FROM stored_transactions ANTI JOIN raw_transactions USING (transaction_id)
+    )
+    SELECT *,
+           (SELECT min(transaction_key) FROM stored_transactions earlier
+            WHERE earlier.transaction_id = rebuilt.transaction_id) AS earlier_key,
+           (SELECT nullif(count(*), 0) FROM afterwards WHERE afterwards.transaction_date::DATE = date_part_date)
+               AS daily_total
+    FROM rebuilt
+"""
