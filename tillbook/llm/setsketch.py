@@ -72,7 +72,7 @@ class JointEstimate:
         return (low + high) / 2
 
     def may_reach(self, threshold: float) -> np.ndarray:
-        """False only for the pairs whose sketches rule out a similarity of ``threshold`` or more."""
+        """False only for the pairs whose sizes or sketches rule out a similarity of ``threshold`` or more."""
         estimate = self.most_likely()
         evidence_against = self.log_likelihood(estimate) - self.log_likelihood(np.maximum(estimate, threshold))
-        return evidence_against < _REFUSAL_LOG_RATIO
+        return (self._ceiling >= threshold) & (evidence_against < _REFUSAL_LOG_RATIO)
