@@ -33,7 +33,8 @@ class BinaryCoder:
             raise ValueError("a substring has from 1 to 16 bits")
         centre = directions.sum(axis=0) / max(len(directions), 1)
         centred = directions - centre
-        rotation = _nearest_rotation(np.random.default_rng(seed).normal(size=(len(centre), substrings * substring_bits)))
+        shape = (len(centre), substrings * substring_bits)
+        rotation = _nearest_rotation(np.random.default_rng(seed).normal(size=shape))
         # A sample that does not span the space would leave most of the rotation undetermined.
         for _ in range(_ROTATION_STEPS if len(directions) > len(centre) else 0):
             rotation = _nearest_rotation(centred.T @ np.sign(centred @ rotation) + rotation)

@@ -155,7 +155,8 @@ def _draw_windows(examples: DataFrame, training: Training) -> pa.Table:
     def window(draw: Column) -> Column:
         ticket = F.xxhash64("seed", draw)
         start = F.pmod(ticket, F.greatest(F.length("content") - training.window_bytes + 1, F.lit(1)))
-        return F.struct(ticket.alias("ticket"), F.substring("content", start + 1, training.window_bytes).alias("window"))
+        content = F.substring("content", start + 1, training.window_bytes)
+        return F.struct(ticket.alias("ticket"), content.alias("window"))
 
     windows = drawn.select("lang", F.inline(F.transform(F.sequence(F.lit(1), "draws"), window)))
     return windows.orderBy("ticket", "lang").limit(training.sample_windows).toArrow()

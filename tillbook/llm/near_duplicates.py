@@ -42,7 +42,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         texts.mapInArrow(partial(_sketch, similarity), "doc_id long, fingerprint binary, size long, registers binary"),
         "sketches",
     )
-    distinct = sketched.where("size > 0").groupBy("fingerprint", "size", "registers").agg(F.min("doc_id").alias("doc_id"))
+    copies = sketched.where("size > 0").groupBy("fingerprint", "size", "registers")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"))
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = _shared_buckets(nodes, similarity)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.arrays import Ragged, positions_in_runs
 from tillbook.llm.hamming import SUBSTRING, BinaryCoder, SubstringTables
@@ -68,7 +69,7 @@ class MultiIndex:
         """
         asked, count = stage_and_count(_with_direction(queries), "queries")
         search = partial(_search_tile, self.coder, k, NormalDist().inv_cdf(recall))
-        matches = tiling.apply(search, asked, self.entries, (count, self.size), "query_id long, vec_id long, score double")
+        matches = tiling.apply(search, asked, self.entries, (count, self.size), from_arrow_schema(_MATCHES))
         return rank_matches(matches, k)
 
 

@@ -116,14 +116,15 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Iterator
             placed += taken
             heapq.heappush(patterns, _Pattern(pattern.filled + length, pattern.first_sequence, taken))
             if taken < pattern.sequences:
-                heapq.heappush(patterns, _Pattern(pattern.filled, pattern.first_sequence + taken, pattern.sequences - taken))
+                rest = _Pattern(pattern.filled, pattern.first_sequence + taken, pattern.sequences - taken)
+                heapq.heappush(patterns, rest)
 
 
 def _cut(tokens: DataFrame, capacity: int) -> DataFrame:
     width = TOKEN_ID.itemsize
     pieces = F.transform(
         F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity)),
-        lambda start: F.struct(start.alias("start"), F.substring("ids", start * width + 1, capacity * width).alias("ids")),
+        lambda at: F.struct(at.alias("start"), F.substring("ids", at * width + 1, capacity * width).alias("ids")),
     )
     counted = tokens.select("doc_id", "ids", token_count().alias("doc_tokens")).where("doc_tokens > 0")
     return counted.select("doc_id", "doc_tokens", F.inline(pieces)).withColumn("length", token_count())

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import positions_in_runs
 from tillbook.runtime.session import shuffle_partitions
@@ -33,7 +34,7 @@ class Tiling:
         queries: DataFrame,
         candidates: DataFrame,
         sizes: tuple[int, int],
-        schema: str,
+        schema: StructType | str,
     ) -> DataFrame:
         """The results of ``search`` on every tile. ``sizes`` are the row counts of the two tables."""
         spark = queries.sparkSession
