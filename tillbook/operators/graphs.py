@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small, fits_broadcast, within_broadcast_limits
+from tillbook.operators.joins import broadcast_if_small, fits_broadcast, in_one_task_if_few, within_broadcast_limits
 from tillbook.runtime.buckets import Buckets
 from tillbook.runtime.session import shuffle_partitions
 from tillbook.runtime.staging import release, stage, stage_and_count, stage_and_measure, staging_folder
@@ -39,6 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         past = [edges]
         if not edges_left:
             break
+        edges = in_one_task_if_few(edges, edges_left)
         names = _contraction(edges, step)
         renamings.append(names)
         lookup = broadcast_if_small(names)

@@ -14,6 +14,7 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 BROADCAST_LIMIT_ROWS = 500_000
 # Distinct keys take at least a byte each, so up to this size there is no need to count them.
 _UNCOUNTED_BYTES = BROADCAST_LIMIT_ROWS
+FEW_ROWS = 20_000
 
 
 def _stored_bytes(table: DataFrame) -> int:
@@ -35,6 +36,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def in_one_task_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """Read a staged table of few ``rows`` in one task, so that the small last steps of a loop shuffle nothing."""
+    return table.coalesce(1) if rows <= FEW_ROWS else table
+
+
 def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to an aggregate with one row per key.
 
