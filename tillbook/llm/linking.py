@@ -17,7 +17,6 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +25,8 @@ from tillbook.llm.setsketch import REGISTER, JointEstimate
 from tillbook.llm.shingles import shingle_hashes, shingle_set
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import attach, broadcast_if_small
-from tillbook.runtime.session import shuffle_partitions
-from tillbook.runtime.staging import stage, stage_and_count, stage_and_measure
+from tillbook.runtime.staging import release, stage, stage_and_count, stage_and_measure
 
-# The most frequent shingles, at 16 bytes each, are broadcast to order the others ahead of them.
-_FREQUENT_SHINGLES = 2**20
 # Up to this rank, Spark picks a bucket's first rows in each task before it shuffles them.
 _MAX_PIVOTS_PER_STEP = 1000
 _MEMBER_COLUMNS = ("bucket", "node", "size", "depth")
@@ -150,40 +146,24 @@ def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
 
 def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text in one bucket for each of its rarest shingles, of which a similar text must have one."""
-    spark = texts.sparkSession
-    texts = texts.repartition(shuffle_partitions(spark), "node")
-    counts = texts.mapInArrow(partial(_count_shingles, similarity), "shingle long, texts long")
-    totals = counts.groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") > similarity.crowd)
-    frequent = totals.orderBy(F.desc("texts"), "shingle").limit(_FREQUENT_SHINGLES).toArrow().sort_by("shingle")
-    deal = partial(_deal_by_rarest, similarity, spark.sparkContext.broadcast(frequent))
-    return stage(texts.mapInArrow(deal, "bucket long, node long, size long, depth long"), "rarest")
-
-
-def _count_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    listed = texts.mapInArrow(partial(_list_shingles, similarity), "bucket long, node long, size long")
+    shingles = stage(listed, "shingles")
+    shared = attach(shingles, shingles.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
+    # Counted from the most frequent end, so that the shingles which no other text has need not be ranked.
+    from_the_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    ranked = shared.withColumn("depth", F.col("size") - from_the_end).select(*_MEMBER_COLUMNS)
+    rarest = stage(ranked.where(f"100 * depth <= {100 - similarity.percent} * size"), "rarest")
+    release(shingles)
+    return rarest
+
+
+def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
             sets = [shingle_hashes(text, similarity.shingle_words) for text in batch["text"][rows].to_pylist()]
-            shingles, counts = np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
-            yield pa.record_batch({"shingle": shingles, "texts": counts})
-
-
-def _deal_by_rarest(
-    similarity: Similarity, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    listed = np.append(frequent.value["shingle"].to_numpy(), np.iinfo(np.int64).max)
-    counts = np.append(frequent.value["texts"].to_numpy(), 0)
-
-    def entries(node: int, text: bytes) -> np.ndarray:
-        shingles = shingle_hashes(text, similarity.shingle_words).view(np.int64)
-        slots = np.searchsorted(listed, shingles)
-        order = np.argsort(counts[slots] * (listed[slots] == shingles), kind="stable")
-        rarest = shingles[order[: len(shingles) * (100 - similarity.percent) // 100 + 1]]
-        return np.stack(np.broadcast_arrays(rarest, node, len(shingles), np.arange(len(rarest))))
-
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            columns = np.hstack([entries(**row) for row in batch[rows].to_pylist()])
-            yield pa.record_batch(list(columns), names=list(_MEMBER_COLUMNS))
+            sizes = np.array([len(hashes) for hashes in sets])
+            of_text = {"node": batch["node"][rows].to_numpy().repeat(sizes), "size": sizes.repeat(sizes)}
+            yield pa.record_batch({"bucket": np.concatenate(sets).view(np.int64), **of_text})
 
 
 def _likelihood_test(similarity: Similarity) -> Callable[..., Column]:
