@@ -1,6 +1,8 @@
 """Send the package to the executors, so that only the machine that submits a job needs it installed."""
 
 import io
+import os
+import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -8,22 +10,34 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from tillbook.runtime.session import is_local
 from tillbook.runtime.staging import application_folder
 
-_PACKAGE = Path(__file__).parents[1]
+_PACKAGE = Path(__file__).absolute().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in this application's Python tasks. Call it before defining one."""
-    # A package that is not a folder was submitted as an archive, which Spark has distributed already.
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
+    context = spark.sparkContext
+    with _supplying:
+        # A package that is not a folder was submitted as an archive, which Spark has distributed already.
+        if context in _supplied or not _PACKAGE.is_dir():
+            return
+        if is_local(spark):
+            folders = (str(_PACKAGE.parent), context.environment.get("PYTHONPATH"))
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+        else:
+            target = application_folder(spark) / f"{_PACKAGE.name}.zip"
+            target.write_bytes(_archive())
+            context.addPyFile(target.qualified())
+        _supplied.add(context)
+
+
+def _archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    target = application_folder(spark) / f"{_PACKAGE.name}.zip"
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.qualified())
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
