@@ -120,9 +120,10 @@ def test_equal_amounts_give_a_feature_of_zero_and_not_rounding_noise(spark, tmp_
 def test_a_fit_that_stops_too_early_is_refined(spark, sample_dir, tmp_path, monkeypatch):
     shares, measure = [], clustering._stray_share
     monkeypatch.setattr(clustering, "_SETTLED_MOVEMENT", 5)
+    monkeypatch.setattr(clustering, "_MAX_STRAY_SHARE", 0)
     monkeypatch.setattr(clustering, "_stray_share", lambda rows: shares.append(measure(rows)) or shares[-1])
     segment_senders(Dataset(spark, sample_dir).stored(), str(tmp_path))
-    assert shares[0] > 0.02 >= shares[-1]
+    assert shares[0] > shares[-1] == 0
 
 
 def test_planted_departures_from_a_senders_habits_score_highest(spark):

@@ -35,13 +35,17 @@ class Validation:
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """The first row of each id, as delivered, on shared storage for the passes that follow."""
+    """The first row of each id, as delivered, on shared storage for the passes that follow.
+
+    The three counts are those of the first rows, whereas ``validation`` describes the whole delivery.
+    """
 
     first_rows: DataFrame
     order: Sequence[str]
     by: Sequence[str]
     validation: Validation
     valid_amounts: int
+    negative_amounts: int
     missing_amounts: int
 
     def columns_to_fill(self, exclude: Collection[str] = ()) -> list[str]:
@@ -76,9 +80,9 @@ def stage_batch(
     first_rows, amounts = stage_and_measure(
         mark_new_ids(deduplicated, new_to or {}, typed),
         "first-rows",
-        valid=F.expr("count_if(amount >= 0)"),
-        negative=F.expr("count_if(amount < 0)"),
-        missing=F.expr("count_if(amount IS NULL)"),
+        valid_amounts=F.expr("count_if(amount >= 0)"),
+        negative_amounts=F.expr("count_if(amount < 0)"),
+        missing_amounts=F.expr("count_if(amount IS NULL)"),
     )
     kept = sum(amounts.values())
     # Spark prunes an empty input from the plan, together with its observation.
@@ -91,7 +95,7 @@ def stage_batch(
         dtypes=dict(batch.dtypes),
     )
     log.info("%s", validation)
-    return StagedBatch(first_rows, order, by, validation, amounts["valid"], amounts["missing"])
+    return StagedBatch(first_rows, order, by, validation, **amounts)
 
 
 def _quality_counts() -> list[Column]:
@@ -114,20 +118,17 @@ def clean_staged(staged: StagedBatch, *, exclude: Collection[str] = (), approxim
     marked = staged.first_rows.withColumn("_lacked_amount", F.isnull("amount"))
     filled = impute(marked, staged.columns_to_fill(exclude), staged.by, approximate)
     cleaned = filled.transform(impute_score).transform(drop_negative).transform(clip_score)
-    rows_after = staged.valid_amounts + _filled_and_kept(staged, cleaned.where("_lacked_amount"))
+    rows_after = staged.valid_amounts
+    if staged.missing_amounts and "amount" not in exclude:
+        if staged.by or approximate or staged.valid_amounts == staged.negative_amounts:
+            rows_after += cleaned.where("_lacked_amount").count()
+        elif staged.valid_amounts > staged.negative_amounts:
+            # The exact median has the sign of the majority, so the rows that it fills need no count.
+            rows_after += staged.missing_amounts
     log.info("cleaning kept %d of %d rows", rows_after, staged.validation.rows)
     return CleanedBatch(cleaned.drop("_lacked_amount"), staged.validation.rows, rows_after)
 
 
-def _filled_and_kept(staged: StagedBatch, rows: DataFrame) -> int:
-    """How many rows without an amount survive. In a single batch they share one fill, so the first one tells."""
-    if not staged.missing_amounts:
-        return 0
-    if staged.by:
-        return rows.count()
-    return 0 if rows.isEmpty() else staged.missing_amounts
-
-
 def clean(
     batch: DataFrame,
     order: Sequence[str] | None = None,
