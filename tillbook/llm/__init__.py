@@ -1,5 +1,5 @@
 """Operators that turn a text corpus into training data. Nothing else in the library depends on them.
 
-Documents are rows with ``doc_id`` and ``text``. Token ids travel as one binary value per row, of
+Documents are rows with an integer ``doc_id`` and a ``text``. Token ids travel as one binary value per row, of
 little-endian unsigned 32-bit integers, which Spark can slice and ``numpy.frombuffer`` can read in place.
 """

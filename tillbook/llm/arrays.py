@@ -71,9 +71,9 @@ def spans_of_size(sizes: np.ndarray, target: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, target: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts that are small enough to work on at once."""
-    return spans_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+    return spans_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), target)
 
 
 def positions_in_runs(keys: np.ndarray) -> np.ndarray:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.functions.arguments import ColumnOrName
-from tillbook.llm.arrays import Ragged
+from tillbook.llm.arrays import Ragged, text_slices
 from tillbook.llm.columns import text_or_empty
 from tillbook.llm.words import TOKEN_ID, WordCutter, WordEncoder
 from tillbook.runtime.shipping import ship_package
 
-_WORDS_PER_CALL = 512
+_BYTES_PER_CALL = 6000
 
 
 def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
@@ -54,8 +54,8 @@ def token_count(ids: ColumnOrName = "ids") -> Column:
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
     parts = []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+    for rows in text_slices(words, _BYTES_PER_CALL):
+        some = words[rows].to_numpy(zero_copy_only=False).tolist()
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
         parts.append(Ragged.of_lengths(np.array(encoding.ids, TOKEN_ID), lengths))

@@ -12,12 +12,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import Ragged, text_slices
 
 TOKEN_ID = np.dtype("<u4")
 CACHED_WORDS = 600_000
+# In a script without spaces a word can be a whole paragraph, which would fill memory and never come again.
+_MAX_CACHED_BYTES = 64
 
 _CUT_BEFORE_PAIR, _CUT_INSIDE_PAIR = 1, 2
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
@@ -64,7 +67,7 @@ class WordCutter:
 
 
 class WordEncoder:
-    """Encodes texts by ``encode_words``, and remembers the ids of the ``capacity`` most used words."""
+    """Encodes texts by ``encode_words``, and remembers the ids of the ``capacity`` most used short words."""
 
     def __init__(self, cutter: WordCutter, encode_words: Callable[[pa.Array], Ragged], capacity: int = CACHED_WORDS):
         self._cutter, self._encode_words, self._capacity = cutter, encode_words, capacity
@@ -90,6 +93,7 @@ class WordEncoder:
         ids = Ragged.stack([self._ids, self._encode_words(words[known:])]) if len(words) > known else self._ids
         uses = np.bincount(entries, minlength=len(words))
         uses[:known] += self._uses
-        most_used = np.argsort(-uses, kind="stable")[: self._capacity]
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_CACHED_BYTES)
+        most_used = short[np.argsort(-uses[short], kind="stable")[: self._capacity]]
         self._words, self._ids, self._uses = words.take(most_used), ids.take(most_used), uses[most_used]
         return ids, entries
