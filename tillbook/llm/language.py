@@ -159,4 +159,5 @@ def _draw_windows(examples: DataFrame, training: Training) -> pa.Table:
         return F.struct(ticket.alias("ticket"), content.alias("window"))
 
     windows = drawn.select("lang", F.inline(F.transform(F.sequence(F.lit(1), "draws"), window)))
-    return windows.orderBy("ticket", "lang").limit(training.sample_windows).toArrow()
+    # Copies of a text draw the same windows, and would otherwise crowd the others out.
+    return windows.distinct().orderBy("ticket", "lang").limit(training.sample_windows).toArrow()
