@@ -38,13 +38,26 @@ PAGE_COLUMNS = "page_id long, url string, html string"
         f"<div>{MENU}</div><div>Welcome back</div><h2>Title</h2>{PARAGRAPHS}<div>© 2020, Example Ltd.</div>",
         f"<article><h1>Title</h1>{PARAGRAPHS}</article>"
         f'<section class="comments">{("<article>" + COMMENTS + "</article>") * 99}',
+        f"<div>{MENU}</div><div class=a><h2>Title</h2>{PARAGRAPHS}<div class=b>{COMMENTS * 5}</div></div>",
     ],
-    ids=["semantic tags", "telling classes", "meaningless classes", "layout table", "ratios alone", "long thread"],
+    ids=["semantic", "telling classes", "opaque classes", "layout table", "ratios alone", "long thread", "bare thread"],
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page).split("\n") == ["Title", *STORY]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><section><h1>Title</h1>{0}</section><section>{0}</section></article>",
+        '<div class="x"><h1>Title</h1>{0}</div><div class="y">Buy now!</div><div class="x">{0}</div>',
+        "<div><div><h1>Title</h1></div><div><div>{0}</div><div>{0}</div></div></div>",
+    ],
+)
+def test_an_article_in_several_boxes_is_kept_whole(layout):
+    assert main_text(layout.format(PARAGRAPHS)).split("\n") == ["Title", *STORY, *STORY]
+
+
 def test_smoothing_keeps_the_short_parts_of_an_article():
     parts = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>Quote</blockquote><table><tr><td>1<td>2</table><p>End"
     page = f"<div>Menu</div><div class=x>{PARAGRAPHS}{parts}</div>"

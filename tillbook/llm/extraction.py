@@ -9,15 +9,15 @@ punctuation, in all and per node. Menus and notices do not. Within each page:
    share in its score;
 4. the paths that reach a share of the best score are content.
 
-Markup acts as a prior. Paths through elements that declare themselves a menu, advert or comment score nothing,
-and paths away from the page's headline are discounted. Pages are independent, so nothing is shuffled.
+Markup acts as a prior (see :mod:`tillbook.llm.page_layout`). Paths through elements that declare themselves a
+menu, advert or comment score nothing. Paths away from the page's headline are discounted, as are those in repeated
+boxes that each have a byline, like comments and teasers. Pages are independent, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,28 +25,17 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_or_empty
 from tillbook.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from tillbook.llm.page_layout import PROSE_TAGS, find_focus, find_frames
 from tillbook.runtime.shipping import ship_package
 
 THRESHOLD = 0.25
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
-# Elements, and words in a class, id or role, that mark the frame around an article.
-_FRAME_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FRAME_WORDS = re.compile(
-    r"\b(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|dialog"
-    r"|footer|header|hidden|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*"
-    r"|related|repl(y|ies)|share|sidebar|signup|social|sponsor\w*|subscribe|widgets?)\b"
-)
-_WORD_BREAK = re.compile(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])")
-# Elements that give running text its structure. A score passes through these undiminished.
-_PROSE_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd details dl dt figcaption figure header hgroup li ol p pre section summary table tbody td "
-    "tfoot th thead tr ul".split()
-)
+_BOX_TAGS = ("article", "div", "li")
 _OTHER_TAG_FACTOR = 0.6
 _TOP_LEVEL_FACTOR = 0.2
 _OFF_FOCUS_FACTOR = 0.02
-_FOCUS_SHARE = 0.25
+_MAX_BYLINE_LENGTH = 50
 _MAX_LINK_SHARE = 0.6
 
 
@@ -68,11 +57,12 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     elements, blocks = read_blocks(html)
-    is_frame = _frames(elements, blocks)
+    is_frame = find_frames(elements, blocks)
     blocks = [block for block in blocks if not is_frame[block.element]]
-    paths, path_of = _tag_paths(elements, _focus(elements, blocks))
+    paths, path_of = _tag_paths(elements, find_focus(elements, blocks))
     for block in blocks:
         path_of[block.element].add(block)
+    _discount_threads(paths)
     _smooth(paths)
     least = threshold * max(path.score for path in paths)
     return "\n".join(block.text for block in blocks if path_of[block.element].is_content(least))
@@ -83,8 +73,10 @@ class _TagPath:
     """The text under one path. ``coupling`` is the share of a score that passes to and from its parent."""
 
     parent: _TagPath | None
+    tag: str
     coupling: float
     prior: float
+    elements: int = 0
     nodes: int = 0
     length: int = 0
     link_length: float = 0
@@ -111,22 +103,45 @@ class _TagPath:
         return self.score >= least_score and self.is_prose()
 
 
-def _tag_paths(elements: list[Element], focus: int) -> tuple[list[_TagPath], list[_TagPath]]:
+def _tag_paths(elements: list[Element], focus: set[int]) -> tuple[list[_TagPath], list[_TagPath]]:
     """The distinct paths, parents first, and each element's path. A step is a tag with its class."""
-    path_of = [_TagPath(None, 0, 1 if focus == 0 else _OFF_FOCUS_FACTOR)]
+    path_of = [_TagPath(None, elements[0].tag, 0, _OFF_FOCUS_FACTOR if focus else 1)]
     paths = {(): path_of[0]}
     for index, element in enumerate(elements[1:], 1):
         parent = path_of[element.parent]
-        key = (parent, element.tag, element.style, index == focus)
-        if index == focus:
-            paths[key] = _TagPath(parent, _OFF_FOCUS_FACTOR, 1)
+        key = (parent, element.tag, element.style, index in focus)
+        if key not in paths and index in focus:
+            paths[key] = _TagPath(parent, "main", _OFF_FOCUS_FACTOR, 1)
         elif key not in paths:
             loose = _OTHER_TAG_FACTOR if element.parent else _TOP_LEVEL_FACTOR
-            paths[key] = _TagPath(parent, 1 if element.tag in _PROSE_TAGS else loose, parent.prior)
+            paths[key] = _TagPath(parent, element.tag, 1 if element.tag in PROSE_TAGS else loose, parent.prior)
+        paths[key].elements += 1
         path_of.append(paths[key])
     return list(paths.values()), path_of
 
 
+def _discount_threads(paths: list[_TagPath]) -> None:
+    """Discount the paths in repeated boxes that each have one short line and further text, if prose precedes them."""
+    with_byline, with_prose, lead = set(), set(), None
+    for path in paths[1:]:
+        boxes = (box for box in (path, path.parent) if box.tag in _BOX_TAGS and box.elements > 1)
+        if path.length > _MAX_BYLINE_LENGTH * path.nodes:
+            lead = lead or (path if path.prior == 1 and path.tag not in HEADINGS else None)
+            with_prose.update([path, path.parent, path.parent.parent])
+        elif path.tag not in HEADINGS and lead:
+            with_byline.update(box for box in boxes if box.elements == path.nodes)
+    threads = with_byline & with_prose
+    while lead:
+        threads.discard(lead)
+        lead = lead.parent
+    for path in paths[1:]:
+        if path in threads:
+            path.coupling = _OFF_FOCUS_FACTOR
+        if path in threads or path.parent in threads:
+            threads.add(path)
+            path.prior *= _OFF_FOCUS_FACTOR
+
+
 def _smooth(paths: list[_TagPath]) -> None:
     """Give each path the best fused score of any path, diminished by the couplings on the way between them."""
     for path in reversed(paths):
@@ -135,60 +150,3 @@ def _smooth(paths: list[_TagPath]) -> None:
             path.parent.score = max(path.parent.score, path.score * path.coupling)
     for path in paths[1:]:
         path.score = max(path.score, path.parent.score * path.coupling)
-
-
-def _frames(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """Whether each element lies in the page's frame.
-
-    A name or a form does not count against an element that wraps the headline and most of the page's prose,
-    and the header of an article keeps its headings.
-    """
-    prose = _prose_lengths(elements, blocks)
-    landmarks = _subtree_sums(elements, [element.tag in ("h1", "main") for element in elements])
-    is_frame, in_article, in_title = [False], [False], [False]
-    for index, element in enumerate(elements[1:], 1):
-        parent, word = element.parent, _frame_word(element.names) if element.names else ""
-        is_wrapper = landmarks[index] and 2 * prose[index] > prose[0]
-        declared = element.tag in _FRAME_TAGS or bool((word or element.tag == "form") and not is_wrapper)
-        opens_title = "header" in (element.tag, word) and in_article[parent] and not is_frame[parent]
-        in_article.append(in_article[parent] or element.tag in ("article", "main"))
-        in_title.append(opens_title or (in_title[parent] and not declared))
-        is_frame.append((declared or is_frame[parent]) and not (in_title[index] and element.tag in HEADINGS))
-    return is_frame
-
-
-@lru_cache(maxsize=2**12)
-def _frame_word(names: str) -> str:
-    found = _FRAME_WORDS.search(_WORD_BREAK.sub(" ", names).lower())
-    return found[0] if found else ""
-
-
-def _focus(elements: list[Element], blocks: list[Block]) -> int:
-    """The element that the markup points to as the article, or the root if it points nowhere.
-
-    From each headline, that is the nearest ``article`` or element with a good share of the page's prose.
-    """
-    prose = _prose_lengths(elements, blocks)
-    enclosing = [0]
-    for index, element in enumerate(elements[1:], 1):
-        holds_story = prose[index] > (0 if element.tag == "article" else _FOCUS_SHARE * prose[0])
-        enclosing.append(index if holds_story else enclosing[element.parent])
-    headed = {enclosing[block.element] for block in blocks if elements[block.element].tag == "h1"} - {0}
-    declared = [index for index in set(enclosing) if elements[index].tag == "article"]
-    focus = max(headed or declared or [0], key=lambda index: (prose[index], -index))
-    return focus if headed or prose[focus] > _FOCUS_SHARE * prose[0] else 0
-
-
-def _prose_lengths(elements: list[Element], blocks: list[Block]) -> list[float]:
-    """The characters under each element that are neither links nor headings."""
-    own = [0.0] * len(elements)
-    for block in blocks:
-        if elements[block.element].tag not in HEADINGS:
-            own[block.element] += len(block.text) * (1 - block.link_share)
-    return _subtree_sums(elements, own)
-
-
-def _subtree_sums(elements: list[Element], values: list) -> list:
-    for index in range(len(elements) - 1, 0, -1):
-        values[elements[index].parent] += values[index]
-    return values
