@@ -22,7 +22,7 @@ from tillbook.llm.arrays import Ragged, positions_in_runs
 from tillbook.llm.hamming import SUBSTRING, BinaryCoder, SubstringTables
 from tillbook.llm.vectors import Tiling, as_matrix, best_per_query, rank_matches, usable_vectors
 from tillbook.runtime.shipping import ship_package
-from tillbook.runtime.staging import stage, stage_and_count, stage_and_measure
+from tillbook.runtime.staging import release, stage, stage_and_count, stage_and_measure
 
 _QUERIES_AT_ONCE = 16
 _PAIRS_AT_ONCE = 2**12
@@ -58,9 +58,13 @@ class MultiIndex:
             codes = coder.encode(_Vectors(embeddings, dimensions).directions())
             return Ragged(codes.ravel(), np.arange(len(codes) + 1) * substrings).to_arrow()
 
-        return cls(coder, stage(usable.withColumn("code", code("embedding")), "codes"), figures["rows"])
+        entries = stage(usable.withColumn("code", code("embedding")), "codes")
+        release(usable)
+        return cls(coder, entries, figures["rows"])
 
-    def nearest(self, queries: DataFrame, k: int = 5, recall: float = 0.95, tiling: Tiling = Tiling()) -> DataFrame:
+    def nearest(
+        self, queries: DataFrame, k: int = 5, recall: float = 0.95, tiling: Tiling = Tiling(least_queries=300)
+    ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
 
         ``recall`` is the least chance aimed at for each true neighbour. A query never matches its own id, gets
@@ -81,7 +85,7 @@ class _Vectors:
     """Vectors scaled by powers of two, which changes no cosine and keeps their squares within a double."""
 
     def __init__(self, embeddings: pa.Array | pa.ChunkedArray, dimensions: int):
-        matrix = as_matrix(embeddings, dimensions)
+        matrix = as_matrix(embeddings, dimensions).astype(float)
         matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
         self.norms = np.sqrt((matrix * matrix).sum(axis=1))
         self.matrix = matrix[:, :dimensions]

@@ -55,7 +55,8 @@ def top_inner_products(
 
 def _quantised(rows: DataFrame, scale: float) -> tuple[DataFrame, dict]:
     """The integer vectors, their number and the greatest square of their lengths."""
-    vectors = usable_vectors(rows).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
+    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    vectors = usable_vectors(rows).withColumn("embedding", integers)
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return stage_and_measure(vectors, "quantised", rows=F.count("*"), square=F.max(square))
 

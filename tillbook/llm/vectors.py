@@ -23,10 +23,14 @@ from tillbook.runtime.shipping import ship_package
 
 @dataclass(frozen=True)
 class Tiling:
-    """The expected rows of a tile. Each vector is sent once per block or shard of the other side."""
+    """The expected rows of a tile. Each vector is sent once per block or shard of the other side.
+
+    While there are fewer tiles than tasks, blocks are made smaller, down to ``least_queries``.
+    """
 
     queries: int = 2**15
     candidates: int = 2**15
+    least_queries: int = 2**12
 
     def apply(
         self,
@@ -39,24 +43,28 @@ class Tiling:
         """The results of ``search`` on every tile. ``sizes`` are the row counts of the two tables."""
         spark = queries.sparkSession
         ship_package(spark)
-        blocks, shards = sizes[0] // self.queries + 1, sizes[1] // self.candidates + 1
+        shards = sizes[1] // self.candidates + 1
+        to_fill_tasks = min(shuffle_partitions(spark) // shards, sizes[0] // self.least_queries)
+        blocks = max(sizes[0] // self.queries + 1, to_fill_tasks)
         tasks = min(blocks * shards, shuffle_partitions(spark))
 
         def dealt(rows: DataFrame, own: int, own_stride: int, other: int, other_stride: int):
             first = F.pmod(F.xxhash64("vec_id"), F.lit(own)) * own_stride
             tiles = F.sequence(first, first + (other - 1) * other_stride, F.lit(other_stride))
-            return rows.withColumn("tile", F.explode(tiles)).repartition(tasks, "tile").groupBy("tile")
+            # Dealt in turn, as hashing a few tiles would leave some tasks with several and others with none.
+            tiled = rows.withColumn("tile", F.explode(tiles)).withColumn("task", F.expr(f"int(tile % {tasks})"))
+            return tiled.repartitionById(tasks, "task").groupBy("task", "tile")
 
         by_tile = dealt(queries, blocks, shards, shards, 1).cogroup(dealt(candidates, shards, 1, blocks, shards))
         return by_tile.applyInArrow(lambda block, shard: search(block, shard), schema)
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and its ``embedding`` as doubles, without null ids, null vectors and null or non-finite components.
+    """``vec_id`` and its ``embedding``, without null ids, null vectors and null or non-finite components.
 
     Of several vectors with one id, the least in lexical order stands for it.
     """
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    vectors = rows.select(F.col("vec_id").cast("long"), "embedding")
     # Spark orders NaN above infinity.
     finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     return vectors.where(F.isnotnull("vec_id") & finite).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
