@@ -32,11 +32,10 @@ class BatchLog:
 
     def write(self, batch_id: int, rows: DataFrame) -> set[Partition]:
         """Record the rows of a batch, in place of those of an earlier attempt at it, and return their days."""
-        if self._last_begun.read_text() == str(batch_id):
-            spoilt = self._table.partitions_of(self._table.read().where(F.col("batch_id") == batch_id))
-            self._table.overwrite(self._table.read(spoilt).where(F.col("batch_id") != batch_id), spoilt)
-        else:
+        if self._last_begun.read_text() != str(batch_id):
             self._last_begun.write_text(str(batch_id))
+        elif spoilt := self._table.partitions_of(self._table.read().where(F.col("batch_id") == batch_id)):
+            self._table.overwrite(self._table.read(spoilt).where(F.col("batch_id") != batch_id), spoilt)
 
         seen = Observation()
         observed = rows.observe(seen, F.collect_set(F.array(F.expr(self._table.spec.partition_date))).alias("days"))

@@ -1,13 +1,17 @@
 """The transaction ids of a long history, in a form that a batch can look up without shuffling the history."""
 
 import uuid
+from collections.abc import Collection
 from functools import cached_property
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook import schemas
+from tillbook.operators.joins import within_broadcast_limits
 from tillbook.runtime.buckets import Buckets
 from tillbook.runtime.files import SharedPath
 from tillbook.runtime.session import shuffle_partitions
@@ -22,11 +26,13 @@ class IdIndex:
 
     Each addition is a segment, and a level's segments are merged into one of the next level once there are
     :data:`SEGMENTS_PER_LEVEL`, so the files grow only with the logarithm of the additions. An interrupted
-    addition or merge can leave an entry twice, which does no harm to a lookup.
+    addition or merge can leave an entry twice, which does no harm to a lookup. If ``origins`` are given,
+    the entries of all others are void: lookups ignore them and merges drop them.
     """
 
-    def __init__(self, folder: SharedPath):
+    def __init__(self, folder: SharedPath, origins: Collection[int] | None = None):
         self._folder = folder
+        self._origins = origins
 
     def add(self, entries: DataFrame) -> None:
         """Add rows of ``transaction_id`` and ``origin``."""
@@ -34,8 +40,7 @@ class IdIndex:
         for level in count():
             if sum(name.startswith("segment") for name in self._level(level).names()) < SEGMENTS_PER_LEVEL:
                 return
-            merged = self._read(self._level(level))
-            self._add_segment(level + 1, merged)
+            self._add_segment(level + 1, self._read(self._level(level)))
             self._buckets.write(self._folder.spark.createDataFrame([], _ENTRY), self._level(level).uri, "overwrite")
 
     def look_up(self, batch: DataFrame) -> DataFrame:
@@ -58,4 +63,10 @@ class IdIndex:
         self._buckets.write(entries, (self._level(level) / f"segment-{uuid.uuid4().hex}").uri)
 
     def _read(self, folder: SharedPath) -> DataFrame:
-        return self._buckets.read(folder.spark, folder.uri, _ENTRY)
+        entries = self._buckets.read(folder.spark, folder.uri, _ENTRY)
+        if self._origins is None:
+            return entries
+        listed = folder.spark.createDataFrame(pa.table({"origin": pa.array(self._origins, pa.int64())}))
+        if within_broadcast_limits(len(self._origins), 8 * len(self._origins)):
+            listed = F.broadcast(listed)
+        return entries.join(listed, "origin", "left_semi").select(_ENTRY.names)

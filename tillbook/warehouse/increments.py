@@ -7,7 +7,8 @@ wherever an earlier run stopped. A rewritten partition is a new lot.
 
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -42,8 +43,12 @@ class Bookmark:
     def __init__(self, file: SharedPath):
         self._file = file
 
-    def read(self) -> set[int]:
-        return set(map(int, self._file.read_text().split()))
-
-    def write(self, lots: Iterable[int]) -> None:
+    @contextmanager
+    def advancing(self, lots: Mapping[int, str]) -> Iterator[list[str]]:
+        """The globs of the lots that are new. They count as read once the block has ended without a failure."""
+        read = set(map(int, self._file.read_text().split()))
+        yield [glob for lot, glob in lots.items() if lot not in read]
         self._file.write_text("\n".join(map(str, lots)))
+
+    def reset(self) -> None:
+        self._file.write_text()

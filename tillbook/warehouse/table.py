@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -94,12 +93,12 @@ class Table:
     @contextmanager
     def unread(self, reader: str) -> Iterator[DataFrame]:
         """The rows written or rewritten since ``reader`` last came to the end of such a block."""
-        with self._unread_files(reader) as files:
+        with self._bookmark(reader).advancing(self._lots()) as files:
             yield self._scan(files).to(self.spec.schema)
 
     def mark_unread(self, reader: str) -> None:
         """Let ``reader`` see all rows again."""
-        self._bookmark(reader).write([])
+        self._bookmark(reader).reset()
 
     def stored_ids(self, batch: DataFrame) -> DataFrame:
         """The stored ``transaction_id`` values, or at least all of them that ``batch`` has too.
@@ -108,14 +107,12 @@ class Table:
         """
         if self.is_empty():
             return self.read([])
-        index = IdIndex(self._parent / _ID_INDEX / self.spec.name)
-        with self._unread_files(_ID_INDEX) as files:
+        lots = self._lots()
+        index = IdIndex(self._parent / _ID_INDEX / self.spec.name, origins=list(lots))
+        with self._bookmark(_ID_INDEX).advancing(lots) as files:
             if files:
                 index.add(with_lot(self._scan(files), "origin").select("transaction_id", "origin"))
-        # The entries of rewritten partitions stay in the index, so only those of present lots count.
-        present = pa.table({"origin": pa.array(self._bookmark(_ID_INDEX).read(), pa.int64())})
-        one_row_per_lot = F.broadcast(self.spark.createDataFrame(present))
-        return index.look_up(batch).join(one_row_per_lot, "origin", "left_semi")
+        return index.look_up(batch)
 
     def partition_folder(self, partition: Partition) -> SharedPath:
         return self.folder / f"{self.spec.partition_column}={partition or _NULL_PARTITION}"
@@ -214,11 +211,8 @@ class Table:
     def _bookmark(self, reader: str) -> Bookmark:
         return Bookmark(self._parent / reader / self.spec.name / "_lots_read")
 
-    @contextmanager
-    def _unread_files(self, reader: str) -> Iterator[list[str]]:
-        lots, bookmark = lots_of(self._scan([self.folder.uri])), self._bookmark(reader)
-        yield [lots[lot] for lot in lots.keys() - bookmark.read()]
-        bookmark.write(lots)
+    def _lots(self) -> dict[int, str]:
+        return lots_of(self._scan([self.folder.uri]))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Conform rows to the table and group them by partition, so that each gets few, large files."""
