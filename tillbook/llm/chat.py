@@ -94,7 +94,7 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """
     rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     window = SlicedWindow.over(rows.withColumn("digest", F.md5("text")), ["conv_id"], ["turn", "role", "digest"])
-    stepped = window.with_previous(state="role").with_row_number("number").rows()
+    stepped = window.with_row_number("number").with_previous(state="role").rows()
 
     bears_loss = F.col("role").isin(*template.loss_roles)
     emitted = (
