@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import Ragged, positions_in_runs, text_slices
 from tillbook.llm.columns import text_or_empty
+from tillbook.llm.tasks import Batches, map_batches
 from tillbook.llm.words import TOKEN_ID, WordCutter, WordEncoder
-from tillbook.runtime.shipping import ship_package
 
 _BREAK = -1
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -38,11 +38,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False) ->
     ``with_decoded`` adds ``decoded``, the result of :func:`decode`, in the same pass. Every input row gives
     one row, whether its id is null or repeated; a null or empty text has no ids. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
     model = BytePairModel(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((model, WordEncoder(WordCutter(tokenizer), model.encode_words)))
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_batches(batches: Batches) -> Batches:
         decoder, encoder = shared.value
         for batch in batches:
             for rows, ids in encoder.encode(batch["text"]):
@@ -50,7 +49,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False) ->
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids.to_arrow(), **decoded})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id long, ids binary" + (", decoded string" if with_decoded else ""))
+    return map_batches(texts, encode_batches, "doc_id long, ids binary" + (", decoded string" if with_decoded else ""))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -58,16 +57,16 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Null ids give an empty text, ids outside the vocabulary are skipped, and broken UTF-8 becomes U+FFFD.
     """
-    ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(BytePairModel(tokenizer))
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_batches(batches: Batches) -> Batches:
         for batch in batches:
             for rows in text_slices(batch["ids"]):
                 texts = shared.value.decode(Ragged.from_arrow(batch["ids"][rows], TOKEN_ID))
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "decoded": texts})
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode_batches, "doc_id long, decoded string")
+    ids = encoded.select(F.col("doc_id").cast("long"), "ids")
+    return map_batches(ids, decode_batches, "doc_id long, decoded string")
 
 
 class MergeTable:

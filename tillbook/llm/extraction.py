@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import text_or_empty
 from tillbook.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from tillbook.llm.page_layout import PROSE_TAGS, find_focus, find_frames
-from tillbook.runtime.shipping import ship_package
+from tillbook.llm.tasks import prepare_tasks
 
 THRESHOLD = 0.25
 
@@ -46,7 +46,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     A page that is null, empty or all frame gives an empty text, and broken markup is read as far as it goes.
     Every row is returned once, with all its columns except one that is already named ``text``.
     """
-    ship_package(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import SLICE_BYTES, Ragged, text_slices
 from tillbook.llm.byte_network import ByteNetwork
 from tillbook.llm.columns import text_or_empty, unused_name
-from tillbook.runtime.shipping import ship_package
+from tillbook.llm.tasks import prepare_tasks, returning_memory
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -127,12 +127,12 @@ def keep_identified(
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_package(spark)
+    prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(shared.value.predict, batches)
+        return returning_memory(map(shared.value.predict, batches))
 
     # Keeps the optimizer from evaluating the network once for a filter and again for the result.
     return predict.asNondeterministic()(text_or_empty())

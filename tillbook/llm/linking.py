@@ -11,7 +11,7 @@ order of all shingles, two similar sets have a shingle in common near the start
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import Ragged, text_slices
 from tillbook.llm.setsketch import REGISTER, JointEstimate
 from tillbook.llm.shingles import shingle_hashes, shingle_set
+from tillbook.llm.tasks import Batches, map_batches
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.runtime.staging import release, stage, stage_and_count, stage_and_measure
@@ -122,7 +123,7 @@ class _Linker:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         pivot_texts = self._texts.toDF("pivot", "pivot_text").join(pairs, "pivot", "left_semi")
         paired = self._texts.join(pairs, "node").join(pivot_texts.hint("merge"), "pivot")
-        return paired.mapInArrow(partial(_verify, self._similarity), "source long, target long")
+        return map_batches(paired, partial(_verify, self._similarity), "source long, target long")
 
 
 def _pivots(members: DataFrame, crowd: int, quota: int) -> DataFrame:
@@ -146,7 +147,7 @@ def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
 
 def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text in one bucket for each of its rarest shingles, of which a similar text must have one."""
-    listed = texts.mapInArrow(partial(_list_shingles, similarity), "bucket long, node long, size long")
+    listed = map_batches(texts, partial(_list_shingles, similarity), "bucket long, node long, size long")
     shingles = stage(listed, "shingles")
     shared = attach(shingles, shingles.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
     # Counted from the most frequent end, so that the shingles which no other text has need not be ranked.
@@ -157,7 +158,7 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return rarest
 
 
-def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_shingles(similarity: Similarity, batches: Batches) -> Batches:
     for batch in batches:
         for rows in text_slices(batch["text"]):
             sets = [shingle_hashes(text, similarity.shingle_words) for text in batch["text"][rows].to_pylist()]
@@ -176,7 +177,7 @@ def _likelihood_test(similarity: Similarity) -> Callable[..., Column]:
     return may_reach
 
 
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(similarity: Similarity, batches: Batches) -> Batches:
     # The pairs of one pivot arrive together.
     pivot_set = lru_cache(maxsize=1)(shingle_set)
 

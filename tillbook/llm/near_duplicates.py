@@ -6,7 +6,6 @@ bucket; :mod:`tillbook.llm.linking` estimates and verifies the similarities with
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -17,8 +16,8 @@ from tillbook.llm.columns import text_or_empty, unused_name
 from tillbook.llm.linking import Similarity, link_buckets
 from tillbook.llm.setsketch import REGISTER, SetSketcher
 from tillbook.llm.shingles import shingle_hashes
+from tillbook.llm.tasks import Batches, map_batches
 from tillbook.operators.joins import attach, broadcast_if_small
-from tillbook.runtime.shipping import ship_package
 from tillbook.runtime.staging import stage, stage_and_measure
 
 _SKETCHES = pa.schema(
@@ -36,12 +35,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     text are separate documents, and repeated rows get the same result. A null id sorts last, so it names
     only a group without other ids. Other columns are ignored, and an empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
     texts = docs.select(_identity().alias("id"), text_or_empty().cast("binary").alias("text")).select("id.*", "text")
-    sketched = stage(
-        texts.mapInArrow(partial(_sketch, similarity), "doc_id long, fingerprint binary, size long, registers binary"),
-        "sketches",
-    )
+    columns = "doc_id long, fingerprint binary, size long, registers binary"
+    sketched = stage(map_batches(texts, partial(_sketch, similarity), columns), "sketches")
     copies = sketched.where("size > 0").groupBy("fingerprint", "size", "registers")
     distinct = copies.agg(F.min("doc_id").alias("doc_id"))
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -86,7 +82,7 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), fingerprint.alias("fingerprint"))
 
 
-def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(similarity: Similarity, batches: Batches) -> Batches:
     sketcher = SetSketcher(similarity.bands * similarity.band_registers)
     for batch in batches:
         sizes, registers = [], []

@@ -30,11 +30,11 @@ from tokenizers import Tokenizer
 from tillbook.errors import TableExistsError
 from tillbook.llm.arrays import Ragged, spans_of_size
 from tillbook.llm.elias_fano import EliasFano
+from tillbook.llm.tasks import Batches, map_batches
 from tillbook.llm.tokenization import tokenize
 from tillbook.llm.words import TOKEN_ID
 from tillbook.runtime.files import SharedPath
 from tillbook.runtime.session import shuffle_partitions
-from tillbook.runtime.shipping import ship_package
 
 DOCUMENTS_PER_SHARD = 2**18
 
@@ -63,7 +63,7 @@ def write_token_files(
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
     write = partial(_write_partition, target.qualified(), id_type, documents_per_shard)
-    shards = tokenize(ordered, tokenizer, end_id).mapInArrow(write, _SHARD_COLUMNS)
+    shards = map_batches(tokenize(ordered, tokenizer, end_id), write, _SHARD_COLUMNS)
     # This window runs over one row per file.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     placed = shards.withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
@@ -78,10 +78,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's ``doc_id``, its ``ids`` and its ``start``: the ids of all documents before it."""
-    ship_package(spark)
     shards = read_manifest(spark, folder).select("file", "start").repartition(shuffle_partitions(spark), "file")
     read = partial(_read_partition, SharedPath(spark, folder).qualified())
-    return shards.mapInArrow(read, "doc_id long, start long, ids binary")
+    return map_batches(shards, read, "doc_id long, start long, ids binary")
 
 
 class Shard:
@@ -114,9 +113,7 @@ class Shard:
         return pa.concat_arrays([pa.nulls(len(indexes) - len(named), pa.int64()), pa.array(named)])
 
 
-def _write_partition(
-    folder: str, id_type: np.dtype, documents_per_shard: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _write_partition(folder: str, id_type: np.dtype, documents_per_shard: int, batches: Batches) -> Batches:
     store, root = FileSystem.from_uri(folder)
     for number, parts in groupby(_by_shard(batches, documents_per_shard), key=lambda part: part[0]):
         name = f"shard-{TaskContext.get().partitionId():08d}-{number:06d}.tokens"
@@ -127,7 +124,7 @@ def _write_partition(
         yield pa.RecordBatch.from_pylist([{"file": name, **figures}])
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _by_shard(batches: Batches, size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The batches with the number of their shard, cut where a shard of ``size`` rows is full."""
     taken = 0
     for batch in batches:
@@ -154,7 +151,7 @@ def _write_shard(file: pa.NativeFile, id_type: np.dtype, batches: Iterable[pa.Re
     return {"documents": len(offsets) - 1, "tokens": tokens, "index_bytes": len(boundaries)}
 
 
-def _read_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_partition(folder: str, batches: Batches) -> Batches:
     store, root = FileSystem.from_uri(folder)
     for batch in batches:
         for entry in batch.to_pylist():
@@ -162,7 +159,7 @@ def _read_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 yield from _read_shard(Shard(file), entry["start"])
 
 
-def _read_shard(shard: Shard, start: int) -> Iterator[pa.RecordBatch]:
+def _read_shard(shard: Shard, start: int) -> Batches:
     for page in range(0, len(shard), _DOCUMENTS_PER_READ):
         offsets = shard.offsets(page, min(page + _DOCUMENTS_PER_READ, len(shard)))
         for rows in spans_of_size(np.diff(offsets), _TOKENS_PER_READ):

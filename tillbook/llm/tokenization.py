@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,8 +14,8 @@ from tokenizers import Tokenizer
 from tillbook.functions.arguments import ColumnOrName
 from tillbook.llm.arrays import Ragged, text_slices
 from tillbook.llm.columns import text_or_empty
+from tillbook.llm.tasks import Batches, map_batches
 from tillbook.llm.words import TOKEN_ID, WordCutter, WordEncoder
-from tillbook.runtime.shipping import ship_package
 
 _BYTES_PER_CALL = 6000
 
@@ -34,18 +33,17 @@ def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` for every row: its whole text (null: empty), then ``end_id``. Row order is kept."""
-    ship_package(docs.sparkSession)
     # A Python worker keeps a broadcast value between tasks, and with it the words that it has learned.
     encoder = WordEncoder(WordCutter(tokenizer), partial(_encode_words, tokenizer))
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             for rows, ids in shared.value.encode(batch["text"]):
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids.append_to_rows(end_id).to_arrow()})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return map_batches(texts, encode, "doc_id long, ids binary")
 
 
 def token_count(ids: ColumnOrName = "ids") -> Column:

@@ -93,7 +93,8 @@ class WordEncoder:
         ids = Ragged.stack([self._ids, self._encode_words(words[known:])]) if len(words) > known else self._ids
         uses = np.bincount(entries, minlength=len(words))
         uses[:known] += self._uses
-        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_CACHED_BYTES)
-        most_used = short[np.argsort(-uses[short], kind="stable")[: self._capacity]]
-        self._words, self._ids, self._uses = words.take(most_used), ids.take(most_used), uses[most_used]
+        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_CACHED_BYTES)
+        if len(kept) > self._capacity:
+            kept = np.sort(kept[np.argpartition(-uses[kept], self._capacity)[: self._capacity]])
+        self._words, self._ids, self._uses = words.take(kept), ids.take(kept), uses[kept]
         return ids, entries
