@@ -16,7 +16,7 @@ from tillbook.queries import catalog
 from tillbook.streaming import state
 from tillbook.streaming.live_flags import VelocityStream
 from tillbook.streaming.live_totals import DailySummaryStream
-from tillbook.warehouse import loads
+from tillbook.warehouse import loads, table
 from tillbook.warehouse.id_index import SEGMENTS_PER_LEVEL
 
 BATCH_ROWS = 500
@@ -78,7 +78,8 @@ def test_a_load_shuffles_none_of_a_history_of_random_ids(spark, warehouse, monke
     assert search.rows_read < 2 * BATCH_ROWS
 
 
-def test_the_id_index_and_the_alert_search_follow_every_kind_of_change(spark, warehouse):
+def test_the_id_index_and_the_alert_search_follow_every_kind_of_change(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table, "UNINDEXED_BYTES", 0)
     feed = frame(spark, [payment(1, fraud_risk_score=90), payment(2), payment(3)])
     run_recent(feed, warehouse, NOW)
     assert values(warehouse.transactions.stored_ids(feed), "transaction_id") == ["T1", "T2", "T3"]

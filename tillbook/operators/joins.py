@@ -17,7 +17,7 @@ _UNCOUNTED_BYTES = BROADCAST_LIMIT_ROWS
 FEW_ROWS = 20_000
 
 
-def _stored_bytes(table: DataFrame) -> int:
+def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -27,7 +27,7 @@ def within_broadcast_limits(rows: int, size: int) -> bool:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored or staged table with one row per key is small enough to send to every executor."""
-    size = _stored_bytes(table)
+    size = stored_bytes(table)
     return size <= BROADCAST_LIMIT_BYTES and (size <= _UNCOUNTED_BYTES or table.count() <= BROADCAST_LIMIT_ROWS)
 
 
@@ -105,7 +105,7 @@ def _known_ids(tables: Sequence[DataFrame], batch: DataFrame) -> DataFrame:
         (table.selectExpr("transaction_id", f"{1 << index} AS holder") for index, table in enumerate(tables)),
     )
     is_small_batch = False
-    if _stored_bytes(ids) > BROADCAST_LIMIT_BYTES:
+    if stored_bytes(ids) > BROADCAST_LIMIT_BYTES:
         wanted = batch.select("transaction_id")
         ((lowest, highest, rows, size),) = wanted.selectExpr(
             "min(transaction_id)", "max(transaction_id)", "count(*)", "nvl(sum(octet_length(transaction_id)), 0)"

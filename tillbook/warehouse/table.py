@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tillbook.errors import KeyConflictError, TableExistsError
 from tillbook.operators.columns import conform_columns
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small, stored_bytes
 from tillbook.runtime.files import SharedPath
 from tillbook.sources.folders import append_to_folder, replace_folder
 from tillbook.warehouse.id_index import IdIndex
@@ -22,6 +22,9 @@ from tillbook.warehouse.lock import require_held_locks
 # The value of a partition column; undated rows lie in the partition None.
 Partition = date | None
 
+# A table of up to this size is read faster than an index is kept.
+UNINDEXED_BYTES = 2**20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE = "_schema.json"
 _ADOPTED_FILE = "_adopted"
@@ -105,8 +108,8 @@ class Table:
 
         They come from an index beside the table, which first takes in the files that it has not seen.
         """
-        if self.is_empty():
-            return self.read([])
+        if stored_bytes(rows := self.read()) <= UNINDEXED_BYTES:
+            return rows
         lots = self._lots()
         index = IdIndex(self._parent / _ID_INDEX / self.spec.name, origins=list(lots))
         with self._bookmark(_ID_INDEX).advancing(lots) as files:
