@@ -55,6 +55,9 @@ class Ragged:
         sources += np.arange(offsets[-1])
         return Ragged(self.values[sources], offsets)
 
+    def filter(self, is_kept: np.ndarray) -> Ragged:
+        return Ragged.of_lengths(self.values[is_kept.repeat(self.lengths)], self.lengths[is_kept])
+
     def append_to_rows(self, value: int) -> Ragged:
         return Ragged(np.insert(self.values, self.offsets[1:], value), self.offsets + np.arange(len(self.offsets)))
 

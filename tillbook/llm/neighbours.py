@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.arrays import Ragged, positions_in_runs
 from tillbook.llm.hamming import SUBSTRING, BinaryCoder, SubstringTables
+from tillbook.llm.tasks import prepare_tasks
 from tillbook.llm.vectors import Tiling, as_matrix, best_per_query, rank_matches, usable_vectors
-from tillbook.runtime.shipping import ship_package
 from tillbook.runtime.staging import release, stage, stage_and_count, stage_and_measure
 
 _QUERIES_AT_ONCE = 16
@@ -45,7 +45,7 @@ class MultiIndex:
 
         A short vector counts as filled up with zeros. Columns other than ``vec_id`` and ``embedding`` are ignored.
         """
-        ship_package(vectors.sparkSession)
+        prepare_tasks(vectors.sparkSession)
         usable, figures = stage_and_measure(
             _with_direction(vectors), "vectors", rows=F.count("*"), dimensions=F.max(F.size("embedding"))
         )

@@ -63,7 +63,8 @@ def pack(tokens: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     # Each task numbers its own pieces, so ranking them needs no shuffle, however many share one length.
-    numbered = _cut(tokens, capacity).sortWithinPartitions("length", "doc_id", "start")
+    # The long ones come first, as Parquet sizes its pages by the first rows and would make huge ones otherwise.
+    numbered = _cut(tokens, capacity).sortWithinPartitions(F.desc("length"), "doc_id", "start")
     numbers = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     pieces = stage(numbered.withColumns(numbers), "pieces")
     so_far = F.sum("pieces").over(Window.partitionBy("length").orderBy("task"))

@@ -13,16 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.runtime.shipping import ship_package
 
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+# One allocator for Arrow and numpy, which returns large blocks at once and can be asked for the rest.
+_WORKER_ENVIRONMENT = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+    "MALLOC_MMAP_THRESHOLD_": str(2**23),
+    "MALLOC_TRIM_THRESHOLD_": str(2**24),
+}
 
 Batches = Iterator[pa.RecordBatch]
 Result = TypeVar("Result")
 
 
 def prepare_tasks(spark: SparkSession) -> None:
-    """Ship the package and, unless the session sets a size of its own, lower Spark's 64 MB for a batch."""
+    """Ship the package, and give the workers frugal defaults wherever the session has no setting of its own."""
     ship_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -31,12 +40,6 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def returning_memory(results: Iterable[Result]) -> Iterator[Result]:
-    """Compute a task's lazy results with the system's allocator, which unlike Arrow's own can return all of it."""
-    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
-    pa.set_memory_pool(system)
-    try:
-        yield from results
-    finally:
-        pa.set_memory_pool(usual)
-        for pool in (usual, system):
-            pool.release_unused()
+    """Pass on a task's lazy results, and then return its freed memory to the system."""
+    yield from results
+    pa.default_memory_pool().release_unused()

@@ -86,15 +86,28 @@ class WordEncoder:
 
     def _look_up(self, chunks: list[pa.Array]) -> tuple[Ragged, np.ndarray]:
         """A table of ids, and the row in it of each word of the chunks."""
-        known = len(self._words)
-        # Entries are numbered as they first occur, so the known words keep theirs.
-        coded = pa.chunked_array([self._words, *chunks]).dictionary_encode().combine_chunks()
-        words, entries = coded.dictionary, coded.indices.to_numpy()[known:]
-        ids = Ragged.stack([self._ids, self._encode_words(words[known:])]) if len(words) > known else self._ids
+        coded = pa.chunked_array(chunks, pa.string()).dictionary_encode().combine_chunks()
+        words, entries = coded.dictionary, coded.indices.to_numpy()
         uses = np.bincount(entries, minlength=len(words))
-        uses[:known] += self._uses
-        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_CACHED_BYTES)
-        if len(kept) > self._capacity:
-            kept = np.sort(kept[np.argpartition(-uses[kept], self._capacity)[: self._capacity]])
-        self._words, self._ids, self._uses = words.take(kept), ids.take(kept), uses[kept]
-        return ids, entries
+        # The cache is probed into the batch's words, and not the reverse, as that needs the smaller hash table.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        cached = np.flatnonzero(places >= 0)
+        known = places[cached]
+        new = np.delete(np.arange(len(words)), known)
+        new_ids = self._encode_words(words.take(new)) if len(new) else self._ids.take(new)
+
+        table, row_of_word = Ragged.stack([self._ids.take(cached), new_ids]), np.empty(len(words), np.int32)
+        row_of_word[np.concatenate([known, new])] = np.arange(len(words))
+        self._uses[cached] += uses[known]
+        self._remember(words.take(new), new_ids, uses[new])
+        return table, row_of_word[entries]
+
+    def _remember(self, words: pa.Array, ids: Ragged, uses: np.ndarray) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_CACHED_BYTES)
+        words = pa.concat_arrays([self._words, words.take(short)])
+        ids, uses = Ragged.stack([self._ids, ids.take(short)]), np.concatenate([self._uses, uses[short]])
+        if len(words) > self._capacity:
+            is_kept = np.zeros(len(words), bool)
+            is_kept[np.argpartition(-uses, self._capacity)[: self._capacity]] = True
+            words, ids, uses = words.filter(is_kept), ids.filter(is_kept), uses[is_kept]
+        self._words, self._ids, self._uses = words, ids, uses
