@@ -1,5 +1,6 @@
 """The work of a recurring job follows its batch and not its history, and one-off jobs repeat no passes."""
 
+import os
 import re
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.event_log import measured
 from tests.support import NOW, frame, payment, values
-from tillbook import Dataset, run_recent, run_sql, schemas
+from tillbook import Dataset, Warehouse, run_recent, run_sql, schemas
 from tillbook.functions.clock import instant
 from tillbook.operators import joins
 from tillbook.plans import maintenance
@@ -78,11 +79,13 @@ def test_a_load_shuffles_none_of_a_history_of_random_ids(spark, warehouse, monke
     assert search.rows_read < 2 * BATCH_ROWS
 
 
-def test_the_id_index_and_the_alert_search_follow_every_kind_of_change(spark, warehouse, monkeypatch):
+def test_the_id_index_and_the_alert_search_follow_every_kind_of_change(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "the year's payments"))
     monkeypatch.setattr(table, "UNINDEXED_BYTES", 0)
     feed = frame(spark, [payment(1, fraud_risk_score=90), payment(2), payment(3)])
     run_recent(feed, warehouse, NOW)
     assert values(warehouse.transactions.stored_ids(feed), "transaction_id") == ["T1", "T2", "T3"]
+    assert list(tmp_path.glob("*/id_index/*/level-0/*/part-*"))
 
     run_sql(warehouse, "DELETE FROM fraud_alerts")
     assert loads.load_alerts(warehouse) == 1

@@ -8,11 +8,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.runtime.files import SharedPath
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -29,18 +32,23 @@ class Buckets:
             numbered = rows.withColumn("_bucket", F.pmod(F.hash(self.key), F.lit(self.count)))
             arranged = numbered.hint("rebalance", "_bucket").drop("_bucket")
             writer = arranged.write.bucketBy(self.count, self.key).sortBy(self.key)
-            writer.saveAsTable(name, "parquet", mode, path=folder)
+            writer.saveAsTable(name, "parquet", mode, path=_location(rows.sparkSession, folder))
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """All that has been written to ``folder`` and to the folders below it."""
         with _passing_table(spark) as name:
             layout = f"CLUSTERED BY ({self.key}) INTO {self.count} BUCKETS OPTIONS (recursiveFileLookup true)"
-            location = folder.replace("\\", "\\\\").replace("'", "\\'")
+            location = _location(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
             columns = schema.toNullable().toDDL()
             spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
             return spark.table(name)
 
 
+def _location(spark: SparkSession, folder: str) -> str:
+    # The catalog would take a relative path to lie in its own folder.
+    return unquote(SharedPath(spark, folder).qualified())
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     name = f"tillbook_{uuid.uuid4().hex}"
