@@ -1,8 +1,20 @@
+from collections.abc import Iterator
+
 import pytest
 from tokenizers import Tokenizer
 
 from tillbook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillbook.llm.tokenization import load_tokenizer
+from tillbook.operators import joins
+
+
+@pytest.fixture
+def large_tables(spark, monkeypatch) -> Iterator[None]:
+    """Plan the joins as if every table that grows with the corpus were too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture(scope="session")

@@ -41,7 +41,8 @@ ODD_ROWS = [
 # Names that the operators use for their results or their working columns.
 CLASHING_NAMES = (
     "ids start length offset sequence_id size node bucket fingerprint identity kept count guess score lang_pred "
-    "secrets satisfies candidate_id trigram tile rank query_id code low position loss number state digest decoded"
+    "secrets satisfies candidate_id trigram tile rank query_id code low position loss number state digest decoded "
+    "page bits"
 ).split()
 
 

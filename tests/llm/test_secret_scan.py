@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings, strategies
 
+from tests.event_log import measured
 from tests.llm.support import ODD_ROWS, documents, sample_table, with_clashing_columns
 from tests.support import content, values
 from tillbook.llm import queries
@@ -118,6 +119,15 @@ def test_a_stored_index_decides_which_documents_are_verified(spark):
     assert values(scanned, "doc_id", "secrets") == [(1, [(4, 8, "pin")]), (2, [])]
 
 
+def test_no_text_is_shuffled_when_the_candidates_are_many_and_one_id_is_hot(spark, large_tables):
+    rows = [(number if number % 3 else None, LEAKS[1] if number % 2 else "clean") for number in range(3000)]
+    scanned = scan_secrets(documents(spark, rows), BASE_RULES)
+    with measured(spark) as work:
+        found = Counter((row.doc_id, *map(tuple, row.secrets)) for row in scanned.collect())
+    assert found == Counter((doc_id, *plain_spans(text)) for doc_id, text in rows)
+    assert work.rows_shuffled == 0
+
+
 def test_clean_documents_stay_unchanged(spark):
     docs = with_clashing_columns(documents(spark, [(1, LEAKS[0]), (1, "a token of thanks"), (None, None), (2, HEX)]))
     assert content(drop_documents_with_secrets(docs)) == content(docs.where("text IS NULL OR text LIKE '%thanks'"))
