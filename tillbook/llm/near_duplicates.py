@@ -16,8 +16,9 @@ from tillbook.llm.columns import text_or_empty, unused_name
 from tillbook.llm.linking import Similarity, link_buckets
 from tillbook.llm.setsketch import REGISTER, SetSketcher
 from tillbook.llm.shingles import shingle_hashes
+from tillbook.llm.sieve import Sieve
 from tillbook.llm.tasks import Batches, map_batches
-from tillbook.operators.joins import attach, broadcast_if_small
+from tillbook.operators.joins import attach, broadcast_if_small, fits_broadcast
 from tillbook.runtime.staging import stage, stage_and_measure
 
 _SKETCHES = pa.schema(
@@ -106,6 +107,9 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``node`` with its ``text``, set aside so that the corpus is not read again for each verification."""
     identity = F.struct("doc_id", "fingerprint").alias("identity")
-    wanted = broadcast_if_small(nodes.select(identity, "node"))
-    found = texts.select(identity, "text").join(wanted, "identity")
+    wanted, keyed = nodes.select(identity, "node"), texts.select(identity, "text")
+    if fits_broadcast(wanted):
+        found = keyed.join(F.broadcast(wanted), "identity")
+    else:
+        found = Sieve.of(wanted, "identity").passing(keyed, "identity").join(wanted, "identity")
     return stage(found.select("node", "text").dropDuplicates(["node"]), "texts")
