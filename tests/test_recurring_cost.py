@@ -13,6 +13,7 @@ from tillbook import Dataset, Warehouse, run_recent, run_sql, schemas
 from tillbook.functions.clock import instant
 from tillbook.operators import joins
 from tillbook.plans import maintenance
+from tillbook.plans.dashboard import publish_dashboard
 from tillbook.queries import catalog
 from tillbook.streaming import state
 from tillbook.streaming.live_flags import VelocityStream
@@ -102,7 +103,13 @@ def test_the_id_index_and_the_alert_search_follow_every_kind_of_change(spark, tm
 
 @pytest.mark.parametrize(
     ("name", "passes"),
-    [("sender_trailing_activity", 3), ("sender_timeline_export", 3), ("velocity_bursts", 3), ("validate_batch", 2)],
+    [
+        ("sender_trailing_activity", 3),
+        ("sender_timeline_export", 3),
+        ("velocity_bursts", 3),
+        ("sender_profiles", 3),
+        ("validate_batch", 2),
+    ],
 )
 def test_a_query_reads_its_table_few_times(spark, sample_dir, name, passes):
     data = Dataset(spark, sample_dir)
@@ -116,6 +123,16 @@ def test_a_query_reads_its_table_few_times(spark, sample_dir, name, passes):
         assert work.rows_shuffled < 1.2 * rows
 
 
+def test_the_dashboard_reads_its_transactions_once(spark, warehouse, tmp_path):
+    rows = 20 * BATCH_ROWS
+    warehouse.transactions.append(payments(spark, 0, rows, 0))
+    with measured(spark) as work:
+        tables = publish_dashboard(warehouse, NOW.date(), str(tmp_path / "report"))
+    assert values(tables["headline_kpis"], "total_transactions") == [rows]
+    assert work.rows_read < 1.1 * rows
+    assert work.rows_shuffled < 0.1 * rows
+
+
 def test_no_stage_of_the_velocity_stream_runs_python(spark, tmp_path):
     with measured(spark) as work:
         VelocityStream(spark, str(tmp_path)).process(frame(spark, [payment(1), payment(2)]), 0)

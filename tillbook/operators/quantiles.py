@@ -21,18 +21,19 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], repeats: str | None = None
 ) -> DataFrame:
     """Per group, one decimal column for each named quantile of an integer or decimal column.
 
     Quantile p lies at position (n - 1) * p of the n sorted non-null values and is interpolated linearly.
     Groups with a null key or without values are left out; without ``keys`` there is always one row.
+    If the rows are counted already, ``repeats`` names the column that says how many each stands for.
     """
     fractions = {name: Fraction(str(probability)) for name, probability in quantiles.items()}
     counts = (
         rows.where(all_present(*keys, value))
         .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.sum(repeats) if repeats else F.count("*")).alias("_rows"))
         .selectExpr("*", _BUCKET)
     )
     group = f"PARTITION BY {sql_names(keys)}" if keys else ""

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from tillbook import rules
 from tillbook.reports import panels
+from tillbook.reports.cells import Grouping, as_cells, condense
 from tillbook.runtime.files import SharedPath
-from tillbook.runtime.staging import stage, staging_scope
+from tillbook.runtime.staging import staging_scope
 from tillbook.runtime.threads import run_together
 from tillbook.sources.folders import replace_folder
 from tillbook.warehouse import WarehouseReader
@@ -18,11 +19,19 @@ from tillbook.warehouse.layout import SUMMARIES, TRANSACTIONS
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Keys with few values share a grouping, since each grouping has every transaction hashed once more.
+_BY_TIME = ("date_part_date", "hour_of_day", "fraud_category", "is_high_risk")
+_BY_KIND = ("transaction_type", "channel", "transaction_volume_category", "is_high_risk")
+_BY_PLACE = ("location",)
+_BY_SCORE = ("amount_from", "fraud_risk_score")
+_BY_AMOUNT = ("category", "amount")
+
 
 class Panel(NamedTuple):
-    """How a panel is built from the report window, and how it is reduced to (label, figure) rows."""
+    """How a panel is built, from the cells of which groupings, and how it is reduced to (label, figure) rows."""
 
-    build: Step
+    build: Callable[..., DataFrame]
+    groupings: list[Grouping]
     main_figures: Step
 
 
@@ -36,17 +45,17 @@ def _headline_figures(table: DataFrame) -> DataFrame:
 
 
 PANELS = {
-    "daily_volume": Panel(panels.daily_volume, _per("date_part_date", "total_amount")),
-    "type_distribution": Panel(panels.type_distribution, _per("transaction_type")),
-    "hourly_pattern": Panel(panels.hourly_pattern, _per("hour_of_day")),
-    "risk_distribution": Panel(panels.risk_distribution, _per("fraud_category")),
-    "high_risk_by_day": Panel(panels.high_risk_by_day, _per("date_part_date")),
-    "amount_vs_risk": Panel(panels.amount_vs_risk, _per("'cells'", "count(*)")),
-    "volume_distribution": Panel(panels.volume_distribution, _per("transaction_volume_category")),
-    "top_locations": Panel(panels.top_locations, _per("location")),
-    "channel_distribution": Panel(panels.channel_distribution, _per("channel")),
-    "amount_box_stats": Panel(panels.amount_box_stats, _per("category", "outlier_count")),
-    "headline_kpis": Panel(panels.headline_kpis, _headline_figures),
+    "daily_volume": Panel(panels.daily_volume, [_BY_TIME], _per("date_part_date", "total_amount")),
+    "type_distribution": Panel(panels.type_distribution, [_BY_KIND], _per("transaction_type")),
+    "hourly_pattern": Panel(panels.hourly_pattern, [_BY_TIME], _per("hour_of_day")),
+    "risk_distribution": Panel(panels.risk_distribution, [_BY_TIME], _per("fraud_category")),
+    "high_risk_by_day": Panel(panels.high_risk_by_day, [_BY_TIME], _per("date_part_date")),
+    "amount_vs_risk": Panel(panels.amount_vs_risk, [_BY_SCORE], _per("'cells'", "count(*)")),
+    "volume_distribution": Panel(panels.volume_distribution, [_BY_KIND], _per("transaction_volume_category")),
+    "top_locations": Panel(panels.top_locations, [_BY_PLACE], _per("location")),
+    "channel_distribution": Panel(panels.channel_distribution, [_BY_KIND], _per("channel")),
+    "amount_box_stats": Panel(panels.amount_box_stats, [_BY_AMOUNT], _per("category", "outlier_count")),
+    "headline_kpis": Panel(panels.headline_kpis, [_BY_KIND, _BY_TIME, _BY_PLACE], _headline_figures),
 }
 
 
@@ -55,19 +64,21 @@ def publish_dashboard(
 ) -> dict[str, DataFrame]:
     """Write each panel as a table under ``report_folder``, replacing earlier ones, and return them by name.
 
-    The window is staged once, so all panels describe the same rows even while a load is running.
+    The window is read once, so all panels describe the same rows even while a load is running.
     """
     spark = warehouse.spark
     view = panels.analytics_view(warehouse.read(TRANSACTIONS.name), warehouse.read(SUMMARIES.name), run_date, days)
+    groupings = sorted({grouping for panel in PANELS.values() for grouping in panel.groupings})
 
-    def publish(window: DataFrame, name: str) -> DataFrame:
-        table, folder = PANELS[name].build(window), (SharedPath(spark, report_folder) / name).uri
+    def publish(cells: Mapping[Grouping, DataFrame], name: str) -> DataFrame:
+        table = PANELS[name].build(*(cells[grouping] for grouping in PANELS[name].groupings))
+        folder = (SharedPath(spark, report_folder) / name).uri
         replace_folder(table, folder)
         return spark.read.schema(table.schema).parquet(folder)
 
     with staging_scope():
-        staged = stage(view.select(*panels.INPUT_COLUMNS), "report-window")
-        tables = run_together(spark, *(partial(publish, staged, name) for name in PANELS))
+        condensed = condense(as_cells(view), groupings)
+        tables = run_together(spark, *(partial(publish, condensed, name) for name in PANELS))
     return dict(zip(PANELS, tables, strict=True))
 
 

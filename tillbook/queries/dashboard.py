@@ -8,14 +8,15 @@ from tillbook.operators.filters import filter_report_window
 from tillbook.plans.dashboard import main_figures, publish_dashboard
 from tillbook.queries.sandbox import EXTRACT_TIME
 from tillbook.reports import panels
+from tillbook.reports.cells import as_cells
 from tillbook.runtime.staging import staging_folder
 from tillbook.sources.dataset import Dataset
 
 RUN_DATE = EXTRACT_TIME.date()
 
 
-def _window(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    return filter_report_window(Dataset(spark, data_dir).stored(), run_date)
+def _cells(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+    return as_cells(filter_report_window(Dataset(spark, data_dir).stored(), run_date))
 
 
 def dashboard_tables(
@@ -34,59 +35,60 @@ def analytics_view(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 
 def daily_volume(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Trend panel: the total amount per day."""
-    return panels.daily_volume(_window(spark, data_dir, run_date))
+    return panels.daily_volume(_cells(spark, data_dir, run_date))
 
 
 def type_distribution(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Trend panel: the number and percentage of transactions per type."""
-    return panels.type_distribution(_window(spark, data_dir, run_date))
+    return panels.type_distribution(_cells(spark, data_dir, run_date))
 
 
 def hourly_pattern(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Trend panel: the number of transactions per hour of the day."""
-    return panels.hourly_pattern(_window(spark, data_dir, run_date))
+    return panels.hourly_pattern(_cells(spark, data_dir, run_date))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Trend panel: the number of transactions per risk band."""
-    return panels.risk_distribution(_window(spark, data_dir, run_date))
+    return panels.risk_distribution(_cells(spark, data_dir, run_date))
 
 
 def high_risk_by_day(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Fraud panel: the number of high-risk transactions per day."""
-    return panels.high_risk_by_day(_window(spark, data_dir, run_date))
+    return panels.high_risk_by_day(_cells(spark, data_dir, run_date))
 
 
 def amount_vs_risk(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Fraud panel: amount against risk score, as weighted cells."""
-    return panels.amount_vs_risk(_window(spark, data_dir, run_date))
+    return panels.amount_vs_risk(_cells(spark, data_dir, run_date))
 
 
 def volume_distribution(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Segmentation panel: the number of transactions per amount band."""
-    return panels.volume_distribution(_window(spark, data_dir, run_date))
+    return panels.volume_distribution(_cells(spark, data_dir, run_date))
 
 
 def channel_distribution(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Segmentation panel: the number and percentage of transactions per channel."""
-    return panels.channel_distribution(_window(spark, data_dir, run_date))
+    return panels.channel_distribution(_cells(spark, data_dir, run_date))
 
 
 def top_locations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Segmentation panel: the ten locations with most transactions."""
-    return panels.top_locations(_window(spark, data_dir, run_date))
+    return panels.top_locations(_cells(spark, data_dir, run_date))
 
 
 def amount_box_stats(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Segmentation panel: box-plot figures of the amount per category."""
-    return panels.amount_box_stats(_window(spark, data_dir, run_date))
+    return panels.amount_box_stats(_cells(spark, data_dir, run_date))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The transactions beyond their category's box-plot fences."""
-    return panels.amount_outliers(_window(spark, data_dir, run_date))
+    return panels.amount_outliers(_cells(spark, data_dir, run_date))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The headline figures with their display labels."""
-    return panels.headline_kpis(_window(spark, data_dir, run_date))
+    cells = _cells(spark, data_dir, run_date)
+    return panels.headline_kpis(by_type=cells, by_hour=cells, by_location=cells)

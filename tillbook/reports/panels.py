@@ -1,4 +1,4 @@
-"""The tables behind the dashboards. Each panel takes the rows of a report window.
+"""The tables behind the dashboards. Each panel takes the :mod:`~tillbook.reports.cells` of a report window.
 
 Every status and every stored row counts. Rows with a null key are left out, and a key without rows is absent.
 """
@@ -10,25 +10,14 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions import money
-from tillbook.functions.arguments import ColumnOrName, all_present
-from tillbook.functions.classify import amount_band, is_high_risk, risk_band
+from tillbook.functions.arguments import all_present
 from tillbook.functions.labels import count_label, hour_label, money_label
 from tillbook.operators.filters import filter_report_window
 from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.operators.quantiles import QUARTILES, exact_quantiles
 from tillbook.schemas import MONEY_TOTAL
 
-# All that the panels read of a report window.
-INPUT_COLUMNS = (
-    "transaction_date",
-    "date_part_date",
-    "transaction_type",
-    "amount",
-    "location",
-    "fraud_risk_score",
-    "channel",
-    "category",
-)
+_IS_OUTLIER = "amount < low_fence OR amount > high_fence"
 
 
 def analytics_view(
@@ -45,76 +34,78 @@ def analytics_view(
     return window.join(broadcast_if_small(daily), F.expr("date_part_date = summary_date"), "left").drop("summary_date")
 
 
-def _counts(window: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    keyed = window.select(*keys)
-    return keyed.where(all_present(*keyed.columns)).groupBy(*keyed.columns).agg(F.count("*").alias("transaction_count"))
+def _count_where(condition: str = "true") -> Column:
+    """Aggregate: the number of transactions in the cells that meet a condition."""
+    return F.expr(f"nvl(sum(if({condition}, transaction_count, 0)), 0)")
 
 
-def _shares(window: DataFrame, key: str) -> DataFrame:
-    counted_rows = window.select(F.count(key)).scalar()
-    share = F.col("transaction_count").cast("decimal(20,0)") * 100 / counted_rows
-    return _counts(window, key).withColumn("share_pct", share.cast("decimal(4,1)"))
+def _counts(cells: DataFrame, *keys: str) -> DataFrame:
+    return cells.where(all_present(*keys)).groupBy(*keys).agg(_count_where().alias("transaction_count"))
 
 
-def _most_frequent(window: DataFrame, key: ColumnOrName) -> Column:
-    counts = _counts(window, key).toDF("value", "rows")
+def _shares(cells: DataFrame, key: str) -> DataFrame:
+    counts = _counts(cells, key)
+    share = F.col("transaction_count").cast("decimal(20,0)") * 100 / counts.agg(_count_where()).scalar()
+    return counts.withColumn("share_pct", share.cast("decimal(4,1)"))
+
+
+def _most_frequent(cells: DataFrame, key: str) -> Column:
+    counts = _counts(cells, key).toDF("value", "rows")
     return counts.selectExpr("min(struct(-rows, value)).value").scalar()
 
 
-def daily_volume(window: DataFrame) -> DataFrame:
+def daily_volume(cells: DataFrame) -> DataFrame:
     """The total amount per day."""
-    return window.groupBy("date_part_date").agg(money.total().alias("total_amount"))
+    return cells.groupBy("date_part_date").agg(money.total("amount_sum").alias("total_amount"))
 
 
-def type_distribution(window: DataFrame) -> DataFrame:
+def type_distribution(cells: DataFrame) -> DataFrame:
     """The number and percentage of transactions per type."""
-    return _shares(window, "transaction_type")
+    return _shares(cells, "transaction_type")
 
 
-def hourly_pattern(window: DataFrame) -> DataFrame:
+def hourly_pattern(cells: DataFrame) -> DataFrame:
     """The number of transactions per hour of the day."""
-    return _counts(window, F.hour("transaction_date").alias("hour_of_day"))
+    return _counts(cells, "hour_of_day")
 
 
-def risk_distribution(window: DataFrame) -> DataFrame:
+def risk_distribution(cells: DataFrame) -> DataFrame:
     """The number of transactions per risk band."""
-    return _counts(window, risk_band().alias("fraud_category"))
+    return _counts(cells, "fraud_category")
 
 
-def high_risk_by_day(window: DataFrame) -> DataFrame:
+def high_risk_by_day(cells: DataFrame) -> DataFrame:
     """The number of high-risk transactions per day."""
-    return _counts(window.where(is_high_risk()), "date_part_date")
+    return _counts(cells.where("is_high_risk"), "date_part_date")
 
 
-def amount_vs_risk(window: DataFrame, bin_width: int = 100) -> DataFrame:
+def amount_vs_risk(cells: DataFrame) -> DataFrame:
     """The cloud of amount against score as weighted cells; a bin runs from ``amount_from`` upwards."""
-    # Binned as whole numbers, which is several times faster than in decimals.
-    whole = F.floor("amount").cast("bigint")
-    cells = _counts(window, (whole - F.pmod(whole, F.lit(bin_width))).alias("amount_from"), "fraud_risk_score")
-    return cells.withColumn("amount_from", F.col("amount_from").cast(MONEY_TOTAL))
+    cloud = _counts(cells, "amount_from", "fraud_risk_score")
+    return cloud.withColumn("amount_from", F.col("amount_from").cast(MONEY_TOTAL))
 
 
-def volume_distribution(window: DataFrame) -> DataFrame:
+def volume_distribution(cells: DataFrame) -> DataFrame:
     """The number of transactions per amount band."""
-    return _counts(window, amount_band().alias("transaction_volume_category"))
+    return _counts(cells, "transaction_volume_category")
 
 
-def channel_distribution(window: DataFrame) -> DataFrame:
+def channel_distribution(cells: DataFrame) -> DataFrame:
     """The number and percentage of transactions per channel."""
-    return _shares(window, "channel")
+    return _shares(cells, "channel")
 
 
-def top_locations(window: DataFrame, top: int = 10) -> DataFrame:
+def top_locations(cells: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` locations by number of transactions, ties by name, with their ``location_rank``."""
     order = [F.desc("transaction_count"), F.asc("location")]
-    leaders = _counts(window, "location").orderBy(*order).limit(top)
+    leaders = _counts(cells, "location").orderBy(*order).limit(top)
     return leaders.withColumn("location_rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def _with_fences(window: DataFrame) -> DataFrame:
-    """The rows that have a category and an amount, with the category's quartiles and box-plot fences."""
-    rows = window.where(all_present("category", "amount"))
-    fences = exact_quantiles(rows, ["category"], "amount", QUARTILES).selectExpr(
+def _with_fences(cells: DataFrame) -> DataFrame:
+    """The cells that have a category and an amount, with the category's quartiles and box-plot fences."""
+    rows = cells.where(all_present("category", "amount"))
+    fences = exact_quantiles(rows, ["category"], "amount", QUARTILES, repeats="transaction_count").selectExpr(
         "category",
         # Quartiles of cents have four decimals and fences five, so these types are exact and fit a long.
         *(f"CAST({name} AS DECIMAL(17,4)) AS {name}" for name in QUARTILES),
@@ -124,23 +115,22 @@ def _with_fences(window: DataFrame) -> DataFrame:
     return attach(rows, fences, "category", "inner")
 
 
-def amount_box_stats(window: DataFrame) -> DataFrame:
+def amount_box_stats(cells: DataFrame) -> DataFrame:
     """Box-plot figures of the amount per category. A whisker never ends inside the box."""
     figures = (
-        "count(*) AS transaction_count",
         "double(max(q1)) AS q1",
         "double(max(median)) AS median_amount",
         "double(max(q3)) AS q3",
         "double(least(min(if(amount >= low_fence, amount, NULL)), max(q1))) AS whisker_low",
         "double(greatest(max(if(amount <= high_fence, amount, NULL)), max(q3))) AS whisker_high",
-        "count_if(amount < low_fence OR amount > high_fence) AS outlier_count",
     )
-    return _with_fences(window).groupBy("category").agg(*map(F.expr, figures))
+    count, outliers = _count_where().alias("transaction_count"), _count_where(_IS_OUTLIER).alias("outlier_count")
+    return _with_fences(cells).groupBy("category").agg(count, *map(F.expr, figures), outliers)
 
 
-def amount_outliers(window: DataFrame) -> DataFrame:
-    """The transactions beyond their category's fences, with the ``side`` and the ``fence`` that they pass."""
-    beyond = _with_fences(window).where("amount < low_fence OR amount > high_fence")
+def amount_outliers(cells: DataFrame) -> DataFrame:
+    """The single transactions beyond their category's fences, with the ``side`` and the ``fence`` that they pass."""
+    beyond = _with_fences(cells).where(_IS_OUTLIER)
     return beyond.selectExpr(
         "transaction_key",
         "transaction_id",
@@ -151,23 +141,26 @@ def amount_outliers(window: DataFrame) -> DataFrame:
     )
 
 
-def headline_kpis(window: DataFrame) -> DataFrame:
-    """One row with the headline figures and their display labels. Ties for busiest go to the smallest."""
-    totals = window.agg(
-        F.count("*").alias("total_transactions"),
-        money.total().alias("total_amount"),
-        money.mean().alias("avg_amount"),
-        F.max("amount").alias("max_amount"),
+def headline_kpis(by_type: DataFrame, by_hour: DataFrame, by_location: DataFrame) -> DataFrame:
+    """One row with the headline figures and their display labels. Ties for busiest go to the smallest.
+
+    The arguments are cells of the same window; ``by_type`` also has ``is_high_risk`` as a key.
+    """
+    totals = by_type.agg(
+        _count_where().alias("total_transactions"),
+        money.total("amount_sum").alias("total_amount"),
+        money.mean_of(money.total("amount_sum"), F.sum("amount_count")).alias("avg_amount"),
+        F.max("amount_max").alias("max_amount"),
         F.count_distinct("transaction_type").alias("transaction_types"),
-        F.count_if(is_high_risk()).alias("high_risk_count"),
+        _count_where("is_high_risk").alias("high_risk_count"),
     )
     figures = totals.select(
         "total_transactions",
         "total_amount",
         "avg_amount",
         "max_amount",
-        _most_frequent(window, F.hour("transaction_date").alias("hour_of_day")).alias("busiest_hour"),
-        _most_frequent(window, "location").alias("busiest_location"),
+        _most_frequent(by_hour, "hour_of_day").alias("busiest_hour"),
+        _most_frequent(by_location, "location").alias("busiest_location"),
         "transaction_types",
         "high_risk_count",
     )

@@ -7,7 +7,7 @@ known size when a join has to choose between a broadcast and a shuffle.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -69,11 +69,11 @@ def staging_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
+def stage(rows: DataFrame, label: str = "stage", partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute ``rows`` now, write them to shared storage and return the written table."""
     spark = rows.sparkSession
     folder = staging_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     staged = spark.read.schema(rows.schema).parquet(folder)
     _folders[staged] = SharedPath(spark, folder)
     return staged
