@@ -13,7 +13,6 @@ import warnings
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +66,16 @@ def trigram_postings(docs: DataFrame, vocabulary: Collection[str] | None = None)
     With a ``vocabulary``, only the postings of those trigrams are made, which is all that one scan reads.
     Rows are sorted by trigram within each task, so a stored index is read only where a query points.
     """
-    finder = r"(?s)(?=(...))" if vocabulary is None else _finder_of(vocabulary)
-    found = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(finder), 1)
-    return docs.select(F.explode(F.array_distinct(found)).alias("trigram"), "doc_id").sortWithinPartitions("trigram")
+    # Were the column nullable, the optimizer would lower-case each text once more to test it for null.
+    texts = docs.select("doc_id", F.coalesce(F.lower(text_or_empty()), F.lit("")).alias("text"))
+    if vocabulary is None:
+        occurring = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))"), 1))
+        postings = texts.withColumn("trigram", F.explode(occurring))
+    else:
+        # A search of the bytes per trigram ends at its first occurrence, and beats a pattern tried at every position.
+        wanted = F.explode(F.lit(sorted(set(vocabulary))).cast("array<string>"))
+        postings = texts.withColumn("trigram", wanted).where(F.contains("text", "trigram"))
+    return postings.select("trigram", "doc_id").sortWithinPartitions("trigram")
 
 
 def find_candidates(postings: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
@@ -82,17 +88,6 @@ def find_candidates(postings: DataFrame, queries: Sequence[TrigramQuery]) -> Dat
     return held.select("doc_id", flags.alias("satisfies")).where(F.array_contains("satisfies", True))
 
 
-def _finder_of(vocabulary: Collection[str]) -> str:
-    """A pattern whose first group is each occurrence of the trigrams, overlapping ones included."""
-
-    def literal(text: Iterable[str]) -> str:
-        return "".join(rf"\x{{{ord(character):x}}}" for character in text)
-
-    by_first = {first: [*group] for first, group in groupby(sorted(vocabulary), key=lambda trigram: trigram[0])}
-    branches = (f"{literal(first)}(?:{'|'.join(literal(t[1:]) for t in group)})" for first, group in by_first.items())
-    return f"(?=[{literal(by_first)}])(?=({'|'.join(branches)}))" if by_first else "((?!))"
-
-
 @dataclass(frozen=True)
 class _Facts:
     """What is known of a part of a pattern: its query and, if they are few, all the ``strings`` it matches."""
