@@ -34,7 +34,7 @@ LEAKS = [
 
 def plain_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -101,6 +101,14 @@ def test_spans_equal_plain_matching_on_odd_and_random_rows(spark):
     )
 
 
+def test_an_assignment_spans_its_whole_match_and_is_judged_by_its_value(spark):
+    docs = documents(spark, [(1, f'é token = "{HEX}"'), (2, "password = short")])
+    assert values(scan_secrets(docs, BASE_RULES), "doc_id", "secrets") == [
+        (1, [(2, 43, "assign"), (11, 43, "hex")]),
+        (2, []),
+    ]
+
+
 def test_credentials_are_known_by_their_formats(spark):
     secrets = {
         "private_key": "-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EC PRIVATE KEY-----",
