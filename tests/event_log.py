@@ -16,6 +16,7 @@ TAG = "tillbook.test.block"
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     operators: set[str] = field(default_factory=set)
 
 
@@ -57,4 +58,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages and "Task Metrics" in event:
                 work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
                 work.rows_shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.bytes_shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     assert stages, "the block ran no stage"

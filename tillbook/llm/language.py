@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import SLICE_BYTES, Ragged, text_slices
 from tillbook.llm.byte_network import ByteNetwork
-from tillbook.llm.columns import text_or_empty, unused_name
+from tillbook.llm.columns import text_or_empty
 from tillbook.llm.tasks import prepare_tasks, returning_memory
+from tillbook.operators.columns import unused_name
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000

@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import text_or_empty, unused_name
+from tillbook.llm.columns import text_or_empty
 from tillbook.llm.linking import Similarity, link_buckets
 from tillbook.llm.setsketch import REGISTER, SetSketcher
 from tillbook.llm.shingles import shingle_hashes
 from tillbook.llm.sieve import Sieve
 from tillbook.llm.tasks import Batches, map_batches
+from tillbook.operators.columns import unused_name
 from tillbook.operators.joins import attach, broadcast_if_small, fits_broadcast
 from tillbook.runtime.staging import stage, stage_and_measure
 

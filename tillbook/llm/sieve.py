@@ -1,63 +1,18 @@
-"""A set of keys of any size as a bitmap of bounded size, with Spark's built-in functions alone.
-
-Joining texts to a table that is too large to broadcast shuffles all the texts. A *sieve* goes to the texts
-instead. It lets every key of the set pass, and a few others, so an exact check has to follow it.
-"""
+"""The sieve that takes candidate ids to the texts, so that no text is shuffled."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillbook.llm.columns import unused_name
-from tillbook.runtime.staging import release, stage, stage_and_count
 
-# The size of the bitmaps that Spark's aggregate builds.
-_PAGE_BITS = 2**15
-# One in this many foreign keys passes, and more once the pages have reached their limit of 32 MiB.
-_BITS_PER_KEY = 64
-MAX_PAGES = 2**13
+from tillbook.operators import sieve
+from tillbook.operators.sieve import MAX_PAGES, may_hold
 
+__all__ = ["MAX_PAGES", "Sieve", "may_hold"]
 
-@dataclass(frozen=True)
-class Sieve:
-    """A key's hash names one of the ``pages``, in which each of the key's tags sets one bit."""
 
-    pages: DataFrame
-    page_count: int
+class Sieve(sieve.Sieve):
+    """A sieve within this module's ``MAX_PAGES``, which can be set apart from that of the payment jobs."""
 
     @classmethod
-    def of(cls, members: DataFrame, key: str, tag: Column | int = 0) -> Sieve:
-        """The set of each row's ``key`` with its integer ``tag``. Null is a key like any other."""
-        hashed = members.select(F.xxhash64(key).alias("hash"), _bit(key, tag).alias("bit"))
-        entries, count = stage_and_count(hashed, "entries")
-        page_count = min(count * _BITS_PER_KEY // _PAGE_BITS + 1, MAX_PAGES)
-        # Shuffled as they are, since a task's entries are far smaller than the pages that they would touch.
-        by_page = entries.select(F.pmod("hash", F.lit(page_count)).alias("page"), "bit").repartition("page")
-        pages = stage(by_page.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")), "sieve")
-        release(entries)
-        return cls(pages, page_count)
-
-    def with_page(self, rows: DataFrame, key: str, output: str) -> DataFrame:
-        """Add ``output``, for :func:`may_hold`, without a shuffle. ``key`` must have the type that the set's has."""
-        number = unused_name(rows.withColumn(output, F.lit(None)), "page")
-        is_own = F.pmod(F.xxhash64(key), F.lit(self.page_count)) == F.col(number)
-        return rows.join(F.broadcast(self.pages.toDF(number, output)), is_own, "left").drop(number)
-
-    def passing(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` may be in a set without tags."""
-        page = unused_name(rows, "bits")
-        return self.with_page(rows, key, page).where(may_hold(page, key)).drop(page)
-
-
-def may_hold(page: str, key: str, tag: int = 0) -> Column:
-    """False only if the set does not hold ``key`` with ``tag``."""
-    bit = _bit(key, tag).cast("int")
-    byte = F.conv(F.hex(F.substring(page, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-    return F.bit_get(byte, bit % 8).eqNullSafe(1)
-
-
-def _bit(key: str, tag: Column | int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(tag).cast("int")), F.lit(_PAGE_BITS))
+    def of(cls, members: DataFrame, key: str, tag: Column | int = 0, max_pages: int | None = None) -> Sieve:
+        return super().of(members, key, tag, max_pages or MAX_PAGES)

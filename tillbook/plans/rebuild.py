@@ -43,9 +43,8 @@ def run_rebuild(warehouse: Warehouse, run_time: datetime, options: TransformOpti
     table = warehouse.transactions
     with warehouse.exclusive():
         audited, stored = warehouse.raw.read(), table.read()
-        batch = transform_in_stages(audited, replace(options, order=["transaction_id"]))
-        keyed = batch.rows.join(first_keys(stored), "transaction_id", "left")
-        rebuilt = stage(keyed.withColumn("load_timestamp", instant(run_time)), "rebuilt")
+        batch = transform_in_stages(audited, replace(options, order=["transaction_id"]), per_id=first_keys(stored))
+        rebuilt = stage(batch.rows.withColumn("load_timestamp", instant(run_time)), "rebuilt", compact=True)
         superseded = stored.join(audited, "transaction_id", "left_semi").select("transaction_key", "transaction_date")
 
         table.replace_rows(stage(superseded, "superseded"), rebuilt.where("transaction_key IS NOT NULL"))

@@ -83,7 +83,7 @@ def read_delivery(lines: DataFrame, *, strict: bool = False) -> Delivery:
         "line_text <> '' AND line_no > header_line_no"
     )
     # Staged, or a filter on the reason would split each line again for every field that it checks.
-    typed = stage(_typed_lines(data_lines, [*_file_columns(lines), "line_no"]), "csv-rows")
+    typed = stage(_typed_lines(data_lines, [*_file_columns(lines), "line_no"]), "csv-rows", compact=True)
     delivery = Delivery(
         transactions=typed.where("reason IS NULL").selectExpr("file_id", "line_no", *schemas.TRANSACTION_COLUMNS),
         bad_lines=typed.where("reason IS NOT NULL").drop(*schemas.TRANSACTION_COLUMNS),
