@@ -1,13 +1,15 @@
 """Jobs shuffle whole rows only where they must. All payments and files here are made up for the tests."""
 
+import random
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from tests.event_log import measured
-from tests.support import NOW, frame, payment, settings, state_of, values
+from tests.support import NOW, frame, payment, settings, state_of, values, write_dataset
 from tillbook import Dataset, Warehouse, run_rebuild, run_recent, schemas
 from tillbook.operators import cleaning, joins
+from tillbook.queries.loading import rebuild_from_audit
 from tillbook.queries.sandbox import with_presence
 from tillbook.sources.csv_lines import read_lines
 
@@ -91,6 +93,21 @@ def test_a_rebuild_does_not_shuffle_the_rows_that_it_discards(spark, warehouse,
     assert work.bytes_shuffled < 3.5 * REFERENCE_BYTES
 
 
+def test_rebuilt_rows_that_kept_their_key_are_read_back_without_a_shuffle(spark, tmp_path):
+    draw, lost = random.Random(0), range(0, ROWS, 100)
+    audited = [payment(at, reference_number=draw.randbytes(REFERENCE_BYTES // ROWS // 2).hex()) for at in range(ROWS)]
+    stored = [payment(at) for at in range(ROWS + 1) if at not in lost]
+    stored += [payment(-1, transaction_id="T1"), payment(-2, transaction_id=None)]
+    data_dir = write_dataset(tmp_path, raw_transactions=audited, stored_transactions=stored)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rebuilt = rebuild_from_audit(spark, data_dir)
+        with measured(spark) as work:
+            found = [(row.transaction_id, row.earlier_key) for row in rebuilt.collect()]
+    expected = {f"T{at}": None if at in lost else at for at in range(ROWS)} | {"T1": -1}
+    assert sorted(found) == sorted(expected.items())
+    assert work.bytes_shuffled < 0.25 * REFERENCE_BYTES
+
+
 def test_rows_of_earlier_runs_are_predecessors_without_being_shuffled_whole(spark, warehouse, tmp_path, monkeypatch):
     feed = wide_payments(spark, tmp_path / "feed")
     run_recent(feed.where("feed_seq % 100 <> 0"), warehouse, NOW - timedelta(hours=1))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import instant
 from tillbook.operators.cleaning import Validation
+from tillbook.operators.sieve import Sieve
 from tillbook.operators.summaries import daily_summary
 from tillbook.operators.transformation import DEFAULT_OPTIONS, TransformOptions, transform_in_stages
 from tillbook.runtime.staging import stage
@@ -33,6 +34,20 @@ def first_keys(stored: DataFrame) -> DataFrame:
     return stored.groupBy("transaction_id").agg(F.min("transaction_key").alias("transaction_key"))
 
 
+def with_earlier_keys(rebuilt: DataFrame, audited: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``rebuilt`` rows whose id is ``audited``, with ``earlier_key``: the id's lowest key in ``earlier``, if any.
+
+    A pass over ids and keys finds the rows that are unaudited or lack that key; only such rows are shuffled whole.
+    """
+    on, names = "transaction_id", ("transaction_id", "earlier_key")
+    identified = rebuilt.where(F.isnotnull(on))
+    compared = identified.join(first_keys(earlier).toDF(*names).join(audited, on, "left_semi"), on, "left")
+    differing = Sieve.of(compared.where("earlier_key IS NULL OR NOT earlier_key <=> transaction_key"), on)
+    kept = differing.held_back(identified, on).withColumn("earlier_key", F.col("transaction_key"))
+    doubtful = differing.passing(identified, on).join(differing.passing(audited, on), on, "left_semi")
+    return kept.unionByName(doubtful.join(first_keys(differing.passing(earlier, on)).toDF(*names), on, "left"))
+
+
 def run_rebuild(warehouse: Warehouse, run_time: datetime, options: TransformOptions = DEFAULT_OPTIONS) -> RebuildReport:
     """Replace the stored rows of every audited id by the result of transforming the audit trail as one batch.
 

@@ -11,7 +11,7 @@ from tillbook import schemas
 from tillbook.functions.clock import instant
 from tillbook.plans.backfill import run_backfill, run_backfill_range
 from tillbook.plans.hourly import run_hourly, status_report
-from tillbook.plans.rebuild import first_keys, run_rebuild
+from tillbook.plans.rebuild import run_rebuild, with_earlier_keys
 from tillbook.plans.recent import run_csv, run_recent, store_recent
 from tillbook.queries.sandbox import EXTRACT_TIME, Sandbox, options_of, with_daily_total
 from tillbook.runtime.staging import staging_folder
@@ -122,8 +122,7 @@ def rebuild_from_audit(spark: SparkSession, data_dir: str, run_time: datetime =
     data = Dataset(spark, data_dir)
     warehouse = _exported_warehouse(data)
     run_rebuild(warehouse, run_time, options_of(data))
-    rebuilt = warehouse.transactions.read().join(warehouse.raw.read(), "transaction_id", "left_semi")
-    compared = rebuilt.join(first_keys(data.stored()).toDF("transaction_id", "earlier_key"), "transaction_id", "left")
+    compared = with_earlier_keys(warehouse.transactions.read(), warehouse.raw.read(), data.stored())
     return with_daily_total(compared.select(*TRANSACTIONS.schema.names, "earlier_key"), warehouse)
 
 
