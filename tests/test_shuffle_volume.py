@@ -39,6 +39,7 @@ def test_records_that_span_lines_are_joined_where_they_lie(spark, tmp_path):
         found = values(read_lines(spark, str(tmp_path)), "file_id", "line_no", "line_text")
     assert found == [(file, 2 * at + 1, record) for file in (1, 2) for at, record in enumerate(records)]
     assert work.rows_shuffled < 0.05 * len(found)
+    assert not any("Arrow" in name or "Python" in name for name in work.operators)
 
 
 def test_a_stray_quote_does_not_reach_the_next_file_of_its_task(spark, tmp_path):

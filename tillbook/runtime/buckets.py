@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.runtime.files import SharedPath
+from tillbook.runtime.staging import staging_folder
+
+# With this many buckets for each writing task, the rows of two tasks seldom share one.
+_BUCKETS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,17 @@ class Buckets:
             return spark.table(name)
 
 
+def stage_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Stage rows of which each task holds few keys, so that windows and groups by ``key`` shuffle nothing."""
+    spark = rows.sparkSession
+    folder, most = staging_folder(spark, label), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = Buckets(key, min(_BUCKETS_PER_TASK * max(rows.rdd.getNumPartitions(), 1), most))
+    with _passing_table(spark) as name:
+        writer = rows.write.bucketBy(buckets.count, key)
+        writer.saveAsTable(name, "parquet", path=_location(spark, folder), compression="zstd")
+    return buckets.read(spark, folder, rows.schema)
+
+
 def _location(spark: SparkSession, folder: str) -> str:
     # The catalog would take a relative path to lie in its own folder.
     return unquote(SharedPath(spark, folder).qualified())

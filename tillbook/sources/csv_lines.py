@@ -6,18 +6,15 @@ swallow all that follows, every line stands alone.
 """
 
 import re
-from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.operators.windows import SlicedWindow
+from tillbook.runtime.buckets import stage_in_buckets
 from tillbook.runtime.files import SharedPath
-from tillbook.runtime.shipping import ship_package
 from tillbook.runtime.staging import stage
 
 # A field is wholly enclosed in double quotes, with inner ones doubled, or holds none. The quantifiers
@@ -39,21 +36,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     read = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block_start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block_hash",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
     )
-    flagged = read.withColumn("odd", F.expr(f"{_HAS_OPEN_QUOTE} = 1"))
-    if has_open_quotes := not flagged.where("odd").isEmpty():
-        ship_package(spark)
-        flagged = flagged.mapInArrow(_carry_quotes, flagged.schema.toNullable())
-    staged = stage(flagged, "csv-lines", compact=True)
-    blocks = stage(_numbered_blocks(staged, path), "csv-blocks")
-    lines = staged.join(broadcast_if_small(blocks), ["file_name", "block_start"]).selectExpr(
-        "file_id", "file_name", "read_order + shift AS line_no", "line_text", "may_span", "odd <> inverted AS continues"
-    )
+    if has_open_quotes := not read.where(f"{_HAS_OPEN_QUOTE} = 1").isEmpty():
+        staged = stage_in_buckets(read, "block_hash", "csv-lines")
+    else:
+        staged = stage(read, "csv-lines", compact=True)
+    blocks = broadcast_if_small(stage(_numbered_blocks(staged, path), "csv-blocks"))
+    lines = staged.join(blocks, ["file_name", "block_start"]).withColumn("line_no", F.expr("read_order + shift"))
     if has_open_quotes:
-        single = lines.where("NOT may_span").drop("may_span", "continues")
-        lines = single.unionByName(_join_quoted_breaks(lines.where("may_span").drop("may_span")))
+        records = _join_quoted_breaks(lines.where("may_span"), blocks)
+        lines = lines.where("NOT may_span").select(records.columns).union(records)
 
     has_bare_return = rf"""line_no = 1 AND regexp_replace({_WITHOUT_RETURN}, '"[^"]*+"', '') RLIKE '\r'"""
     unread = blocks.where("shift IS NULL").selectExpr("file_id", "file_name", "1L", "''")
@@ -73,29 +68,16 @@ def split_fields(line: str) -> str:
     """
 
 
-def _carry_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``odd``, whether a line has an odd number of quotes, into whether the task's earlier lines together have."""
-    carried = 0
-    for batch in batches:
-        own = batch["odd"].to_numpy(zero_copy_only=False)
-        earlier = carried + np.cumsum(own) - own
-        carried += own.sum()
-        yield batch.set_column(batch.schema.get_field_index("odd"), "odd", pa.array(earlier % 2 == 1))
-
-
 def _numbered_blocks(lines: DataFrame, path: str) -> DataFrame:
     """Each block's ``file_id`` and ``shift`` from read order to line number; a file that was not read has no shift.
 
-    A block is ``inverted`` if the quotes before it are odd in number in its file and even in its task, or the reverse.
+    ``open_before`` counts the lines with an odd number of quotes in the file's earlier blocks.
     """
     spark = lines.sparkSession
     names = [name for name in SharedPath(spark, path).matching_files() if not _MARKER_FILE.search(name)]
     listed = spark.createDataFrame(pa.table({"listed_name": pa.array(names, pa.string())}))
     blocks = lines.groupBy("file_name", "block_start").agg(
-        F.count("*").alias("lines"),
-        F.min("read_order").alias("first_read"),
-        F.min_by("odd", "read_order").alias("first_odd"),
-        F.expr(f"sum({_HAS_OPEN_QUOTE}) AS open"),
+        F.count("*").alias("lines"), F.min("read_order").alias("first_read"), F.expr(f"sum({_HAS_OPEN_QUOTE}) AS open")
     )
     # The two sides spell a local path with different numbers of slashes.
     same_file = F.expr("replace(file_name, ':///', ':/') = replace(listed_name, ':///', ':/')")
@@ -111,41 +93,35 @@ def _numbered_blocks(lines: DataFrame, path: str) -> DataFrame:
         F.dense_rank().over(Window.orderBy("file_name")).cast("bigint").alias("file_id"),
         (lines_before - F.col("first_read") + 1).alias("shift"),
         ((open_quotes > 0) & (open_quotes % 2 == 0)).alias("may_span"),
-        ((open_before % 2 == 1) != F.col("first_odd")).alias("inverted"),
+        open_before.alias("open_before"),
     )
 
 
-def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Append each line that ``continues`` inside quotes to the one before, in the files that this leaves well shaped.
+def _join_quoted_breaks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Append each line that starts inside quotes to the one before, in the files that this leaves well shaped.
 
-    Lines are joined where they lie. Only the records that the end of a task or of its batches cuts are shuffled.
+    Lines are joined within their block, by which they are bucketed. Only records that span blocks are shuffled.
     """
-    marked = lines.withColumn("stays_open", F.expr(f"continues <> ({_HAS_OPEN_QUOTE} = 1)"))
+    block, odd = ["block_hash", "file_id", "block_start"], F.expr(_HAS_OPEN_QUOTE)
+    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ended = lines.withColumn("stays_open", (F.col("open_before") + F.sum(odd).over(so_far)) % 2 == 1)
+    marked = ended.withColumn("continues", F.col("stays_open") != (odd == 1))
     # Checked line by line, so that no task gathers what lies between two stray quotes.
     closed = f"""if(continues, '"', '') || {_WITHOUT_RETURN} || if(stays_open, '"', '')"""
     files = marked.groupBy("file_id").agg(F.expr(f"bool_and({closed} RLIKE r'{_WELL_SHAPED}') AS is_sound"))
     if_sound = {name: F.col("is_sound") & F.col(name) for name in ("continues", "stays_open")}
     judged = attach(marked, files, "file_id").withColumns(if_sound).drop("is_sound")
-    pieces = stage(judged.mapInArrow(_join_neighbours, judged.schema.toNullable()), "csv-pieces", compact=True)
+
+    text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text")
+    runs = judged.withColumn("run", F.count_if(~F.col("continues")).over(so_far)).groupBy(*block, "run")
+    ends = F.bool_and("continues").alias("continues"), F.bool_and("stays_open").alias("stays_open")
+    joined = runs.agg(F.min("line_no").alias("line_no"), text, *ends)
+    named = joined.join(blocks.select("file_id", "block_start", "file_name"), ["file_id", "block_start"])
+    pieces = stage(named.drop("block_hash", "block_start", "run"), "csv-pieces", compact=True)
 
     is_cut = F.col("continues") | F.col("stays_open")
     cut = SlicedWindow.over(stage(pieces.where(is_cut), "csv-cut-pieces"), ["file_id"], ["line_no"])
     parts = cut.with_running_max(first=F.expr("if(continues, NULL, line_no)"))
-    text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text")
     records = parts.rows().groupBy("file_id", "file_name", "first").agg(text)
     rejoined = stage(records.withColumnRenamed("first", "line_no"), "csv-cut-records")
     return pieces.where(~is_cut).select(rejoined.columns).union(rejoined)
-
-
-def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make one piece of each run of a record's lines that follow each other in a batch."""
-    for batch in filter(len, batches):
-        columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-        is_next = (np.diff(columns["file_id"].to_numpy()) == 0) & (np.diff(columns["line_no"].to_numpy()) == 1)
-        appended = is_next & columns["continues"].to_numpy(zero_copy_only=False)[1:]
-        bounds = np.flatnonzero(np.r_[True, ~appended, True])
-        runs = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), columns["line_text"])
-        pieces = {name: column.take(bounds[:-1]) for name, column in columns.items()}
-        pieces["line_text"] = pc.binary_join(runs, pa.scalar("\n", columns["line_text"].type))
-        pieces["stays_open"] = columns["stays_open"].take(bounds[1:] - 1)
-        yield pa.record_batch(pieces)
