@@ -119,3 +119,23 @@ def test_rows_of_earlier_runs_are_predecessors_without_being_shuffled_whole(spar
     assert (report.cleaned_rows, report.stored_rows) == (ROWS, ROWS // 100)
     assert values(added, "time_since_prev_transaction") == [1.0] * (ROWS // 100)
     assert work.bytes_shuffled < 0.25 * REFERENCE_BYTES
+
+
+def test_large_overlapping_loads_shuffle_each_new_row_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "SMALL_BATCH_BYTES", 0)
+    feed, earlier_rows = wide_payments(spark, tmp_path / "feed"), ROWS // 10
+    with measured(spark) as work:
+        run_recent(feed.where(F.col("feed_seq") <= earlier_rows), warehouse, NOW - timedelta(hours=1))
+        report = run_recent(feed, warehouse, NOW)
+    stored = warehouse.transactions.read().drop("reference_number").orderBy("transaction_key").collect()
+    assert len({row.transaction_key for row in stored}) == len({row.transaction_id for row in stored}) == ROWS
+    assert [row.load_timestamp == NOW for row in stored] == [False] * earlier_rows + [True] * (ROWS - earlier_rows)
+    assert len(report.days) > 1 and all(row.date_part_date == row.transaction_date.date() for row in stored)
+    assert work.bytes_shuffled < 1.5 * REFERENCE_BYTES
+
+
+def test_rows_that_scatter_over_many_days_are_still_gathered_into_few_files(spark, warehouse):
+    days = 40
+    rows = [payment(at, transaction_date=NOW - timedelta(days=at % days)) for at in range(10 * days)]
+    assert warehouse.transactions.append_in_place(frame(spark, rows).repartition(8)) == len(rows)
+    assert len(warehouse.transactions.read().inputFiles()) == days
